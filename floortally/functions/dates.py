@@ -19,6 +19,10 @@ DATE_FIELDS = {
 }
 SIGNUP_TIME = "anndate"
 
+# Aggregate SQL for the set of gaming days in a group within one month, as the bits of an integer.
+# Counting its bits gives distinct days without the second shuffle of count(DISTINCT).
+DAYS_OF_MONTH = "bit_or(shiftleft(1L, dayofmonth(gamingday)))"
+
 
 def date_from_parts(year: str, month: str, day: str) -> Column:
     """The date that three integer columns name, or null if they are incomplete or impossible."""

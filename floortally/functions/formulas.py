@@ -3,6 +3,7 @@
 Wide arithmetic is written as SQL text, which reaches Spark in one call per output column.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import chain
 from math import lcm
@@ -82,6 +83,12 @@ def sums(*columns: str) -> list[Column]:
     return named(**{column: f"sum({column})" for column in columns})
 
 
+def by_site(numbers: Mapping[str, int]) -> Column:
+    """The number listed for a redemption's site; null for any other site."""
+    listed = F.create_map(*map(F.lit, chain.from_iterable(numbers.items()))).cast("map<string,bigint>")
+    return F.try_element_at(listed, F.col("gstid"))
+
+
 def shares_per_unit(rules: HouseRules) -> int:
     """Shares in one unit of currency, chosen so that a point is a whole number of shares at every site.
 
@@ -93,8 +100,7 @@ def shares_per_unit(rules: HouseRules) -> int:
 def point_shares(rules: HouseRules) -> Column:
     """The worth in shares of a redemption's points; null at a site without a rate."""
     per_point = {site: shares_per_unit(rules) // rate for site, rate in rules.point_rates.items()}
-    by_site = F.create_map(*map(F.lit, chain.from_iterable(per_point.items()))).cast("map<string,bigint>")
-    return F.col("eprused") * F.try_element_at(by_site, F.col("gstid"))
+    return F.col("eprused") * by_site(per_point)
 
 
 def free_play_shares(rules: HouseRules) -> Column:

@@ -36,6 +36,11 @@ class Partitioning:
     sorted_by: str
 
 
+def by_year(day: str) -> Partitioning:
+    """One partition per calendar year of a date or time column, and partition 0 for nulls."""
+    return Partitioning("yyyy", f"coalesce(year({day}), 0)", day)
+
+
 def by_month(day: str) -> Partitioning:
     """One partition per calendar month of a date or time column, and partition 0 for nulls."""
     return Partitioning("yyyymm", f"coalesce(year({day}) * 100 + month({day}), 0)", day)
@@ -81,6 +86,15 @@ class StoredTable:
         """Add rows. A repeated call adds them again."""
         self._writer(self._balanced(rows)).mode("append").parquet(self._folder.path)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make the given rows, which must not be read from this table, its whole content."""
+        foreign = self._folder.names() - set(self._stored_names(None))
+        if any(not name.startswith(("_", ".")) for name in foreign):
+            raise ValueError(f"{self._folder.path} holds files that are not part of this table")
+        self._writer(self._balanced(rows)).mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            self._folder.path
+        )
+
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
         """Replace or add rows by key, null matching null. Repeating a call changes nothing.
 

@@ -30,3 +30,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_files(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``materialize``, but through a new Parquet folder, whose true size Spark then plans with.
+
+    A checkpoint inherits the estimated size of its plan, which is squared by every self-join.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
