@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from floortally.functions import formulas, predicates
 from floortally.functions.dates import date_from_parts, gaming_day
-from floortally.functions.formulas import MONEY, money_sum, named
+from floortally.functions.formulas import money_sum, named
 from floortally.metrics.blocks import SPINE
 from floortally.metrics.queries import slot_machines
 from floortally.metrics.totals import PROPERTY_DAY, block_totals, metric_block, register_views
@@ -142,7 +142,7 @@ def slots_with_pooled_poker(spark: SparkSession, location: str) -> DataFrame:
 def slots_with_signups_by_label(spark: SparkSession, location: str) -> DataFrame:
     """Slot units with the sign-up counts of ``signups_by_date_label``, matched on the date that a label names."""
     labels = (f"CAST({label} AS int)" for label in ("year_label", "month_label", "day_label"))
-    signups = signups_by_date_label(spark, location).withColumn("gamingday", date_from_parts(*labels))
+    signups = signups_by_date_label(spark, location).withColumn("gamingday", F.expr(date_from_parts(*labels)))
     slots = slot_machines(spark, location).select(*PROPERTY_DAY, "slotunits")
     return slots.join(signups, list(PROPERTY_DAY), "left")
 
@@ -238,7 +238,7 @@ def meter_freshness(spark: SparkSession, location: str) -> DataFrame:
 
 def machine_day_results(spark: SparkSession, location: str) -> DataFrame:
     """Every reading under business names, with its own win."""
-    win = f"CAST({formulas.MACHINE_WIN.over('{}')} AS {MONEY})"
+    win = formulas.MACHINE_WIN.of_row
     return _feed(spark, location, "device_days").select(
         *PROPERTY_DAY, *named(machine="devid", games="playcnt", coin_in="coininamt", win=win)
     )
@@ -246,7 +246,7 @@ def machine_day_results(spark: SparkSession, location: str) -> DataFrame:
 
 def shift_results(spark: SparkSession, location: str) -> DataFrame:
     """Every shift's own drop and win, which are null if the shift lacks any of their amounts."""
-    drop, win = (f"CAST({formula.over('{}')} AS {MONEY})" for formula in (formulas.TABLE_DROP, formulas.TABLE_WIN))
+    drop, win = formulas.TABLE_DROP.of_row, formulas.TABLE_WIN.of_row
     shifts = _feed(spark, location, "table_shifts")
     return shifts.select(*PROPERTY_DAY, "devid", "shiftnum", "gameid", *named(total_drop=drop, win=win))
 

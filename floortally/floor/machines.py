@@ -36,7 +36,7 @@ def zone_performance(
         .agg(*named(**{amount: f"sum({amount} * listed)" for amount in amounts}))
     )
     floor_total = "sum({}) OVER (PARTITION BY provider_abbr, month_start)"
-    zone_rate = ratio(MACHINE_WIN.over("{}"), "unit_days")
+    zone_rate = ratio(MACHINE_WIN.of_row, "unit_days")
     floor_rate = ratio(MACHINE_WIN.over(floor_total), floor_total.format("unit_days"))
     return zone_months.select(
         *PROPERTY_MONTH,
@@ -45,7 +45,7 @@ def zone_performance(
         "unit_days",
         *named(
             coin_in=f"CAST(coininamt AS {MONEY})",
-            win=f"CAST({MACHINE_WIN.over('{}')} AS {MONEY})",
+            win=MACHINE_WIN.of_row,
             win_per_unit=zone_rate,
             floor_index=ratio(zone_rate, floor_rate),
         ),

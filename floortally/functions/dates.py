@@ -24,20 +24,22 @@ SIGNUP_TIME = "anndate"
 DAYS_OF_MONTH = "bit_or(shiftleft(1L, dayofmonth(gamingday)))"
 
 
-def date_from_parts(year: str, month: str, day: str) -> Column:
-    """The date that three integer columns name, or null if they are incomplete or impossible."""
-    return F.expr(
-        f"""CASE WHEN {year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} >= 1 THEN
-              CASE WHEN {day} <= 28 OR {day} <= dayofmonth(last_day(make_date({year}, {month}, 1)))
-                THEN make_date({year}, {month}, {day}) END
-            END"""
-    )
+def date_from_parts(year: str, month: str, day: str) -> str:
+    """SQL for the date that three integers name, or null if they are incomplete or impossible."""
+    return f"""CASE WHEN {year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} >= 1 THEN
+                 CASE WHEN {day} <= 28 OR {day} <= dayofmonth(last_day(make_date({year}, {month}, 1)))
+                   THEN make_date({year}, {month}, {day}) END
+               END"""
+
+
+def day_of(feed: str) -> str:
+    """SQL for the gaming day of a row of the named fact feed."""
+    return f"CAST({SIGNUP_TIME} AS date)" if feed == "signups" else date_from_parts(*DATE_FIELDS[feed])
 
 
 def gaming_day(feed: str) -> Column:
     """The ``gamingday`` of a row of the named fact feed."""
-    day = F.to_date(SIGNUP_TIME) if feed == "signups" else date_from_parts(*DATE_FIELDS[feed])
-    return day.alias("gamingday")
+    return F.expr(f"{day_of(feed)} AS gamingday")
 
 
 def dated(rows: DataFrame, feed: str) -> DataFrame:

@@ -34,6 +34,11 @@ class Formula:
     def columns(self) -> tuple[str, ...]:
         return self.added + self.subtracted
 
+    @property
+    def of_row(self) -> str:
+        """SQL for the formula over the columns of one row."""
+        return f"CAST({self.over('{}')} AS {self.dtype})"
+
     @property
     def of_sums(self) -> str:
         """Aggregate SQL for the formula over a group of rows."""

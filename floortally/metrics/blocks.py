@@ -44,12 +44,10 @@ class Block:
             return self.feed, "devices", "zones"
         return (self.feed, "patrons") if self.named_only else (self.feed,)
 
-    def measure_sql(self, term: str, rules: HouseRules) -> dict[str, str]:
-        """SQL for each measure, given a template for the block's total of one amount."""
+    def measure_sql(self, rules: HouseRules) -> dict[str, str]:
+        """SQL for each measure, over a row that holds the block's summed amounts."""
         return {
-            name: shares_as_money(formula.over(term), rules)
-            if formula.dtype == FINE_MONEY
-            else f"CAST({formula.over(term)} AS {formula.dtype})"
+            name: shares_as_money(formula.of_row, rules) if formula.dtype == FINE_MONEY else formula.of_row
             for name, formula in self.measures.items()
         }
 

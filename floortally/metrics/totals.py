@@ -1,6 +1,6 @@
 """Daily totals of any set of metric blocks, with one scan of each feed that they read."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,23 @@ def block_totals(
     ``_property_code`` in that column.
     """
     blocks = [block_named(name) for name in names]
+    return union_all(
+        as_measures(sum_entries(entries, own), own, rules)
+        for own, entries in entries_by_feed(tables, blocks, pooled=pooled, rules=rules).values()
+    )
+
+
+def entries_by_feed(
+    tables: Tables, blocks: Sequence[Block], *, pooled: bool = False, rules: HouseRules = DEFAULT_RULES
+) -> dict[str, tuple[list[Block], DataFrame]]:
+    """For each feed that the blocks read, those blocks and their fully weighted entries.
+
+    Session entries are reduced to trips, one row per block, patron and day. That makes trips a
+    plain count, and leaves even a house card with few rows by the time that patrons are joined.
+    """
     zoned = any(block.zone_class for block in blocks)
     placements = zone_matches(tables["devices"], tables["zones"], rules) if zoned else None
-
-    totals = []
+    by_feed = {}
     for feed in dict.fromkeys(block.feed for block in blocks):
         own = [block for block in blocks if block.feed == feed]
         entries = block_entries(tables[feed], own, placements, rules)
@@ -38,16 +51,27 @@ def block_totals(
             code = f"IF(block = '{SPINE}', _property_code, NULL)" if feed == "device_days" else "NULL"
             entries = entries.withColumn("provider_abbr", F.expr(f"CAST({code} AS string)"))
         if feed == "ratings":
-            summed = _sum_sessions(entries, own, tables, rules)
-        else:
-            summed = entries.groupBy(*BLOCK_KEYS).agg(*sums(*amounts_of(own)))
-        measures = [
-            f"IF(block = '{block.name}', {sql}, NULL) AS {name}"
-            for block in own
-            for name, sql in block.measure_sql("{}", rules).items()
-        ]
-        totals.append(summed.selectExpr(*BLOCK_KEYS, *measures))
-    return union_all(totals)
+            entries = entries.groupBy(*BLOCK_KEYS, "ptnid").agg(*sums(*amounts_of(own)))
+        if any(block.named_only for block in own):
+            entries = weigh_by_patron(entries, own, name_matches(tables["patrons"], rules))
+        by_feed[feed] = own, entries
+    return by_feed
+
+
+def sum_entries(entries: DataFrame, blocks: Sequence[Block]) -> DataFrame:
+    """Total one feed's entries per block, property and day."""
+    trips = named(trips="count(*)") if blocks[0].feed == "ratings" else []
+    return entries.groupBy(*BLOCK_KEYS).agg(*sums(*amounts_of(blocks)), *trips)
+
+
+def as_measures(summed: DataFrame, blocks: Sequence[Block], rules: HouseRules) -> DataFrame:
+    """Turn the summed amounts of the blocks into their measures."""
+    measures = [
+        f"IF(block = '{block.name}', {sql}, NULL) AS {name}"
+        for block in blocks
+        for name, sql in block.measure_sql(rules).items()
+    ]
+    return summed.selectExpr(*BLOCK_KEYS, *measures)
 
 
 def metric_block(
@@ -88,16 +112,3 @@ def register_views(tables: Tables, names: Iterable[str] = BLOCKS, rules: HouseRu
         rows.createOrReplaceTempView(name)
     for name in names:
         metric_block(tables, name, rules=rules).createOrReplaceTempView(name)
-
-
-def _sum_sessions(entries: DataFrame, blocks: list[Block], tables: Tables, rules: HouseRules) -> DataFrame:
-    """Total session entries by way of trips.
-
-    Reducing to one row per patron and day makes trips a plain count, and leaves even a house card
-    with only a few rows by the time that the patrons are joined.
-    """
-    amounts = sums(*amounts_of(blocks))
-    trips = entries.groupBy(*BLOCK_KEYS, "ptnid").agg(*amounts)
-    if any(block.named_only for block in blocks):
-        trips = weigh_by_patron(trips, blocks, name_matches(tables["patrons"], rules))
-    return trips.groupBy(*BLOCK_KEYS).agg(*named(trips="count(*)"), *amounts)

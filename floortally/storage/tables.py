@@ -78,6 +78,10 @@ class StoredTable:
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(*(f"{self._folder.path}/{name}" for name in names))
 
+    def partitions(self) -> list[int]:
+        """The partitions that have been written."""
+        return [int(name.partition("=")[2]) for name in self._stored_names(None)]
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which the given rows belong."""
         return [value for (value,) in rows.selectExpr(self.partitioning.formula).distinct().collect()]
@@ -146,7 +150,9 @@ class StoredTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names, f"{self.partitioning.formula} AS {self.partitioning.column}")
+        """The rows in the table's own types, with their partition."""
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        return rows.selectExpr(*typed, f"{self.partitioning.formula} AS {self.partitioning.column}")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into one file each and spread large ones over many tasks."""
