@@ -36,11 +36,14 @@ def write_extract(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_FORMAT, quoteAll="true", timestampNTZFormat=TIME_FORMAT).csv(path)
 
 
-def ingest_extract(spark: SparkSession, extract_path: str, schema: StructType, output_path: str) -> Ingested:
+def ingest_extract(
+    spark: SparkSession, extract_path: str, schema: StructType, output_path: str, records_sent: int | None = None
+) -> Ingested:
     """Parse an extract once, storing its records in a new folder as ``outcome=accepted`` or ``quarantined``.
 
-    A header that does not match the schema stops the job. Values may hold line breaks, so each file
-    is read by one task, and a large extract should come as many files.
+    The job stops if a header does not match the schema, or if the stored records do not add up to
+    the sender's ``records_sent``. Values may hold line breaks, so each file is read by one task,
+    and a large extract should come as many files.
     """
     records = (
         spark.read.schema(StructType([*schema.fields, StructField("raw_record", StringType())]))
@@ -52,6 +55,8 @@ def ingest_extract(spark: SparkSession, extract_path: str, schema: StructType, o
     )
     records.write.partitionBy("outcome").parquet(output_path)
     stored = spark.read.schema(records.schema).parquet(output_path)
+    if records_sent is not None and (records_stored := stored.count()) != records_sent:
+        raise ValueError(f"{extract_path}: {records_sent} records were sent, but {records_stored} were read")
     return Ingested(
         accepted=stored.where("outcome = 'accepted'").select(*schema.names),
         quarantined=stored.where("outcome = 'quarantined'").select("raw_record"),

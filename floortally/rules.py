@@ -1,5 +1,6 @@
 """The codes and rates by which a casino group classes its play."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -35,5 +36,11 @@ class HouseRules:
             if not isinstance(rate, int) or rate <= 0:
                 raise ValueError(f"the point rate of site {site!r} must be a positive integer, not {rate!r}")
 
+    @classmethod
+    def from_json(cls, text: str) -> "HouseRules":
+        """Rules from a JSON object of the settings that differ from the defaults."""
+        settings = json.loads(text).items()
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings})
+
 
 DEFAULT_RULES = HouseRules()

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint once per pass; let Spark drop the files that it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One report generates more classes than the default cache holds, so every rerun would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
