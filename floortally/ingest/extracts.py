@@ -1,7 +1,7 @@
 """Comma-separated extracts that carry any text and exact times.
 
-The format is UTF-8 with a header and ``\\n`` between records. Every value is quoted, with quotes
-doubled; only a null is an empty, unquoted field, which keeps it apart from empty text.
+The format is UTF-8 with a header and ``\\n`` between records. Values are quoted where needed,
+with quotes doubled. A null is an empty field and empty text is ``""``, which keeps the two apart.
 """
 
 from dataclasses import dataclass
@@ -33,7 +33,7 @@ class Ingested:
 
 def write_extract(rows: DataFrame, path: str) -> None:
     """Write rows as extract files into a new folder."""
-    rows.write.options(**CSV_FORMAT, quoteAll="true", timestampNTZFormat=TIME_FORMAT).csv(path)
+    rows.write.options(**CSV_FORMAT, timestampNTZFormat=TIME_FORMAT).csv(path)
 
 
 def ingest_extract(

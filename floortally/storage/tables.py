@@ -91,13 +91,9 @@ class StoredTable:
         self._writer(self._balanced(rows)).mode("append").parquet(self._folder.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make the given rows, which must not be read from this table, its whole content."""
-        foreign = self._folder.names() - set(self._stored_names(None))
-        if any(not name.startswith(("_", ".")) for name in foreign):
-            raise ValueError(f"{self._folder.path} holds files that are not part of this table")
-        self._writer(self._balanced(rows)).mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self._folder.path
-        )
+        """Make the given rows the table's whole content. Other files in its folder are left alone."""
+        self.recover()
+        self._write_over(self._stored_names(None), rows)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
         """Replace or add rows by key, null matching null. Repeating a call changes nothing.
@@ -115,20 +111,8 @@ class StoredTable:
     def rewrite(self, partitions: Sequence[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions with ``change(rows)``, which must belong in the same ones."""
         self.recover()
-        if not partitions:
-            return
-        at_risk = self._stored_names(partitions)
-        rows = self._balanced(change(self.read(partitions)))
-        if not at_risk:
-            self._overwrite_partitions(rows)
-            return
-        with self._journals.scratch_child() as journal:
-            content = journal.child("rows")
-            self._writer(rows).parquet(content.path)
-            for name in set(at_risk) - content.names():
-                journal.touch(_EMPTIED + name)
-            journal.touch(_READY)
-            self._apply(journal)
+        if partitions:
+            self._write_over(self._stored_names(partitions), change(self.read(partitions)))
 
     def recover(self) -> None:
         """Complete an update that was cut short. A writer calls this before it reads the table."""
@@ -138,6 +122,18 @@ class StoredTable:
             if _READY in markers and _APPLIED not in markers:
                 self._apply(journal)
 
+    def _write_over(self, stored_names: Sequence[str], rows: DataFrame) -> None:
+        if not stored_names:
+            self._overwrite_partitions(self._balanced(rows))
+            return
+        with self._journals.scratch_child() as journal:
+            content = journal.child("rows")
+            self._writer(self._balanced(rows)).parquet(content.path)
+            for name in set(stored_names) - content.names():
+                journal.touch(_EMPTIED + name)
+            journal.touch(_READY)
+            self._apply(journal)
+
     def _apply(self, journal: Folder) -> None:
         self._overwrite_partitions(self.spark.read.schema(self.schema).parquet(f"{journal.path}/rows"))
         for marker in journal.names():

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from floortally import build_session
 from tests.support.awkward import awkward_rows
+from tests.support.golden import golden_rows
 from tests.support.tables import write_tables
 
 
@@ -54,3 +55,8 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def golden(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("golden"), **golden_rows())
