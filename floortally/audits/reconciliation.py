@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.functions.dates import gaming_day
-from floortally.functions.formulas import FINE_MONEY, MONEY, TABLE_WIN, by_site, money_sum, named
+from floortally.functions.formulas import FINE_MONEY, MONEY, TABLE_WIN, by_site, money_sum, named, sums
 from floortally.functions.predicates import is_at_table, is_carded, is_in_service, is_poker
-from floortally.metrics.blocks import ATTACHED_BLOCKS, BLOCKS, SPINE
-from floortally.metrics.dimensions import name_matches, zone_matches
-from floortally.metrics.entries import times_counted
-from floortally.metrics.totals import PROPERTY_DAY, block_totals, long_layout
+from floortally.metrics.blocks import ATTACHED_BLOCKS, BLOCKS, PROPERTY_DAY, SPINE, amounts_of, blocks_by_feed
+from floortally.metrics.dimensions import Matches
+from floortally.metrics.entries import BLOCK_KEYS, block_entries, reduce_to_trips
+from floortally.metrics.totals import as_measures, block_totals, long_layout
 from floortally.operators.joins import look_up, union_all
-from floortally.plans import periods
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.sources.loading import Tables
 from floortally.sources.schemas import record_columns
@@ -48,12 +47,12 @@ def carded_bridge(tables: Tables, rules: HouseRules = DEFAULT_RULES) -> DataFram
 
 
 def _traced_sessions(tables: Tables, rules: HouseRules) -> DataFrame:
-    sessions = look_up(tables["ratings"], zone_matches(tables["devices"], tables["zones"], rules), "devid")
-    sessions = look_up(sessions, name_matches(tables["patrons"], rules), "ptnid")
-    counts = {
-        name: F.zeroifnull(times_counted(block, rules) * F.expr("name_matches" if block.named_only else "1"))
-        for name, block in TRACED_BLOCKS.items()
-    }
+    matches = Matches(tables, rules)
+    sessions = look_up(look_up(tables["ratings"], matches.zones, "devid"), matches.names, "ptnid")
+    counts = {}
+    for name, block in TRACED_BLOCKS.items():
+        weight = "name_matches" if block.named_only else block.zone_weight
+        counts[name] = F.zeroifnull(F.when(block.condition(rules), F.expr(weight)))
     return sessions.withColumns({"gamingday": gaming_day("ratings"), **counts})
 
 
@@ -62,15 +61,19 @@ def pooling_gaps(tables: Tables, rules: HouseRules = DEFAULT_RULES) -> DataFrame
 
     Patrons who visit two properties cause these, and so do amounts that one property lacks all day.
     """
-    tables = periods.all_days().of(tables)
-    sides = union_all(
-        long_layout(block_totals(tables, ATTACHED_BLOCKS, pooled=pooled, rules=rules).drop("hybridestdrop"))
-        .withColumn("pooled", F.lit(pooled))
-        for pooled in (True, False)
-    )
+    matches, keys, sides = Matches(tables, rules), ["pooled", *BLOCK_KEYS], []
+    for feed, blocks in blocks_by_feed(ATTACHED_BLOCKS).items():
+        entries = block_entries(tables[feed], blocks, matches).where("gamingday IS NOT NULL")
+        aggregates = sums(*amounts_of(blocks)) + named(pooled="grouping(provider_abbr) = 1")
+        if feed == "ratings":
+            entries = reduce_to_trips(entries, blocks, matches)
+            aggregates += named(trips="count(DISTINCT ptnid)")
+        both_ways = entries.groupingSets([BLOCK_KEYS, ["block", "gamingday"]], *BLOCK_KEYS).agg(*aggregates)
+        sides.append(long_layout(as_measures(both_ways, blocks, rules, keys).drop("hybridestdrop"), keys))
     side = f"CAST(coalesce(sum(value) FILTER (WHERE {{}}), 0) AS {FINE_MONEY})"
     return (
-        sides.groupBy("gamingday", "measure")
+        union_all(sides)
+        .groupBy("gamingday", "measure")
         .agg(*named(pooled_value=side.format("pooled"), summed_value=side.format("NOT pooled")))
         .where("abs(pooled_value - summed_value) >= 0.01")
     )
@@ -114,19 +117,19 @@ def masked_table_wins(table_shifts: DataFrame, rules: HouseRules = DEFAULT_RULES
 
 def slot_overstatement(tables: Tables, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
     """Slot coin-in as reported, without repeated machine or zone listings, and without resent readings too."""
-    placements = zone_matches(tables["devices"], tables["zones"], rules)
     readings = (
-        look_up(tables["device_days"].where(is_in_service()), placements, "devid", "inner")
-        .where("slot_matches > 0")
+        tables["device_days"]
+        .where(is_in_service())
         .groupBy(*record_columns("device_days"))
-        .agg(*named(copies="count(*)", matches="sum(slot_matches)"))
+        .agg(*named(copies="count(*)"))
     )
-    return readings.groupBy("provider_abbr", gaming_day("device_days")).agg(
+    on_slots = look_up(readings, Matches(tables, rules).zones, "devid", "inner").where("slot_matches > 0")
+    return on_slots.groupBy("provider_abbr", gaming_day("device_days")).agg(
         *named(
-            reported_ci=money_sum("coininamt * matches"),
+            reported_ci=money_sum("coininamt * (copies * slot_matches)"),
             single_match_ci=money_sum("coininamt * copies"),
             distinct_ci=money_sum("coininamt"),
-            surplus_matches="sum(matches - 1)",
+            surplus_matches="sum(copies * slot_matches - 1)",
         )
     )
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from floortally.functions import formulas, predicates
 from floortally.functions.dates import date_from_parts, gaming_day
 from floortally.functions.formulas import money_sum, named
-from floortally.metrics.blocks import SPINE
+from floortally.metrics.blocks import PROPERTY_DAY, SPINE
 from floortally.metrics.queries import slot_machines
-from floortally.metrics.totals import PROPERTY_DAY, block_totals, metric_block, register_views
+from floortally.metrics.totals import block_totals, metric_block, register_views
 from floortally.operators.joins import union_all
 from floortally.plans import periods
 from floortally.plans.reports import beside_slots, in_day_order, zero_fill

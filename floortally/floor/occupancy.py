@@ -82,11 +82,12 @@ def device_flow_rank(
 ) -> DataFrame:
     """Score devices by PageRank over the moves that identified patrons make from one to the next within a date."""
     stops = (
-        of_named_patrons(ratings.where(is_carded_play(rules)), patrons, rules)
+        ratings.where(is_carded_play(rules))
         .where("starttime IS NOT NULL AND devid IS NOT NULL")
         .selectExpr("ptnid", "CAST(starttime AS date) AS start_date", "starttime", "devid")
         .distinct()
     )
+    stops = of_named_patrons(stops, patrons, rules)
     previous = {"previous": ("max", "struct(starttime, devid)")}
     moves = (
         with_preceding(stops, ["ptnid", "start_date"], ["starttime", "devid"], previous)

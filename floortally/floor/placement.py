@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from floortally.functions.dates import dated
 from floortally.functions.formulas import MACHINE_WIN, money_sum, named, sums
 from floortally.functions.predicates import is_played
-from floortally.metrics.dimensions import zone_listings
-from floortally.metrics.totals import PROPERTY_DAY
+from floortally.metrics.blocks import PROPERTY_DAY
+from floortally.metrics.dimensions import zone_counts
 from floortally.operators.joins import broadcast_if_small, look_up, union_all
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.storage.workspace import materialize
@@ -49,9 +49,8 @@ def win_by_zone_class(
         .groupBy("devid", *PROPERTY_DAY)
         .agg(*amounts)
     )
-    classes = zone_listings(zones, rules).selectExpr(
-        "zoneid", "CASE WHEN hybrid_matches > 0 THEN 'hybrid' WHEN slot_matches > 0 THEN 'slot' END AS zone_class"
-    )
+    zone_class = "CASE WHEN hybrid_matches > 0 THEN 'hybrid' WHEN slot_matches > 0 THEN 'slot' END"
+    classes = zones.groupBy("zoneid").agg(*zone_counts(rules)).select("zoneid", *named(zone_class=zone_class))
     present = look_up(devices.groupBy("devid").agg(*named(zoneid="max(zoneid)")), classes, "zoneid")
     placed = with_zone_of_day(machine_days, device_moves).join(
         present.selectExpr("devid", "zone_class AS class_now"), "devid", "left"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.functions.formulas import FINE_MONEY, MONEY, named, ratio
-from floortally.metrics.blocks import SPINE
-from floortally.metrics.totals import PROPERTY_DAY, block_totals
+from floortally.metrics.blocks import PROPERTY_DAY, SPINE
+from floortally.metrics.totals import block_totals
 from floortally.plans import periods
 from floortally.plans.reports import beside_slots
 from floortally.rules import DEFAULT_RULES, HouseRules

@@ -1,6 +1,6 @@
 """What each metric block counts, and the measures that it reports."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -11,6 +11,7 @@ from floortally.functions.formulas import (
     COUNT,
     FINE_MONEY,
     MACHINE_WIN,
+    MONEY,
     SESSION_WIN,
     TABLE_DROP,
     TABLE_WIN,
@@ -20,6 +21,8 @@ from floortally.functions.formulas import (
 )
 from floortally.rules import HouseRules
 
+PROPERTY_DAY = ("provider_abbr", "gamingday")
+
 
 @dataclass(frozen=True)
 class Block:
@@ -44,6 +47,11 @@ class Block:
             return self.feed, "devices", "zones"
         return (self.feed, "patrons") if self.named_only else (self.feed,)
 
+    @property
+    def zone_weight(self) -> str:
+        """SQL for how often the block counts a row that meets its condition, patron listings aside."""
+        return f"{self.zone_class}_matches" if self.zone_class else "1L"
+
     def measure_sql(self, rules: HouseRules) -> dict[str, str]:
         """SQL for each measure, over a row that holds the block's summed amounts."""
         return {
@@ -158,3 +166,17 @@ def block_named(name: str) -> Block:
     if name not in BLOCKS:
         raise ValueError(f"unknown metric block {name!r}; choose one of {', '.join(sorted(BLOCKS))}")
     return BLOCKS[name]
+
+
+def blocks_by_feed(names: Iterable[str]) -> dict[str, list[Block]]:
+    """The named blocks, grouped by the feed that they read."""
+    grouped: dict[str, list[Block]] = {}
+    for block in map(block_named, names):
+        grouped.setdefault(block.feed, []).append(block)
+    return grouped
+
+
+def amounts_of(blocks: Iterable[Block]) -> dict[str, str]:
+    """The additive amounts behind the blocks' measures, with the type of their sums. Trips are not additive."""
+    formulas = [formula for block in blocks for formula in block.measures.values() if formula != TRIPS]
+    return {column: COUNT if formula.dtype == COUNT else MONEY for formula in formulas for column in formula.columns}

@@ -4,36 +4,54 @@ Dimension keys repeat, and the report counts a fact once per match. Joining to t
 matches gives the same totals as joining to the matches, without multiplying any fact row.
 """
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floortally.functions.formulas import sums
 from floortally.functions.predicates import is_hybrid_zone, is_named, is_slot_zone
 from floortally.operators.joins import broadcast_if_small, look_up
 from floortally.rules import HouseRules
+from floortally.sources.loading import Tables
+from floortally.storage.workspace import materialize
 
 
-def zone_listings(zones: DataFrame, rules: HouseRules) -> DataFrame:
-    """Per ``zoneid``, its listings under a slot name (``slot_matches``) and a hybrid one (``hybrid_matches``)."""
-    return zones.groupBy("zoneid").agg(
-        F.count_if(is_slot_zone(rules)).alias("slot_matches"),
-        F.count_if(is_hybrid_zone(rules)).alias("hybrid_matches"),
-    )
+class Matches:
+    """How often each machine and patron is listed. A dimension is only needed once it is asked for.
+
+    With ``reused``, each result is computed once and checkpointed, for jobs that join it many times.
+    """
 
+    def __init__(self, tables: Tables, rules: HouseRules, reused: bool = False):
+        self.rules = rules
+        self._tables, self._reused = tables, reused
 
-def zone_matches(devices: DataFrame, zones: DataFrame, rules: HouseRules) -> DataFrame:
-    """Per ``devid``, the ways in which it is placed in a slot zone and in a hybrid zone."""
-    placed = look_up(devices, zone_listings(zones, rules), "zoneid", "inner")
-    matches = placed.groupBy("devid").agg(*sums("slot_matches", "hybrid_matches"))
-    # Spark overestimates the size of a join, and would shuffle the facts before learning better.
-    return broadcast_if_small(matches, devices.count())
+    @cached_property
+    def zones(self) -> DataFrame:
+        """Per ``devid``, the ways in which it is placed in a slot zone and in a hybrid zone."""
+        devices = self._tables["devices"]
+        matches = devices.join(self._tables["zones"], "zoneid").groupBy("devid").agg(*zone_counts(self.rules))
+        # Spark overestimates the size of a join, and would shuffle the facts before learning better.
+        return broadcast_if_small(self._kept(matches), devices.count())
 
+    @cached_property
+    def names(self) -> DataFrame:
+        """Per ``ptnid`` of an identified patron, the listings that identify them (``name_matches``)."""
+        identified = self._tables["patrons"].where(is_named(self.rules))
+        return self._kept(identified.groupBy("ptnid").agg(F.count("*").alias("name_matches")))
 
-def name_matches(patrons: DataFrame, rules: HouseRules) -> DataFrame:
-    """Per ``ptnid`` of an identified patron, the listings that identify them (``name_matches``)."""
-    return patrons.where(is_named(rules)).groupBy("ptnid").agg(F.count("*").alias("name_matches"))
+    def _kept(self, matches: DataFrame) -> DataFrame:
+        return materialize(matches) if self._reused else matches
+
+
+def zone_counts(rules: HouseRules) -> list[Column]:
+    """Aggregates that count zone listings with a slot name and with a hybrid name."""
+    return [
+        F.count_if(is_slot_zone(rules)).alias("slot_matches"),
+        F.count_if(is_hybrid_zone(rules)).alias("hybrid_matches"),
+    ]
 
 
 def of_named_patrons(rows: DataFrame, patrons: DataFrame, rules: HouseRules) -> DataFrame:
     """The rows of identified patrons, each once however often its patron is listed."""
-    return look_up(rows, name_matches(patrons, rules), "ptnid", "left_semi")
+    return look_up(rows, Matches({"patrons": patrons}, rules).names, "ptnid", "left_semi")

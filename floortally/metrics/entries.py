@@ -1,6 +1,6 @@
 """Feed rows as *entries*: additive amounts, labelled with the block that counts them.
 
-Nothing here aggregates a fact, so the batch and the streaming report share these steps.
+Entries can be summed in any grouping and order, which the batch and the live report both rely on.
 """
 
 from collections.abc import Sequence
@@ -11,62 +11,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floortally.functions.dates import gaming_day
-from floortally.functions.formulas import free_play_shares, point_shares
-from floortally.metrics.blocks import TRIPS, Block
+from floortally.functions.formulas import free_play_shares, point_shares, sums
+from floortally.metrics.blocks import PROPERTY_DAY, Block, amounts_of
+from floortally.metrics.dimensions import Matches
 from floortally.operators.joins import look_up
 from floortally.rules import HouseRules
 
+BLOCK_KEYS = ("block", *PROPERTY_DAY)
 
-def amounts_of(blocks: Sequence[Block]) -> list[str]:
-    """The additive amounts behind the blocks' measures. Trips are distinct counts and not among them."""
-    formulas = [formula for block in blocks for formula in block.measures.values() if formula != TRIPS]
-    return list(dict.fromkeys(column for formula in formulas for column in formula.columns))
 
-
-def times_counted(block: Block, rules: HouseRules) -> Column:
-    """How often a block counts a row that carries its machine's zone matches, patron listings aside."""
-    times = F.expr(f"{block.zone_class}_matches" if block.zone_class else "1L")
-    return F.when(block.condition(rules), times)
-
-
-def block_entries(
-    rows: DataFrame, blocks: Sequence[Block], zone_matches: DataFrame | None, rules: HouseRules
-) -> DataFrame:
+def block_entries(rows: DataFrame, blocks: Sequence[Block], matches: Matches) -> DataFrame:
     """One entry per row of a feed and block that counts it, in a single pass over the feed.
 
     An entry keeps the row's columns and gains ``gamingday`` and ``block``. Its amounts are already
-    multiplied by the machine's zone matches, which only blocks with a zone class need.
+    multiplied by the machine's zone matches; session entries still have to pass ``reduce_to_trips``.
     """
-    feed = blocks[0].feed
+    feed, rules = blocks[0].feed, matches.rules
     zoned = any(block.zone_class for block in blocks)
-    rows = rows.where(reduce(or_, (block.condition(rules) for block in blocks)))
+    conditions = {block.name: block.condition(rules) for block in blocks}
+    times = {block.name: F.when(conditions[block.name], F.expr(block.zone_weight)) for block in blocks}
+
+    rows = rows.where(reduce(or_, conditions.values()))
     rows = rows.withColumns({"gamingday": gaming_day(feed), **_derived_amounts(feed, rules)})
-    kept = rows.columns
-    if zoned:
-        rows = look_up(rows, zone_matches, "devid")
-    entries = (
-        rows.withColumns({block.name: times_counted(block, rules) for block in blocks})
-        .unpivot(kept, [block.name for block in blocks], "block", "times")
-        .where("times > 0")
-    )
-    return _multiplied(entries, blocks) if zoned else entries.drop("times")
-
-
-def weigh_by_patron(entries: DataFrame, blocks: Sequence[Block], name_matches: DataFrame) -> DataFrame:
-    """Count the entries of ``named_only`` blocks once per identified listing of their patron."""
-    needs_name = F.col("block").isin([block.name for block in blocks if block.named_only])
-    weighed = (
-        look_up(entries, name_matches, "ptnid")
-        .withColumn("times", F.when(needs_name, F.col("name_matches")).otherwise(1))
-        .where("times > 0")
-    )
-    return _multiplied(weighed, blocks).drop("name_matches")
+    placed = look_up(rows, matches.zones, "devid") if zoned else rows
+    entries = placed.withColumns(times).unpivot(rows.columns, list(times), "block", "times").where("times > 0")
+    return _multiplied(entries, blocks) if zoned else entries
+
+
+def reduce_to_trips(entries: DataFrame, blocks: Sequence[Block], matches: Matches) -> DataFrame:
+    """Merge session entries into one per block, patron and day, and weigh them by the patron's listings.
+
+    This makes trips a plain count, and leaves even a house card with few rows when patrons are joined.
+    """
+    trips = entries.groupBy(*BLOCK_KEYS, "ptnid").agg(*sums(*amounts_of(blocks)))
+    named_only = ", ".join(f"'{block.name}'" for block in blocks if block.named_only)
+    if not named_only:
+        return trips
+    times = F.expr(f"IF(block IN ({named_only}), name_matches, 1)")
+    return _multiplied(look_up(trips, matches.names, "ptnid").withColumn("times", times).where("times > 0"), blocks)
 
 
 def _multiplied(entries: DataFrame, blocks: Sequence[Block]) -> DataFrame:
-    # Nearly every row counts once, and skipping the decimal product for those is measurably faster.
-    products = {name: F.expr(f"IF(times = 1, {name}, {name} * times)") for name in amounts_of(blocks)}
-    return entries.withColumns(products).drop("times")
+    # Nearly every row counts once, and is spared the decimal product.
+    products = {name: f"IF(times = 1, {name}, {name} * times) AS {name}" for name in amounts_of(blocks)}
+    return entries.selectExpr(*(products.get(name, f"`{name}`") for name in entries.columns))
 
 
 def _derived_amounts(feed: str, rules: HouseRules) -> dict[str, Column]:

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.functions.formulas import FINE_MONEY, named, sums
-from floortally.metrics.blocks import ATTACHED_BLOCKS, BLOCKS, SPINE, Block, block_named
-from floortally.metrics.dimensions import name_matches, zone_matches
-from floortally.metrics.entries import amounts_of, block_entries, weigh_by_patron
+from floortally.metrics.blocks import ATTACHED_BLOCKS, BLOCKS, SPINE, Block, amounts_of, blocks_by_feed
+from floortally.metrics.dimensions import Matches
+from floortally.metrics.entries import BLOCK_KEYS, block_entries, reduce_to_trips
 from floortally.operators.joins import union_all
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.sources.loading import Tables
 
-PROPERTY_DAY = ("provider_abbr", "gamingday")
-BLOCK_KEYS = ("block", *PROPERTY_DAY)
-
 
 def block_totals(
     tables: Tables, names: Iterable[str], *, pooled: bool = False, rules: HouseRules = DEFAULT_RULES
@@ -26,57 +23,13 @@ def block_totals(
     properties together and ``provider_abbr`` is null; slot rows alone stay apart, and carry their
     ``_property_code`` in that column.
     """
-    blocks = [block_named(name) for name in names]
+    matches = Matches(tables, rules)
     return union_all(
-        as_measures(sum_entries(entries, own), own, rules)
-        for own, entries in entries_by_feed(tables, blocks, pooled=pooled, rules=rules).values()
+        _feed_totals(tables[feed], blocks, matches, pooled) for feed, blocks in blocks_by_feed(names).items()
     )
 
 
-def entries_by_feed(
-    tables: Tables, blocks: Sequence[Block], *, pooled: bool = False, rules: HouseRules = DEFAULT_RULES
-) -> dict[str, tuple[list[Block], DataFrame]]:
-    """For each feed that the blocks read, those blocks and their fully weighted entries.
-
-    Session entries are reduced to trips, one row per block, patron and day. That makes trips a
-    plain count, and leaves even a house card with few rows by the time that patrons are joined.
-    """
-    zoned = any(block.zone_class for block in blocks)
-    placements = zone_matches(tables["devices"], tables["zones"], rules) if zoned else None
-    by_feed = {}
-    for feed in dict.fromkeys(block.feed for block in blocks):
-        own = [block for block in blocks if block.feed == feed]
-        entries = block_entries(tables[feed], own, placements, rules)
-        if pooled:
-            code = f"IF(block = '{SPINE}', _property_code, NULL)" if feed == "device_days" else "NULL"
-            entries = entries.withColumn("provider_abbr", F.expr(f"CAST({code} AS string)"))
-        if feed == "ratings":
-            entries = entries.groupBy(*BLOCK_KEYS, "ptnid").agg(*sums(*amounts_of(own)))
-        if any(block.named_only for block in own):
-            entries = weigh_by_patron(entries, own, name_matches(tables["patrons"], rules))
-        by_feed[feed] = own, entries
-    return by_feed
-
-
-def sum_entries(entries: DataFrame, blocks: Sequence[Block]) -> DataFrame:
-    """Total one feed's entries per block, property and day."""
-    trips = named(trips="count(*)") if blocks[0].feed == "ratings" else []
-    return entries.groupBy(*BLOCK_KEYS).agg(*sums(*amounts_of(blocks)), *trips)
-
-
-def as_measures(summed: DataFrame, blocks: Sequence[Block], rules: HouseRules) -> DataFrame:
-    """Turn the summed amounts of the blocks into their measures."""
-    measures = [
-        f"IF(block = '{block.name}', {sql}, NULL) AS {name}"
-        for block in blocks
-        for name, sql in block.measure_sql(rules).items()
-    ]
-    return summed.selectExpr(*BLOCK_KEYS, *measures)
-
-
-def metric_block(
-    tables: Tables, name: str, *, pooled: bool = False, rules: HouseRules = DEFAULT_RULES
-) -> DataFrame:
+def metric_block(tables: Tables, name: str, *, pooled: bool = False, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
     """One block by name, over all days and with its nulls left as they are.
 
     Rows are per property and day. With ``pooled`` they are per day, or for slots per property code
@@ -90,17 +43,6 @@ def metric_block(
     return totals.drop("provider_abbr")
 
 
-def long_layout(totals: DataFrame) -> DataFrame:
-    """Turn block totals into one row per block, property, day and ``measure``; null values keep their row."""
-    cells = ", ".join(
-        f"struct('{block.name}' AS owner, '{measure}' AS measure, CAST({measure} AS {FINE_MONEY}) AS value)"
-        for block in BLOCKS.values()
-        for measure in block.measures
-        if measure in totals.columns
-    )
-    return totals.selectExpr(*BLOCK_KEYS, f"inline(array({cells}))").where("owner = block").drop("owner")
-
-
 def export_blocks(tables: Tables, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
     """The nine blocks that the report sets beside its slot rows, in the long layout."""
     return long_layout(block_totals(tables, ATTACHED_BLOCKS, rules=rules))
@@ -110,5 +52,42 @@ def register_views(tables: Tables, names: Iterable[str] = BLOCKS, rules: HouseRu
     """Let SQL users select from each source table and each named block, as temporary views."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    for name in names:
-        metric_block(tables, name, rules=rules).createOrReplaceTempView(name)
+    matches = Matches(tables, rules)
+    for feed, blocks in blocks_by_feed(names).items():
+        for block in blocks:
+            _feed_totals(tables[feed], [block], matches).drop("block").createOrReplaceTempView(block.name)
+
+
+def as_measures(
+    summed: DataFrame, blocks: Iterable[Block], rules: HouseRules, keys: Sequence[str] = BLOCK_KEYS
+) -> DataFrame:
+    """Turn rows that each hold one block's summed amounts and ``trips`` into that block's measures."""
+    measures = [
+        f"IF(block = '{block.name}', {sql}, NULL) AS {name}"
+        for block in blocks
+        for name, sql in block.measure_sql(rules).items()
+    ]
+    return summed.selectExpr(*keys, *measures)
+
+
+def long_layout(totals: DataFrame, keys: Sequence[str] = BLOCK_KEYS) -> DataFrame:
+    """Turn block totals into one row per key and ``measure`` of its block; null values keep their row."""
+    cells = ", ".join(
+        f"struct('{block.name}' AS owner, '{measure}' AS measure, CAST({measure} AS {FINE_MONEY}) AS value)"
+        for block in BLOCKS.values()
+        for measure in block.measures
+        if measure in totals.columns
+    )
+    return totals.selectExpr(*keys, f"inline(array({cells}))").where("owner = block").drop("owner")
+
+
+def _feed_totals(rows: DataFrame, blocks: Sequence[Block], matches: Matches, pooled: bool = False) -> DataFrame:
+    feed, entries = blocks[0].feed, block_entries(rows, blocks, matches)
+    if pooled:
+        code = f"IF(block = '{SPINE}', _property_code, NULL)" if feed == "device_days" else "NULL"
+        entries = entries.withColumn("provider_abbr", F.expr(f"CAST({code} AS string)"))
+    aggregates = sums(*amounts_of(blocks))
+    if feed == "ratings":
+        entries = reduce_to_trips(entries, blocks, matches)
+        aggregates += named(trips="count(*)")
+    return as_measures(entries.groupBy(*BLOCK_KEYS).agg(*aggregates), blocks, matches.rules)

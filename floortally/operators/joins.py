@@ -11,19 +11,20 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(narrow_rows: DataFrame, at_most_rows: int) -> DataFrame:
-    """Mark a frame of a few fixed-width columns for broadcast if a counted bound on its rows allows it."""
+    """Mark a frame of a few short columns for broadcast if a counted bound on its rows allows it."""
     limit = int(narrow_rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     return F.broadcast(narrow_rows) if at_most_rows <= limit else narrow_rows
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join rows, whose key may be hot, to a lookup that was aggregated to one row per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
     aggregated lookup is already partitioned by its key and would be joined in place, so the key is
     recomputed here, to the same value, which makes Spark shuffle it afresh.
     """
-    return rows.join(lookup.withColumn(key, F.expr(f"greatest({key}, {key})")), key, how)
+    column = key if isinstance(key, str) else key[0]
+    return rows.join(lookup.withColumn(column, F.expr(f"greatest({column}, {column})")), key, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

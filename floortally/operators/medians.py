@@ -10,7 +10,7 @@ from floortally.operators.joins import broadcast_if_small, look_up
 from floortally.operators.ordered import with_preceding
 from floortally.storage.workspace import materialize
 
-LARGEST_SORTED_GROUP = 1_000_000
+LARGEST_SORTED_GROUP = 20_000
 
 
 def with_median_and_spread(

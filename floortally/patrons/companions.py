@@ -34,7 +34,7 @@ def companion_groups(
     only chooses how the meetings of a sitting are found; the result does not depend on it.
     """
     play = ratings.where(is_table_play(rules) & is_carded(rules)).where("devid IS NOT NULL AND starttime IS NOT NULL")
-    seats = materialize(_seats(of_named_patrons(play, patrons, rules)))
+    seats = materialize(of_named_patrons(_seats(play), patrons, rules))
     links = materialize(
         _meetings(seats, min_dates, crowd_size)
         .groupBy("low", "high")

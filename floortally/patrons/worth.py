@@ -19,7 +19,7 @@ from floortally.functions.formulas import (
     sums,
 )
 from floortally.functions.predicates import is_at_table, is_carded, is_carded_play
-from floortally.metrics.dimensions import name_matches, of_named_patrons
+from floortally.metrics.dimensions import Matches, of_named_patrons
 from floortally.metrics.totals import metric_block
 from floortally.operators.joins import look_up, union_all
 from floortally.operators.ordered import with_preceding
@@ -57,7 +57,7 @@ def monthly_totals(ratings: DataFrame, patrons: DataFrame, rules: HouseRules = D
     )
     patron_month = ["ptnid", "month_start"]
     with_pooled = (
-        look_up(patron_months, name_matches(patrons, rules), "ptnid", "inner")
+        look_up(patron_months, Matches({"patrons": patrons}, rules).names, "ptnid", "inner")
         .groupingSets([[*patron_month, "provider_abbr"], patron_month], *patron_month, "provider_abbr")
         .agg(
             *named(pooled="grouping(provider_abbr) = 1", trips="bit_count(bit_or(days))"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from floortally.functions.dates import dated, month_start, wall_clock
 from floortally.functions.formulas import FINE_MONEY
-from floortally.metrics.totals import PROPERTY_DAY
+from floortally.metrics.blocks import PROPERTY_DAY
 from floortally.operators.joins import join_null_safe, union_all
 from floortally.plans import periods
 from floortally.plans.periods import Period

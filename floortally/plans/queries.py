@@ -11,7 +11,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floortally.metrics.totals import PROPERTY_DAY
+from floortally.metrics.blocks import PROPERTY_DAY
 from floortally.plans import periods, publishing
 from floortally.plans.periods import FIRST_YEAR, LOOK_BACK_DAYS
 from floortally.plans.reports import pooled_report, property_report, report_rows
@@ -67,9 +67,9 @@ def report_table_replace(
     run_dates: Sequence[date] = (date(2021, 6, 1), date(2021, 6, 21)),
 ) -> DataFrame:
     """Publish the recent-days report under one name on each run date; only the last one remains."""
-    tables, path = load_report_tables(spark, location), new_run_folder(spark, table)
+    tables, folder = load_report_tables(spark, location), new_run_folder(spark, table)
     for run_date in run_dates:
-        replace_table(report_rows(tables, periods.trailing_days(as_of=run_date)), table, path)
+        replace_table(report_rows(tables, periods.trailing_days(as_of=run_date)), table, folder)
     return spark.table(table)
 
 

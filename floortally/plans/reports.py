@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floortally.metrics.blocks import BLOCKS, SPINE
-from floortally.metrics.totals import BLOCK_KEYS, PROPERTY_DAY, block_totals
+from floortally.metrics.blocks import BLOCKS, PROPERTY_DAY, SPINE
+from floortally.metrics.entries import BLOCK_KEYS
+from floortally.metrics.totals import block_totals
 from floortally.plans import periods
 from floortally.plans.periods import Period
 from floortally.rules import DEFAULT_RULES, HouseRules

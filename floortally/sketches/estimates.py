@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floortally.functions.dates import dated
 from floortally.functions.formulas import named
 from floortally.functions.predicates import is_carded_play, is_play
-from floortally.metrics.totals import PROPERTY_DAY
+from floortally.metrics.blocks import PROPERTY_DAY
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.storage.tables import StoredTable, by_month
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,25 @@ from floortally.storage.files import Folder
 from floortally.storage.workspace import materialize
 
 _READY, _APPLIED, _EMPTIED = "ready", "applied", "emptied-"
+# Adaptive execution merges these where a partition is tiny, and splits them further where it is large.
+_WRITERS_PER_PARTITION = 8
 
 
-def replace_table(rows: DataFrame, name: str, path: str | None = None, file_format: str = "parquet") -> DataFrame:
+def replace_table(rows: DataFrame, name: str, folder: str | None = None, file_format: str = "parquet") -> DataFrame:
     """Create the named catalog table or replace its whole content, and return what it then holds.
 
-    The rows are computed before the table is touched, so a failing job leaves the old content.
+    The rows are computed before the table is touched, so a failing job leaves the old content. The
+    catalog manages the files, unless ``folder`` is given: then each save is a new subfolder of it.
     """
-    writer = materialize(rows).write.format(file_format).mode("overwrite")
-    (writer.option("path", path) if path else writer).saveAsTable(name)
-    return rows.sparkSession.table(name)
+    spark = rows.sparkSession
+    if folder is None:
+        materialize(rows).write.format(file_format).mode("overwrite").saveAsTable(name)
+    else:
+        path = f"{folder}/{uuid4().hex}"
+        rows.write.format(file_format).save(path)
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        spark.catalog.createTable(name, path, file_format, rows.schema)
+    return spark.table(name)
 
 
 @dataclass(frozen=True)
@@ -151,8 +161,9 @@ class StoredTable:
         return rows.selectExpr(*typed, f"{self.partitioning.formula} AS {self.partitioning.column}")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions into one file each and spread large ones over many tasks."""
-        return self._labelled(rows).hint("rebalance", self.partitioning.column)
+        """Gather a small partition into a few files and spread a large one over many tasks."""
+        spread = self._labelled(rows).selectExpr("*", f"pmod(hash(*), {_WRITERS_PER_PARTITION}) AS _writer")
+        return spread.hint("rebalance", self.partitioning.column, "_writer")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         column, sorted_by = self.partitioning.column, F.expr(self.partitioning.sorted_by)

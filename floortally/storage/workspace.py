@@ -1,8 +1,6 @@
 """Intermediate data in the cluster's shared folder, where it outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +39,3 @@ def materialize_as_files(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. They keep their lineage, so a lost block is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

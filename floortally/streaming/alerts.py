@@ -12,7 +12,6 @@ from floortally.functions.predicates import is_carded_play
 from floortally.operators.joins import join_null_safe
 from floortally.sources.loading import Tables
 from floortally.storage.tables import StoredTable, by_id_range, by_year
-from floortally.storage.workspace import cached, materialize
 from floortally.streaming.job import LiveJob
 
 PATRON_DAY = ["provider_abbr", "ptnid", "gamingday"]
@@ -46,7 +45,7 @@ class LargeCashAlerts(LiveJob):
         return buy_ins.select(*self._buy_ins.schema.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._per_session(batch)) as arrived:
+        with self.staged(self._per_session(batch)) as arrived:
             self._buy_ins.append(arrived)
             logged = self._buy_ins.read(self._buy_ins.partitions_of(arrived))
             of_touched = join_null_safe(logged, arrived.select(*PATRON_DAY).distinct(), PATRON_DAY, "left_semi")
@@ -107,9 +106,9 @@ class OverdueSessions(LiveJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        self._clock.append(changed.selectExpr("max(last_load) AS last_load"))
-        self._unfinished.upsert(changed.where("opened_at IS NOT NULL"), ["ratingid"], keep="NOT ended")
+        with self.staged(batch) as changed:
+            self._clock.append(changed.selectExpr("max(last_load) AS last_load"))
+            self._unfinished.upsert(changed.where("opened_at IS NOT NULL"), ["ratingid"], keep="NOT ended")
         (now,) = self._clock.read().selectExpr("max(last_load)").first()
         if now is not None:
             overdue = self._unfinished.read().where(f"opened_at + INTERVAL {self.grace} < {wall_clock(now)}")

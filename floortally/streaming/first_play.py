@@ -11,7 +11,7 @@ from floortally.operators.joins import join_null_safe, union_all
 from floortally.operators.ordered import with_preceding
 from floortally.sources.loading import Tables
 from floortally.storage.tables import StoredTable
-from floortally.storage.workspace import cached, materialize
+from floortally.storage.workspace import materialize
 from floortally.streaming.job import LiveJob
 
 MEMBER = ["provider_abbr", "ptnid"]
@@ -48,7 +48,7 @@ class SignupFirstPlay(LiveJob):
         return union_all(events).where("provider_abbr IS NOT NULL AND instant IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
+        with self.staged(batch.distinct()) as arrived:
             self._events.append(arrived)
             nearby = _days_around(arrived, -1, 0, 1).selectExpr("event_date AS instant")
             logged = self._events.read(self._events.partitions_of(nearby))

@@ -13,6 +13,7 @@ from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.session import concurrently
 from floortally.sources.loading import Tables, load_batches
 from floortally.sources.schemas import SCHEMAS
+from floortally.storage.files import Folder
 from floortally.storage.tables import Partitioning, StoredTable, by_day
 
 BATCH_BYTES = 64 << 30
@@ -81,6 +82,17 @@ class LiveJob(ABC):
         """A table in the job's folder."""
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partitioning)
 
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Compute a batch once, into files that last for the block.
+
+        The steps that follow then know its true size, and run with adaptive execution, which Spark
+        turns off for the batches of a stateful stream.
+        """
+        with Folder(self.spark, f"{self.folder}/staged").scratch_child() as scratch:
+            rows.write.parquet(scratch.path)
+            yield self.spark.read.schema(rows.schema).parquet(scratch.path)
+
     @contextmanager
     def _state_store(self) -> Iterator[None]:
         """Choose RocksDB while queries start, if the job needs it and the session has made no choice."""

@@ -5,28 +5,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floortally.functions.formulas import COUNT, MONEY, named, sums
-from floortally.metrics.blocks import BLOCKS, TRIPS
-from floortally.metrics.totals import BLOCK_KEYS, PROPERTY_DAY, as_measures, entries_by_feed, sum_entries
+from floortally.functions.formulas import named, sums
+from floortally.metrics.blocks import BLOCKS, PROPERTY_DAY, amounts_of, blocks_by_feed
+from floortally.metrics.dimensions import Matches
+from floortally.metrics.entries import BLOCK_KEYS, block_entries, reduce_to_trips
+from floortally.metrics.totals import as_measures
 from floortally.operators.joins import join_null_safe, union_all
-from floortally.plans import periods
 from floortally.plans.publishing import report_table
 from floortally.plans.reports import beside_slots
 from floortally.session import concurrently
 from floortally.sources.loading import Tables
-from floortally.sources.schemas import DIMENSIONS, FACTS, report_schema
+from floortally.sources.schemas import FACTS, report_schema
 from floortally.storage.tables import StoredTable
-from floortally.storage.workspace import cached
+from floortally.storage.workspace import materialize
 from floortally.streaming.job import LiveJob
 
 _BLOCK_KEY_SCHEMA = "block string, provider_abbr string, gamingday date"
-_AMOUNT_TYPES = {
-    amount: COUNT if formula.dtype == COUNT else MONEY
-    for block in BLOCKS.values()
-    for formula in block.measures.values()
-    if formula != TRIPS
-    for amount in formula.columns
-}
+_AMOUNTS = amounts_of(BLOCKS.values())
 
 
 class LiveReport(LiveJob):
@@ -40,7 +35,7 @@ class LiveReport(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Tables, **options):
         super().__init__(spark, folder, **options)
-        self.dimensions = {name: dimensions[name] for name in DIMENSIONS}
+        self._matches = Matches(dimensions, self.rules, reused=True)
 
     @cached_property
     def result(self) -> StoredTable:
@@ -48,7 +43,7 @@ class LiveReport(LiveJob):
 
     @cached_property
     def _amounts(self) -> StoredTable:
-        amounts = ", ".join(f"{amount} {dtype}" for amount, dtype in _AMOUNT_TYPES.items())
+        amounts = ", ".join(f"{amount} {dtype}" for amount, dtype in _AMOUNTS.items())
         return self.table("amounts", f"batch_id bigint, {_BLOCK_KEY_SCHEMA}, {amounts}", self.by_time("gamingday"))
 
     @cached_property
@@ -56,25 +51,31 @@ class LiveReport(LiveJob):
         return self.table("trips", f"{_BLOCK_KEY_SCHEMA}, ptnid bigint", self.by_time("gamingday"))
 
     def transform(self, streams: Tables) -> DataFrame:
-        """All feeds as one stream, so that one checkpoint covers them; each row sits in a column named for its feed."""
+        """All feeds as one stream with one checkpoint. Each row sits in a column named for its feed."""
         return union_all(streams[feed].select(F.struct(*report_schema(feed).names).alias(feed)) for feed in FACTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            feeds = {feed: batch.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in FACTS}
-            tables = periods.all_days().of(feeds | self.dimensions)
-            by_feed = entries_by_feed(tables, list(BLOCKS.values()), rules=self.rules)
-            amounts = union_all(sum_entries(entries, own) for own, entries in by_feed.values())
-            with cached(amounts.withColumn("batch_id", F.lit(batch_id))) as amounts:
-                partitions = self._amounts.partitions_of(amounts)
-                logs = [(self._amounts, amounts), (self._trips, by_feed["ratings"][1])]
-                concurrently(self.spark, lambda log: log[0].append(log[1]), logs)
-                self.result.upsert(self._report_rows(partitions, amounts), PROPERTY_DAY)
-
-    def _report_rows(self, partitions: list[int], touched: DataFrame) -> DataFrame:
+        with self.staged(batch) as arrived:
+            per_feed = concurrently(self.spark, lambda feed: self._reduce(arrived, feed), FACTS)
+        amounts = union_all(per_feed).withColumn("batch_id", F.lit(batch_id))
+        self._amounts.append(amounts)
+        self.result.upsert(self._report_rows(amounts.select(*PROPERTY_DAY)), PROPERTY_DAY)
+
+    def _reduce(self, batch: DataFrame, feed: str) -> DataFrame:
+        """The summed amounts of one feed's part of a batch. Sessions also add their trips to the log."""
+        blocks = blocks_by_feed(BLOCKS)[feed]
+        rows = batch.where(f"{feed} IS NOT NULL").select(f"{feed}.*")
+        entries = block_entries(rows, blocks, self._matches).where("gamingday IS NOT NULL")
+        if feed == "ratings":
+            entries = materialize(reduce_to_trips(entries, blocks, self._matches))
+            self._trips.append(entries)
+        return materialize(entries.groupBy(*BLOCK_KEYS).agg(*sums(*amounts_of(blocks))))
+
+    def _report_rows(self, touched: DataFrame) -> DataFrame:
+        partitions = self._amounts.partitions_of(touched)
         # A batch that was stored twice left identical rows in both logs.
         amounts = self._amounts.read(partitions).distinct()
         trips = self._trips.read(partitions).groupBy(*BLOCK_KEYS).agg(*named(trips="count(DISTINCT ptnid)"))
-        summed = union_all([amounts, trips]).groupBy(*BLOCK_KEYS).agg(*sums("trips", *_AMOUNT_TYPES))
-        rows = beside_slots(as_measures(summed, list(BLOCKS.values()), self.rules), PROPERTY_DAY)
+        summed = union_all([amounts, trips]).groupBy(*BLOCK_KEYS).agg(*sums("trips", *_AMOUNTS))
+        rows = beside_slots(as_measures(summed, BLOCKS.values(), self.rules), PROPERTY_DAY)
         return join_null_safe(rows, touched, PROPERTY_DAY, "left_semi")

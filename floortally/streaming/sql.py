@@ -1,6 +1,16 @@
 """What each live job holds once it has consumed every row, restated in DuckDB SQL."""
 
-from floortally.functions.sql import CARDED_PLAY, END_TIME, NAMED, PLAY, SESSION_DAY, SESSION_WIN, SESSIONS, TIMED, money
+from floortally.functions.sql import (
+    CARDED_PLAY,
+    END_TIME,
+    NAMED,
+    PLAY,
+    SESSION_DAY,
+    SESSION_WIN,
+    SESSIONS,
+    TIMED,
+    money,
+)
 from floortally.ingest.sql import RATINGS_CURRENT_UPSERT
 from floortally.plans.sql import FULL_REPORT_TABLE
 

@@ -11,7 +11,7 @@ from floortally.functions.predicates import is_carded_play, is_timed
 from floortally.operators.joins import join_null_safe, union_all
 from floortally.sources.loading import Tables
 from floortally.storage.tables import StoredTable
-from floortally.storage.workspace import cached, materialize
+from floortally.storage.workspace import materialize
 from floortally.streaming.job import LiveJob
 
 BREAK_SECONDS = 2 * 3600
@@ -44,7 +44,7 @@ class PatronVisits(LiveJob):
         return sessions.select(*self._sessions.schema.names, "timeondevsec")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_stretches(batch)) as stretches:
+        with self.staged(_stretches(batch)) as stretches:
             reach = stretches.selectExpr(f"{plus_seconds('visit_start', -BREAK_SECONDS)} AS visit_end")
             earliest = min(self.result.partitions_of(reach), default=None)
             if earliest is None:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from floortally import load_report_tables, load_tables, periods
-from floortally.metrics.totals import PROPERTY_DAY
+from floortally.metrics.blocks import PROPERTY_DAY
 from floortally.plans.publishing import Backfill, history_table, report_table, restate, update_history
 from floortally.plans.reports import report_rows
 from floortally.sources.loading import loaded_before
