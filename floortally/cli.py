@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"floortally: {error}", file=sys.stderr)
         return 1
     if args.table:
-        replace_table(result, args.table, file_format=args.format)
+        replace_table(result, args.table, args.output, args.format)
     elif args.output:
         result.write.format(args.format).option("header", "true").save(args.output)
     else:
@@ -91,8 +91,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a run of the report into the stored history."""
-    history = publishing.history_table(spark, args.folder)
-    publishing.update_history(history, load_report_tables(spark, args.source), args.as_of, _run_period(args), args.rules)
+    history, tables = publishing.history_table(spark, args.folder), load_report_tables(spark, args.source)
+    publishing.update_history(history, tables, args.as_of, _run_period(args), args.rules)
     return history.read()
 
 
@@ -142,10 +142,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--source", required=True, help="folder of <table>.parquet, or catalog:<database>")
         if takes_rules:
             sub.add_argument("--rules", type=rules_file, default=DEFAULT_RULES, help="JSON file of house rules")
-        destination = sub.add_mutually_exclusive_group()
-        destination.add_argument("--table", help="create or wholly replace this catalog table")
-        destination.add_argument("--output", help="write files into this new folder")
-        destination.add_argument("--rows", type=int, default=50, help="otherwise, show this many rows")
+        sub.add_argument("--table", help="create or wholly replace this catalog table")
+        sub.add_argument("--output", help="write into this new folder, or keep the table's files under it")
+        sub.add_argument("--rows", type=int, default=50, help="with neither of those, show this many rows")
         sub.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")
         return sub
 
@@ -170,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("name", choices=LIVE_JOBS)
     stream.add_argument("--dimensions", help="location of devices, zones and patrons, if not SOURCE")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; default: catch up and stop")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
     for sub in (history, backfill, load, stream):
         sub.add_argument("--folder", required=True, help="where the job keeps its tables")
     command("run", _run, takes_rules=False).add_argument("name", choices=ready_queries(), metavar="NAME")

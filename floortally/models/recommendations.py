@@ -81,12 +81,12 @@ def _charts(members: DataFrame, history: DataFrame) -> DataFrame:
 def _best_untried(members: DataFrame, charts: DataFrame, history: DataFrame, places: int) -> DataFrame:
     """The exact best places: they lie within the first ``games_played + places`` of some chart."""
     reach = members.selectExpr("*", f"explode(sequence(1, games_played + {places:d})) AS position")
-    offers = join_null_safe(reach, charts, ["audience", "position"]).selectExpr("ptnid", "gameid", "weight * share AS score")
+    offers = join_null_safe(reach, charts, ["audience", "position"])
     place = "row_number() OVER (PARTITION BY ptnid ORDER BY score DESC, gameid)"
     return (
         union_all([offers, history])
         .groupBy("ptnid", "gameid")
-        .agg(*named(score="max(score)", sessions="max(sessions)"))
+        .agg(*named(score="max(weight * share)", sessions="max(sessions)"))
         .where("sessions IS NULL")
         .selectExpr("ptnid", f"{place} AS place", "gameid", "score")
         .where(f"place <= {places:d}")

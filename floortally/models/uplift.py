@@ -63,16 +63,19 @@ def free_play_uplift(
     # White's estimate of the covariance, which allows each patron an error variance of their own.
     misfit = f"pow(weight * (buy_in_left - free_play_left * {uplift}), 2)"
     covariance = inverse @ _cross_products(patrons, regressors, misfit).sum(axis=0) @ inverse
-    variance = " + ".join(f"({term}) * {_linear(row, MODIFIERS)}" for term, row in zip(MODIFIERS, covariance, strict=True))
+    variance = " + ".join(f"({term}) * {_linear(covariance[i], MODIFIERS)}" for i, term in enumerate(MODIFIERS))
 
-    advice = f"""CASE WHEN standard_error = 0 OR abs(uplift - {break_even}) <= {CONFIDENCE_Z} * standard_error THEN 'keep'
-                      WHEN uplift > {break_even} THEN 'more' ELSE 'less' END"""
-    return patrons.select(
-        "ptnid", "free_play", "later_buy_in", *named(uplift=uplift, standard_error=f"sqrt(greatest({variance}, 0))")
-    ).select("*", *named(extra_buy_in="uplift * free_play", advice=advice))
+    is_clear = f"standard_error > 0 AND abs(uplift - {break_even}) > {CONFIDENCE_Z} * standard_error"
+    advice = f"IF({is_clear}, IF(uplift > {break_even}, 'more', 'less'), 'keep')"
+    estimates = named(uplift=uplift, standard_error=f"sqrt(greatest({variance}, 0))")
+    return patrons.select("ptnid", "free_play", "later_buy_in", *estimates).select(
+        "*", *named(extra_buy_in="uplift * free_play", advice=advice)
+    )
 
 
-def _patrons(patron_days: DataFrame, ratings: DataFrame, signups: DataFrame, cutoff: date, rules: HouseRules) -> DataFrame:
+def _patrons(
+    patron_days: DataFrame, ratings: DataFrame, signups: DataFrame, cutoff: date, rules: HouseRules
+) -> DataFrame:
     play = ratings.where(is_carded_play(rules)).where("totbuyin > 0")
     redeemed = (
         around_cutoff(patron_days.where(is_carded(rules)), "patron_days", cutoff, HORIZON_DAYS, 0)

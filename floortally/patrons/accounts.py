@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 
 from floortally.functions.formulas import named
+from floortally.metrics.blocks import PROPERTY_DAY
+from floortally.metrics.dimensions import of_named_patrons
 from floortally.operators.graphs import chain_ends
+from floortally.patrons.worth import dated_carded_play
+from floortally.rules import DEFAULT_RULES, HouseRules
 
 
 def surviving_accounts(patrons: DataFrame) -> DataFrame:
@@ -19,3 +23,22 @@ def surviving_accounts(patrons: DataFrame) -> DataFrame:
         .join(ends, "ptnid", "left")
         .selectExpr("ptnid", "IF(was_merged, root, ptnid) AS survivor", "IF(was_merged, hops, 0L) AS hops")
     )
+
+
+def trips_by_person(ratings: DataFrame, patrons: DataFrame, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
+    """Per property and day, the report's total trips beside the people behind them once merges are followed.
+
+    ``retired_trips`` were made on cards that have been merged away. An account in a loop stands for itself.
+    """
+    trips = dated_carded_play(ratings, rules).select(*PROPERTY_DAY, "ptnid").distinct()
+    return (
+        trips.join(of_named_patrons(surviving_accounts(patrons), patrons, rules), "ptnid")
+        .groupBy(*PROPERTY_DAY)
+        .agg(
+            *named(
+                account_trips="count(*)",
+                person_trips="count(DISTINCT coalesce(survivor, ptnid))",
+                retired_trips="count_if(hops > 0)",
+            )
+        )
+    )

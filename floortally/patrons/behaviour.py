@@ -34,6 +34,31 @@ def cohort_retention(signups: DataFrame, ratings: DataFrame, rules: HouseRules =
     )
 
 
+def monthly_flow(ratings: DataFrame, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
+    """Each property's active cards of a month, split into first seen, kept from last month and won back.
+
+    ``lost_next_month`` do not play there in the month after, which is all of them in the feed's last month.
+    """
+    by_card = "PARTITION BY provider_abbr, ptnid ORDER BY month_start"
+    months_to = f"months_between({{}}(month_start) OVER ({by_card}), month_start)"
+    return (
+        dated_carded_play(ratings, rules)
+        .select("provider_abbr", "ptnid", month_start())
+        .distinct()
+        .select("*", *named(to_previous=months_to.format("lag"), to_next=months_to.format("lead")))
+        .groupBy("provider_abbr", "month_start")
+        .agg(
+            *named(
+                active="count(*)",
+                first_seen="count_if(to_previous IS NULL)",
+                kept="count_if(to_previous = -1)",
+                won_back="count_if(to_previous < -1)",
+                lost_next_month="count_if(to_next IS DISTINCT FROM 1)",
+            )
+        )
+    )
+
+
 def property_overlap(ratings: DataFrame, patrons: DataFrame, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
     """For each two properties, the identified patrons that they share, overall and on one day.
 

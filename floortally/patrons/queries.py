@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floortally.patrons import accounts, behaviour, companions, game_sets, worth
+from floortally.patrons import accounts, behaviour, companions, compliance, game_sets, worth
 from floortally.sources.loading import Tables, load_table, load_tables
 from floortally.storage.tables import replace_table
 from floortally.storage.workspace import new_run_folder
@@ -47,6 +47,11 @@ def signup_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     return behaviour.cohort_retention(**load_tables(spark, location, "signups", "ratings"))
 
 
+def monthly_patron_flow(spark: SparkSession, location: str) -> DataFrame:
+    """How many of each month's active cards are new, kept or won back, and how many then stay away."""
+    return behaviour.monthly_flow(load_table(spark, location, "ratings"))
+
+
 def cross_property_overlap(spark: SparkSession, location: str) -> DataFrame:
     """The patrons that each two properties share."""
     return behaviour.property_overlap(**_sessions_and_patrons(spark, location))
@@ -67,6 +72,21 @@ def merged_account_survivors(spark: SparkSession, location: str) -> DataFrame:
     return accounts.surviving_accounts(load_table(spark, location, "patrons"))
 
 
+def trips_by_person(spark: SparkSession, location: str) -> DataFrame:
+    """The report's trips beside the number of people who made them, merged accounts counting as one."""
+    return accounts.trips_by_person(**_sessions_and_patrons(spark, location))
+
+
+def split_cash_watchlist(spark: SparkSession, location: str) -> DataFrame:
+    """Cards that pass 10,000 in cash within three days without doing so at one property on one day."""
+    return compliance.split_cash(load_table(spark, location, "ratings"))
+
+
+def free_play_without_play(spark: SparkSession, location: str) -> DataFrame:
+    """Free play redeemed on days when the card has no tracked play at the property."""
+    return compliance.unplayed_free_play(**load_tables(spark, location, "patron_days", "ratings"))
+
+
 def companion_groups(spark: SparkSession, location: str) -> DataFrame:
     """Groups of patrons who repeatedly sit down at a table together."""
     return companions.companion_groups(**_sessions_and_patrons(spark, location))

@@ -13,6 +13,7 @@ from floortally.functions.sql import (
     SESSIONS,
     TIMED,
     fraction,
+    money,
 )
 
 _DATED_PLAY = f"(SELECT *, {MONTH} AS month_start FROM {SESSIONS} WHERE {NAMED_PLAY} AND gamingday IS NOT NULL)"
@@ -86,6 +87,17 @@ SELECT cohort_month, date_diff('month', cohort_month, {MONTH})::INT AS months_si
 FROM members JOIN {SESSIONS} USING (ptnid) WHERE {PLAY} AND gamingday >= cohort_month GROUP BY 1, 2, 3
 """
 
+MONTHLY_PATRON_FLOW = f"""
+WITH cards AS (
+  SELECT provider_abbr, ptnid, list(DISTINCT {MONTH}) AS months
+  FROM {SESSIONS} WHERE {CARDED_PLAY} AND gamingday IS NOT NULL GROUP BY 1, 2
+)
+SELECT provider_abbr, month_start, count(*) AS active, count(*) FILTER (month_start = list_min(months)) AS first_seen,
+  count(*) FILTER ((month_start - INTERVAL 1 MONTH)::DATE IN months) AS kept, active - first_seen - kept AS won_back,
+  count(*) FILTER ((month_start + INTERVAL 1 MONTH)::DATE NOT IN months) AS lost_next_month
+FROM (SELECT *, unnest(months) AS month_start FROM cards) GROUP BY 1, 2
+"""
+
 CROSS_PROPERTY_OVERLAP = f"""
 WITH seen AS (
   SELECT ptnid, provider_abbr, list(DISTINCT gamingday) AS days,
@@ -140,6 +152,36 @@ SELECT ptnid, path[-1] AS survivor, len(path) - 1 AS hops
 FROM accounts LEFT JOIN (FROM walks WHERE target IS NULL) USING (ptnid)
 """
 
+TRIPS_BY_PERSON = f"""
+SELECT provider_abbr, gamingday, count(DISTINCT ptnid) AS account_trips,
+  count(DISTINCT coalesce(survivor, ptnid)) AS person_trips,
+  count(DISTINCT ptnid) FILTER (survivor <> ptnid) AS retired_trips
+FROM {_DATED_PLAY} JOIN ({MERGED_ACCOUNT_SURVIVORS}) USING (ptnid) GROUP BY ALL
+"""
+
+SPLIT_CASH_WATCHLIST = f"""
+WITH daily AS (
+  SELECT ptnid, provider_abbr, gamingday, {money("sum(cash)")} AS cash
+  FROM (SELECT ptnid, provider_abbr, gamingday, ratingid, max(cashbuyin) AS cash
+        FROM {SESSIONS} WHERE {CARDED_PLAY} AND cashbuyin > 0 GROUP BY ALL)
+  GROUP BY ALL
+)
+SELECT e.ptnid, e.gamingday, sum(cash) AS cash_total, max(cash) AS largest_part, count(*) AS parts
+FROM (SELECT DISTINCT ptnid, gamingday FROM daily) e
+JOIN daily d ON d.ptnid = e.ptnid AND d.gamingday BETWEEN e.gamingday - 2 AND e.gamingday
+GROUP BY 1, 2 HAVING cash_total > 10000 AND largest_part <= 10000
+"""
+
+FREE_PLAY_WITHOUT_PLAY = f"""
+WITH unplayed AS (
+  FROM {REDEMPTIONS} ANTI JOIN (FROM {SESSIONS} WHERE {PLAY}) USING (ptnid, provider_abbr, gamingday) WHERE ptnid <> 0
+),
+days AS (SELECT ptnid, provider_abbr, gamingday FROM unplayed GROUP BY 1, 2, 3 HAVING {FREE_PLAY_VALUE} > 0)
+SELECT ptnid, provider_abbr, {MONTH} AS month_start, count(DISTINCT gamingday) AS day_count,
+  {FREE_PLAY_VALUE} AS free_play
+FROM unplayed JOIN days USING (ptnid, provider_abbr, gamingday) GROUP BY 1, 2, 3
+"""
+
 COMPANION_GROUPS = f"""
 WITH RECURSIVE seats AS (SELECT ptnid, devid, starttime FROM ratings WHERE {NAMED_PLAY} AND devtypid = 3),
 links AS MATERIALIZED (

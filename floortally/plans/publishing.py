@@ -78,7 +78,8 @@ class Backfill:
             days = [m.replace(day=d + 1) for m in together for d in range(monthrange(m.year, m.month)[1])]
             rows = materialize(report_rows(tables, periods.on_days(days), rules))
             for month in together:
-                rows.where(month_start() == month).write.mode("overwrite").parquet(self._month_path(month))
+                of_month = rows.where(f"trunc(gamingday, 'month') = DATE '{month.isoformat()}'")
+                of_month.write.mode("overwrite").parquet(self._month_path(month))
                 self._finished.touch(month.isoformat())
         return pending
 

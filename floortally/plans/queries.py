@@ -11,6 +11,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floortally.ingest.repeats import without_repeats
 from floortally.metrics.blocks import PROPERTY_DAY
 from floortally.plans import periods, publishing
 from floortally.plans.periods import FIRST_YEAR, LOOK_BACK_DAYS
@@ -54,6 +55,11 @@ def month_report(spark: SparkSession, location: str, year: int = 2021, month: in
     return property_report(load_report_tables(spark, location), periods.in_month(year, month))
 
 
+def deduplicated_daily_report(spark: SparkSession, location: str) -> DataFrame:
+    """The report of every day with re-sent rows counted once, and corrected or voided sessions superseded."""
+    return property_report(without_repeats(load_tables(spark, location)), periods.all_days())
+
+
 def full_report_table(spark: SparkSession, location: str, table: str = "full_daily_report") -> DataFrame:
     """Save the per-property report of every day as a named table, and read it back."""
     rows = report_rows(load_report_tables(spark, location), periods.all_days())

@@ -1,6 +1,7 @@
 """The reports, restated in DuckDB SQL."""
 
-from floortally.functions.sql import DATED, MONTH
+from floortally.functions.sql import DATED, MONTH, NAMED
+from floortally.ingest.sql import RATINGS_CURRENT_UPSERT
 from floortally.metrics.sql import ATTACHED, block
 from floortally.plans.reports import MEASURES, SLOT_MEASURES
 
@@ -37,6 +38,18 @@ FULL_REPORT_TABLE = report("gamingday IS NOT NULL")
 REPORT_TABLE_REPLACE = report("gamingday >= DATE '2021-06-21' - 3")
 REPORT_BACKFILL_RESUME = f"SELECT *, {MONTH} AS report_month FROM ({FULL_REPORT_TABLE})"
 
+DEDUPLICATED_DAILY_REPORT = f"""
+WITH ratings AS ({RATINGS_CURRENT_UPSERT}),
+  device_days AS (SELECT DISTINCT * EXCLUDE (loadtime) FROM device_days),
+  table_shifts AS (SELECT DISTINCT * EXCLUDE (loadtime) FROM table_shifts),
+  patron_days AS (SELECT DISTINCT * EXCLUDE (loadtime) FROM patron_days),
+  signups AS (SELECT DISTINCT * EXCLUDE (loadtime) FROM signups),
+  devices AS (SELECT DISTINCT * FROM devices),
+  zones AS (SELECT DISTINCT * FROM zones),
+  patrons AS (SELECT DISTINCT ON (ptnid) * FROM patrons WHERE {NAMED})
+{FULL_REPORT_TABLE}
+"""
+
 REPORT_HISTORY_UPSERT = f"""
 SELECT * FROM (
   {_run("2021-06-28", "gamingday IS NOT NULL")}

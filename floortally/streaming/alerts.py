@@ -11,7 +11,7 @@ from floortally.functions.formulas import MONEY, named
 from floortally.functions.predicates import is_carded_play
 from floortally.operators.joins import join_null_safe
 from floortally.sources.loading import Tables
-from floortally.storage.tables import StoredTable, by_id_range, by_year
+from floortally.storage.tables import Partitioning, StoredTable, by_id_range
 from floortally.streaming.job import LiveJob
 
 PATRON_DAY = ["provider_abbr", "ptnid", "gamingday"]
@@ -83,7 +83,7 @@ class OverdueSessions(LiveJob):
 
     @cached_property
     def _clock(self) -> StoredTable:
-        return self.table("clock", "last_load timestamp_ntz", by_year("last_load"))
+        return self.table("clock", "last_load timestamp_ntz", Partitioning("part", "0", sorted_by="last_load"))
 
     def transform(self, streams: Tables) -> DataFrame:
         status = F.col("status")
@@ -106,10 +106,12 @@ class OverdueSessions(LiveJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._clock.recover()
         with self.staged(batch) as changed:
-            self._clock.append(changed.selectExpr("max(last_load) AS last_load"))
             self._unfinished.upsert(changed.where("opened_at IS NOT NULL"), ["ratingid"], keep="NOT ended")
-        (now,) = self._clock.read().selectExpr("max(last_load)").first()
+            loads = self._clock.read().union(changed.select("last_load"))
+            self._clock.replace(loads.selectExpr("max(last_load) AS last_load"))
+        (now,) = self._clock.read().first()
         if now is not None:
             overdue = self._unfinished.read().where(f"opened_at + INTERVAL {self.grace} < {wall_clock(now)}")
-            self.result.rewrite(self._unfinished.partitions(), lambda earlier: overdue)
+            self.result.replace(overdue)

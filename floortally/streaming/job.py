@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from floortally.rules import DEFAULT_RULES, HouseRules
-from floortally.session import concurrently
+from floortally.session import concurrently, session_settings
 from floortally.sources.loading import Tables, load_batches
 from floortally.sources.schemas import SCHEMAS
 from floortally.storage.files import Folder
@@ -27,6 +27,7 @@ class LiveJob(ABC):
 
     ``by_time`` partitions the job's dated tables. A batch reads and rewrites only the partitions
     that it touches, so days suit a live feed and months suit batches that each span weeks.
+    ``shuffle_partitions`` overrides the session's setting for the stream, which keeps it for good.
     """
 
     feeds: ClassVar[tuple[str, ...]] = ("ratings",)
@@ -40,8 +41,13 @@ class LiveJob(ABC):
         *,
         rules: HouseRules = DEFAULT_RULES,
         by_time: Callable[[str], Partitioning] = by_day,
+        shuffle_partitions: int | None = None,
     ):
-        self.spark, self.folder, self.rules, self.by_time = spark, folder, rules, by_time
+        self.spark = spark
+        self.folder = folder
+        self.rules = rules
+        self.by_time = by_time
+        self.shuffle_partitions = shuffle_partitions
 
     @property
     @abstractmethod
@@ -62,7 +68,7 @@ class LiveJob(ABC):
 
     def start(self, streams: Tables, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job on streaming DataFrames from any source, with a ``DataStreamWriter`` trigger."""
-        with self._state_store():
+        with session_settings(self.spark, self._stream_settings()):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in self.writers(streams).items()
@@ -93,23 +99,19 @@ class LiveJob(ABC):
             rows.write.parquet(scratch.path)
             yield self.spark.read.schema(rows.schema).parquet(scratch.path)
 
-    @contextmanager
-    def _state_store(self) -> Iterator[None]:
-        """Choose RocksDB while queries start, if the job needs it and the session has made no choice."""
-        choose = self.state_on_disk and self.spark.conf.get(_STATE_STORE_SETTING, None) is None
-        if choose:
-            self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            yield
-        finally:
-            if choose:
-                self.spark.conf.unset(_STATE_STORE_SETTING)
+    def _stream_settings(self) -> dict[str, str]:
+        settings = {}
+        if self.state_on_disk:
+            settings[_STATE_STORE_SETTING] = self.spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)
+        if self.shuffle_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.shuffle_partitions)
+        return settings
 
 
 def landed_feeds(spark: SparkSession, landing: str, *feeds: str, batch_bytes: int = BATCH_BYTES) -> Tables:
     """Streams of the Parquet files that arrive in ``<landing>/<feed>``, read with the declared schemas."""
     return {
-        feed: spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", batch_bytes).parquet(f"{landing}/{feed}")
+        feed: spark.readStream.load(f"{landing}/{feed}", "parquet", SCHEMAS[feed], maxBytesPerTrigger=batch_bytes)
         for feed in feeds
     }
 

@@ -64,9 +64,10 @@ class PatronVisits(LiveJob):
         """Count the visits' sessions and devices. A card has few visits on one day, so the join is by day."""
         days = "explode(sequence(CAST(visit_start AS date), CAST(visit_end AS date)))"
         visit_days = visits.withColumn("start_date", F.expr(days))
-        sessions = self._sessions.read(self._sessions.partitions_of(visit_days.selectExpr("start_date AS starttime")))
+        partitions = self._sessions.partitions_of(visit_days.selectExpr("start_date AS starttime"))
+        sessions = self._sessions.read(partitions).withColumn("start_date", F.to_date("starttime"))
         return (
-            join_null_safe(sessions.withColumn("start_date", F.to_date("starttime")), visit_days, [*GUEST, "start_date"])
+            join_null_safe(sessions, visit_days, [*GUEST, "start_date"])
             .where("starttime BETWEEN visit_start AND visit_end")
             .groupBy(*GUEST, *SPAN)
             .agg(*named(session_count="count(DISTINCT ratingid)", device_count="count(DISTINCT devid)"))

@@ -13,7 +13,7 @@ from floortally.sources.schemas import AMOUNT, SCHEMAS
 
 DAYS = [date(2018, 12, 31), date(2019, 1, 1), date(2020, 2, 29), date(2021, 3, 14), date(2021, 4, 30)]
 DAYS += [date(2021, 5, day) for day in (1, 20)] + [date(2021, 6, day) for day in (6, 7, 11, 17, 18, 27, 28, 30)]
-DAYS += [date(2021, 7, 1), date(2031, 5, 5)]
+DAYS += [date(2021, 7, 1), date(2031, 5, 5), date(1969, 12, 31)]
 PROPERTIES = ["A"] * 6 + ["B"] * 3 + ["a", "A ", "", "É"]
 NAMES = ["Ames"] * 12 + ["Refused ID", "Unknown", "unknown", " Unknown", "", "NULL", 'O"Hara, \\jr\n', "Żółć"]
 GAMES = ["1001"] * 4 + ["5023"] * 2 + ["1002", "1003", "1004", "5023 ", "50230", ""]
@@ -33,14 +33,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     tables = {
         "ratings": [draw.session() for _ in range(2500)],
         "device_days": [draw.reading() for _ in range(700)],
-        "table_shifts": [
-            draw.fact("table_shifts") | {"gameid": pick(GAMES), "devid": pick([50, 51, 52]), "shiftnum": pick([1, 2, 3])}
-            for _ in range(300)
-        ],
-        "patron_days": [
-            draw.fact("patron_days") | {"gstid": pick(["43", "56", "58", "197", "043", "43 ", ""]), "ptnid": draw.card()}
-            for _ in range(300)
-        ],
+        "table_shifts": [draw.shift() for _ in range(300)],
+        "patron_days": [draw.redemption() for _ in range(300)],
         "signups": [draw.signup() for _ in range(150)],
         "patrons": [
             {"ptnid": ptnid, "lastname": pick(NAMES), "mergedto": pick([None, ptnid + 1, draw.randrange(60)])}
@@ -75,8 +69,8 @@ class _Draw(Random):
 
     def fact(self, name: str, fields: str = "year month day", moment: datetime | None = None) -> dict:
         moment = moment or self.moment(self.choice(DAYS))
-        impossible = [(2021, 6, 31), (2021, 13, 1), (2021, 2, 29), (2021, 6, 0), (2021, 0, 5)]
-        parts = self.choice(impossible) if self.random() < 0.04 else (moment.year, moment.month, moment.day)
+        mistyped = [(2021, 6, 31), (2021, 13, 1), (2021, 2, 29), (2021, 6, 0), (2021, 0, 5), (21, 6, 5), (9021, 6, 5)]
+        parts = self.choice(mistyped) if self.random() < 0.04 else (moment.year, moment.month, moment.day)
         amounts = {field.name: self.amount() for field in SCHEMAS[name] if field.dataType == AMOUNT}
         where_and_when = {"provider_abbr": self.choice(PROPERTIES), "loadtime": self.arrival(moment)}
         return where_and_when | dict(zip(fields.split(), parts, strict=True)) | amounts
@@ -102,6 +96,14 @@ class _Draw(Random):
             "playcnt": self.choice([-1, 0, 1, 40, 40, 40]),
         }
 
+    def shift(self) -> dict:
+        table = {"gameid": self.choice(GAMES), "devid": self.choice([50, 51, 52]), "shiftnum": self.choice([1, 2, 3])}
+        return self.fact("table_shifts") | table
+
+    def redemption(self) -> dict:
+        site = self.choice(["43", "56", "58", "197", "043", "43 ", ""])
+        return self.fact("patron_days") | {"gstid": site, "ptnid": self.card()}
+
     def signup(self) -> dict:
         enrolled = self.moment(self.choice(DAYS))
         member = {"provider_abbr": self.choice(PROPERTIES), "ptnid": self.card(), "lastname": self.choice(NAMES)}
@@ -109,9 +111,8 @@ class _Draw(Random):
 
     def move(self) -> dict:
         moved = datetime.combine(self.choice(DAYS), time(self.choice([0, 23])))
-        return {"devid": self.machine(), "zoneid": self.randrange(9), "movetime": moved} | {
-            "loadtime": self.moment(self.choice(DAYS))
-        }
+        loaded = self.moment(self.choice(DAYS))
+        return {"devid": self.machine(), "zoneid": self.randrange(9), "movetime": moved, "loadtime": loaded}
 
     def spoiled(self, name: str, rows: list[dict]) -> list[dict]:
         """Null some values, and deliver some rows again, at once or later."""

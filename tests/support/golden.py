@@ -41,6 +41,7 @@ def golden_rows() -> dict[str, list[dict]]:
     every_amount = {"posteddrop": 1000, "tbl_audit_adj": 10, "marker": 200, "marker_adj": -20}
     every_amount |= {"closer": 5000, "closer_adj": 5, "opener": 5400, "opener_adj": 4, "credit": 300, "credit_adj": 3}
     every_amount |= {"fill": 600, "fill_adj": 2, "tbljp": 70, "tbljp_adj": 1}
+    few_amounts = {"posteddrop": 500, "closer": 1000, "opener": 1100}
     return {
         "zones": _rows("zoneid zonename", (1, "MAIN"), (2, "ZONE W"), (3, "WT"), (4, None)),
         "devices": _rows("devid zoneid", (10, 1), (11, 1), (20, 2), (21, 3), (40, 4)),
@@ -56,7 +57,7 @@ def golden_rows() -> dict[str, list[dict]]:
         ],
         "table_shifts": [
             _shift("A", "1001", **every_amount, posteddrop_other=25, posteddrop_other_adj=5),
-            _shift("A", "1001", posteddrop=500, closer=1000, opener=1100, posteddrop_other=40, posteddrop_other_adj=None),
+            _shift("A", "1001", **few_amounts, posteddrop_other=40, posteddrop_other_adj=None),
             _shift("A", "5023", posteddrop=300, closer=100, opener=100, fill=50, tbljp=10),
             _shift("B", "1001", posteddrop=100, closer=50, opener=40, fill_adj=None, posteddrop_other=6),
             _shift("A", None, posteddrop=999),

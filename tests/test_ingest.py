@@ -19,7 +19,8 @@ from tests.support.tables import frame
 
 HEADER = "provider_abbr,ptnid,lastname,anndate,loadtime\n"
 # Made-up names, each hard for a delimited format in its own way.
-HARD_NAMES = [None, "", " ", "NULL", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "\r", "#x", "\0", "\ufeffx", "é" * 9000]
+HARD_NAMES = [None, "", " ", "NULL", '"', '""', "\\", '\\"', "a,b"]
+HARD_NAMES += ["a\nb", "a\r\nb", "\r", "#x", "\0", "\ufeffx", "é" * 9000]
 
 
 def test_load_stores_every_row_once_however_often_it_runs(spark, awkward, tmp_path):

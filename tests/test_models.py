@@ -181,7 +181,8 @@ def test_uplift_recovers_a_planted_effect_despite_confounding(spark):
         spend, is_new = draw.randrange(200, 3000), card % 2 == 0
         free_play = spend // 20 + draw.randrange(40)
         later = spend + (8 * free_play if is_new else 0) + draw.randrange(100)
-        sessions += [session(card, before, ptnid=card, totbuyin=spend), session(card, after, ptnid=card, totbuyin=later)]
+        sessions.append(session(card, before, ptnid=card, totbuyin=spend))
+        sessions.append(session(-card, after, ptnid=card, totbuyin=later))
         redemptions.append({"ptnid": card, "gstid": "43", "eprused": 0, "noncashableused": free_play} | on(before))
         signups.append({"ptnid": card, "anndate": NOON - timedelta(days=60 if is_new else 900)})
 
@@ -200,6 +201,7 @@ def test_uplift_recovers_a_planted_effect_despite_confounding(spark):
 @pytest.mark.parametrize("model", MODELS)
 def test_model_copes_with_dirty_and_with_no_data(spark, awkward, empty, model):
     assert model(spark, empty).collect() == []
-    learned = model(spark, awkward).toPandas().select_dtypes("float").drop(columns=["devid", "shiftnum"], errors="ignore")
+    result = model(spark, awkward)
+    learned = result.select(*(name for name, dtype in result.dtypes if dtype == "double")).toPandas()
     assert learned.size > 0
     assert np.isfinite(learned).all(axis=None)

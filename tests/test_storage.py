@@ -78,17 +78,22 @@ def test_replace_drops_old_partitions_but_never_foreign_files(table, rows, tmp_p
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_named_table_is_created_then_wholly_replaced(rows):
-    assert rows_of(replace_table(rows(*STORED), "replaced")) == STORED
-    assert rows_of(replace_table(rows(STORED[0]), "replaced")) == STORED[:1]
-    emptied = replace_table(rows(), "replaced")
+@pytest.fixture(params=["managed", "external"])
+def table_folder(request, tmp_path):
+    return str(tmp_path) if request.param == "external" else None
+
+
+def test_named_table_is_created_then_wholly_replaced(rows, table_folder):
+    assert rows_of(replace_table(rows(*STORED), "replaced", table_folder)) == STORED
+    assert rows_of(replace_table(rows(STORED[0]), "replaced", table_folder)) == STORED[:1]
+    emptied = replace_table(rows(), "replaced", table_folder)
     assert (emptied.columns, emptied.count()) == (["site", "day", "amount"], 0)
 
 
-def test_named_table_survives_a_failing_job(spark, rows):
-    replace_table(rows(*STORED), "survivor")
+def test_named_table_survives_a_failing_job(spark, rows, table_folder):
+    replace_table(rows(*STORED), "survivor", table_folder)
     with pytest.raises(Exception, match="bad row"):
-        replace_table(rows(*STORED).where("assert_true(amount < 0, 'bad row') IS NULL"), "survivor")
+        replace_table(rows(*STORED).where("assert_true(amount < 0, 'bad row') IS NULL"), "survivor", table_folder)
     assert rows_of(spark.table("survivor")) == STORED
 
 
