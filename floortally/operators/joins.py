@@ -21,14 +21,19 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str =
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
     aggregated lookup is already partitioned by its key and would be joined in place, so the key is
-    recomputed here, to the same value, which makes Spark shuffle it afresh.
+    recomputed here, to the same value, which makes Spark shuffle it afresh. Spark also declines to
+    split if the next step groups by the same key, so group first and look up afterwards.
     """
     column = key if isinstance(key, str) else key[0]
     return rows.join(lookup.withColumn(column, F.expr(f"greatest({column}, {column})")), key, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on same-named keys in which null matches null."""
+    """An inner, left, semi or anti join on same-named keys in which null matches null.
+
+    Spark shuffles both sides on keys of its own making, which no other step shares, so it is always
+    free to split a hot one.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

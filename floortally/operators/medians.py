@@ -1,12 +1,13 @@
 """Exact medians per group, for groups of any size."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.functions.formulas import named
-from floortally.operators.joins import broadcast_if_small, look_up
+from floortally.operators.joins import broadcast_if_small, join_null_safe
 from floortally.operators.ordered import with_preceding
 from floortally.storage.workspace import materialize
 
@@ -21,14 +22,17 @@ def with_median_and_spread(
     Both are exact decimals; key and value must not be null. Groups of ordinary size are sorted in
     one shuffle. Larger ones are ranked across tasks, so that none is ever held by one of them.
     """
-    crowded = rows.groupBy(key).count().where(F.col("count") > largest_sorted_group).select(key)
+    sizes = rows.groupBy(key).agg(*named(_size="count(*)"))
+    crowded = materialize(sizes.where(F.col("_size") > largest_sorted_group))
     crowded_count = crowded.count()
     if crowded_count == 0:
         return _describe(rows, key, value, _median_within_task)
-    crowded = broadcast_if_small(materialize(crowded), crowded_count)
-    ordinary = _describe(look_up(rows, crowded, key, "left_anti"), key, value, _median_within_task)
-    large = _describe(look_up(rows, crowded, key, "left_semi"), key, value, _median_across_tasks)
-    return ordinary.unionByName(large)
+    crowded = broadcast_if_small(crowded, crowded_count)
+    ordinary = join_null_safe(rows, crowded, [key], "left_anti")
+    large = materialize(join_null_safe(rows, crowded, [key]))
+    return _describe(ordinary, key, value, _median_within_task).unionByName(
+        _describe(large, key, value, partial(_median_across_tasks, groups=crowded_count)).drop("_size")
+    )
 
 
 def _describe(rows: DataFrame, key: str, value: str, with_median: Callable[..., DataFrame]) -> DataFrame:
@@ -47,13 +51,12 @@ def _median_within_task(rows: DataFrame, key: str, value: str, name: str) -> Dat
     )
 
 
-def _median_across_tasks(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    tallies = rows.groupBy(key, value).agg(*named(copies="count(*)"))
-    ranked = with_preceding(tallies, [key], [value], {"below": ("sum", "copies")})
+def _median_across_tasks(rows: DataFrame, key: str, value: str, name: str, groups: int) -> DataFrame:
+    tallies = rows.groupBy(key, "_size", value).agg(*named(copies="count(*)"))
     medians = (
-        look_up(ranked, ranked.groupBy(key).agg(*named(size="sum(copies)")), key)
-        .where("2 * below <= size AND size <= 2 * (below + copies)")
+        with_preceding(tallies, [key], [value], {"below": ("sum", "copies")})
+        .where("2 * below <= _size AND _size <= 2 * (below + copies)")
         .groupBy(key)
         .agg(F.expr(f"(min({value}) + max({value})) * 0.5").alias(name))
     )
-    return look_up(rows, materialize(medians), key)
+    return join_null_safe(rows, broadcast_if_small(materialize(medians), groups), [key])

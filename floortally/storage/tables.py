@@ -171,7 +171,9 @@ class StoredTable:
 
     def _stored_names(self, partitions: Iterable[int] | None) -> list[str]:
         prefix = f"{self.partitioning.column}="
-        names = {name for name in self._folder.names() if name.startswith(prefix)}
+        names = {name for name in self._folder.names() if "=" in name}
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{self._folder.path} holds a table that is not partitioned by {self.partitioning.column}")
         return sorted(names if partitions is None else names & {f"{prefix}{value}" for value in partitions})
 
     def _no_rows(self) -> DataFrame:

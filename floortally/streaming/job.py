@@ -110,10 +110,9 @@ class LiveJob(ABC):
 
 def landed_feeds(spark: SparkSession, landing: str, *feeds: str, batch_bytes: int = BATCH_BYTES) -> Tables:
     """Streams of the Parquet files that arrive in ``<landing>/<feed>``, read with the declared schemas."""
-    return {
-        feed: spark.readStream.load(f"{landing}/{feed}", "parquet", SCHEMAS[feed], maxBytesPerTrigger=batch_bytes)
-        for feed in feeds
-    }
+    # By default Spark skips a file whose modification time is a week behind the newest that it has seen.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return {feed: spark.readStream.load(f"{landing}/{feed}", "parquet", SCHEMAS[feed], **options) for feed in feeds}
 
 
 def replay(job: LiveJob, tables: Tables, deliveries: int = 3) -> DataFrame:

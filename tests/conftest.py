@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from floortally import build_session
 from tests.support.awkward import awkward_rows
 from tests.support.golden import golden_rows
+from tests.support.sessions import spread_out_session
 from tests.support.tables import write_tables
 
 
@@ -28,13 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def spread_out(spark: SparkSession) -> SparkSession:
-    """A session that treats tiny inputs as large ones: nothing is broadcast or gathered into one task."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "7")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.floortally.broadcastRows", "-1")
-    return session
+    return spread_out_session(spark)
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ import pytest
 
 from floortally.catalogue import ready_queries
 from tests.support.compare import assert_same, run_sql
+from tests.support.sessions import spread_out_session
 
 QUERIES = ready_queries()
 
@@ -24,7 +25,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run several at a time because each alone leaves most cores idle."""
 
     def run(name: str, dataset: str, location: str) -> pa.Table:
-        session = spark.newSession()
+        session = spread_out_session(spark) if dataset == "awkward" else spark.newSession()
         session.sql(f"CREATE DATABASE {name}_{dataset}")
         session.catalog.setCurrentDatabase(f"{name}_{dataset}")
         return QUERIES[name](session, location).toArrow()

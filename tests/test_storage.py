@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from floortally.storage.tables import StoredTable, by_month, replace_table
+from floortally.storage.tables import StoredTable, by_day, by_month, replace_table
 from floortally.storage.workspace import new_run_folder, shared_folder
 from tests.support.compare import rows_of
 
@@ -78,6 +78,11 @@ def test_replace_drops_old_partitions_but_never_foreign_files(table, rows, tmp_p
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_table_cannot_be_reopened_with_another_partitioning(spark, table, tmp_path):
+    with pytest.raises(ValueError, match="not partitioned by yyyymmdd"):
+        StoredTable(spark, str(tmp_path), table.schema, by_day("day")).read()
+
+
 @pytest.fixture(params=["managed", "external"])
 def table_folder(request, tmp_path):
     return str(tmp_path) if request.param == "external" else None
