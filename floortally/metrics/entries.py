@@ -30,11 +30,16 @@ def block_entries(rows: DataFrame, blocks: Sequence[Block], matches: Matches) ->
     zoned = any(block.zone_class for block in blocks)
     conditions = {block.name: block.condition(rules) for block in blocks}
     times = {block.name: F.when(conditions[block.name], F.expr(block.zone_weight)) for block in blocks}
-
-    rows = rows.where(reduce(or_, conditions.values()))
-    rows = rows.withColumns({"gamingday": gaming_day(feed), **_derived_amounts(feed, rules)})
-    placed = look_up(rows, matches.zones, "devid") if zoned else rows
-    entries = placed.withColumns(times).unpivot(rows.columns, list(times), "block", "times").where("times > 0")
+    derived = {"gamingday": gaming_day(feed), **_derived_amounts(feed, rules)}
+
+    counted = rows.where(reduce(or_, conditions.values()))
+    if zoned:
+        counted = look_up(counted, matches.zones, "devid")
+    entries = (
+        counted.withColumns(derived | times)
+        .unpivot(list(dict.fromkeys([*rows.columns, *derived])), list(times), "block", "times")
+        .where("times > 0")
+    )
     return _multiplied(entries, blocks) if zoned else entries
 
 

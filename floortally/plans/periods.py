@@ -11,7 +11,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from floortally.functions.dates import DATE_FIELDS, SIGNUP_TIME, gaming_day, wall_clock
+from floortally.functions.dates import DATE_FIELDS, SIGNUP_TIME, day_of, wall_clock
 from floortally.sources.loading import Tables
 from floortally.sources.schemas import FACTS
 
@@ -35,10 +35,10 @@ class Period:
         """The rows of one fact feed that lie in the period."""
         if feed in DATE_FIELDS:
             year, month, day = DATE_FIELDS[feed]
-            rows = rows.where(self.on_fields.format(year=year, month=month, day=day))
+            condition = self.on_fields.format(year=year, month=month, day=day)
         else:
-            rows = rows.where(self.on_time.format(time=SIGNUP_TIME))
-        return rows.where(gaming_day(feed).isNotNull()) if self.dated_only else rows
+            condition = self.on_time.format(time=SIGNUP_TIME)
+        return rows.where(f"({condition}) AND {day_of(feed)} IS NOT NULL" if self.dated_only else condition)
 
     def of(self, tables: Tables) -> Tables:
         """The tables with every fact feed cut down to the period."""

@@ -43,7 +43,8 @@ def property_report(
     earned. Slot amounts may be null. Every other measure is 0 where it is unknown, and on a row
     whose property or day is null.
     """
-    return in_day_order(report_rows(tables, period or periods.trailing_days(), rules))
+    totals = block_totals((period or periods.trailing_days()).of(tables), BLOCKS, rules=rules)
+    return _sorted_report(totals, PROPERTY_DAY)
 
 
 def pooled_report(tables: Tables, period: Period | None = None, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
@@ -54,8 +55,7 @@ def pooled_report(tables: Tables, period: Period | None = None, rules: HouseRule
     properties makes one trip. Rows come in day order, by default from the first reporting year.
     """
     totals = block_totals((period or periods.since_year()).of(tables), BLOCKS, pooled=True, rules=rules)
-    rows = beside_slots(totals, ["gamingday"]).selectExpr(*PROPERTY_DAY, *MEASURES)
-    return in_day_order(rows).withColumnRenamed("provider_abbr", "_property_code")
+    return _sorted_report(totals, ["gamingday"]).withColumnRenamed("provider_abbr", "_property_code")
 
 
 def report_rows(tables: Tables, period: Period, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
@@ -85,3 +85,9 @@ def zero_fill(rows: DataFrame, measures: Sequence[str], keys: Sequence[str]) ->
 def in_day_order(rows: DataFrame) -> DataFrame:
     """Sort by gaming day, unknown days last, and then by property."""
     return rows.orderBy(F.asc_nulls_last("gamingday"), F.asc_nulls_last("provider_abbr"))
+
+
+def _sorted_report(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # One shuffle into ranges of days serves both the assembly and the sort.
+    by_day = totals.repartitionByRange(F.asc_nulls_last("gamingday"))
+    return in_day_order(beside_slots(by_day, keys).selectExpr(*PROPERTY_DAY, *MEASURES))
