@@ -4,21 +4,25 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floortally.catalogue import ready_queries
+from floortally.ingest.extracts import ingest_extract
 from floortally.ingest.quarantine import load_feeds
+from floortally.ingest.sessions import current_sessions_table, merge_messages
+from floortally.ingest.zone_history import ZoneHistory
 from floortally.metrics.blocks import BLOCKS
 from floortally.metrics.totals import metric_block, register_views
 from floortally.plans import periods, publishing
 from floortally.plans.reports import pooled_report, property_report
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.session import build_session
-from floortally.sources.loading import load_report_tables, load_tables
-from floortally.sources.schemas import DIMENSIONS, FACTS, SchemaError
+from floortally.sources.loading import load_report_tables, load_table, load_tables
+from floortally.sources.schemas import DIMENSIONS, FACTS, SCHEMAS, SchemaError
 from floortally.storage.tables import replace_table
 from floortally.streaming.alerts import LargeCashAlerts, OverdueSessions
 from floortally.streaming.first_play import SignupFirstPlay
@@ -103,17 +107,43 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return backfill.read()
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Update the stored history with rows that came late, and list the figures that changed."""
+    history, tables = publishing.history_table(spark, args.folder), load_tables(spark, args.source)
+    return publishing.restate(history, tables, args.published_at, args.changes, rules=args.rules)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the fact feeds by gaming day, with unusable rows in quarantine."""
     return load_feeds(load_tables(spark, args.source, *FACTS), args.folder)
 
 
+def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Ingest the CSV files at SOURCE as one table, with malformed records in quarantine."""
+    return ingest_extract(spark, args.source, SCHEMAS[args.name], args.folder, args.records_sent).accepted
+
+
+def _merge_sessions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a delivery of session messages into the table of current sessions."""
+    table = current_sessions_table(spark, args.folder)
+    merge_messages(table, load_table(spark, args.source, "ratings"), args.rules)
+    return table.read()
+
+
+def _merge_moves(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a delivery of machine moves into the zone history."""
+    history = ZoneHistory(spark, args.folder)
+    history.merge(load_table(spark, args.source, "device_moves"))
+    return history.periods.read()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Start or resume a live job on the files that land in SOURCE/<feed>."""
     kind, options = LIVE_JOBS[args.name], {"rules": args.rules}
     if kind is LiveReport:
         options["dimensions"] = load_report_tables(spark, args.dimensions or args.source, *DIMENSIONS)
     job = kind(spark, args.folder, **options)
+    job.compact()
     if args.every:
         job.start(landed_feeds(spark, args.source, *job.feeds), processingTime=args.every)
         spark.streams.awaitAnyTermination()
@@ -133,14 +163,16 @@ def _run_period(args: argparse.Namespace) -> periods.Period:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="floortally", description="Casino operating reports and analyses on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="Name and describe the ready-to-run queries.")
 
-    def command(name: str, action: Callable[..., DataFrame], takes_rules: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, rules: bool = True, folder: bool = False) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         sub.add_argument("--source", required=True, help="folder of <table>.parquet, or catalog:<database>")
-        if takes_rules:
+        if folder:
+            sub.add_argument("--folder", required=True, help="where the job keeps its tables")
+        if rules:
             sub.add_argument("--rules", type=rules_file, default=DEFAULT_RULES, help="JSON file of house rules")
         sub.add_argument("--table", help="create or wholly replace this catalog table")
         sub.add_argument("--output", help="write into this new folder, or keep the table's files under it")
@@ -148,32 +180,49 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")
         return sub
 
-    report, history = command("report", _report), command("history", _history)
-    for sub in (report, history):
-        sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
-        period = sub.add_mutually_exclusive_group()
-        period.add_argument("--look-back", type=int, default=periods.LOOK_BACK_DAYS, metavar="DAYS")
-        period.add_argument("--all-days", action="store_true")
-        if sub is report:
-            period.add_argument("--day", type=date.fromisoformat, metavar="YYYY-MM-DD")
-            period.add_argument("--month", type=month, metavar="YYYY-MM")
+    _add_queries(command)
+    _add_jobs(partial(command, folder=True))
+    return parser
+
 
+def _add_queries(command: Callable[..., argparse.ArgumentParser]) -> None:
+    """The commands that only read."""
+    _add_period_options(command("report", _report), calendar=True)
     command("pooled", _pooled).add_argument("--first-year", type=int, default=periods.FIRST_YEAR)
     block = command("block", _block)
     block.add_argument("name", choices=sorted(BLOCKS))
     block.add_argument("--pooled", action="store_true", help="over all properties together")
     command("sql", _sql).add_argument("statement")
-    backfill = command("backfill", _backfill)
-    backfill.add_argument("--stop-after", type=int, metavar="MONTHS")
-    load = command("load", _load, takes_rules=False)
+    command("run", _run, rules=False).add_argument("name", choices=ready_queries(), metavar="NAME")
+
+
+def _add_jobs(command: Callable[..., argparse.ArgumentParser]) -> None:
+    """The commands that maintain tables in a folder."""
+    _add_period_options(command("history", _history))
+    command("backfill", _backfill).add_argument("--stop-after", type=int, metavar="MONTHS")
+    restate = command("restate", _restate)
+    restate.add_argument("--published-at", type=datetime.fromisoformat, required=True, metavar="TIME")
+    restate.add_argument("--changes", required=True, help="new folder for the list of changed figures")
+    command("load", _load, rules=False)
+    extract = command("extract", _extract, rules=False)
+    extract.add_argument("name", choices=SCHEMAS)
+    extract.add_argument("--records-sent", type=int, help="stop unless this many records are read")
+    command("merge-sessions", _merge_sessions)
+    command("merge-moves", _merge_moves, rules=False)
     stream = command("stream", _stream)
     stream.add_argument("name", choices=LIVE_JOBS)
     stream.add_argument("--dimensions", help="location of devices, zones and patrons, if not SOURCE")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
-    for sub in (history, backfill, load, stream):
-        sub.add_argument("--folder", required=True, help="where the job keeps its tables")
-    command("run", _run, takes_rules=False).add_argument("name", choices=ready_queries(), metavar="NAME")
-    return parser
+
+
+def _add_period_options(command: argparse.ArgumentParser, calendar: bool = False) -> None:
+    command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
+    period = command.add_mutually_exclusive_group()
+    period.add_argument("--look-back", type=int, default=periods.LOOK_BACK_DAYS, metavar="DAYS")
+    period.add_argument("--all-days", action="store_true")
+    if calendar:
+        period.add_argument("--day", type=date.fromisoformat, metavar="YYYY-MM-DD")
+        period.add_argument("--month", type=month, metavar="YYYY-MM")
 
 
 def month(text: str) -> date:

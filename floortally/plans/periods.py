@@ -55,7 +55,9 @@ def trailing_days(look_back: int = LOOK_BACK_DAYS, as_of: date | None = None) ->
     if look_back < 0:
         raise ValueError(f"the look-back must be 0 days or more, not {look_back}")
     first = (as_of or date.today()) - timedelta(days=look_back)
-    rest_of_year = f"{{month}} > {first.month} OR {{month}} = {first.month} AND {{day}} >= {first.day}"
+    # Later months are listed, since one stray month 13 would make a row group pass a test for "greater".
+    later_months = [f"{{month}} = {month}" for month in range(first.month + 1, 13)]
+    rest_of_year = " OR ".join([f"{{month}} = {first.month} AND {{day}} >= {first.day}", *later_months])
     return Period(
         f"{{year}} > {first.year} OR {{year}} = {first.year} AND ({rest_of_year})",
         f"{{time}} >= {wall_clock(first)}",

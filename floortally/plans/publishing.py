@@ -98,12 +98,14 @@ def restate(
     tables: Tables,
     published_at: datetime,
     changes_path: str,
+    run_date: date | None = None,
     rules: HouseRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Bring a report of the days before ``published_at`` up to date, and list the figures that changed.
 
     Only days touched by rows loaded since then are computed again. The list is written first, to a
-    path that must be new, so that no change is ever applied without having been recorded.
+    path that must be new, so that no change is ever applied without having been recorded. In a
+    history table, restated rows get the ``run_date``, by default today.
     """
     late_days = union_all(
         dated(tables[feed].where(f"loadtime >= {wall_clock(published_at)}"), feed).select("gamingday")
@@ -115,7 +117,7 @@ def restate(
     published.recover()
     changes = changed_figures(published.read(), fresh)
     changes.write.parquet(changes_path)
-    published.upsert(fresh, PROPERTY_DAY)
+    published.upsert(fresh.withColumn("run_date", F.lit(run_date or date.today())), PROPERTY_DAY)
     return published.spark.read.schema(changes.schema).parquet(changes_path)
 
 

@@ -21,10 +21,11 @@ class Folder:
 
     def names(self) -> set[str]:
         """The names of the files and folders directly inside."""
-        path = self._hadoop_path(self.path)
-        if not self._file_system.exists(path):
-            return set()
-        return {status.getPath().getName() for status in self._file_system.listStatus(path)}
+        return {status.getPath().getName() for status in self._listing()}
+
+    def sizes(self) -> list[int]:
+        """The size in bytes of each file directly inside."""
+        return [status.getLen() for status in self._listing() if status.isFile()]
 
     def touch(self, name: str) -> None:
         """Create an empty marker file."""
@@ -36,3 +37,7 @@ class Folder:
         scratch = self.child(uuid4().hex)
         yield scratch
         self._file_system.delete(self._hadoop_path(scratch.path), True)
+
+    def _listing(self) -> list:
+        path = self._hadoop_path(self.path)
+        return list(self._file_system.listStatus(path)) if self._file_system.exists(path) else []

@@ -15,6 +15,7 @@ from floortally.storage.workspace import materialize
 _READY, _APPLIED, _EMPTIED = "ready", "applied", "emptied-"
 # Adaptive execution merges these where a partition is tiny, and splits them further where it is large.
 _WRITERS_PER_PARTITION = 8
+_SMALL_FILE_BYTES = 4 << 20
 
 
 def replace_table(rows: DataFrame, name: str, folder: str | None = None, file_format: str = "parquet") -> DataFrame:
@@ -98,6 +99,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A repeated call adds them again."""
+        self.recover()
         self._writer(self._balanced(rows)).mode("append").parquet(self._folder.path)
 
     def replace(self, rows: DataFrame) -> None:
@@ -124,6 +126,17 @@ class StoredTable:
         if partitions:
             self._write_over(self._stored_names(partitions), change(self.read(partitions)))
 
+    def compact(self, small_files_tolerated: int = 4 * _WRITERS_PER_PARTITION) -> list[int]:
+        """Rewrite the partitions in which appends have left many small files, and return them."""
+
+        def small_files(partition: int) -> int:
+            sizes = self._folder.child(f"{self.partitioning.column}={partition}").sizes()
+            return sum(size < _SMALL_FILE_BYTES for size in sizes)
+
+        fragmented = [partition for partition in self.partitions() if small_files(partition) > small_files_tolerated]
+        self.rewrite(fragmented, lambda rows: rows)
+        return fragmented
+
     def recover(self) -> None:
         """Complete an update that was cut short. A writer calls this before it reads the table."""
         for name in self._journals.names():

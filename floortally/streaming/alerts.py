@@ -1,21 +1,25 @@
 """Lists that staff act on: large cash buy-ins, and sessions that were left open."""
 
+from datetime import timedelta
 from decimal import Decimal
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floortally.functions.dates import dated, wall_clock
-from floortally.functions.formulas import MONEY, named
+from floortally.functions.formulas import named
 from floortally.functions.predicates import is_carded_play
 from floortally.operators.joins import join_null_safe
 from floortally.sources.loading import Tables
-from floortally.storage.tables import Partitioning, StoredTable, by_id_range
+from floortally.storage.tables import Partitioning, by_id_range
 from floortally.streaming.job import LiveJob
 
 PATRON_DAY = ["provider_abbr", "ptnid", "gamingday"]
 
+ALERTS_SCHEMA = "provider_abbr string, ptnid bigint, gamingday date, cash_total decimal(38,2), session_count bigint"
+BUY_INS_SCHEMA = "provider_abbr string, ptnid bigint, gamingday date, ratingid bigint, cashbuyin decimal(18,2)"
+OPEN_SESSIONS_SCHEMA = "ratingid bigint, provider_abbr string, ptnid bigint, devid bigint, opened_at timestamp_ntz"
+
 
 class LargeCashAlerts(LiveJob):
     """One alert per patron, property and day whose cash buy-ins exceed the threshold, with current totals.
@@ -24,21 +28,11 @@ class LargeCashAlerts(LiveJob):
     only grow, and an alert is never withdrawn.
     """
 
-    _PATRON_DAY_SCHEMA = "provider_abbr string, ptnid bigint, gamingday date"
-
     def __init__(self, spark: SparkSession, folder: str, threshold: Decimal | int = 10_000, **options):
         super().__init__(spark, folder, **options)
         self.threshold = threshold
-
-    @cached_property
-    def result(self) -> StoredTable:
-        schema = f"{self._PATRON_DAY_SCHEMA}, cash_total {MONEY}, session_count bigint"
-        return self.table("alerts", schema, self.by_time("gamingday"))
-
-    @cached_property
-    def _buy_ins(self) -> StoredTable:
-        schema = f"{self._PATRON_DAY_SCHEMA}, ratingid bigint, cashbuyin decimal(18,2)"
-        return self.table("buy_ins", schema, self.by_time("gamingday"))
+        self.result = self.table("alerts", ALERTS_SCHEMA, self.by_time("gamingday"))
+        self._buy_ins = self.table("buy_ins", BUY_INS_SCHEMA, self.by_time("gamingday"))
 
     def transform(self, streams: Tables) -> DataFrame:
         buy_ins = dated(streams["ratings"].where(is_carded_play(self.rules)).where("cashbuyin > 0"), "ratings")
@@ -62,28 +56,20 @@ class LargeCashAlerts(LiveJob):
 
 
 class OverdueSessions(LiveJob):
-    """Sessions that were opened more than ``grace`` before the feed's latest load and have not ended.
+    """Sessions that were opened more than ``grace_hours`` before the feed's latest load and have not ended.
 
     The stream's state remembers ended sessions too, since an ending may arrive before its opening.
     """
 
     state_on_disk = True
-    grace = "24 HOURS"
 
-    _SESSION_SCHEMA = "ratingid bigint, provider_abbr string, ptnid bigint, devid bigint, opened_at timestamp_ntz"
-    _BY_SESSION = by_id_range("ratingid", ids_per_range=1 << 30, partitions=256)
-
-    @cached_property
-    def result(self) -> StoredTable:
-        return self.table("overdue", self._SESSION_SCHEMA, self._BY_SESSION)
-
-    @cached_property
-    def _unfinished(self) -> StoredTable:
-        return self.table("unfinished", self._SESSION_SCHEMA, self._BY_SESSION)
-
-    @cached_property
-    def _clock(self) -> StoredTable:
-        return self.table("clock", "last_load timestamp_ntz", Partitioning("part", "0", sorted_by="last_load"))
+    def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 24, **options):
+        super().__init__(spark, folder, **options)
+        self.grace_hours = grace_hours
+        by_session = by_id_range("ratingid", ids_per_range=1 << 30, partitions=256)
+        self.result = self.table("overdue", OPEN_SESSIONS_SCHEMA, by_session)
+        self._unfinished = self.table("unfinished", OPEN_SESSIONS_SCHEMA, by_session)
+        self._clock = self.table("clock", "last_load timestamp_ntz", Partitioning("part", "0", "last_load"))
 
     def transform(self, streams: Tables) -> DataFrame:
         status = F.col("status")
@@ -106,12 +92,11 @@ class OverdueSessions(LiveJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._clock.recover()
         with self.staged(batch) as changed:
             self._unfinished.upsert(changed.where("opened_at IS NOT NULL"), ["ratingid"], keep="NOT ended")
             loads = self._clock.read().union(changed.select("last_load"))
             self._clock.replace(loads.selectExpr("max(last_load) AS last_load"))
         (now,) = self._clock.read().first()
         if now is not None:
-            overdue = self._unfinished.read().where(f"opened_at + INTERVAL {self.grace} < {wall_clock(now)}")
-            self.result.replace(overdue)
+            deadline = wall_clock(now - timedelta(hours=self.grace_hours))
+            self.result.replace(self._unfinished.read().where(f"opened_at < {deadline}"))

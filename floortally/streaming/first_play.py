@@ -1,8 +1,6 @@
 """Whether new members play within a day of enrolling."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floortally.functions.formulas import named
@@ -10,12 +8,16 @@ from floortally.functions.predicates import is_carded, is_carded_play, is_named
 from floortally.operators.joins import join_null_safe, union_all
 from floortally.operators.ordered import with_preceding
 from floortally.sources.loading import Tables
-from floortally.storage.tables import StoredTable
 from floortally.storage.workspace import materialize
 from floortally.streaming.job import LiveJob
 
 MEMBER = ["provider_abbr", "ptnid"]
 
+FIRST_PLAY_SCHEMA = """
+    provider_abbr string, ptnid bigint, anndate timestamp_ntz, first_play timestamp_ntz, session_count bigint
+"""
+EVENTS_SCHEMA = "provider_abbr string, ptnid bigint, instant timestamp_ntz, enrols boolean, ratingid bigint"
+
 
 class SignupFirstPlay(LiveJob):
     """Each enrolment with the first start, and the number, of the member's sessions there in the next 24 hours.
@@ -26,17 +28,10 @@ class SignupFirstPlay(LiveJob):
 
     feeds = ("ratings", "signups")
 
-    _MEMBER_SCHEMA = "provider_abbr string, ptnid bigint"
-
-    @cached_property
-    def result(self) -> StoredTable:
-        schema = f"{self._MEMBER_SCHEMA}, anndate timestamp_ntz, first_play timestamp_ntz, session_count bigint"
-        return self.table("first_play", schema, self.by_time("anndate"))
-
-    @cached_property
-    def _events(self) -> StoredTable:
-        schema = f"{self._MEMBER_SCHEMA}, instant timestamp_ntz, enrols boolean, ratingid bigint"
-        return self.table("events", schema, self.by_time("instant"))
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
+        self.result = self.table("first_play", FIRST_PLAY_SCHEMA, self.by_time("anndate"))
+        self._events = self.table("events", EVENTS_SCHEMA, self.by_time("instant"))
 
     def transform(self, streams: Tables) -> DataFrame:
         signups = streams["signups"].where(is_carded(self.rules) & is_named(self.rules))

@@ -33,6 +33,8 @@ class LiveJob(ABC):
     feeds: ClassVar[tuple[str, ...]] = ("ratings",)
     # Set by jobs whose streaming state has a row per session, which is too much for the heap.
     state_on_disk: ClassVar[bool] = False
+    # The table that the job keeps current.
+    result: StoredTable
 
     def __init__(
         self,
@@ -48,11 +50,7 @@ class LiveJob(ABC):
         self.rules = rules
         self.by_time = by_time
         self.shuffle_partitions = shuffle_partitions
-
-    @property
-    @abstractmethod
-    def result(self) -> StoredTable:
-        """The table that the job keeps current."""
+        self._tables: list[StoredTable] = []
 
     @abstractmethod
     def transform(self, streams: Tables) -> DataFrame:
@@ -68,6 +66,8 @@ class LiveJob(ABC):
 
     def start(self, streams: Tables, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job on streaming DataFrames from any source, with a ``DataStreamWriter`` trigger."""
+        for table in self._tables:
+            table.recover()
         with session_settings(self.spark, self._stream_settings()):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
@@ -84,9 +84,16 @@ class LiveJob(ABC):
             for query in queries:
                 query.stop()
 
+    def compact(self) -> None:
+        """Merge the small files that batches have left in the job's tables. The job must not be running."""
+        for table in self._tables:
+            table.compact()
+
     def table(self, name: str, schema: StructType | str, partitioning: Partitioning) -> StoredTable:
-        """A table in the job's folder."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partitioning)
+        """Open one of the job's tables."""
+        table = StoredTable(self.spark, f"{self.folder}/{name}", schema, partitioning)
+        self._tables.append(table)
+        return table
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[DataFrame]:

@@ -1,15 +1,12 @@
 """Landing the meter feed without its re-sent readings."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from floortally.functions.dates import day_of
 from floortally.operators.joins import join_null_safe
 from floortally.sources.loading import Tables
 from floortally.sources.schemas import SCHEMAS, record_columns
-from floortally.storage.tables import StoredTable
 from floortally.streaming.job import LiveJob
 
 READING = record_columns("device_days")
@@ -24,10 +21,10 @@ class MeterLanding(LiveJob):
 
     feeds = ("device_days",)
 
-    @cached_property
-    def result(self) -> StoredTable:
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
         schema = StructType([SCHEMAS["device_days"][column] for column in READING])
-        return self.table("readings", schema, self.by_time(day_of("device_days")))
+        self.result = self.table("readings", schema, self.by_time(day_of("device_days")))
 
     def transform(self, streams: Tables) -> DataFrame:
         return streams["device_days"].select(*READING)

@@ -1,7 +1,5 @@
 """The per-property report, kept current from the five fact feeds."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +9,19 @@ from floortally.metrics.dimensions import Matches
 from floortally.metrics.entries import BLOCK_KEYS, block_entries, reduce_to_trips
 from floortally.metrics.totals import as_measures
 from floortally.operators.joins import join_null_safe, union_all
-from floortally.plans.publishing import report_table
-from floortally.plans.reports import beside_slots
+from floortally.plans.reports import REPORT_SCHEMA, beside_slots
 from floortally.session import concurrently
 from floortally.sources.loading import Tables
 from floortally.sources.schemas import FACTS, report_schema
-from floortally.storage.tables import StoredTable
+from floortally.storage.tables import by_month
 from floortally.storage.workspace import materialize
 from floortally.streaming.job import LiveJob
 
-_BLOCK_KEY_SCHEMA = "block string, provider_abbr string, gamingday date"
-_AMOUNTS = amounts_of(BLOCKS.values())
+AMOUNTS = amounts_of(BLOCKS.values())
+AMOUNTS_SCHEMA = "batch_id bigint, block string, provider_abbr string, gamingday date, " + ", ".join(
+    f"{amount} {dtype}" for amount, dtype in AMOUNTS.items()
+)
+TRIPS_SCHEMA = "block string, provider_abbr string, gamingday date, ptnid bigint"
 
 
 class LiveReport(LiveJob):
@@ -35,21 +35,11 @@ class LiveReport(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Tables, **options):
         super().__init__(spark, folder, **options)
+        self.result = self.table("report", REPORT_SCHEMA, by_month("gamingday"))
+        self._amounts = self.table("amounts", AMOUNTS_SCHEMA, self.by_time("gamingday"))
+        self._trips = self.table("trips", TRIPS_SCHEMA, self.by_time("gamingday"))
         self._matches = Matches(dimensions, self.rules, reused=True)
 
-    @cached_property
-    def result(self) -> StoredTable:
-        return report_table(self.spark, f"{self.folder}/report")
-
-    @cached_property
-    def _amounts(self) -> StoredTable:
-        amounts = ", ".join(f"{amount} {dtype}" for amount, dtype in _AMOUNTS.items())
-        return self.table("amounts", f"batch_id bigint, {_BLOCK_KEY_SCHEMA}, {amounts}", self.by_time("gamingday"))
-
-    @cached_property
-    def _trips(self) -> StoredTable:
-        return self.table("trips", f"{_BLOCK_KEY_SCHEMA}, ptnid bigint", self.by_time("gamingday"))
-
     def transform(self, streams: Tables) -> DataFrame:
         """All feeds as one stream with one checkpoint. Each row sits in a column named for its feed."""
         return union_all(streams[feed].select(F.struct(*report_schema(feed).names).alias(feed)) for feed in FACTS)
@@ -76,6 +66,6 @@ class LiveReport(LiveJob):
         # A batch that was stored twice left identical rows in both logs.
         amounts = self._amounts.read(partitions).distinct()
         trips = self._trips.read(partitions).groupBy(*BLOCK_KEYS).agg(*named(trips="count(DISTINCT ptnid)"))
-        summed = union_all([amounts, trips]).groupBy(*BLOCK_KEYS).agg(*sums("trips", *_AMOUNTS))
+        summed = union_all([amounts, trips]).groupBy(*BLOCK_KEYS).agg(*sums("trips", *AMOUNTS))
         rows = beside_slots(as_measures(summed, BLOCKS.values(), self.rules), PROPERTY_DAY)
         return join_null_safe(rows, touched, PROPERTY_DAY, "left_semi")

@@ -1,8 +1,6 @@
 """Patrons' sessions, assembled into visits as they arrive."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floortally.functions.dates import plus_seconds, second_of_day
@@ -10,7 +8,6 @@ from floortally.functions.formulas import named
 from floortally.functions.predicates import is_carded_play, is_timed
 from floortally.operators.joins import join_null_safe, union_all
 from floortally.sources.loading import Tables
-from floortally.storage.tables import StoredTable
 from floortally.storage.workspace import materialize
 from floortally.streaming.job import LiveJob
 
@@ -18,6 +15,12 @@ BREAK_SECONDS = 2 * 3600
 GUEST = ["ptnid", "provider_abbr"]
 SPAN = ["visit_start", "visit_end"]
 
+VISITS_SCHEMA = """
+    ptnid bigint, provider_abbr string, visit_start timestamp_ntz, visit_end timestamp_ntz,
+    session_count bigint, device_count bigint
+"""
+SESSIONS_SCHEMA = "ptnid bigint, provider_abbr string, starttime timestamp_ntz, ratingid bigint, devid bigint"
+
 
 class PatronVisits(LiveJob):
     """A visit is a card's sessions at one property with no break of two hours or more between them.
@@ -26,18 +29,10 @@ class PatronVisits(LiveJob):
     two visits. Sessions are logged too, because the distinct counts of united visits cannot be added.
     """
 
-    _GUEST_SCHEMA = "ptnid bigint, provider_abbr string"
-
-    @cached_property
-    def result(self) -> StoredTable:
-        span = "visit_start timestamp_ntz, visit_end timestamp_ntz"
-        schema = f"{self._GUEST_SCHEMA}, {span}, session_count bigint, device_count bigint"
-        return self.table("visits", schema, self.by_time("visit_end"))
-
-    @cached_property
-    def _sessions(self) -> StoredTable:
-        schema = f"{self._GUEST_SCHEMA}, starttime timestamp_ntz, ratingid bigint, devid bigint"
-        return self.table("sessions", schema, self.by_time("starttime"))
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
+        self.result = self.table("visits", VISITS_SCHEMA, self.by_time("visit_end"))
+        self._sessions = self.table("sessions", SESSIONS_SCHEMA, self.by_time("starttime"))
 
     def transform(self, streams: Tables) -> DataFrame:
         sessions = streams["ratings"].where(is_carded_play(self.rules) & is_timed(self.rules))
@@ -50,7 +45,6 @@ class PatronVisits(LiveJob):
             if earliest is None:
                 return
             self._sessions.append(batch)
-            self.result.recover()
             stored = self.result.read(partition for partition in self.result.partitions() if partition >= earliest)
             neighbours = join_null_safe(stored, stretches, GUEST, "left_semi")
             pieces = materialize(_pieces_of_changed_visits(stretches, neighbours))

@@ -2,13 +2,16 @@
 
 import csv
 import json
+from datetime import datetime
 
 import pytest
 
 from floortally import load_table
 from floortally.cli import main
-from tests.support.compare import rows_of
-from tests.support.golden import POOLED_ROWS, PROPERTY_ROWS
+from floortally.ingest import sql
+from tests.support.compare import assert_same, rows_of, run_sql
+from tests.support.golden import POOLED_ROWS, PROPERTY_ROWS, golden_rows
+from tests.support.tables import write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,6 +43,34 @@ def test_publishing_commands_fill_their_folder(spark, golden, tmp_path, argument
     assert [row[:31] for row in rows_of(spark.read.parquet(str(tmp_path)))] == PROPERTY_ROWS
 
 
+def test_restate_fills_the_history_with_late_days(spark, tmp_path):
+    rows = golden_rows()
+    rows["device_days"][0]["loadtime"] = datetime(2021, 6, 25)
+    folders = ["--folder", f"{tmp_path}/history", "--changes", f"{tmp_path}/changes"]
+    assert main(["restate", "--source", write_tables(tmp_path, **rows), "--published-at", "2021-06-20", *folders]) == 0
+    assert [row[:31] for row in rows_of(spark.read.parquet(f"{tmp_path}/history"))] == PROPERTY_ROWS[1:]
+
+
+@pytest.mark.parametrize(
+    ("command", "statement"),
+    [
+        pytest.param("load", sql.SOURCE_LOAD_QUARANTINE, id="load"),
+        pytest.param("merge-sessions", sql.RATINGS_CURRENT_UPSERT, id="merge-sessions"),
+        pytest.param("merge-moves", sql.DEVICE_ZONE_HISTORY, id="merge-moves"),
+    ],
+)
+def test_ingest_command_returns_what_it_stored(spark, awkward, tmp_path, command, statement):
+    assert main([command, "--source", awkward, "--folder", f"{tmp_path}/job", "--output", f"{tmp_path}/out"]) == 0
+    assert_same(spark.read.parquet(f"{tmp_path}/out"), run_sql(awkward, statement))
+
+
+def test_extract_reads_any_declared_table(spark, tmp_path):
+    (tmp_path / "zones.csv").write_text("zoneid,zonename\n1,MAIN\nx,WT\n")
+    options = ["--source", f"{tmp_path}/zones.csv", "--folder", f"{tmp_path}/job", "--table", "zone_list"]
+    assert main(["extract", "zones", "--records-sent", "2", *options]) == 0
+    assert rows_of(spark.table("zone_list")) == [(1, "MAIN")]
+
+
 def test_rules_file_changes_a_block_written_as_csv(golden, tmp_path):
     (tmp_path / "rules.json").write_text(json.dumps({"placeholder_prefixes": ["Ames"]}))
     options = ["--rules", f"{tmp_path}/rules.json", "--output", f"{tmp_path}/out", "--format", "csv"]

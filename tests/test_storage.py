@@ -78,6 +78,15 @@ def test_replace_drops_old_partitions_but_never_foreign_files(table, rows, tmp_p
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_compaction_merges_small_files_and_keeps_every_row(table, rows, tmp_path):
+    for _ in range(3):
+        table.append(rows(STORED[1]))
+    before = rows_of(table.read())
+    assert table.compact(small_files_tolerated=3) == [202106]
+    assert len(list(tmp_path.glob("yyyymm=202106/*.parquet"))) == 1
+    assert rows_of(table.read()) == before
+
+
 def test_table_cannot_be_reopened_with_another_partitioning(spark, table, tmp_path):
     with pytest.raises(ValueError, match="not partitioned by yyyymmdd"):
         StoredTable(spark, str(tmp_path), table.schema, by_day("day")).read()
