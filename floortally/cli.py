@@ -8,6 +8,7 @@ from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from floortally.catalogue import ready_queries
@@ -22,7 +23,7 @@ from floortally.plans.reports import pooled_report, property_report
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.session import build_session
 from floortally.sources.loading import load_report_tables, load_table, load_tables
-from floortally.sources.schemas import DIMENSIONS, FACTS, SCHEMAS, SchemaError
+from floortally.sources.schemas import DIMENSIONS, FACTS, SCHEMAS
 from floortally.storage.tables import replace_table
 from floortally.streaming.alerts import LargeCashAlerts, OverdueSessions
 from floortally.streaming.first_play import SignupFirstPlay
@@ -52,17 +53,20 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return 0
     try:
-        result = args.action(build_session(), args)
-    except SchemaError as error:
+        _deliver(args.action(build_session(), args), args)
+    except (ValueError, AnalysisException) as error:
         print(f"floortally: {error}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.table:
         replace_table(result, args.table, args.output, args.format)
     elif args.output:
         result.write.format(args.format).option("header", "true").save(args.output)
     else:
         result.show(args.rows, truncate=False)
-    return 0
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
