@@ -24,12 +24,17 @@ def unmatched_keys(tables: Tables, rules: HouseRules = DEFAULT_RULES) -> DataFra
         "meters_device": (tables["device_days"], "devid", tables["devices"]),
         "device_zone": (tables["devices"], "zoneid", tables["zones"]),
     }
-    return union_all(
-        referring.groupBy(key)
-        .count()
-        .join(target.select(key).distinct(), key, "left_anti")
-        .select(*named(link=f"'{link}'", missing_id=key, row_count="count"))
+    # One aggregate over both ends of every link needs no join, and reduces a hot id before the shuffle.
+    ends = union_all(
+        rows.selectExpr(f"'{link}' AS link", f"{key} AS missing_id", f"{is_target} AS is_target")
         for link, (referring, key, target) in links.items()
+        for rows, is_target in ((referring, False), (target.dropna(subset=key), True))
+    )
+    return (
+        ends.groupBy("link", "missing_id")
+        .agg(*named(row_count="count(*)", listed="bool_or(is_target)"))
+        .where("NOT listed")
+        .drop("listed")
     )
 
 

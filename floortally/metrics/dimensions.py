@@ -54,4 +54,5 @@ def zone_counts(rules: HouseRules) -> list[Column]:
 
 def of_named_patrons(rows: DataFrame, patrons: DataFrame, rules: HouseRules) -> DataFrame:
     """The rows of identified patrons, each once however often its patron is listed."""
-    return look_up(rows, Matches({"patrons": patrons}, rules).names, "ptnid", "left_semi")
+    # Not a semi join, which Spark may move ahead of the aggregate that has just reduced the hot cards.
+    return look_up(rows, Matches({"patrons": patrons}, rules).names, "ptnid", "inner").selectExpr(*rows.columns)
