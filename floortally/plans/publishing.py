@@ -71,6 +71,7 @@ class Backfill:
         ``stop_after`` ends the attempt after that many months. ``months_per_pass`` months share one
         pass over the feeds, which is the most work that a failure can waste.
         """
+        # The distinct months are bounded by the calendar, however large the feed is.
         months = dated(tables["device_days"], "device_days").select(month_start()).distinct()
         pending = sorted({month for (month,) in months.collect()} - set(self.finished_months()))[:stop_after]
         for start in range(0, len(pending), months_per_pass):
@@ -111,6 +112,7 @@ def restate(
         dated(tables[feed].where(f"loadtime >= {wall_clock(published_at)}"), feed).select("gamingday")
         for feed in FACTS
     )
+    # The distinct days are bounded by the calendar, and as literals they can prune the scans.
     touched = late_days.where(F.col("gamingday") < published_at.date()).distinct().collect()
     fresh = materialize(report_rows(tables, periods.on_days(day for (day,) in touched), rules))
 

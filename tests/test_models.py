@@ -10,13 +10,10 @@ import pytest
 from floortally import load_table
 from floortally.functions.dates import gaming_day
 from floortally.functions.formulas import TABLE_WIN
-from floortally.functions.sql import CARDED_PLAY, METERS, SESSIONS, money
-from floortally.models import anomalies, forecast, outlook, queries, recommendations, uplift
+from floortally.models import anomalies, forecast, outlook, queries, recommendations, segments, sql, uplift
 from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.tables import DAY, NOON, frame, on, session
 
-PLAY_BY_AGE = f"(SELECT *, DATE '2021-06-06' - gamingday AS days_ago FROM {SESSIONS} WHERE {CARDED_PLAY})"
-RECENT, LATER = "days_ago BETWEEN 0 AND 55", "days_ago BETWEEN -28 AND -1"
 MODELS = [
     queries.patron_lapse_risk,
     queries.patron_future_worth,
@@ -33,11 +30,23 @@ def roc_area(score: pd.Series, outcome: pd.Series) -> float:
     return (score.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * (~outcome).sum())
 
 
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+@pytest.mark.parametrize(
+    ("model", "learned", "statement"),
+    [
+        pytest.param(queries.patron_lapse_risk, "risk", sql.LAPSE_OUTCOMES, id="lapse"),
+        pytest.param(queries.patron_future_worth, "predicted_buy_in", sql.BUY_IN_OUTCOMES, id="worth"),
+        pytest.param(queries.machine_coin_in_forecast, "forecast_ci", sql.COIN_IN_OUTCOMES, id="forecast"),
+        pytest.param(queries.patron_segments, "segment", sql.PATRON_PROFILES, id="segments"),
+    ],
+)
+def test_rows_and_observed_columns_are_exact(request, spark, dataset, model, learned, statement):
+    location = request.getfixturevalue(dataset)
+    assert_same(model(spark, location).drop(learned), run_sql(location, statement))
+
+
 def test_lapse_risk_beats_counting_trips(spark, sample, tmp_path):
     result = queries.patron_lapse_risk(spark, sample, quality_path=str(tmp_path))
-    facts = f"""SELECT ptnid, count(DISTINCT gamingday) FILTER ({RECENT}) AS recent_trips,
-                  count(*) FILTER ({LATER}) = 0 AS lapsed FROM {PLAY_BY_AGE} GROUP BY 1 HAVING recent_trips > 0"""
-    assert_same(result.drop("risk"), run_sql(sample, facts))
     patrons = result.toPandas()
     area = roc_area(patrons.risk, patrons.lapsed)
     assert patrons.risk.between(0, 1).all()
@@ -48,10 +57,6 @@ def test_lapse_risk_beats_counting_trips(spark, sample, tmp_path):
 
 def test_future_worth_beats_keeping_pace(spark, sample, tmp_path):
     result = queries.patron_future_worth(spark, sample, quality_path=str(tmp_path))
-    facts = f"""SELECT ptnid, {money(f"sum(totbuyin) FILTER ({RECENT})")} AS recent_buy_in,
-                  {money(f"coalesce(sum(totbuyin) FILTER ({LATER}), 0)")} AS actual_buy_in
-                FROM {PLAY_BY_AGE} WHERE totbuyin > 0 GROUP BY 1 HAVING recent_buy_in > 0"""
-    assert_same(result.drop("predicted_buy_in"), run_sql(sample, facts))
     patrons = result.toPandas().astype(float)
     actual = np.log1p(patrons.actual_buy_in)
     error = ((np.log1p(patrons.predicted_buy_in) - actual) ** 2).mean()
@@ -62,15 +67,6 @@ def test_future_worth_beats_keeping_pace(spark, sample, tmp_path):
 
 def test_forecast_beats_the_recent_mean(spark, sample, tmp_path):
     result = queries.machine_coin_in_forecast(spark, sample, quality_path=str(tmp_path))
-    facts = f"""
-        WITH readings AS (
-          SELECT devid, gamingday, max(coininamt) AS actual_ci FROM {METERS}
-          WHERE devid IS NOT NULL AND playcnt >= 0 AND coininamt >= 0 GROUP BY ALL)
-        SELECT devid, gamingday, recent_mean, actual_ci
-        FROM (SELECT devid, avg(actual_ci) AS recent_mean, DATE '2021-06-27' + unnest(range(1, 8))::INT AS gamingday
-              FROM readings r WHERE r.gamingday BETWEEN DATE '2021-05-31' AND DATE '2021-06-27' GROUP BY devid)
-        LEFT JOIN readings USING (devid, gamingday)"""
-    assert_same(result.drop("forecast_ci"), run_sql(sample, facts))
     days = result.drop("gamingday").toPandas().astype(float)
     error = (days.forecast_ci - days.actual_ci).abs().mean()
     assert (days.forecast_ci >= 0).all()
@@ -79,7 +75,7 @@ def test_forecast_beats_the_recent_mean(spark, sample, tmp_path):
 
 
 def machine_games(location: str, condition: str) -> dict[int, set[str]]:
-    statement = f"""SELECT ptnid, list(DISTINCT gameid) FROM {PLAY_BY_AGE}
+    statement = f"""SELECT ptnid, list(DISTINCT gameid) FROM {sql.PLAY_BY_AGE}
                     WHERE devtypid < 3 AND gameid IS NOT NULL AND {condition} GROUP BY 1"""
     return {patron: set(games) for patron, games in rows_of(run_sql(location, statement))}
 
@@ -115,10 +111,6 @@ def test_recommendations_beat_the_most_popular_games(spark, sample, tmp_path):
 
 def test_segments_are_tighter_than_bands_along_any_one_axis(spark, sample):
     result = queries.patron_segments(spark, sample)
-    facts = f"""SELECT ptnid, count(DISTINCT gamingday) AS trips, sum(totbuyin)::DOUBLE / trips AS buy_in_per_trip,
-                  avg((devtypid = 3)::INT) AS table_share
-                FROM {PLAY_BY_AGE} WHERE totbuyin > 0 AND gamingday IS NOT NULL GROUP BY 1"""
-    assert_same(result.drop("segment"), run_sql(sample, facts))
     patrons = result.orderBy("ptnid").toPandas()
     points = np.column_stack([np.log(patrons.trips), np.log(patrons.buy_in_per_trip), patrons.table_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -152,6 +144,54 @@ def test_rows_after_the_cutoff_never_reach_a_prediction(spark, sample, model, fe
     assert_same(informed.select(*columns.split()), blind.select(*columns.split()))
 
 
+def test_forecast_learns_a_planted_week_and_ignores_a_meter_jump(spark):
+    week = [1, 1, 1, 1, 2, 3, 2]
+    days = [queries.MACHINE_CUTOFF + timedelta(days=offset) for offset in range(-27, 8)]
+    meters = [
+        on(day) | {"devid": machine, "playcnt": 1, "coininamt": 100 * machine * week[day.weekday()]}
+        for machine in range(1, 6)
+        for day in days
+    ]
+    meters += [meters[0] | {"coininamt": 10**9}, meters[1] | {"devid": None}, meters[2] | {"month": 13}]
+    backtest = forecast.coin_in_forecast(frame(spark, "device_days", meters), queries.MACHINE_CUTOFF)
+    assert backtest.quality["readings"] == 35
+    assert backtest.quality["absolute_error"] == pytest.approx(0, abs=1e-6)
+
+
+def test_first_suggestion_completes_a_planted_taste(spark):
+    """Each patron has played three of the four games of their taste. One taste is the more common."""
+    missing = {card: f"{'a' if card <= 60 else 'b'}{card % 4}" for card in range(1, 101)}
+    games = [(card, f"{gap[0]}{number}") for card, gap in missing.items() for number in range(4)]
+    sessions = [session(0, ptnid=card, gameid=game) for card, game in games if game != missing[card]]
+    sessions += [session(0, gameid=None), session(0, ptnid=0, gameid="uncarded")]
+    suggested = recommendations.game_recommendations(frame(spark, "ratings", sessions), DAY).predictions
+    assert dict(suggested.where("place = 1").select("ptnid", "gameid").collect()) == missing
+
+
+def test_planted_segments_are_found_and_numbered_by_buy_in(spark):
+    kinds = [(1, 10, 1), (1, 200, 3), (20, 50, 1), (1, 9000, 1), (20, 5000, 3)]
+    sessions = [
+        session(0, NOON - timedelta(days=trip), ptnid=1 + 10 * kind + member, totbuyin=buy_in + member, devtypid=device)
+        for kind, (trips, buy_in, device) in enumerate(kinds)
+        for member in range(10)
+        for trip in range(trips)
+    ]
+    found = segments.patron_segments(frame(spark, "ratings", sessions)).select("ptnid", "segment").collect()
+    assert dict(found) == {card: (card - 1) // 10 for card in range(1, 51)}
+
+
+def test_planted_leavers_get_the_higher_risk_and_the_lower_worth(spark):
+    """Odd cards come every week. Even cards come once and never again."""
+    weeks = [datetime(2021, 7, 4) - timedelta(weeks=ago) for ago in range(16)]
+    sessions = [session(0, week, ptnid=card) for card in range(1, 97, 2) for week in weeks]
+    sessions += [session(0, weeks[card // 2 % 16], ptnid=card) for card in range(2, 97, 2)]
+    ratings = frame(spark, "ratings", sessions)
+    for patron in outlook.lapse_risk(ratings, queries.PATRON_CUTOFF).predictions.collect():
+        assert patron.risk == pytest.approx(1 - patron.ptnid % 2, abs=0.1)
+    for patron in outlook.future_worth(ratings, queries.PATRON_CUTOFF).predictions.collect():
+        assert patron.predicted_buy_in == pytest.approx(400 * (patron.ptnid % 2), abs=10)
+
+
 def test_planted_shifts_rank_first_for_the_right_reason(spark):
     draw, shifts, sessions = Random(4), [], []
     for table in range(1200):
@@ -160,17 +200,23 @@ def test_planted_shifts_rank_first_for_the_right_reason(spark):
         amounts = {"posteddrop": drop, "fill": round(drop * draw.uniform(0.7, 0.9))}
         shifts.append(dict.fromkeys(TABLE_WIN.columns, 0) | on(DAY) | amounts)
         shifts[-1] |= {"devid": table, "shiftnum": 2, "gameid": game}
-        sessions.append(session(table, devid=table, devtypid=3, cashbuyin=round(drop * draw.uniform(0.2, 0.4))))
+        cash = round(drop * draw.uniform(0.2, 0.4))
+        sessions.append(session(table, devid=table, devtypid=3, cashbuyin=cash))
     shifts[1] |= {"posteddrop": 160_000, "fill": 128_000}
     shifts[3] |= {"closer_adj": 900, "opener_adj": 900}
     shifts[5] |= {"opener": 30_000}
     sessions[7]["cashbuyin"] = 25_000
+    # Table 9 loses as much as table 5, but to a rated patron.
+    shifts[9] |= {"opener": 30_000}
+    sessions[9]["totwalkwith"] = 30_000
 
     scored = anomalies.shift_anomalies(frame(spark, "table_shifts", shifts * 2), frame(spark, "ratings", sessions))
 
     ranked = scored.orderBy("review_rank").collect()
     assert [row.review_rank for row in ranked] == list(range(1, 1201))
     assert {row.devid: row.reason for row in ranked[:4]} == {1: "drop", 3: "adjustments", 5: "win", 7: "rated_cash"}
+    scores = {row.devid: row.score for row in ranked}
+    assert scores[9] < scores[5] / 3
 
 
 def test_uplift_recovers_a_planted_effect_despite_confounding(spark):
