@@ -22,8 +22,10 @@ def ratings_current_upsert(
     spark: SparkSession, location: str, cuts: Sequence[datetime] = (datetime(2021, 5, 1), datetime(2021, 6, 18))
 ) -> DataFrame:
     """The current message of every session, merged from the feed in batches cut at the given load times."""
-    table = current_sessions_table(spark, new_run_folder(spark, "current_sessions"))
-    for batch in load_batches(load_table(spark, location, "ratings"), *cuts):
+    ratings, folder = load_table(spark, location, "ratings"), new_run_folder(spark, "current_sessions")
+    # Ranges are sized to the feed, so that a batch leaves those of much older sessions alone.
+    table = current_sessions_table(spark, folder, ids_per_range=max(ratings.count() // 16, 1 << 16), partitions=64)
+    for batch in load_batches(ratings, *cuts):
         merge_messages(table, batch)
     return table.read()
 

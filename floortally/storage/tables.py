@@ -191,4 +191,5 @@ class StoredTable:
 
     def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        return self.spark.range(0).limit(0).selectExpr(*nulls)
+        # The optimizer drops any join with a filter that is always false, but not one with an empty range.
+        return self.spark.range(1).selectExpr(*nulls).where("false")

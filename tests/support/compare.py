@@ -4,6 +4,7 @@ import math
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,15 +19,15 @@ def run_sql(location: str, statement: str) -> pa.Table:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in a fixed order that inexact columns only break ties in."""
+    """The rows in ascending order, nulls last. Inexact columns only break ties."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    inexact = [pa.types.is_floating(field.type) for field in table.schema]
-
-    def order(row: tuple) -> tuple:
-        cells = list(zip(row, inexact, strict=True))
-        return [repr(v) for v, loose in cells if not loose], [(v is None, v or 0) for v, loose in cells if loose]
-
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=order)
+    exact_first = sorted(table.columns, key=lambda column: pa.types.is_floating(column.type))
+    keys = {
+        str(position): pc.binary_join(column, "\0") if pa.types.is_list(column.type) else column
+        for position, column in enumerate(exact_first)
+    }
+    ordered = table.take(pc.sort_indices(pa.table(keys), [(key, "ascending") for key in keys]))
+    return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -36,7 +37,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert found == wanted, f"{found} is not {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for row, other in zip(rows_of(actual), rows_of(expected), strict=True):
-        assert all(map(_same_value, row, other)), f"{row} is not {other}"
+        assert row == other or all(map(_same_value, row, other)), f"{row} is not {other}"
 
 
 def _same_value(one: object, other: object) -> bool:

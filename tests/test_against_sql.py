@@ -1,7 +1,5 @@
 """Every query that has a DuckDB statement must return exactly what the statement does."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -10,6 +8,7 @@ import pytest
 
 from floortally.catalogue import ready_queries
 from tests.support.compare import assert_same, run_sql
+from tests.support.parallel import run_ahead
 from tests.support.sessions import spread_out_session
 
 QUERIES = ready_queries()
@@ -21,30 +20,27 @@ def statement_of(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, run several at a time because each alone leaves most cores idle."""
+def locations(sample, awkward, empty):
+    return {"sample": sample, "awkward": awkward, "empty": empty}
 
-    def run(name: str, dataset: str, location: str) -> pa.Table:
+
+@pytest.fixture(scope="module")
+def query_results(request, spark, locations):
+    def run(name: str, dataset: str) -> pa.Table:
         session = spread_out_session(spark) if dataset == "awkward" else spark.newSession()
         session.sql(f"CREATE DATABASE {name}_{dataset}")
         session.catalog.setCurrentDatabase(f"{name}_{dataset}")
-        return QUERIES[name](session, location).toArrow()
+        return QUERIES[name](session, locations[dataset]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["dataset"]): pool.submit(run, **case, location=request.getfixturevalue(case["dataset"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_statement(request, results, name, dataset):
-    expected = run_sql(request.getfixturevalue(dataset), statement_of(name))
+def test_query_matches_its_statement(request, query_results, locations, name, dataset):
+    expected = run_sql(locations[dataset], statement_of(name))
     assert expected.num_rows > 0 or dataset == "empty"
-    assert_same(results[name, dataset].result(), expected)
+    assert_same(query_results[request.node.name].result(), expected)
 
 
 def test_only_estimates_models_and_the_clock_lack_a_statement():

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from floortally import load_table, periods
 from floortally.catalogue import ready_queries
-from floortally.operators.joins import broadcast_if_small, look_up
+from floortally.operators.joins import broadcast_if_small, join_null_safe, look_up
+from floortally.storage.tables import StoredTable, by_id_range
 
 QUERIES = ready_queries()
 
@@ -45,6 +46,12 @@ def test_report_broadcasts_nothing_once_dimensions_are_large(spread_out, golden,
     assert "Broadcast" not in plan_of(QUERIES["property_daily_report"](spread_out, golden))
 
 
+def test_join_with_a_table_that_was_never_written_is_planned_away(spark, tmp_path, plan_of):
+    nothing = StoredTable(spark, str(tmp_path), "id bigint", by_id_range("id", 10, 2)).read()
+    for left, right in ((nothing, spark.range(5)), (spark.range(5), nothing)):
+        assert "Join" not in plan_of(join_null_safe(left, right, ["id"], "left_anti"))
+
+
 def test_top_patrons_are_cut_before_the_shuffle(spark, golden, plan_of):
     assert re.search("WindowGroupLimit.*20, Partial", plan_of(QUERIES["top_patrons_monthly"](spark, golden), "simple"))
 

@@ -1,26 +1,31 @@
 """Live jobs under disordered deliveries and failures."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from floortally import load_report_tables
 from floortally.sources.schemas import DIMENSIONS
 from floortally.streaming import sql
 from floortally.streaming.alerts import LargeCashAlerts, OverdueSessions
 from floortally.streaming.first_play import SignupFirstPlay
+from floortally.streaming.job import LiveJob
 from floortally.streaming.meters import MeterLanding
 from floortally.streaming.play import CorrectedPlay, HourlyPlay
 from floortally.streaming.report import LiveReport
 from floortally.streaming.visits import PatronVisits
 from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_same, rows_of, run_sql
+from tests.support.parallel import run_ahead
 from tests.support.tables import DAY, NOON, arrow_table, session, write_tables
 
 HOUR = timedelta(hours=1)
+SHUFFLED_ROWS = awkward_rows(seed=2)
 STATEMENTS = {
     LiveReport: sql.STREAM_DAILY_REPORT,
     CorrectedPlay: sql.STREAM_CORRECTED_PLAY,
@@ -33,64 +38,79 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture
-def deliver(tmp_path):
+def deliver(job: LiveJob, **rows: list[dict]) -> list[tuple]:
     """Land one file per feed of a job, let it catch up, and return its result."""
+    for feed in job.feeds:
+        folder = Path(job.folder, "landing", feed)
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(feed, rows.get(feed, [])), folder / f"{uuid4()}.parquet")
+    job.catch_up(f"{job.folder}/landing")
+    return rows_of(job.result.read())
 
-    def run(job, **rows):
-        for feed in job.feeds:
-            (tmp_path / "landing" / feed).mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(feed, rows.get(feed, [])), tmp_path / "landing" / feed / f"{uuid4()}.parquet")
-        job.catch_up(str(tmp_path / "landing"))
-        return rows_of(job.result.read())
 
-    return run
+@pytest.fixture(scope="module")
+def shuffled(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("shuffled"), **SHUFFLED_ROWS)
 
 
-@pytest.mark.parametrize("kind", STATEMENTS)
-def test_result_survives_disorder_and_a_batch_stored_twice(spark, tmp_path, deliver, kind):
-    class FailsBeforeCommit(kind):
-        def store(self, batch, batch_id):
-            super().store(batch, batch_id)
-            raise RuntimeError("stopped before the checkpoint")
+@pytest.fixture(scope="module")
+def after_a_failure(request, spark, shuffled):
+    """Each job's result after two deliveries in no order, the second of which it had to store twice."""
+
+    def run(kind: type[LiveJob]) -> DataFrame:
+        class FailsBeforeCommit(kind):
+            def store(self, batch, batch_id):
+                super().store(batch, batch_id)
+                raise RuntimeError("stopped before the checkpoint")
+
+        own, folder = spark.newSession(), f"{shuffled}/{kind.__name__}"
+        options = {"dimensions": load_report_tables(own, shuffled, *DIMENSIONS)} if kind is LiveReport else {}
+        first, second = ({feed: SHUFFLED_ROWS[feed][half::2] for feed in kind.feeds} for half in (0, 1))
+        deliver(kind(own, folder, **options), **first)
+        with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
+            deliver(FailsBeforeCommit(own, folder, **options), **second)
+        resumed = kind(own, folder, **options)
+        resumed.catch_up(f"{folder}/landing")
+        return resumed.result.read()
 
-    shuffled = awkward_rows(seed=2)
-    location = write_tables(tmp_path / "whole", **shuffled)
-    options = {"dimensions": load_report_tables(spark, location, *DIMENSIONS)} if kind is LiveReport else {}
-    first, second = ({feed: shuffled[feed][half::2] for feed in kind.feeds} for half in (0, 1))
+    yield from run_ahead(request, run)
+
+
+@pytest.mark.parametrize("kind", STATEMENTS)
+def test_result_survives_disorder_and_a_batch_stored_twice(request, after_a_failure, shuffled, kind):
+    assert_same(after_a_failure[request.node.name].result(), run_sql(shuffled, STATEMENTS[kind]))
 
-    deliver(kind(spark, f"{tmp_path}/job", **options), **first)
-    with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
-        deliver(FailsBeforeCommit(spark, f"{tmp_path}/job", **options), **second)
-    resumed = kind(spark, f"{tmp_path}/job", **options)
-    resumed.catch_up(f"{tmp_path}/landing")
 
-    assert_same(resumed.result.read(), run_sql(location, STATEMENTS[kind]))
+def test_session_state_goes_to_disk_and_the_callers_settings_stay(spark, tmp_path):
+    before = spark.conf.getAll
+    deliver(CorrectedPlay(spark, str(tmp_path), shuffle_partitions=2), ratings=[session(1)])
+    assert len(list(tmp_path.glob("checkpoints/main/state/0/*/1.zip"))) == 2
+    assert spark.conf.getAll == before
 
 
-def test_correction_moves_a_session_and_a_void_withdraws_it(spark, tmp_path, deliver):
-    job, in_july = CorrectedPlay(spark, f"{tmp_path}/job"), datetime(2021, 7, 1)
+def test_correction_moves_a_session_and_a_void_withdraws_it(spark, tmp_path):
+    job, in_july = CorrectedPlay(spark, str(tmp_path)), datetime(2021, 7, 1)
     assert deliver(job, ratings=[session(1)]) == [("A", DAY, 1, 1, 600, 60)]
     assert deliver(job, ratings=[session(1, in_july, totbuyin=50)]) == [("A", date(2021, 7, 1), 1, 1, 600, 10)]
     assert deliver(job, ratings=[session(1, in_july + HOUR, status="VOID")]) == []
 
 
-def test_alert_is_raised_on_passing_the_threshold_and_kept_current(spark, tmp_path, deliver):
-    job = LargeCashAlerts(spark, f"{tmp_path}/job")
+def test_alert_is_raised_on_passing_the_threshold_and_kept_current(spark, tmp_path):
+    job = LargeCashAlerts(spark, str(tmp_path))
     assert deliver(job, ratings=[session(1, cashbuyin=10_000)] * 2) == []
     assert deliver(job, ratings=[session(2, cashbuyin=1)]) == [("A", 1, DAY, 10_001, 2)]
     assert deliver(job, ratings=[session(2, cashbuyin=7), session(1, status="VOID")]) == [("A", 1, DAY, 10_007, 2)]
 
 
-def test_open_session_becomes_overdue_with_time_and_leaves_when_it_ends(spark, tmp_path, deliver):
-    job = OverdueSessions(spark, f"{tmp_path}/job")
+def test_open_session_becomes_overdue_with_time_and_leaves_when_it_ends(spark, tmp_path):
+    job = OverdueSessions(spark, str(tmp_path))
     assert deliver(job, ratings=[session(1, status="OPEN"), session(2, NOON + 24 * HOUR)]) == []
     assert deliver(job, ratings=[session(2, status="OPEN"), session(3, NOON + 25 * HOUR)]) == [(1, "A", 1, 10, NOON)]
     assert deliver(job, ratings=[session(1)]) == []
 
 
-def test_late_session_unites_two_visits_across_midnight(spark, tmp_path, deliver):
-    job, evening = PatronVisits(spark, f"{tmp_path}/job"), NOON + 10 * HOUR
+def test_late_session_unites_two_visits_across_midnight(spark, tmp_path):
+    job, evening = PatronVisits(spark, str(tmp_path)), NOON + 10 * HOUR
     apart = [session(1, evening, timeondevsec=3600), session(2, evening + 3 * HOUR, timeondevsec=3600)]
     assert len(deliver(job, ratings=apart)) == 2
     assert deliver(job, ratings=[session(3, evening + 2 * HOUR, devid=11)]) == [
@@ -98,8 +118,8 @@ def test_late_session_unites_two_visits_across_midnight(spark, tmp_path, deliver
     ]
 
 
-def test_play_that_arrives_before_its_signup_is_matched(spark, tmp_path, deliver):
-    job = SignupFirstPlay(spark, f"{tmp_path}/job")
+def test_play_that_arrives_before_its_signup_is_matched(spark, tmp_path):
+    job = SignupFirstPlay(spark, str(tmp_path))
     starts = {1: -1, 2: 0, 3: 23, 4: 24}
     resent = session(2, NOON + 13 * HOUR)
     assert deliver(job, ratings=[resent, *(session(n, NOON + hours * HOUR) for n, hours in starts.items())]) == []
@@ -107,8 +127,8 @@ def test_play_that_arrives_before_its_signup_is_matched(spark, tmp_path, deliver
     assert deliver(job, signups=[signup]) == [("A", 1, NOON, NOON, 2)]
 
 
-def test_very_late_and_untimed_sessions_go_to_the_side_output(spark, tmp_path, deliver):
-    job = HourlyPlay(spark, f"{tmp_path}/job")
+def test_very_late_and_untimed_sessions_go_to_the_side_output(spark, tmp_path):
+    job = HourlyPlay(spark, str(tmp_path))
     just_in_time, too_late = (session(hours, loadtime=NOON + hours * HOUR) for hours in (72, 73))
     windows = deliver(job, ratings=[just_in_time, too_late, session(1) | {"starttime": None}])
     assert set(windows) == {("A", NOON - quarter * HOUR / 4, 1, 1, 100) for quarter in range(4)}
