@@ -3,6 +3,10 @@
 Time is cut into slots as long as the meeting gap. A *sitting* is one table and slot, with the
 patrons who arrived in it and, marked ``late``, those who arrived in the next. Every meeting lies
 within one sitting, and has that sitting's date.
+
+Patrons are paired directly only in small sittings. In a crowd that would be quadratic, so its
+meetings are found through what a link requires. Two linked patrons have either met in a small
+sitting too, which names the pair to look for, or shared crowds on two dates, which few others have.
 """
 
 from pyspark.sql import DataFrame
@@ -13,19 +17,21 @@ from floortally.functions.formulas import named
 from floortally.functions.predicates import is_carded, is_table_play
 from floortally.metrics.dimensions import of_named_patrons
 from floortally.operators.graphs import connected_components
-from floortally.operators.joins import broadcast_if_small, look_up
+from floortally.operators.joins import broadcast_if_small, join_null_safe, look_up, union_all
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.storage.workspace import materialize
 
 MEETING_GAP_SECONDS = 300
 SITTING = ["devid", "slot"]
+# The most crowded seats of one patron that are combined two by two.
+MOST_SEATS_COMBINED = 1000
 
 
 def companion_groups(
     ratings: DataFrame,
     patrons: DataFrame,
     min_dates: int = 3,
-    crowd_size: int = 64,
+    crowd_size: int = 32,
     rules: HouseRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Groups of identified patrons connected by links, where a link is meeting on ``min_dates`` dates.
@@ -33,6 +39,8 @@ def companion_groups(
     Two patrons meet when they start at one table within five minutes of each other. ``crowd_size``
     only chooses how the meetings of a sitting are found; the result does not depend on it.
     """
+    if min_dates < 2:
+        raise ValueError("a link needs meetings on at least two dates")
     play = ratings.where(is_table_play(rules) & is_carded(rules)).where("devid IS NOT NULL AND starttime IS NOT NULL")
     seats = materialize(of_named_patrons(_seats(play), patrons, rules))
     links = materialize(
@@ -67,20 +75,35 @@ def _seats(play: DataFrame) -> DataFrame:
 
 def _meetings(seats: DataFrame, min_dates: int, crowd_size: int) -> DataFrame:
     """All meetings of every two patrons who could be linked, as ``low``, ``high`` and ``met_on``."""
-    crowds = materialize(seats.groupBy(*SITTING).count().where(F.col("count") > crowd_size))
+    sittings = seats.groupBy(*SITTING).agg(*named(crowd="count(*)", all_late="bool_and(late)"))
+    crowds = materialize(sittings.where(F.col("crowd") > crowd_size))
     crowd_count = crowds.count()
     if crowd_count == 0:
-        return _met(_side(seats, "one").join(_side(seats, "other"), SITTING).where("one < other"))
+        return _in_small_sittings(seats)
 
-    # Pairing everyone in a crowd would be quadratic. But a link needs either a meeting outside the
-    # crowds, which names the pair to look for, or two patrons who are both in crowds on enough dates.
     crowds = broadcast_if_small(crowds, crowd_count)
-    quiet = seats.join(crowds, SITTING, "left_anti")
-    crowded = seats.join(crowds, SITTING).withColumn("shards", F.expr(f"count DIV {crowd_size:d}")).drop("count")
-    known = materialize(_met(_side(quiet, "one").join(_side(quiet, "other"), SITTING).where("one < other")))
-    attendance = crowded.groupBy("ptnid").agg(*named(seats="count(*)", dates="count(DISTINCT CAST(slot AS date))"))
-    regulars = look_up(crowded, attendance.where(F.col("dates") >= min_dates), "ptnid", "left_semi")
-    return known.union(_of_known_pairs(known, crowded, attendance)).union(_among_regulars(regulars))
+    known = materialize(_in_small_sittings(join_null_safe(seats, crowds, SITTING, "left_anti")))
+    crowded = materialize(join_null_safe(seats, crowds, SITTING).where("NOT all_late"))
+    # Combining a patron's seats costs their number squared, and pairing them directly costs their crowds' sizes.
+    habits = named(
+        seats="count(*)",
+        dates="count(DISTINCT CAST(slot AS date))",
+        ever_present=f"count(*) > least(avg(crowd), {MOST_SEATS_COMBINED})",
+    )
+    attendance = materialize(crowded.groupBy("ptnid").agg(*habits))
+    regulars = materialize(look_up(crowded, attendance.where(F.col("dates") >= min_dates), "ptnid", "inner"))
+    return union_all(
+        [
+            known,
+            _of_known_pairs(known, crowded, attendance),
+            _sharing_two_crowds(regulars.where("NOT ever_present")),
+            _with_the_ever_present(regulars, crowd_size),
+        ]
+    )
+
+
+def _in_small_sittings(seats: DataFrame) -> DataFrame:
+    return _met(_side(seats, "one").join(_side(seats, "other"), SITTING).where("one < other"))
 
 
 def _of_known_pairs(known: DataFrame, crowded: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -94,11 +117,25 @@ def _of_known_pairs(known: DataFrame, crowded: DataFrame, attendance: DataFrame)
     return _met(oriented.join(_side(crowded, "one"), "one").join(_side(crowded, "other"), [*SITTING, "other"]))
 
 
-def _among_regulars(regulars: DataFrame) -> DataFrame:
-    """Pair the patrons who are in crowds again and again, each crowd spread over many tasks."""
-    one = _side(regulars, "one", "pmod(xxhash64(ptnid), shards) AS shard")
-    other = _side(regulars, "other", "explode(sequence(0, shards - 1)) AS shard")
-    return _met(one.join(other, [*SITTING, "shard"]).where("one < other"))
+def _sharing_two_crowds(seats: DataFrame) -> DataFrame:
+    """Match patrons on two of their crowds at once, on different dates."""
+    later = seats.selectExpr("ptnid", "devid AS next_devid", "slot AS next_slot", "struct(late, arrival) AS next_seat")
+    twos = seats.join(later, "ptnid").where("CAST(slot AS date) < CAST(next_slot AS date)")
+    next_sitting = ["next_devid", "next_slot"]
+    one, other = (_side(twos, side, *next_sitting, f"next_seat AS {side}_next") for side in ("one", "other"))
+    return (
+        one.join(other, SITTING + next_sitting)
+        .where(f"one < other AND {_meet('one_seat', 'other_seat')} AND {_meet('one_next', 'other_next')}")
+        .selectExpr("one AS low", "other AS high", "explode(CAST(array(slot, next_slot) AS array<date>)) AS met_on")
+    )
+
+
+def _with_the_ever_present(regulars: DataFrame, shard_size: int) -> DataFrame:
+    """Pair those who are in too many crowds to combine with the other regulars, a crowd at a time in shards."""
+    shards = f"crowd DIV {shard_size:d}"
+    one = _side(regulars.where("ever_present"), "one", f"explode(sequence(0, {shards} - 1)) AS shard")
+    other = _side(regulars, "other", f"pmod(xxhash64(ptnid), {shards}) AS shard", "ever_present")
+    return _met(one.join(other, [*SITTING, "shard"]).where("one < other OR NOT ever_present"))
 
 
 def _side(seats: DataFrame, side: str, *extra: str) -> DataFrame:
@@ -106,7 +143,12 @@ def _side(seats: DataFrame, side: str, *extra: str) -> DataFrame:
 
 
 def _met(seat_pairs: DataFrame) -> DataFrame:
-    return seat_pairs.where(
-        f"""NOT (one_seat.late AND other_seat.late)
-            AND abs(one_seat.arrival - other_seat.arrival) <= INTERVAL {MEETING_GAP_SECONDS} SECONDS"""
-    ).selectExpr("least(one, other) AS low", "greatest(one, other) AS high", "CAST(slot AS date) AS met_on")
+    return seat_pairs.where(_meet("one_seat", "other_seat")).selectExpr(
+        "least(one, other) AS low", "greatest(one, other) AS high", "CAST(slot AS date) AS met_on"
+    )
+
+
+def _meet(seat: str, other_seat: str) -> str:
+    """SQL for whether two seats of one sitting are a meeting. Two late ones belong to the next sitting."""
+    gap = f"abs({seat}.arrival - {other_seat}.arrival)"
+    return f"NOT ({seat}.late AND {other_seat}.late) AND {gap} <= INTERVAL {MEETING_GAP_SECONDS} SECONDS"

@@ -1,5 +1,6 @@
 """The general operators against brute force, with their work forced across many tasks."""
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import pairwise
 from random import Random
@@ -17,6 +18,8 @@ from floortally.operators.ordered import with_preceding
 from floortally.patrons.companions import companion_groups
 from floortally.patrons.sql import COMPANION_GROUPS
 from tests.support.compare import assert_same, run_sql
+from tests.support.parallel import run_ahead
+from tests.support.tables import session, write_tables
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -78,8 +81,30 @@ def test_page_rank_with_dead_ends_equals_the_matrix_iteration(spread_out):
     assert [row.score for row in ranks.orderBy("node").collect()] == pytest.approx(expected, abs=1e-12)
 
 
-@pytest.mark.parametrize(("dataset", "crowd_size"), [("sample", 2), ("awkward", 1), ("awkward", 5)])
-def test_companions_do_not_depend_on_what_counts_as_a_crowd(request, spark, dataset, crowd_size):
-    location = request.getfixturevalue(dataset)
-    groups = companion_groups(**load_tables(spark, location, "ratings", "patrons"), crowd_size=crowd_size)
-    assert_same(groups, run_sql(location, COMPANION_GROUPS))
+@pytest.fixture(scope="module")
+def tournaments(tmp_path_factory):
+    """Crowds around midnight on twelve dates. Most patrons join a few of them, and card 1 joins all, thrice."""
+    draw = Random(7)
+    visits = [(card, day) for card in range(2, 90) for day in draw.sample(range(12), draw.randrange(1, 5))]
+    visits += [(1, day) for day in range(12)] * 3
+    sessions = [
+        session(0, datetime(2021, 6, 1) + timedelta(day, draw.randrange(-400, 400)), ptnid=card, devtypid=3)
+        for card, day in visits
+    ]
+    patrons = [{"ptnid": card, "lastname": "Ames"} for card in range(90)]
+    return write_tables(tmp_path_factory.mktemp("tournaments"), ratings=sessions, patrons=patrons)
+
+
+@pytest.fixture(scope="module")
+def found_groups(request, spark, sample, awkward, tournaments):
+    locations = {"sample": sample, "awkward": awkward, "tournaments": tournaments}
+
+    def run(dataset: str, crowd_size: int):
+        return companion_groups(**load_tables(spark, locations[dataset], "ratings", "patrons"), crowd_size=crowd_size)
+
+    yield from run_ahead(request, run)
+
+
+@pytest.mark.parametrize(("dataset", "crowd_size"), [("sample", 2), ("awkward", 1), ("awkward", 5), ("tournaments", 8)])
+def test_companions_do_not_depend_on_what_counts_as_a_crowd(request, found_groups, dataset, crowd_size):
+    assert_same(found_groups[request.node.name].result(), run_sql(request.getfixturevalue(dataset), COMPANION_GROUPS))
