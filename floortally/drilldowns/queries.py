@@ -12,9 +12,10 @@ from floortally.functions import formulas, predicates
 from floortally.functions.dates import date_from_parts, gaming_day
 from floortally.functions.formulas import money_sum, named
 from floortally.metrics.blocks import PROPERTY_DAY, SPINE
+from floortally.metrics.dimensions import zone_listings
 from floortally.metrics.queries import slot_machines
 from floortally.metrics.totals import block_totals, metric_block, register_views
-from floortally.operators.joins import union_all
+from floortally.operators.joins import look_up, union_all
 from floortally.plans import periods
 from floortally.plans.reports import beside_slots, in_day_order, zero_fill
 from floortally.rules import DEFAULT_RULES as RULES
@@ -114,17 +115,23 @@ def _meters_in(spark: SparkSession, location: str, period: periods.Period) -> Da
 
 
 def meters_with_zone(spark: SparkSession, location: str) -> DataFrame:
-    """One row per reading and listing of its machine in a zone. Readings without one are absent."""
+    """Readings with each zone of their machine, and the listings for which the report counts them there."""
     tables = load_report_tables(spark, location, *MACHINE_TABLES)
     meters = tables["device_days"].select("*", gaming_day("device_days"))
-    placed = meters.join(tables["devices"], "devid").join(tables["zones"], "zoneid")
-    return placed.select(*METER_COLUMNS, "zoneid", "zonename")
+    placed = look_up(meters, zone_listings(tables["devices"], tables["zones"]), "devid", "inner")
+    return placed.select(*METER_COLUMNS, "zoneid", "zonename", "listings")
 
 
 def sessions_with_patron(spark: SparkSession, location: str) -> DataFrame:
-    """One row per session message and listing of its patron, and whether that listing identifies them."""
-    listings = load_table(spark, location, "patrons").withColumn("identified", predicates.is_named(RULES))
-    return _feed(spark, location, "ratings").join(listings, "ptnid").select(*SESSION_COLUMNS, "lastname", "identified")
+    """Session messages of listed patrons, with a last name, their listings and those that identify them."""
+    patrons = (
+        load_table(spark, location, "patrons")
+        .withColumn("identifies", predicates.is_named(RULES))
+        .groupBy("ptnid")
+        .agg(*named(lastname="min(lastname)", listings="count(*)", name_matches="count_if(identifies)"))
+    )
+    sessions = look_up(_feed(spark, location, "ratings"), patrons, "ptnid", "inner")
+    return sessions.select(*SESSION_COLUMNS, "lastname", "listings", "name_matches")
 
 
 def slots_with_table_games(spark: SparkSession, location: str) -> DataFrame:

@@ -47,10 +47,17 @@ METERS_OF_RECENT_DAYS = f"{_METER} FROM {METERS} WHERE gamingday >= DATE '2021-0
 METERS_OF_DAY = f"{_METER} FROM {METERS} WHERE gamingday = DATE '2021-06-18'"
 METERS_OF_MONTH = f'{_METER} FROM {METERS} WHERE "year" = 2021 AND "month" = 6'
 
-METERS_WITH_ZONE = f"{_METER}, zoneid, zonename FROM {METERS} {IN_ZONES}"
-METERS_OUTSIDE_HYBRID_ZONES = f"{METERS_WITH_ZONE} WHERE NOT {HYBRID}"
+METERS_WITH_ZONE = f"""
+{_METER}, zoneid, zonename, count(*) AS listings
+FROM (SELECT *, row_number() OVER () AS reading FROM {METERS}) {IN_ZONES} GROUP BY reading, 1, 2, 3, 4, 5, 6, 7
+"""
+METERS_OUTSIDE_HYBRID_ZONES = f"SELECT * FROM ({METERS_WITH_ZONE}) WHERE NOT {HYBRID}"
 SESSIONS_WITH_PATRON = f"""
-{_SESSION}, lastname, coalesce({NAMED}, false) AS identified FROM {SESSIONS} JOIN patrons USING (ptnid)
+{_SESSION}, lastname, listings, name_matches
+FROM {SESSIONS} JOIN (
+  SELECT ptnid, min(p.lastname) AS lastname, count(*) AS listings, count(*) FILTER ({NAMED}) AS name_matches
+  FROM patrons p GROUP BY ptnid
+) USING (ptnid)
 """
 SLOTS_WITH_TABLE_GAMES = f"SELECT * FROM ({SLOT_MACHINES}) LEFT JOIN ({TABLE_GAMES}) USING ({_KEYS})"
 SLOTS_WITH_POOLED_POKER = f"""

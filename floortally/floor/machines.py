@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from floortally.functions.dates import DAYS_OF_MONTH, dated, gaming_day, month_start
 from floortally.functions.formulas import MACHINE_WIN, MONEY, named, ratio, sums
 from floortally.functions.predicates import is_hybrid_zone, is_in_service, is_played, is_slot_zone
+from floortally.metrics.dimensions import zone_listings
 from floortally.operators.joins import join_null_safe
 from floortally.operators.medians import with_median_and_spread
 from floortally.operators.ordered import with_preceding
@@ -28,12 +29,11 @@ def zone_performance(
         .groupBy("provider_abbr", month_start(), "devid", is_played().alias("played"))
         .agg(*named(unit_days="count(assetnum)"), *sums(*MACHINE_WIN.columns))
     )
-    listings = devices.join(zones, "zoneid").groupBy("devid", "zoneid", "zonename").agg(*named(listed="count(*)"))
     zone_months = (
-        machine_months.join(listings, "devid")
+        machine_months.join(zone_listings(devices, zones), "devid")
         .where(is_slot_zone(rules) | is_hybrid_zone(rules) & F.col("played"))
         .groupBy(*PROPERTY_MONTH, "zoneid", "zonename")
-        .agg(*named(**{amount: f"sum({amount} * listed)" for amount in amounts}))
+        .agg(*named(**{amount: f"sum({amount} * listings)" for amount in amounts}))
     )
     floor_total = "sum({}) OVER (PARTITION BY provider_abbr, month_start)"
     zone_rate = ratio(MACHINE_WIN.of_row, "unit_days")

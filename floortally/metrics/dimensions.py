@@ -52,6 +52,11 @@ def zone_counts(rules: HouseRules) -> list[Column]:
     ]
 
 
+def zone_listings(devices: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each machine's zones by id and name, with the ``listings`` that put it there."""
+    return devices.join(zones, "zoneid").groupBy("devid", "zoneid", "zonename").agg(F.count("*").alias("listings"))
+
+
 def of_named_patrons(rows: DataFrame, patrons: DataFrame, rules: HouseRules) -> DataFrame:
     """The rows of identified patrons, each once however often its patron is listed."""
     # Not a semi join, which Spark may move ahead of the aggregate that has just reduced the hot cards.
