@@ -39,9 +39,8 @@ def game_recommendations(
     suggested = materialize(_best_untried(members, charts, history, places))
     popular = _best_untried(members.where("audience IS NULL"), charts, history, places)
 
-    hits = union_all([suggested.withColumn("learned", F.lit(True)), popular.withColumn("learned", F.lit(False))]).join(
-        tried_later, ["ptnid", "gameid"], "left_semi"
-    )
+    both = union_all([suggested.withColumn("learned", F.lit(True)), popular.withColumn("learned", F.lit(False))])
+    hits = both.join(tried_later, ["ptnid", "gameid"], "left_semi")
     quality = hits.select(*named(hits="count_if(learned)", most_popular_hits="count_if(NOT learned)")).first()
     return Backtest(cutoff, suggested, quality.asDict())
 
@@ -64,17 +63,13 @@ def _audience_members(history: DataFrame) -> DataFrame:
 
 def _charts(members: DataFrame, history: DataFrame) -> DataFrame:
     """For each audience, the games that its members played, by the share of members who did."""
-    # Each member is split evenly over their games, so the parts add up to the size of the audience.
-    return (
-        members.join(history, "ptnid")
-        .groupBy("audience", "gameid")
-        .agg(*named(players="count(*)", member_parts="sum(CAST(1 / games_played AS decimal(18, 12)))"))
-        .selectExpr(
-            "audience",
-            "gameid",
-            f"players / CAST(round(sum(member_parts) OVER (PARTITION BY audience)) + {SHRINKAGE} AS double) AS share",
-            "CAST(row_number() OVER (PARTITION BY audience ORDER BY players DESC, gameid) AS bigint) AS position",
-        )
+    sizes = members.groupBy("audience").agg(*named(members="count(*)"))
+    plays = members.join(history, "ptnid").groupBy("audience", "gameid").agg(*named(players="count(*)"))
+    return join_null_safe(plays, sizes, ["audience"]).selectExpr(
+        "audience",
+        "gameid",
+        f"players / (members + {SHRINKAGE}) AS share",
+        "CAST(row_number() OVER (PARTITION BY audience ORDER BY players DESC, gameid) AS bigint) AS position",
     )
 
 

@@ -47,7 +47,8 @@ class Backfill:
     """The report of every day, written to a folder month by month so that it can stop and resume.
 
     A month counts as finished once its marker exists, which is written after its rows. Finished
-    months are never computed again, and an unmarked month is overwritten.
+    months are never computed again, and an unmarked month is overwritten. Months that still receive
+    rows belong in the history table instead.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -88,7 +89,9 @@ class Backfill:
         """The rows of the finished months, with their ``report_month``."""
         reader = self.spark.read.schema(f"{REPORT_SCHEMA}, report_month date")
         paths = [self._month_path(month) for month in self.finished_months()]
-        return reader.option("basePath", self._folder.path).parquet(*paths) if paths else reader.parquet()
+        if paths:
+            reader = reader.option("basePath", self._folder.path)
+        return reader.parquet(*paths)
 
     def _month_path(self, month: date) -> str:
         return f"{self._folder.path}/report_month={month.isoformat()}"
