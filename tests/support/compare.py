@@ -22,10 +22,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in ascending order, nulls last. Inexact columns only break ties."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     exact_first = sorted(table.columns, key=lambda column: pa.types.is_floating(column.type))
-    keys = {
-        str(position): pc.binary_join(column, "\0") if pa.types.is_list(column.type) else column
-        for position, column in enumerate(exact_first)
-    }
+    keys = {str(position): _sortable(column) for position, column in enumerate(exact_first)}
     ordered = table.take(pc.sort_indices(pa.table(keys), [(key, "ascending") for key in keys]))
     return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
 
@@ -40,6 +37,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert row == other or all(map(_same_value, row, other)), f"{row} is not {other}"
 
 
+def _sortable(column: pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    return pa.array(map(repr, column.to_pylist()), pa.string()) if pa.types.is_list(column.type) else column
+
+
 def _same_value(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
