@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.session import concurrently, session_settings
 from floortally.sources.loading import Tables, load_batches
-from floortally.sources.schemas import SCHEMAS
+from floortally.sources.schemas import SCHEMAS, check_schema
 from floortally.storage.files import Folder
 from floortally.storage.tables import Partitioning, StoredTable, by_day
 
@@ -116,10 +116,20 @@ class LiveJob(ABC):
 
 
 def landed_feeds(spark: SparkSession, landing: str, *feeds: str, batch_bytes: int = BATCH_BYTES) -> Tables:
-    """Streams of the Parquet files that arrive in ``<landing>/<feed>``, read with the declared schemas."""
+    """Streams of the Parquet files that arrive in ``<landing>/<feed>``, read with the declared schemas.
+
+    If files have landed already and lack a declared column, this raises ``SchemaError``.
+    """
     # By default Spark skips a file whose modification time is a week behind the newest that it has seen.
     options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return {feed: spark.readStream.load(f"{landing}/{feed}", "parquet", SCHEMAS[feed], **options) for feed in feeds}
+
+    def stream(feed: str) -> DataFrame:
+        folder = Folder(spark, f"{landing}/{feed}")
+        if any(not name.startswith(("_", ".")) for name in folder.names()):
+            check_schema(folder.path, spark.read.parquet(folder.path).schema, SCHEMAS[feed])
+        return spark.readStream.load(folder.path, "parquet", SCHEMAS[feed], **options)
+
+    return dict(zip(feeds, concurrently(spark, stream, feeds), strict=True))
 
 
 def replay(job: LiveJob, tables: Tables, deliveries: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from floortally import load_report_tables
-from floortally.sources.schemas import DIMENSIONS
+from floortally.sources.schemas import DIMENSIONS, SchemaError
 from floortally.streaming import sql
 from floortally.streaming.alerts import LargeCashAlerts, OverdueSessions
 from floortally.streaming.first_play import SignupFirstPlay
@@ -88,6 +88,13 @@ def test_session_state_goes_to_disk_and_the_callers_settings_stay(spark, tmp_pat
     assert spark.conf.getAll == before
 
 
+def test_job_refuses_to_start_on_files_that_lack_a_column(spark, tmp_path):
+    (tmp_path / "ratings").mkdir()
+    pq.write_table(arrow_table("ratings", [session(1)]).drop_columns("cashbuyin"), tmp_path / "ratings/1.parquet")
+    with pytest.raises(SchemaError, match="cashbuyin"):
+        LargeCashAlerts(spark, f"{tmp_path}/job").catch_up(str(tmp_path))
+
+
 def test_correction_moves_a_session_and_a_void_withdraws_it(spark, tmp_path):
     job, in_july = CorrectedPlay(spark, str(tmp_path)), datetime(2021, 7, 1)
     assert deliver(job, ratings=[session(1)]) == [("A", DAY, 1, 1, 600, 60)]
