@@ -6,18 +6,22 @@ The tests hold the Spark jobs to them.
 
 
 def valid_date(year: str, month: str, day: str) -> str:
+    """The date that three fields name, or null."""
     return f"CASE WHEN {year} BETWEEN 1 AND 9999 THEN try(make_date({year}, {month}, {day})) END"
 
 
 def money(amount: str) -> str:
+    """An amount in the money type of every output."""
     return f"CAST({amount} AS DECIMAL(38, 2))"
 
 
 def fraction(dividend: str, divisor: str) -> str:
+    """A quotient that is null for a divisor of zero."""
     return f"(({dividend})::DOUBLE / nullif(({divisor})::DOUBLE, 0))"
 
 
 def corrected(column: str) -> str:
+    """The total of a table amount plus the total of its corrections."""
     return f"(sum({column}) + sum({column}_adj))"
 
 

@@ -84,11 +84,13 @@ ATTACHED = [name for name in AGGREGATES if name != "slot_machines"]
 
 
 def block(name: str, keys: str = "provider_abbr, gamingday", where: str = "true") -> str:
+    """One block's measures per key."""
     measures = ", ".join(f"{sql} AS {measure}" for measure, sql in AGGREGATES[name].items())
     return f"SELECT {keys}, {measures} FROM {COUNTED_ROWS[name]} AND ({where}) GROUP BY {keys}"
 
 
 def long_layout(keys: str) -> str:
+    """The attached blocks with one row per key and measure."""
     return " UNION ALL ".join(
         f"""SELECT '{name}' AS block, {keys}, unnest({list(AGGREGATES[name])}) AS measure,
               unnest([{", ".join(f"{measure}::DECIMAL(38, 6)" for measure in AGGREGATES[name])}]) AS value

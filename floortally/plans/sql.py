@@ -7,6 +7,7 @@ from floortally.plans.reports import MEASURES, SLOT_MEASURES
 
 
 def report(period: str, slots_by: str = "provider_abbr", matched_on: str = "provider_abbr, gamingday") -> str:
+    """The report over the slot rows that meet a condition, with each other block left-joined to them."""
     measures = ", ".join(name if name in SLOT_MEASURES else f"coalesce({name}, 0) AS {name}" for name in MEASURES)
     joins = " ".join(f"LEFT JOIN ({block(name, matched_on)}) USING ({matched_on})" for name in ATTACHED)
     slots = block("slot_machines", f"{slots_by}, gamingday", period)
