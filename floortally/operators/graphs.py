@@ -1,13 +1,11 @@
 """Graph algorithms as repeated joins and aggregates. No node's neighbours are ever gathered in one place."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.functions.formulas import named
 from floortally.operators.joins import broadcast_if_small, look_up
-from floortally.storage.workspace import materialize, materialize_as_files, new_run_folder
+from floortally.storage.workspace import materialize, repeat_until
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -18,10 +16,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
     ``links`` has one row per node that has a target. Both results are null for a node on a loop
     or leading into one. Each pass doubles the stride, so a chain of length n takes log2(n) passes.
     """
-    folder = new_run_folder(links.sparkSession, "chains")
-    paths = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
-    unfinished = None
-    for step in count():
+
+    def advance(paths: DataFrame) -> DataFrame:
         onward = paths.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
         advanced = (
             paths.where("NOT ended")
@@ -33,39 +29,39 @@ def chain_ends(links: DataFrame) -> DataFrame:
                 "coalesce(onward.ended, true) AS ended",
             )
         )
-        paths = materialize_as_files(paths.where("ended").unionByName(advanced), f"{folder}/{step}")
-        before, unfinished = unfinished, paths.where("NOT ended").count()
-        # Every pass ends some path that can end, so only loops remain after a pass that ends none.
-        if unfinished in (0, before):
-            break
+        return paths.where("ended").unionByName(advanced)
+
+    unfinished = [None]
+
+    def only_loops_remain(paths: DataFrame) -> bool:
+        # Every pass ends some path that can end, so a pass that ends none is the last.
+        unfinished.append(paths.where("NOT ended").count())
+        return unfinished[-1] in (0, unfinished[-2])
+
+    paths = repeat_until(links.selectExpr("node", "target", "1L AS hops", "false AS ended"), advance, only_loops_remain)
     return paths.selectExpr("node", "IF(ended, target, NULL) AS root", "IF(ended, hops, NULL) AS hops")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of undirected edges, given as ``low`` < ``high``, with its component's smallest id.
 
-    Every node joins its smallest neighbour, and the resulting trees are contracted to their roots.
-    That at least halves the nodes left in every two passes, whatever the diameter of the graph.
+    In each pass every node adopts its smallest neighbour as its parent and skips to its grandparent,
+    while all other edges move up to the parents of their ends. What remains is a star per component,
+    after a number of passes that grows with the logarithm of its size.
     """
-    folder = new_run_folder(edges.sparkSession, "components")
-    labels = edges.selectExpr("explode(array(low, high)) AS node").distinct().selectExpr("node", "node AS component")
-    for step in count():
-        if edges.isEmpty():
-            break
-        roots = chain_ends(edges.groupBy(F.col("high").alias("node")).agg(*named(target="min(low)")))
-        labels = materialize_as_files(_to_roots(labels, "component", roots), f"{folder}/labels-{step}")
-        between_trees = (
-            _to_roots(_to_roots(edges, "low", roots), "high", roots)
-            .where("low <> high")
-            .selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
-        )
-        edges = materialize_as_files(between_trees.distinct(), f"{folder}/edges-{step}")
-    return labels
 
+    def contract(edges: DataFrame) -> DataFrame:
+        parents = edges.groupBy("high").agg(*named(parent="min(low)"))
+        lifted = look_up(look_up(edges, parents, "high"), parents.toDF("low", "above"), "low").selectExpr(
+            "IF(low = parent, high, parent) AS one",
+            "coalesce(above, low) AS other",
+            "low <> parent OR above IS NOT NULL AS moved",
+        )
+        ends = named(low="least(one, other)", high="greatest(one, other)")
+        return lifted.where("one <> other").groupBy(*ends).agg(*named(moved="bool_or(moved)"))
 
-def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    matched = rows.join(roots.selectExpr(f"node AS {column}", "root"), column, "left")
-    return matched.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
+    stars = repeat_until(edges.select("low", "high"), contract, lambda edges: edges.where("moved").isEmpty())
+    return stars.selectExpr("high AS node", "low AS component").union(stars.selectExpr("low", "low AS root").distinct())
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -31,13 +31,27 @@ class Folder:
         """Create an empty marker file."""
         self._file_system.create(self._hadoop_path(f"{self.path}/{name}"), True).close()
 
+    def new_child(self) -> "OwnFolder":
+        """A new, randomly named subfolder."""
+        return OwnFolder(self)
+
     @contextmanager
     def scratch_child(self) -> Iterator["Folder"]:
         """A new, randomly named subfolder. It is removed if the block succeeds and kept if it fails."""
-        scratch = self.child(uuid4().hex)
+        scratch = self.new_child()
         yield scratch
-        self._file_system.delete(self._hadoop_path(scratch.path), True)
+        scratch.remove()
 
     def _listing(self) -> list:
         path = self._hadoop_path(self.path)
         return list(self._file_system.listStatus(path)) if self._file_system.exists(path) else []
+
+
+class OwnFolder(Folder):
+    """A folder that this run named itself, which is the only kind that it may remove."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path(self.path), True)

@@ -1,10 +1,13 @@
 """Intermediate data in the cluster's shared folder, where it outlives any executor."""
 
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floortally.storage.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,3 +42,15 @@ def materialize_as_files(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def repeat_until(rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply a step at least once, and until its result is done. Each result is stored in place of the last."""
+    passes = Folder(rows.sparkSession, new_run_folder(rows.sparkSession, "passes"))
+    latest = passes.new_child()
+    rows = materialize_as_files(step(rows), latest.path)
+    while not done(rows):
+        previous, latest = latest, passes.new_child()
+        rows = materialize_as_files(step(rows), latest.path)
+        previous.remove()
+    return rows
