@@ -1,6 +1,6 @@
 """NumPy building blocks for the work inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -105,6 +105,21 @@ def by_row_count(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Re
         yield pa.concat_batches(held)
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Recut batches that are sorted by integer keys so that no group is split, and give each group's rows."""
+    unfinished = None
+    for batch in filter(len, batches):
+        batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        starts = runs(*(batch[key].to_numpy() for key in keys))[0].tolist()
+        unfinished = batch[starts[-1] :]
+        if len(starts) > 1:
+            yield batch[: starts[-1]], [slice(*group) for group in pairwise(starts)]
+    if unfinished is not None:
+        yield unfinished, [slice(0, len(unfinished))]
+
+
 def text_bytes_of(texts: pa.Array) -> tuple[memoryview, np.ndarray]:
     """The UTF-8 bytes of a string column without nulls, and the bounds of its values in them."""
     texts = texts.cast(pa.large_string())

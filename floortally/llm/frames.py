@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floortally.operators.joins import broadcast_if_small
 from floortally.session import session_settings
 from floortally.storage.files import Folder
 from floortally.storage.workspace import materialize_as_files, new_run_folder, shared_folder
@@ -37,6 +38,12 @@ def ids_and_texts(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *others)
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in a stored table, with all their columns."""
+    ids = broadcast_if_small(unwanted.select("doc_id"), unwanted.count())
+    return boxed(one_per_id(docs)).join(ids, "doc_id", "left_anti").select("document.*")
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the whole row as the struct ``document``, where its column names can clash with none."""
     return docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
@@ -52,6 +59,17 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, new_run_folder(rows.sparkSession, label))
 
 
+def bucketed(rows: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
+    """Like ``stored``, but the table can be joined or grouped by ``key`` without being shuffled."""
+    spark, name = rows.sparkSession, f"floortally_{uuid4().hex}"
+    with session_settings(spark, _WHILE_STORING):
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=new_run_folder(spark, label))
+    table = spark.table(name)
+    # Only a catalog table can be bucketed. The frame keeps the layout and the files without the entry.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
     """A function like ``stored`` whose tables are removed at the end of the block."""

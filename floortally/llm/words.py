@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from floortally.llm.arrays import mix, ranges, text_bytes_of
+from floortally.llm.arrays import by_text_size, mix, ranges, text_bytes_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SPACE = ord(" ")
@@ -77,6 +77,17 @@ class Words:
         return hashes
 
 
+def coded_words(batch: pa.RecordBatch, alphabet: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of ``text`` as positions in a list of distinct word hashes, that list, and the words per text."""
+    hashes, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for piece in by_text_size([batch]):
+        words = Words.of(piece["text"], alphabet)
+        hashes.append(words.hashes().view(np.int64))
+        counts.append(words.counts)
+    coded = pa.array(np.concatenate(hashes)).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary.to_numpy(), np.concatenate(counts)
+
+
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of the symbols in each half-open span, from running sums of a polynomial."""
     base = int(mix(np.zeros(1), seed)[0]) & ~7 | 5
