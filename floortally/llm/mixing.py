@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floortally.functions.formulas import named
-from floortally.llm.frames import one_per_id, scratch, stored
+from floortally.llm.frames import boxed, one_per_id, scratch, stored
 from floortally.operators.joins import broadcast_if_small, join_null_safe
 from floortally.operators.ordered import with_preceding
 
@@ -82,6 +82,14 @@ def mix_sources(docs: DataFrame, recipe: Recipe, token_count: Column | None = No
     )
 
 
+def mixed_documents(docs: DataFrame, mixture: DataFrame) -> DataFrame:
+    """The documents once for each use, with its ``epoch`` and ``draw``, which replace any columns of those names."""
+    uses = stored(mixture.select("doc_id", "epoch", "draw"), "mixture")
+    used = boxed(one_per_id(docs)).join(broadcast_if_small(uses, uses.count()), "doc_id")
+    document = F.col("document").withField("epoch", F.col("epoch")).withField("draw", F.col("draw"))
+    return used.select(document.alias("document")).select("document.*")
+
+
 def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Give each leaf, a ``domain``, ``lang`` and ``source`` with its ``tokens``, a ``budget`` of whole tokens.
 

@@ -1,13 +1,22 @@
 """Each operator applied with its production parameters to the tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floortally.llm.chosen_path import ChosenPath
+from floortally.llm.decontamination import build_index, find_contamination
 from floortally.llm.frames import ids_and_texts
+from floortally.llm.jaccard_join import similarity_classes
+from floortally.llm.katz import fit_katz, score_documents
 from floortally.llm.lines import apply_bitmaps, keep_bitmaps
 from floortally.llm.mixing import Recipe, mix_sources
 from floortally.llm.pii import replace_personal_data
+from floortally.llm.quality import QualityModel, fit_quality, score_quality
+from floortally.llm.substrings import remove_repeats
 from floortally.llm.top_k import top_inner_products
+from floortally.llm.vocabulary import encode
+
+MIN_QUALITY = 0.3
 
 SURROGATE_KEY_SETTING = "spark.floortally.surrogate.secret"
 # Anyone who knows the key can test guesses at the real values, so this one is only for trying things out.
@@ -26,6 +35,64 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document is in the one of so many folds that models do not learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+
+
+def quality_model(docs: DataFrame, location: str) -> QualityModel:
+    """The classifier that the folder's labels give, one fifth of which are held out."""
+    return fit_quality(docs, read_table(docs.sparkSession, location, "labels").where(~held_out(5)))
+
+
+def repeated_passage_removal(spark: SparkSession, location: str) -> DataFrame:
+    """Per document, its words, those in 35-word passages that occur twice, and a digest of the others."""
+    single_spaced = F.trim(F.regexp_replace("text", r"\s\s+|[\x09-\x0D]", " "))
+    cut = remove_repeats(read_table(spark, location, "documents"), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
+    """Per document, its class of near copies and its links: five-word shingles with a similarity of 0.8 or more."""
+    docs = read_table(spark, location, "documents")
+    return similarity_classes(docs, shingle_words=5, search=ChosenPath(threshold=0.8))
+
+
+def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
+    """Per document, the words that quote the benchmark, the items quoted, and whether that is too much."""
+    index = build_index(read_table(spark, location, "documents"))
+    return find_contamination(index, read_table(spark, location, "benchmark"), window=13).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of nine tenths of the corpus, and a baseline."""
+    corpus = encode(read_table(spark, location, "documents"), training=~held_out(10))
+    return score_documents(fit_katz(corpus, order=3), corpus).selectExpr(
+        "doc_id",
+        "NOT training AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{corpus.vocabulary.train_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's probability of being good, and the verdict that follows."""
+    docs = read_table(spark, location, "documents")
+    return score_quality(docs, quality_model(docs, location)).select(
+        "doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    )
+
+
 def best_inner_products(spark: SparkSession, location: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product."""
     vectors = read_table(spark, location, "embeddings")
