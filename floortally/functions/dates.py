@@ -7,7 +7,7 @@ daylight-saving change, so everything here uses interval arithmetic instead.
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The year, month and day columns that date each feed. Sign-ups are dated by a timestamp instead.
@@ -16,6 +16,7 @@ DATE_FIELDS = {
     "device_days": ("year", "month", "day"),
     "table_shifts": ("year", "month", "day"),
     "patron_days": ("year", "month", "day"),
+    "offers": ("year", "month", "day"),
 }
 SIGNUP_TIME = "anndate"
 
@@ -24,6 +25,11 @@ SIGNUP_TIME = "anndate"
 DAYS_OF_MONTH = "bit_or(shiftleft(1L, dayofmonth(gamingday)))"
 
 
+def today(spark: SparkSession) -> date:
+    """The current date in the session's time zone, which need not be that of the machine that submits the job."""
+    return spark.sql("SELECT current_date()").first()[0]
+
+
 def date_from_parts(year: str, month: str, day: str) -> str:
     """SQL for the date that three integers name, or null if they are incomplete or impossible."""
     return f"""CASE WHEN {year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} >= 1 THEN

@@ -9,7 +9,8 @@ from floortally.sources.loading import load_report_tables, load_tables
 
 def block_by_name(spark: SparkSession, location: str, name: str, pooled: bool = False) -> DataFrame:
     """Any block by name, reading only the tables that it needs. An unknown name raises ``ValueError``."""
-    return metric_block(load_report_tables(spark, location, *block_named(name).tables), name, pooled=pooled)
+    tables = load_report_tables(spark, location, *block_named(name).tables, pooled=pooled)
+    return metric_block(tables, name, pooled=pooled)
 
 
 def slot_machines(spark: SparkSession, location: str) -> DataFrame:

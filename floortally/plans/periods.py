@@ -4,14 +4,15 @@ A period is applied to each feed's own date columns rather than to the finished
 comparisons on stored columns reach the scan, where they skip partitions and row groups.
 """
 
+from calendar import monthrange
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from floortally.functions.dates import DATE_FIELDS, SIGNUP_TIME, day_of, wall_clock
+from floortally.functions.dates import DATE_FIELDS, SIGNUP_TIME, day_of, today, wall_clock
 from floortally.sources.loading import Tables
 from floortally.sources.schemas import FACTS
 
@@ -24,20 +25,25 @@ class Period:
     """A set of days, as one SQL condition on ``{year}``, ``{month}`` and ``{day}`` and one on ``{time}``.
 
     Unless ``dated_only`` is set, a row whose fields meet the condition is in the period even if
-    they name no valid date.
+    they name no valid date. No valid date of the period lies before ``first`` or after ``last``.
     """
 
     on_fields: str
     on_time: str
     dated_only: bool = True
+    first: date = date.min
+    last: date = date.max
+
+    def condition(self, feed: str) -> str:
+        """The period as SQL on one fact feed's own columns."""
+        if feed not in DATE_FIELDS:
+            return self.on_time.format(time=SIGNUP_TIME)
+        year, month, day = DATE_FIELDS[feed]
+        return self.on_fields.format(year=year, month=month, day=day)
 
     def of_feed(self, rows: DataFrame, feed: str) -> DataFrame:
         """The rows of one fact feed that lie in the period."""
-        if feed in DATE_FIELDS:
-            year, month, day = DATE_FIELDS[feed]
-            condition = self.on_fields.format(year=year, month=month, day=day)
-        else:
-            condition = self.on_time.format(time=SIGNUP_TIME)
+        condition = self.condition(feed)
         return rows.where(f"({condition}) AND {day_of(feed)} IS NOT NULL" if self.dated_only else condition)
 
     def of(self, tables: Tables) -> Tables:
@@ -50,23 +56,30 @@ def all_days() -> Period:
     return Period("true", "true")
 
 
-def trailing_days(look_back: int = LOOK_BACK_DAYS, as_of: date | None = None) -> Period:
-    """From ``look_back`` days before ``as_of``, by default today, onward. Future days are included."""
+def trailing_days(
+    look_back: int = LOOK_BACK_DAYS, as_of: date | None = None, spark: SparkSession | None = None
+) -> Period:
+    """From ``look_back`` days before ``as_of`` onward, future days included.
+
+    The default is today in the time zone of the given session, or else of the active one.
+    """
     if look_back < 0:
         raise ValueError(f"the look-back must be 0 days or more, not {look_back}")
-    first = (as_of or date.today()) - timedelta(days=look_back)
+    first = (as_of or today(spark or SparkSession.active())) - timedelta(days=look_back)
     # Later months are listed, since one stray month 13 would make a row group pass a test for "greater".
     later_months = [f"{{month}} = {month}" for month in range(first.month + 1, 13)]
     rest_of_year = " OR ".join([f"{{month}} = {first.month} AND {{day}} >= {first.day}", *later_months])
     return Period(
         f"{{year}} > {first.year} OR {{year}} = {first.year} AND ({rest_of_year})",
         f"{{time}} >= {wall_clock(first)}",
+        first=first,
     )
 
 
 def since_year(year: int = FIRST_YEAR) -> Period:
     """The given year and all later ones, rows with an unusable month or day included."""
-    return Period(f"{{year}} >= {year:d}", f"{{time}} >= {wall_clock(date(year, 1, 1))}", dated_only=False)
+    first = date(year, 1, 1)
+    return Period(f"{{year}} >= {year:d}", f"{{time}} >= {wall_clock(first)}", dated_only=False, first=first)
 
 
 def in_month(year: int, month: int) -> Period:
@@ -76,6 +89,8 @@ def in_month(year: int, month: int) -> Period:
         f"{{year}} = {year:d} AND {{month}} = {month:d}",
         f"{{time}} >= {start} AND {{time}} < {start} + INTERVAL 1 MONTH",
         dated_only=False,
+        first=date(year, month, 1),
+        last=date(year, month, monthrange(year, month)[1]),
     )
 
 
@@ -98,4 +113,6 @@ def on_days(days: Iterable[date]) -> Period:
         " OR ".join(months),
         f"{{time}} >= {wall_clock(days[0])} AND {{time}} < {wall_clock(days[-1])} + INTERVAL 1 DAY"
         f" AND CAST({{time}} AS date) IN ({listed})",
+        first=days[0],
+        last=days[-1],
     )

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floortally.functions.dates import dated, month_start, wall_clock
+from floortally.functions.dates import dated, month_start, today, wall_clock
 from floortally.functions.formulas import FINE_MONEY
 from floortally.metrics.blocks import PROPERTY_DAY
 from floortally.operators.joins import join_null_safe, union_all
@@ -122,7 +122,7 @@ def restate(
     published.recover()
     changes = changed_figures(published.read(), fresh)
     changes.write.parquet(changes_path)
-    published.upsert(fresh.withColumn("run_date", F.lit(run_date or date.today())), PROPERTY_DAY)
+    published.upsert(fresh.withColumn("run_date", F.lit(run_date or today(published.spark))), PROPERTY_DAY)
     return published.spark.read.schema(changes.schema).parquet(changes_path)
 
 

@@ -43,7 +43,8 @@ def property_report(
     earned. Slot amounts may be null. Every other measure is 0 where it is unknown, and on a row
     whose property or day is null.
     """
-    totals = block_totals((period or periods.trailing_days()).of(tables), BLOCKS, rules=rules)
+    period = period or periods.trailing_days(spark=tables["device_days"].sparkSession)
+    totals = block_totals(period.of(tables), BLOCKS, rules=rules)
     return _sorted_report(totals, PROPERTY_DAY)
 
 

@@ -2,36 +2,58 @@
 
 A *location* is either a folder that holds ``<table>.parquet`` for each table, as a file or as a
 folder of files, or ``catalog:<database>`` for tables and views of any format in Spark's catalog.
+For a site with names of its own, it is a mapping from each table to a path or to ``catalog:<view>``.
 """
 
 from collections.abc import Mapping
 from datetime import datetime
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from floortally.functions.dates import wall_clock
 from floortally.session import concurrently
-from floortally.sources.schemas import DIMENSIONS, FACTS, SCHEMAS, check_schema, report_schema
+from floortally.sources.footers import read_checked
+from floortally.sources.schemas import DIMENSIONS, FACTS, SCHEMAS, SchemaError, check_schema, report_schema
+
+if TYPE_CHECKING:
+    from floortally.plans.periods import Period
 
 Tables = Mapping[str, DataFrame]
+Location = str | Mapping[str, str]
 
 CATALOG_PREFIX = "catalog:"
 
 
-def load_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, location: Location, name: str) -> DataFrame:
     """Read one table with all its declared columns, or raise ``SchemaError``."""
     return _read(spark, location, name, SCHEMAS[name])
 
 
-def load_tables(spark: SparkSession, location: str, *names: str) -> Tables:
+def load_tables(spark: SparkSession, location: Location, *names: str) -> Tables:
     """Read the named tables with all their declared columns; by default, the facts and dimensions."""
-    return _read_all(spark, location, {name: SCHEMAS[name] for name in names or FACTS + DIMENSIONS})
+    return _read_all(spark, location, {name: SCHEMAS[name] for name in names or FACTS + DIMENSIONS}, {})
+
+
+def load_report_tables(
+    spark: SparkSession, location: Location, *names: str, pooled: bool = False, period: "Period | None" = None
+) -> Tables:
+    """Like ``load_tables``, but require and read only the columns of the per-property or the ``pooled`` report.
 
+    Name the ``period`` that will be reported to spare the files in other days' folders their check.
+    """
+    schemas = {name: report_schema(name, pooled) for name in names or FACTS + DIMENSIONS}
+    return _read_all(spark, location, schemas, {feed: period.condition(feed) for feed in FACTS} if period else {})
 
-def load_report_tables(spark: SparkSession, location: str, *names: str) -> Tables:
-    """Like ``load_tables``, but require and read only the columns that the daily report uses."""
-    return _read_all(spark, location, {name: report_schema(name) for name in names or FACTS + DIMENSIONS})
+
+def address_of(location: Location, name: str) -> str:
+    """The path of a table, or ``catalog:`` and its name in the catalog."""
+    if isinstance(location, Mapping):
+        if name not in location:
+            raise SchemaError(f"no path or view is given for the source {name}")
+        return location[name]
+    return f"{location}.{name}" if location.startswith(CATALOG_PREFIX) else f"{location.rstrip('/')}/{name}.parquet"
 
 
 def loaded_before(tables: Tables, moment: datetime) -> Tables:
@@ -49,19 +71,23 @@ def load_batches(rows: DataFrame, *cuts: datetime) -> list[DataFrame]:
     return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends, strict=True)]
 
 
-def _read_all(spark: SparkSession, location: str, schemas: Mapping[str, StructType]) -> Tables:
-    frames = concurrently(spark, lambda name: _read(spark, location, name, schemas[name]), schemas)
-    return dict(zip(schemas, frames, strict=True))
+def _read_all(
+    spark: SparkSession, location: Location, schemas: Mapping[str, StructType], wanted: Mapping[str, str]
+) -> Tables:
+    def read(name: str) -> DataFrame:
+        return _read(spark, location, name, schemas[name], wanted.get(name, "true"))
+
+    return dict(zip(schemas, concurrently(spark, read, schemas), strict=True))
 
 
-def _read(spark: SparkSession, location: str, name: str, declared: StructType) -> DataFrame:
-    if location.startswith(CATALOG_PREFIX):
-        source = f"{location.removeprefix(CATALOG_PREFIX)}.{name}"
-        rows = spark.table(source)
-        check_schema(source, rows.schema, declared)
+def _read(spark: SparkSession, location: Location, name: str, declared: StructType, wanted: str = "true") -> DataFrame:
+    address = address_of(location, name)
+    if address.startswith(CATALOG_PREFIX):
+        view = address.removeprefix(CATALOG_PREFIX)
+        if not spark.catalog.tableExists(view):
+            raise SchemaError(f"{view}: the catalog has no such table or view for the source {name}")
+        rows = spark.table(view)
+        check_schema(view, rows.schema, declared)
     else:
-        source = f"{location.rstrip('/')}/{name}.parquet"
-        # Given a schema, Spark would read a missing column as nulls, so look at the stored one first.
-        check_schema(source, spark.read.parquet(source).schema, declared)
-        rows = spark.read.schema(declared).parquet(source)
+        rows = read_checked(spark, [address], declared, wanted)
     return rows.selectExpr(*declared.names)

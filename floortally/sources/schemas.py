@@ -115,6 +115,8 @@ SCHEMAS: Mapping[str, StructType] = {
     "device_moves": _schema(devid=LONG, zoneid=LONG, movetime=TIME, loadtime=TIME),
     # One floor zone.
     "zones": _schema(zoneid=LONG, zonename=TEXT),
+    # One patron's listing for a free-play mailing, whether they got the offer or were held out.
+    "offers": _schema(offerid=LONG, ptnid=LONG, year=INT, month=INT, day=INT, amount=AMOUNT, arm=TEXT, loadtime=TIME),
 }
 
 # Columns that the daily report never reads. A site that only runs the report need not supply them.
@@ -128,9 +130,10 @@ BEYOND_REPORT: Mapping[str, tuple[str, ...]] = {
 }
 
 
-def report_schema(name: str) -> StructType:
-    """The part of a table's schema that the daily report reads."""
-    return StructType([field for field in SCHEMAS[name] if field.name not in BEYOND_REPORT.get(name, ())])
+def report_schema(name: str, pooled: bool = False) -> StructType:
+    """The part of a table's schema that the daily report reads. Each form of it has its own property key."""
+    unread = (*BEYOND_REPORT.get(name, ()), "provider_abbr" if pooled else "_property_code")
+    return StructType([field for field in SCHEMAS[name] if field.name not in unread])
 
 
 def record_columns(name: str) -> list[str]:

@@ -23,6 +23,7 @@ NEVER_NULL = {
     "devices": "devid",
     "device_moves": "devid movetime",
     "zones": "zoneid",
+    "offers": "offerid",
 }
 
 
@@ -44,7 +45,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "device_moves": [draw.move() for _ in range(120)],
         "zones": [{"zoneid": zoneid, "zonename": name} for zoneid, name in [*enumerate(zone_names), (1, "WT")]],
     }
-    return {name: draw.spoiled(name, rows) for name, rows in tables.items()}
+    spoiled = {name: draw.spoiled(name, rows) for name, rows in tables.items()}
+    return spoiled | {"offers": draw.spoiled("offers", [draw.offer() for _ in range(300)])}
 
 
 class _Draw(Random):
@@ -109,6 +111,11 @@ class _Draw(Random):
         member = {"provider_abbr": self.choice(PROPERTIES), "ptnid": self.card(), "lastname": self.choice(NAMES)}
         return member | {"anndate": enrolled, "loadtime": self.arrival(enrolled)}
 
+    def offer(self) -> dict:
+        arm = self.choice(["OFFERED", "HELD_OUT"] * 4 + ["Offered", "HELD_OUT "])
+        listing = self.fact("offers") | {"offerid": self.randrange(250), "ptnid": self.card(), "arm": arm}
+        return {column: listing[column] for column in SCHEMAS["offers"].names}
+
     def move(self) -> dict:
         moved = datetime.combine(self.choice(DAYS), time(self.choice([0, 23])))
         loaded = self.moment(self.choice(DAYS))

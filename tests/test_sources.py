@@ -4,11 +4,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from floortally import load_report_tables, load_table, periods, property_report
-from floortally.sources.schemas import BEYOND_REPORT, SchemaError
+from floortally import load_report_tables, load_table, periods, pooled_report, property_report
+from floortally.catalogue import ready_queries
+from floortally.sources.schemas import BEYOND_REPORT, SCHEMAS, SchemaError
 from tests.support.compare import assert_same
-from tests.support.golden import PROPERTY_ROWS, golden_rows
-from tests.support.tables import arrow_table
+from tests.support.golden import POOLED_ROWS, PROPERTY_ROWS, golden_rows
+from tests.support.tables import arrow_table, write_tables
 
 
 def test_error_names_every_missing_and_mistyped_column(spark, tmp_path):
@@ -23,12 +24,59 @@ def test_column_order_case_and_extras_do_not_matter(spark, tmp_path):
     assert load_table(spark, str(tmp_path), "zones").first().asDict() == {"zoneid": 7, "zonename": "WT"}
 
 
-def test_report_needs_only_its_own_columns(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("report", "unread_key", "expected"),
+    [(property_report, "_property_code", PROPERTY_ROWS[1:]), (pooled_report, "provider_abbr", POOLED_ROWS)],
+)
+def test_report_needs_only_its_own_columns_from_views_of_any_name(spark, report, unread_key, expected):
+    views = {}
     for name, rows in golden_rows().items():
-        table = arrow_table(name, rows).drop_columns(list(BEYOND_REPORT.get(name, ())))
-        pq.write_table(table, tmp_path / f"{name}.parquet")
-    report = property_report(load_report_tables(spark, str(tmp_path)), periods.all_days())
-    assert [tuple(row) for row in report.collect()] == PROPERTY_ROWS
+        table = spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+        table.drop(unread_key, *BEYOND_REPORT.get(name, ())).createOrReplaceTempView(f"our_{name}")
+        views[name] = f"catalog:our_{name}"
+    rows = report(load_report_tables(spark, views, pooled=report is pooled_report), periods.since_year())
+    assert [tuple(row) for row in rows.collect()] == expected
+
+
+@pytest.mark.parametrize("views", [{}, {"zones": "catalog:nowhere.zone_view"}])
+def test_missing_view_is_named(spark, views):
+    with pytest.raises(SchemaError, match="for the source zones"):
+        load_table(spark, views, "zones")
+
+
+def with_third_file(folder, name: str, change) -> dict[str, str]:
+    """The golden tables, one of them as two sound files and a changed one."""
+    location, table = write_tables(folder, **golden_rows()), arrow_table(name, golden_rows()[name])
+    (folder / "parts").mkdir()
+    for number, content in enumerate([table, table, change(table)]):
+        pq.write_table(content, folder / f"parts/part-{number}.parquet")
+    return {other: f"{location}/{other}.parquet" for other in SCHEMAS} | {name: f"{location}/parts"}
+
+
+@pytest.mark.parametrize("query", ["property_daily_report", "pooled_daily_report", "source_load_quarantine"])
+@pytest.mark.parametrize("mistyped", [False, True])
+def test_any_file_that_lacks_or_mistypes_a_column_stops_the_job(spark, tmp_path, query, mistyped):
+    def spoil(table: pa.Table) -> pa.Table:
+        recent = table.set_column(table.column_names.index("year"), "year", pa.array([2022] * len(table), pa.int32()))
+        without = recent.drop_columns("fill")
+        return without.append_column("fill", pa.array(["1"] * len(table))) if mistyped else without
+
+    with pytest.raises(SchemaError, match=r"part-2\.parquet: column fill"):
+        ready_queries()[query](spark, with_third_file(tmp_path, "table_shifts", spoil))
+
+
+@pytest.mark.parametrize("column", ["ptnid", "yyyyinserted", "status", "starttime"])
+def test_a_column_of_any_type_is_missed(spark, tmp_path, column):
+    location = with_third_file(tmp_path, "ratings", lambda table: table.drop_columns(column))
+    with pytest.raises(SchemaError, match=f"column {column} .* is missing"):
+        load_report_tables(spark, location, "ratings", period=periods.since_year())
+        load_table(spark, location, "ratings")
+
+
+def test_neither_nulls_nor_extreme_values_pass_for_a_missing_column(spark, tmp_path):
+    unusual = arrow_table("devices", [{"devid": -(2**63) + 1}])
+    devices = load_table(spark, with_third_file(tmp_path, "devices", lambda table: unusual), "devices")
+    assert (-(2**63) + 1, None) in devices.collect()
 
 
 def test_tables_can_come_from_the_catalog(spark, golden):
