@@ -17,6 +17,8 @@ COUNT = "bigint"
 MONEY = "decimal(38,2)"
 FINE_MONEY = "decimal(38,6)"
 
+_MOST_SHARES_PER_UNIT = 10**12
+
 
 @dataclass(frozen=True)
 class Formula:
@@ -97,15 +99,15 @@ def by_site(numbers: Mapping[str, int]) -> Column:
 def shares_per_unit(rules: HouseRules) -> int:
     """Shares in one unit of currency, chosen so that a point is a whole number of shares at every site.
 
-    Free play is added up in shares and divided once at the end, which keeps its totals exact.
+    Free play is added up in shares and divided once at the end, which keeps its totals exact. If the
+    rates have no common multiple that fits, a redemption is still valued to fourteen decimal places.
     """
-    return lcm(*rules.point_rates.values())
+    return min(lcm(*rules.point_rates.values()), _MOST_SHARES_PER_UNIT)
 
 
 def point_shares(rules: HouseRules) -> Column:
     """The worth in shares of a redemption's points; null at a site without a rate."""
-    per_point = {site: shares_per_unit(rules) // rate for site, rate in rules.point_rates.items()}
-    return F.col("eprused") * by_site(per_point)
+    return (F.col("eprused") * shares_per_unit(rules) / by_site(rules.point_rates)).cast("decimal(32,2)")
 
 
 def free_play_shares(rules: HouseRules) -> Column:

@@ -1,11 +1,12 @@
 """The reports against hand-worked figures."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
 
 from floortally import HouseRules, load_report_tables, metric_block, periods, pooled_report, property_report
+from floortally.drilldowns.queries import slots_in_day_order
 from floortally.metrics.queries import block_by_name, metric_block_export
 from floortally.plans.queries import month_report, pooled_daily_report, run_daily_report
 from tests.support.compare import assert_same
@@ -39,8 +40,8 @@ def test_property_report_has_the_hand_worked_figures(tables):
     assert listed(report) == PROPERTY_ROWS
 
 
-def test_pooled_report_has_the_hand_worked_figures(tables):
-    report = pooled_report(tables)
+def test_pooled_report_has_the_hand_worked_figures(spark, golden):
+    report = pooled_report(load_report_tables(spark, golden, pooled=True))
     assert report.columns == ["_property_code", "gamingday", *MEASURE_NAMES]
     assert listed(report) == POOLED_ROWS
 
@@ -59,14 +60,27 @@ def test_period_selects_rows_without_changing_them(tables, period, expected):
     assert listed(property_report(tables, period)) == expected
 
 
-def test_look_back_follows_the_clock_by_default(spark, tmp_path):
-    rows, today = golden_rows(), date.today()
-    rows["device_days"] = [rows["device_days"][0] | on(today - timedelta(days=age)) for age in (0, 2, 5)]
-    report = run_daily_report(spark, write_tables(tmp_path, **rows))
-    assert [row.gamingday for row in report.collect()] == [today - timedelta(days=2), today]
+@pytest.mark.parametrize("hours", [-12, 14])
+def test_look_back_follows_the_clock_of_the_session_by_default(spark, tmp_path, hours):
+    """The two zones never have the same date."""
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.session.timeZone", f"{hours:+}:00")
+    rows, today = golden_rows(), datetime.now(timezone(timedelta(hours=hours))).date()
+    rows["device_days"] = [rows["device_days"][0] | on(today - timedelta(days=age)) for age in (0, 3, 4)]
+    report = run_daily_report(elsewhere, write_tables(tmp_path, **rows))
+    assert [row.gamingday for row in report.collect()] == [today - timedelta(days=3), today]
 
 
-@pytest.mark.parametrize("query", [pooled_daily_report, month_report])
+def test_point_rates_need_no_common_multiple(spark, tmp_path):
+    rates = {str(rate): rate for rate in (797, 809, 811, 821, 823, 827, 829, 839)}
+    redemptions = [on(DAY) | {"gstid": site, "eprused": 1000, "noncashableused": 1} for site in rates]
+    tables = load_report_tables(spark, write_tables(tmp_path, patron_days=redemptions))
+    row = metric_block(tables, "free_play", rules=HouseRules(point_rates=rates)).first()
+    points = round(sum(Decimal(1000) / rate for rate in rates.values()), 6)
+    assert (row.eprused, row.allfspused) == (points, points + 8)
+
+
+@pytest.mark.parametrize("query", [pooled_daily_report, month_report, slots_in_day_order])
 def test_rows_come_in_day_order_with_unknown_days_last(spread_out, awkward, query):
     days = [row.gamingday for row in query(spread_out, awkward).collect()]
     assert days[-1] is None
