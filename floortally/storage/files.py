@@ -19,6 +19,10 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self) -> set[str]:
         """The names of the files and folders directly inside."""
         return {status.getPath().getName() for status in self._listing()}

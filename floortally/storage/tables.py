@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floortally.operators.joins import join_null_safe
-from floortally.storage.files import Folder
+from floortally.storage.files import Folder, OwnFolder
 from floortally.storage.workspace import materialize
 
 _READY, _APPLIED, _EMPTIED = "ready", "applied", "emptied-"
@@ -17,24 +16,45 @@ _READY, _APPLIED, _EMPTIED = "ready", "applied", "emptied-"
 _WRITERS_PER_PARTITION = 8
 _SMALL_FILE_BYTES = 4 << 20
 
+# The latest save that this process made of each table, by its folder and name.
+_own_saves: dict[tuple[str, str, str], OwnFolder] = {}
+
 
 def replace_table(rows: DataFrame, name: str, folder: str | None = None, file_format: str = "parquet") -> DataFrame:
     """Create the named catalog table or replace its whole content, and return what it then holds.
 
     The rows are computed before the table is touched, so a failing job leaves the old content. The
-    catalog manages the files, unless ``folder`` is given: then each save is a new subfolder of it.
+    catalog manages the files, unless ``folder`` is given: then each save is a new subfolder of it, to
+    which the table is pointed in one step. The save before it is removed if this process made it.
     """
     spark = rows.sparkSession
     if folder is None:
         materialize(rows).write.format(file_format).mode("overwrite").saveAsTable(name)
     else:
-        path = f"{folder}/{uuid4().hex}"
-        rows.write.format(file_format).save(path)
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        spark.catalog.createTable(name, path, file_format, rows.schema)
+        save = Folder(spark, folder).new_child()
+        rows.write.format(file_format).save(save.path)
+        if _can_be_repointed(rows, name, file_format):
+            quoted = save.uri().replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{quoted}'", {"name": name})
+        else:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+            spark.catalog.createTable(name, save.path, file_format, rows.schema)
+        table = folder, spark.catalog.currentDatabase(), name
+        if table in _own_saves:
+            _own_saves[table].remove()
+        _own_saves[table] = save
     return spark.table(name)
 
 
+def _can_be_repointed(rows: DataFrame, name: str, file_format: str) -> bool:
+    """Whether an external table of this name already has the rows' columns and the format."""
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(name) or spark.table(name).dtypes != rows.dtypes:
+        return False
+    details = {row[:2] for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()}
+    return {("Type", "EXTERNAL"), ("Provider", file_format)} <= details
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A partition column, the SQL for its non-null integer value, and the column that files are sorted by.

@@ -104,6 +104,15 @@ def test_named_table_is_created_then_wholly_replaced(rows, table_folder):
     assert (emptied.columns, emptied.count()) == (["site", "day", "amount"], 0)
 
 
+def test_table_is_repointed_without_being_dropped_and_leaves_no_old_save(spark, rows, tmp_path):
+    replace_table(rows(*STORED), "repointed", str(tmp_path))
+    spark.sql("ALTER TABLE repointed SET TBLPROPERTIES (steward = 'finance')")
+    assert rows_of(replace_table(rows(STORED[0]), "repointed", str(tmp_path))) == STORED[:1]
+    assert ("steward", "finance") in spark.sql("SHOW TBLPROPERTIES repointed").collect()
+    assert len(list(tmp_path.iterdir())) == 1
+    assert replace_table(spark.range(2), "repointed", str(tmp_path), "orc").columns == ["id"]
+
+
 def test_named_table_survives_a_failing_job(spark, rows, table_folder):
     replace_table(rows(*STORED), "survivor", table_folder)
     with pytest.raises(Exception, match="bad row"):
