@@ -12,8 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from floortally.catalogue import ready_queries
+from floortally.functions.dates import today
 from floortally.ingest.extracts import ingest_extract
-from floortally.ingest.quarantine import load_feeds
+from floortally.ingest.quarantine import load_feeds, loaded_feeds
 from floortally.ingest.sessions import current_sessions_table, merge_messages
 from floortally.ingest.zone_history import ZoneHistory
 from floortally.metrics.blocks import BLOCKS
@@ -22,7 +23,8 @@ from floortally.plans import periods, publishing
 from floortally.plans.reports import pooled_report, property_report
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.session import build_session
-from floortally.sources.loading import load_report_tables, load_table, load_tables
+from floortally.sources.footers import schema_errors
+from floortally.sources.loading import Location, Tables, address_of, load_report_tables, load_table, load_tables
 from floortally.sources.schemas import DIMENSIONS, FACTS, SCHEMAS
 from floortally.storage.tables import replace_table
 from floortally.streaming.alerts import LargeCashAlerts, OverdueSessions
@@ -53,7 +55,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return 0
     try:
-        _deliver(args.action(build_session(), args), args)
+        with schema_errors():
+            _deliver(args.action(build_session(), args), args)
     except (ValueError, AnalysisException) as error:
         print(f"floortally: {error}", file=sys.stderr)
         return 1
@@ -76,50 +79,51 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     elif args.month:
         period = periods.in_month(args.month.year, args.month.month)
     else:
-        period = _run_period(args)
-    return property_report(load_report_tables(spark, args.source), period, args.rules)
+        period = _run_period(spark, args)
+    return property_report(_report_tables(spark, args, period), period, args.rules)
 
 
 def _pooled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The daily report with all but the slot measures pooled over the properties."""
-    return pooled_report(load_report_tables(spark, args.source), periods.since_year(args.first_year), args.rules)
+    period = periods.since_year(args.first_year)
+    return pooled_report(_report_tables(spark, args, period, pooled=True), period, args.rules)
 
 
 def _block(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """One metric block."""
-    tables = load_report_tables(spark, args.source, *BLOCKS[args.name].tables)
+    tables = load_report_tables(spark, _location(args), *BLOCKS[args.name].tables, pooled=args.pooled)
     return metric_block(tables, args.name, pooled=args.pooled, rules=args.rules)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """A Spark SQL statement over the source tables and metric blocks."""
-    register_views(load_tables(spark, args.source), rules=args.rules)
+    register_views(load_tables(spark, _location(args)), rules=args.rules)
     return spark.sql(args.statement)
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a run of the report into the stored history."""
-    history, tables = publishing.history_table(spark, args.folder), load_report_tables(spark, args.source)
-    publishing.update_history(history, tables, args.as_of, _run_period(args), args.rules)
+    history, tables = publishing.history_table(spark, args.folder), load_report_tables(spark, _location(args))
+    publishing.update_history(history, tables, args.as_of or today(spark), _run_period(spark, args), args.rules)
     return history.read()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the report of every unfinished month."""
     backfill = publishing.Backfill(spark, args.folder)
-    backfill.run(load_report_tables(spark, args.source), stop_after=args.stop_after, rules=args.rules)
+    backfill.run(load_report_tables(spark, _location(args)), stop_after=args.stop_after, rules=args.rules)
     return backfill.read()
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Update the stored history with rows that came late, and list the figures that changed."""
-    history, tables = publishing.history_table(spark, args.folder), load_tables(spark, args.source)
+    history, tables = publishing.history_table(spark, args.folder), load_tables(spark, _location(args))
     return publishing.restate(history, tables, args.published_at, args.changes, rules=args.rules)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the fact feeds by gaming day, with unusable rows in quarantine."""
-    return load_feeds(load_tables(spark, args.source, *FACTS), args.folder)
+    return load_feeds(load_tables(spark, _location(args), *FACTS), args.folder)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,14 +134,14 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _merge_sessions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a delivery of session messages into the table of current sessions."""
     table = current_sessions_table(spark, args.folder)
-    merge_messages(table, load_table(spark, args.source, "ratings"), args.rules)
+    merge_messages(table, load_table(spark, _location(args), "ratings"), args.rules)
     return table.read()
 
 
 def _merge_moves(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a delivery of machine moves into the zone history."""
     history = ZoneHistory(spark, args.folder)
-    history.merge(load_table(spark, args.source, "device_moves"))
+    history.merge(load_table(spark, _location(args), "device_moves"))
     return history.periods.read()
 
 
@@ -145,7 +149,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Start or resume a live job on the files that land in SOURCE/<feed>."""
     kind, options = LIVE_JOBS[args.name], {"rules": args.rules}
     if kind is LiveReport:
-        options["dimensions"] = load_report_tables(spark, args.dimensions or args.source, *DIMENSIONS)
+        options["dimensions"] = load_report_tables(spark, args.dimensions or _location(args), *DIMENSIONS)
     job = kind(spark, args.folder, **options)
     job.compact()
     if args.every:
@@ -158,11 +162,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Any query that 'list' names, with its default settings."""
-    return ready_queries()[args.name](spark, args.source)
+    return ready_queries()[args.name](spark, _location(args))
 
 
-def _run_period(args: argparse.Namespace) -> periods.Period:
-    return periods.all_days() if args.all_days else periods.trailing_days(args.look_back, args.as_of)
+def _location(args: argparse.Namespace) -> Location:
+    return {name: address_of(args.source, name) for name in SCHEMAS} | dict(args.map)
+
+
+def _report_tables(spark: SparkSession, args: argparse.Namespace, period: periods.Period, pooled: bool = False) -> Tables:
+    if args.loaded:
+        return {**loaded_feeds(spark, args.loaded, period), **load_report_tables(spark, _location(args), *DIMENSIONS)}
+    return load_report_tables(spark, _location(args), pooled=pooled, period=period)
+
+
+def _run_period(spark: SparkSession, args: argparse.Namespace) -> periods.Period:
+    return periods.all_days() if args.all_days else periods.trailing_days(args.look_back, args.as_of, spark)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -174,6 +188,14 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         sub.add_argument("--source", required=True, help="folder of <table>.parquet, or catalog:<database>")
+        sub.add_argument(
+            "--map",
+            type=source_mapping,
+            action="append",
+            default=[],
+            metavar="TABLE=ADDRESS",
+            help="read this table from another path or from catalog:<view>; may be repeated",
+        )
         if folder:
             sub.add_argument("--folder", required=True, help="where the job keeps its tables")
         if rules:
@@ -191,8 +213,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_queries(command: Callable[..., argparse.ArgumentParser]) -> None:
     """The commands that only read."""
-    _add_period_options(command("report", _report), calendar=True)
-    command("pooled", _pooled).add_argument("--first-year", type=int, default=periods.FIRST_YEAR)
+    report, pooled = command("report", _report), command("pooled", _pooled)
+    _add_period_options(report, calendar=True)
+    pooled.add_argument("--first-year", type=int, default=periods.FIRST_YEAR)
+    for either in (report, pooled):
+        either.add_argument("--loaded", metavar="FOLDER", help="take the facts from the folder of a 'load'")
     block = command("block", _block)
     block.add_argument("name", choices=sorted(BLOCKS))
     block.add_argument("--pooled", action="store_true", help="over all properties together")
@@ -220,7 +245,7 @@ def _add_jobs(command: Callable[..., argparse.ArgumentParser]) -> None:
 
 
 def _add_period_options(command: argparse.ArgumentParser, calendar: bool = False) -> None:
-    command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
+    command.add_argument("--as-of", type=date.fromisoformat, help="default: today in the session's time zone")
     period = command.add_mutually_exclusive_group()
     period.add_argument("--look-back", type=int, default=periods.LOOK_BACK_DAYS, metavar="DAYS")
     period.add_argument("--all-days", action="store_true")
@@ -234,6 +259,14 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def source_mapping(text: str) -> tuple[str, str]:
+    """A table and its address, given as ``TABLE=ADDRESS``."""
+    name, _, address = text.partition("=")
+    if name not in SCHEMAS or not address:
+        raise argparse.ArgumentTypeError(f"expected TABLE=ADDRESS, where TABLE is one of {', '.join(SCHEMAS)}")
+    return name, address
+
+
 def rules_file(path: str) -> HouseRules:
     """The house rules in a local JSON file."""
     try:

@@ -1,13 +1,16 @@
 """Loading the fact feeds, with rows that no report could place set aside."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floortally.functions.dates import gaming_day
 from floortally.functions.formulas import named
 from floortally.operators.joins import union_all
+from floortally.plans.periods import Period
 from floortally.session import concurrently
 from floortally.sources.loading import Tables
+from floortally.sources.schemas import FACTS, SCHEMAS
+from floortally.storage.files import Folder
 from floortally.storage.tables import StoredTable, by_month, by_year
 
 OUTCOMES = ("loaded", "no_property", "bad_date")
@@ -38,13 +41,30 @@ def load_feeds(feeds: Tables, folder: str) -> DataFrame:
     )
 
 
+def loaded_feeds(spark: SparkSession, folder: str, period: Period) -> Tables:
+    """The rows that ``load_feeds`` accepted. Only the stored months that reach into the period are opened."""
+    if "loaded" not in Folder(spark, folder).names():
+        raise ValueError(f"no feeds have been loaded into {folder}")
+    feeds, ends = {}, spark.sql(f"VALUES DATE '{period.first}', DATE '{period.last}' AS ends(gamingday)")
+    for feed in FACTS:
+        table = _loaded_table(spark, folder, feed)
+        bounds = table.partitions_of(ends)
+        feeds[feed] = table.read(p for p in table.partitions() if min(bounds) <= p <= max(bounds)).drop("gamingday")
+    return feeds
+
+
+def _loaded_table(spark: SparkSession, folder: str, feed: str) -> StoredTable:
+    # Enrolments are sparse and reach back many years; monthly folders would be tiny.
+    partitioning = by_year if feed == "signups" else by_month
+    schema = f"{SCHEMAS[feed].toDDL()}, gamingday date"
+    return StoredTable(spark, f"{folder}/loaded/{feed}", schema, partitioning("gamingday"))
+
+
 def _store(rows: DataFrame, feed: str, folder: str) -> DataFrame:
     """Write one feed, and read back the day and outcome of every row written."""
     checked = with_outcome(rows, feed)
     good, bad = checked.where("outcome = 'loaded'").drop("outcome"), checked.where("outcome <> 'loaded'")
-    # Enrolments and rejects are sparse and reach back many years; monthly folders would be tiny.
-    partitioning = by_year if feed == "signups" else by_month
-    loaded = StoredTable(rows.sparkSession, f"{folder}/loaded/{feed}", good.schema, partitioning("gamingday"))
+    loaded = _loaded_table(rows.sparkSession, folder, feed)
     rejected = StoredTable(rows.sparkSession, f"{folder}/quarantine/{feed}", bad.schema, by_year("gamingday"))
     loaded.replace(good)
     rejected.replace(bad)

@@ -23,8 +23,7 @@ def ratings_current_upsert(
 ) -> DataFrame:
     """The current message of every session, merged from the feed in batches cut at the given load times."""
     ratings, folder = load_table(spark, location, "ratings"), new_run_folder(spark, "current_sessions")
-    # Ranges are sized to the feed, so that a batch leaves those of much older sessions alone.
-    table = current_sessions_table(spark, folder, ids_per_range=max(ratings.count() // 16, 1 << 16), partitions=64)
+    table = current_sessions_table(spark, folder)
     for batch in load_batches(ratings, *cuts):
         merge_messages(table, batch)
     return table.read()

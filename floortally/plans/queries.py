@@ -11,13 +11,16 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floortally.ingest.quarantine import load_feeds, loaded_feeds
 from floortally.ingest.repeats import without_repeats
 from floortally.metrics.blocks import PROPERTY_DAY
+from floortally.operators.joins import union_all
 from floortally.plans import periods, publishing
-from floortally.plans.periods import FIRST_YEAR, LOOK_BACK_DAYS
+from floortally.plans.periods import FIRST_YEAR, LOOK_BACK_DAYS, Period
 from floortally.plans.reports import pooled_report, property_report, report_rows
 from floortally.rules import DEFAULT_RULES, HouseRules
-from floortally.sources.loading import load_report_tables, load_tables, loaded_before
+from floortally.sources.loading import Location, load_report_tables, load_tables, loaded_before
+from floortally.sources.schemas import DIMENSIONS, FACTS
 from floortally.storage.tables import replace_table
 from floortally.storage.workspace import new_run_folder
 
@@ -26,13 +29,13 @@ DAILY_RUN_TIME = time(12)
 
 def run_daily_report(
     spark: SparkSession,
-    location: str,
+    location: Location,
     look_back: int = LOOK_BACK_DAYS,
     as_of: date | None = None,
     rules: HouseRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The main job: 29 measures per property and day, from ``look_back`` days before ``as_of`` or today."""
-    return property_report(load_report_tables(spark, location), periods.trailing_days(look_back, as_of), rules)
+    return _report_of(spark, location, periods.trailing_days(look_back, as_of, spark), rules)
 
 
 def property_daily_report(spark: SparkSession, location: str) -> DataFrame:
@@ -40,19 +43,49 @@ def property_daily_report(spark: SparkSession, location: str) -> DataFrame:
     return run_daily_report(spark, location, as_of=date(2021, 7, 3))
 
 
-def pooled_daily_report(spark: SparkSession, location: str, first_year: int = FIRST_YEAR) -> DataFrame:
+def pooled_daily_report(spark: SparkSession, location: Location, first_year: int = FIRST_YEAR) -> DataFrame:
     """Slots per property code and day since ``first_year``, beside all properties' other measures."""
-    return pooled_report(load_report_tables(spark, location), periods.since_year(first_year))
+    period = periods.since_year(first_year)
+    return pooled_report(load_report_tables(spark, location, pooled=True, period=period), period)
+
+
+def both_reports(
+    spark: SparkSession, property_sources: Location, pooled_sources: Location, as_of: date | None = None
+) -> DataFrame:
+    """The rows of both reports, marked by ``report``. Each is run from sources that need only its own columns."""
+    reports = {
+        "property": run_daily_report(spark, property_sources, as_of=as_of),
+        "pooled": pooled_daily_report(spark, pooled_sources),
+    }
+    return union_all(
+        rows.selectExpr(f"'{name}' AS report", f"{rows.columns[0]} AS property_key", *rows.columns[1:])
+        for name, rows in reports.items()
+    )
+
+
+def load_then_report(
+    spark: SparkSession,
+    location: Location,
+    table: str = "nightly_report",
+    as_of: date | None = date(2021, 7, 3),
+    folder: str | None = None,
+) -> DataFrame:
+    """The nightly run: validate and store the feeds, then publish the recent days' report from what was stored."""
+    folder, period = folder or new_run_folder(spark, table), periods.trailing_days(as_of=as_of, spark=spark)
+    dimensions = load_report_tables(spark, location, *DIMENSIONS)
+    load_feeds(load_tables(spark, location, *FACTS), folder)
+    rows = report_rows({**loaded_feeds(spark, folder, period), **dimensions}, period)
+    return replace_table(rows, table, f"{folder}/report")
 
 
 def single_day_report(spark: SparkSession, location: str, day: date = date(2021, 6, 18)) -> DataFrame:
     """The per-property report for one gaming day."""
-    return property_report(load_report_tables(spark, location), periods.on_day(day))
+    return _report_of(spark, location, periods.on_day(day))
 
 
 def month_report(spark: SparkSession, location: str, year: int = 2021, month: int = 6) -> DataFrame:
     """The per-property report for one calendar month."""
-    return property_report(load_report_tables(spark, location), periods.in_month(year, month))
+    return _report_of(spark, location, periods.in_month(year, month))
 
 
 def deduplicated_daily_report(spark: SparkSession, location: str) -> DataFrame:
@@ -113,3 +146,7 @@ def report_late_restatement(
     as_published = report_rows(loaded_before(tables, published_at), periods.all_days())
     published.upsert(as_published.where(F.col("gamingday") < published_at.date()), PROPERTY_DAY)
     return publishing.restate(published, tables, published_at, f"{folder}/changes")
+
+
+def _report_of(spark: SparkSession, location: Location, period: Period, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
+    return property_report(load_report_tables(spark, location, period=period), period, rules)

@@ -70,3 +70,5 @@ LEFT JOIN ({_figures(_seen_at_noon("2021-06-28", _PUBLISHED_DAYS))}) o
   ON n.provider_abbr IS NOT DISTINCT FROM o.provider_abbr AND n.gamingday = o.gamingday AND n.measure = o.measure
 WHERE o.value IS DISTINCT FROM n.value
 """
+
+LOAD_THEN_REPORT = f"FROM ({PROPERTY_DAILY_REPORT}) WHERE provider_abbr IS NOT NULL"

@@ -90,3 +90,10 @@ def test_bad_schema_ends_with_a_message_instead_of_a_trace(spark, tmp_path, caps
     spark.range(1).write.parquet(f"{tmp_path}/signups.parquet")
     assert main(["block", "new_signups", "--source", str(tmp_path)]) == 1
     assert "column anndate (timestamp_ntz) is missing" in capsys.readouterr().err
+
+
+def test_report_runs_from_a_load_and_from_mapped_sources(spark, golden, tmp_path):
+    assert main(["load", "--source", golden, "--folder", str(tmp_path)]) == 0
+    mapped = [f"--map={name}={golden}/{name}.parquet" for name in ("devices", "zones", "patrons")]
+    assert main(["pooled", "--source", "nowhere", *mapped, "--loaded", str(tmp_path), "--table", "from_load"]) == 0
+    assert rows_of(spark.table("from_load")) == POOLED_ROWS

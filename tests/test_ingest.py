@@ -6,16 +6,18 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from floortally import load_table, load_tables
+from floortally import load_table, load_tables, periods
 from floortally.ingest import sql
 from floortally.ingest.extracts import ingest_extract, write_extract
-from floortally.ingest.quarantine import load_feeds
+from floortally.ingest.quarantine import load_feeds, loaded_feeds
 from floortally.ingest.sessions import current_sessions_table, merge_messages
 from floortally.ingest.zone_history import ZoneHistory
+from floortally.plans.queries import load_then_report
 from floortally.sources.loading import load_batches
 from floortally.sources.schemas import SCHEMAS
 from tests.support.compare import assert_same, rows_of, run_sql
-from tests.support.tables import frame
+from tests.support.golden import PROPERTY_ROWS
+from tests.support.tables import DAY, frame, session
 
 HEADER = "provider_abbr,ptnid,lastname,anndate,loadtime\n"
 # Made-up names, each hard for a delimited format in its own way.
@@ -80,3 +82,19 @@ def test_wrong_header_or_record_count_stops_the_job(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("lastname,ptnid,provider_abbr,anndate,loadtime\nAmes,1,A,,\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
         ingest_extract(spark, f"{tmp_path}/swapped.csv", SCHEMAS["signups"], f"{tmp_path}/b")
+
+
+def test_nightly_run_can_be_repeated_and_leaves_earlier_months_unread(spark, golden, tmp_path):
+    for _ in range(2):
+        assert rows_of(load_then_report(spark, golden, "nightly", DAY, str(tmp_path))) == PROPERTY_ROWS[1:]
+    meters = loaded_feeds(spark, str(tmp_path), periods.trailing_days(as_of=DAY))["device_days"]
+    assert (tmp_path / "loaded/device_days/yyyymm=201812").is_dir()
+    assert {file.split("/")[-2] for file in meters.inputFiles()} == {"yyyymm=202106"}
+
+
+def test_late_message_rewrites_only_its_own_range_of_ids(spark, tmp_path):
+    table = current_sessions_table(spark, str(tmp_path))
+    merge_messages(table, frame(spark, "ratings", [session(number << 24) for number in range(20)]))
+    before = set(tmp_path.glob("id_range=*/*.parquet"))
+    merge_messages(table, frame(spark, "ratings", [session(3 << 24, status="VOID")]))
+    assert {file.parent.name for file in before ^ set(tmp_path.glob("id_range=*/*.parquet"))} == {"id_range=3"}
