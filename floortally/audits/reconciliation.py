@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floortally.functions.dates import gaming_day
 from floortally.functions.formulas import FINE_MONEY, MONEY, TABLE_WIN, by_site, money_sum, named, sums
-from floortally.functions.predicates import is_at_table, is_carded, is_in_service, is_poker
+from floortally.functions.predicates import is_at_table, is_carded, is_in_service, is_play, is_poker
 from floortally.metrics.blocks import ATTACHED_BLOCKS, BLOCKS, PROPERTY_DAY, SPINE, amounts_of, blocks_by_feed
 from floortally.metrics.dimensions import Matches
 from floortally.metrics.entries import BLOCK_KEYS, block_entries, reduce_to_trips
@@ -25,7 +25,9 @@ TRACED_BLOCKS = {
 
 def session_trace(tables: Tables, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
     """For every session message, how many times each of the four carded blocks counts it."""
-    return _traced_sessions(tables, rules).select("ratingid", *PROPERTY_DAY, *TRACED_BLOCKS)
+    matches = Matches(tables, rules)
+    traced = _weighed_by_names(_weighed_by_zones(tables["ratings"], matches), matches)
+    return traced.select("ratingid", *PROPERTY_DAY, *TRACED_BLOCKS)
 
 
 def carded_bridge(tables: Tables, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
@@ -37,23 +39,35 @@ def carded_bridge(tables: Tables, rules: HouseRules = DEFAULT_RULES) -> DataFram
         .when(is_at_table(rules), "poker_or_no_game")
         .otherwise("machine_not_placed")
     )
+    matches = Matches(tables, rules)
+    # Sessions that count alike are merged first, which leaves a hot card few rows when patrons are joined.
+    alike = (
+        _weighed_by_zones(tables["ratings"].where(is_play(rules)), matches)
+        .groupBy(*PROPERTY_DAY, "ptnid", "devtypid", *TRACED_BLOCKS)
+        .agg(*named(sessions="count(*)", seconds="coalesce(sum(timeondevsec), 0)"))
+    )
     return (
-        _traced_sessions(tables, rules)
+        _weighed_by_names(alike, matches)
         .withColumn("parts", F.expr("slot_times + hybrid_times + table_times"))
         .where("total_times <> parts")
         .groupBy(*PROPERTY_DAY, reason.alias("reason"))
-        .agg(*named(row_count="count(*)", seconds_gap="sum((total_times - parts) * coalesce(timeondevsec, 0))"))
+        .agg(*named(row_count="sum(sessions)", seconds_gap="sum((total_times - parts) * seconds)"))
     )
 
 
-def _traced_sessions(tables: Tables, rules: HouseRules) -> DataFrame:
-    matches = Matches(tables, rules)
-    sessions = look_up(look_up(tables["ratings"], matches.zones, "devid"), matches.names, "ptnid")
-    counts = {}
-    for name, block in TRACED_BLOCKS.items():
-        weight = "name_matches" if block.named_only else block.zone_weight
-        counts[name] = F.zeroifnull(F.when(block.condition(rules), F.expr(weight)))
-    return sessions.withColumns({"gamingday": gaming_day("ratings"), **counts})
+def _weighed_by_zones(sessions: DataFrame, matches: Matches) -> DataFrame:
+    """Add the gaming day, and how often each block would count the session if its patron were listed once."""
+    counts = {
+        name: F.zeroifnull(F.when(block.condition(matches.rules), F.expr(block.zone_weight)))
+        for name, block in TRACED_BLOCKS.items()
+    }
+    return look_up(sessions, matches.zones, "devid").withColumns({"gamingday": gaming_day("ratings"), **counts})
+
+
+def _weighed_by_names(sessions: DataFrame, matches: Matches) -> DataFrame:
+    listings = F.zeroifnull("name_matches")
+    counts = {name: F.col(name) * listings for name, block in TRACED_BLOCKS.items() if block.named_only}
+    return look_up(sessions, matches.names, "ptnid").withColumns(counts)
 
 
 def pooling_gaps(tables: Tables, rules: HouseRules = DEFAULT_RULES) -> DataFrame:

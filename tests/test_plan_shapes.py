@@ -52,6 +52,12 @@ def test_join_with_a_table_that_was_never_written_is_planned_away(spark, tmp_pat
         assert "Join" not in plan_of(join_null_safe(left, right, ["id"], "left_anti"))
 
 
+def test_bridge_filters_at_the_scan_and_merges_sessions_before_it_joins_patrons(spread_out, golden, plan_of):
+    bridge = QUERIES["carded_total_bridge"](spread_out, golden)
+    assert re.search(r"ratings\.parquet\]\nPushedFilters: .*EqualTo\(status,CLOSED\)", plan_of(bridge))
+    assert re.search(r"hashpartitioning\(ptnid#\d+L, \d+\).*\n.*HashAggregate", plan_of(bridge, "simple"))
+
+
 def test_top_patrons_are_cut_before_the_shuffle(spark, golden, plan_of):
     assert re.search("WindowGroupLimit.*20, Partial", plan_of(QUERIES["top_patrons_monthly"](spark, golden), "simple"))
 
