@@ -48,7 +48,11 @@ def reduce_to_trips(entries: DataFrame, blocks: Sequence[Block], matches: Matche
 
     This makes trips a plain count, and leaves even a house card with few rows when patrons are joined.
     """
-    trips = entries.groupBy(*BLOCK_KEYS, "ptnid").agg(*sums(*amounts_of(blocks)))
+    return weighed_by_listings(entries.groupBy(*BLOCK_KEYS, "ptnid").agg(*sums(*amounts_of(blocks))), blocks, matches)
+
+
+def weighed_by_listings(trips: DataFrame, blocks: Sequence[Block], matches: Matches) -> DataFrame:
+    """Count the amounts of trips once per listing that identifies their patron, in the blocks that ask for one."""
     named_only = ", ".join(f"'{block.name}'" for block in blocks if block.named_only)
     if not named_only:
         return trips

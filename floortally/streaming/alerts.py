@@ -1,6 +1,6 @@
 """Lists that staff act on: large cash buy-ins, and sessions that were left open."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from floortally.functions.dates import dated, wall_clock
 from floortally.functions.formulas import named
 from floortally.functions.predicates import is_carded_play
-from floortally.operators.joins import join_null_safe
+from floortally.operators.joins import matching, union_all
 from floortally.sources.loading import Tables
 from floortally.storage.tables import Partitioning, by_id_range
 from floortally.streaming.job import LiveJob
@@ -42,9 +42,8 @@ class LargeCashAlerts(LiveJob):
         with self.staged(self._per_session(batch)) as arrived:
             self._buy_ins.append(arrived)
             logged = self._buy_ins.read(self._buy_ins.partitions_of(arrived))
-            of_touched = join_null_safe(logged, arrived.select(*PATRON_DAY).distinct(), PATRON_DAY, "left_semi")
             totals = (
-                self._per_session(of_touched)
+                self._per_session(matching(logged, arrived, PATRON_DAY))
                 .groupBy(*PATRON_DAY)
                 .agg(*named(cash_total="sum(cashbuyin)", session_count="count(*)"))
             )
@@ -59,6 +58,7 @@ class OverdueSessions(LiveJob):
     """Sessions that were opened more than ``grace_hours`` before the feed's latest load and have not ended.
 
     The stream's state remembers ended sessions too, since an ending may arrive before its opening.
+    The list changes only by the sessions of a batch and by those whose grace ran out during it.
     """
 
     state_on_disk = True
@@ -93,10 +93,18 @@ class OverdueSessions(LiveJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with self.staged(batch) as changed:
-            self._unfinished.upsert(changed.where("opened_at IS NOT NULL"), ["ratingid"], keep="NOT ended")
-            loads = self._clock.read().union(changed.select("last_load"))
-            self._clock.replace(loads.selectExpr("max(last_load) AS last_load"))
-        (now,) = self._clock.read().first()
-        if now is not None:
-            deadline = wall_clock(now - timedelta(hours=self.grace_hours))
-            self.result.replace(self._unfinished.read().where(f"opened_at < {deadline}"))
+            before, latest = (rows.selectExpr("max(last_load)").first()[0] for rows in (self._clock.read(), changed))
+            if latest is None:
+                return
+            now, opened = max(latest, before or latest), changed.where("opened_at IS NOT NULL")
+            self._unfinished.upsert(opened, ["ratingid"], keep="NOT ended")
+            changes = opened.where(self._overdue_at(now))
+            if before is not None:
+                fell_due = self._unfinished.read().where(f"{self._overdue_at(now)} AND NOT {self._overdue_at(before)}")
+                changes = union_all([changes, fell_due.join(changes, "ratingid", "left_anti")])
+            self.result.upsert(changes, ["ratingid"], keep="ended IS NOT TRUE")
+        # The clock moves last, so that a batch which is stored again finds the same sessions due.
+        self._clock.replace(self.spark.sql(f"SELECT {wall_clock(now)} AS last_load"))
+
+    def _overdue_at(self, moment: datetime) -> str:
+        return f"opened_at < {wall_clock(moment - timedelta(hours=self.grace_hours))}"

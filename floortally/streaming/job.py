@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.session import concurrently, session_settings
+from floortally.sources.footers import guarded_columns, schema_errors, with_defaults
 from floortally.sources.loading import Tables, load_batches
 from floortally.sources.schemas import SCHEMAS, check_schema
 from floortally.storage.files import Folder
@@ -78,8 +79,9 @@ class LiveJob(ABC):
         """Consume all files that have landed since the job last ran, and stop."""
         queries = self.start(landed_feeds(self.spark, landing, *self.feeds), availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            with schema_errors():
+                for query in queries:
+                    query.awaitTermination()
         finally:
             for query in queries:
                 query.stop()
@@ -118,7 +120,8 @@ class LiveJob(ABC):
 def landed_feeds(spark: SparkSession, landing: str, *feeds: str, batch_bytes: int = BATCH_BYTES) -> Tables:
     """Streams of the Parquet files that arrive in ``<landing>/<feed>``, read with the declared schemas.
 
-    If files have landed already and lack a declared column, this raises ``SchemaError``.
+    If files have landed already, one is checked at once. After that, a batch fails on any file that
+    lacks or mistypes a column which the job uses, before anything of it is stored.
     """
     # By default Spark skips a file whose modification time is a week behind the newest that it has seen.
     options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
@@ -127,7 +130,8 @@ def landed_feeds(spark: SparkSession, landing: str, *feeds: str, batch_bytes: in
         folder = Folder(spark, f"{landing}/{feed}")
         if any(not name.startswith(("_", ".")) for name in folder.names()):
             check_schema(folder.path, spark.read.parquet(folder.path).schema, SCHEMAS[feed])
-        return spark.readStream.load(folder.path, "parquet", SCHEMAS[feed], **options)
+        rows = spark.readStream.load(folder.path, "parquet", with_defaults(SCHEMAS[feed]), **options)
+        return rows.select(*guarded_columns(SCHEMAS[feed]))
 
     return dict(zip(feeds, concurrently(spark, stream, feeds), strict=True))
 

@@ -1,10 +1,11 @@
 """Landing the meter feed without its re-sent readings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floortally.functions.dates import day_of
-from floortally.operators.joins import join_null_safe
+from floortally.operators.joins import join_null_safe, matching
 from floortally.sources.loading import Tables
 from floortally.sources.schemas import SCHEMAS, record_columns
 from floortally.streaming.job import LiveJob
@@ -17,6 +18,7 @@ class MeterLanding(LiveJob):
 
     The table is its own memory of what was seen: a copy has the date of its original, so a batch is
     checked against the partitions of its own dates, and no second store of all readings is needed.
+    Only the stored readings that hash like one of the batch go further than the scan.
     """
 
     feeds = ("device_days",)
@@ -30,5 +32,7 @@ class MeterLanding(LiveJob):
         return streams["device_days"].select(*READING)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.result.read(self.result.partitions_of(batch))
-        self.result.append(join_null_safe(batch.distinct(), stored, READING, "left_anti"))
+        digest = F.xxhash64(*READING).alias("digest")
+        with self.staged(batch.distinct().select("*", digest)) as arrived:
+            stored = self.result.read(self.result.partitions_of(arrived)).select("*", digest)
+            self.result.append(join_null_safe(arrived, matching(stored, arrived, ["digest"]), READING, "left_anti"))

@@ -19,9 +19,8 @@ from floortally.streaming.visits import PatronVisits
 
 
 def _replayed(spark: SparkSession, location: str, kind: type[LiveJob], **options) -> DataFrame:
-    # A delivery spans weeks, and the job's state need not be sized for growth beyond this run.
-    defaults = {"by_time": by_month, "shuffle_partitions": spark.sparkContext.defaultParallelism}
-    job = kind(spark, new_run_folder(spark, kind.__name__), **defaults | options)
+    # A delivery spans weeks, hence the monthly partitions.
+    job = kind(spark, new_run_folder(spark, kind.__name__), **{"by_time": by_month} | options)
     return replay(job, load_tables(spark, location, *kind.feeds))
 
 

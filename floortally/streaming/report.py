@@ -3,32 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floortally.functions.formulas import named, sums
+from floortally.functions.formulas import sums
 from floortally.metrics.blocks import BLOCKS, PROPERTY_DAY, amounts_of, blocks_by_feed
 from floortally.metrics.dimensions import Matches
-from floortally.metrics.entries import BLOCK_KEYS, block_entries, reduce_to_trips
+from floortally.metrics.entries import BLOCK_KEYS, block_entries, weighed_by_listings
 from floortally.metrics.totals import as_measures
-from floortally.operators.joins import join_null_safe, union_all
+from floortally.operators.joins import join_null_safe, matching, union_all
 from floortally.plans.reports import REPORT_SCHEMA, beside_slots
-from floortally.session import concurrently
 from floortally.sources.loading import Tables
-from floortally.sources.schemas import FACTS, report_schema
+from floortally.sources.schemas import FACTS
 from floortally.storage.tables import by_month
 from floortally.storage.workspace import materialize
 from floortally.streaming.job import LiveJob
 
 AMOUNTS = amounts_of(BLOCKS.values())
-AMOUNTS_SCHEMA = "batch_id bigint, block string, provider_abbr string, gamingday date, " + ", ".join(
+AMOUNTS_SCHEMA = "batch_id bigint, block string, provider_abbr string, gamingday date, trips bigint, " + ", ".join(
     f"{amount} {dtype}" for amount, dtype in AMOUNTS.items()
 )
-TRIPS_SCHEMA = "block string, provider_abbr string, gamingday date, ptnid bigint"
+TRIP = [*BLOCK_KEYS, "ptnid"]
+TRIPS_SCHEMA = "batch_id bigint, block string, provider_abbr string, gamingday date, ptnid bigint"
 
 
 class LiveReport(LiveJob):
     """Keeps one report row per property and day, for all days. The dimension tables stand still.
 
-    A batch is reduced by the batch report's own steps and added to two logs: its summed amounts,
-    and the trips that it contains. The property-days that it touched are then totalled from those.
+    A batch is reduced by the batch report's own steps. Its trips that no earlier batch had are logged,
+    which makes trips one more amount that adds up over batches. Touched days are totalled from those.
     """
 
     feeds = FACTS
@@ -41,31 +41,31 @@ class LiveReport(LiveJob):
         self._matches = Matches(dimensions, self.rules, reused=True)
 
     def transform(self, streams: Tables) -> DataFrame:
-        """All feeds as one stream with one checkpoint. Each row sits in a column named for its feed."""
-        return union_all(streams[feed].select(F.struct(*report_schema(feed).names).alias(feed)) for feed in FACTS)
+        """The entries of all feeds as one stream with one checkpoint."""
+
+        def entries(feed: str) -> DataFrame:
+            blocks = blocks_by_feed(BLOCKS)[feed]
+            rows = block_entries(streams[feed], blocks, self._matches).where("gamingday IS NOT NULL")
+            return rows.select(*(TRIP if feed == "ratings" else BLOCK_KEYS), *amounts_of(blocks))
+
+        return union_all(map(entries, FACTS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with self.staged(batch) as arrived:
-            per_feed = concurrently(self.spark, lambda feed: self._reduce(arrived, feed), FACTS)
-        amounts = union_all(per_feed).withColumn("batch_id", F.lit(batch_id))
+        this_batch = F.lit(batch_id).alias("batch_id")
+        with self.staged(batch.groupBy(*TRIP).agg(*sums(*AMOUNTS))) as reduced:
+            carded = blocks_by_feed(BLOCKS)["ratings"]
+            is_trip = F.col("block").isin([block.name for block in carded])
+            trips = materialize(weighed_by_listings(reduced.where(is_trip), carded, self._matches))
+            touched = self._amounts.partitions_of(reduced)
+            logged = self._trips.read(touched).where(f"batch_id < {batch_id}")
+            unseen = materialize(join_null_safe(trips.select(*TRIP), matching(logged, trips, TRIP), TRIP, "left_anti"))
+            entries = union_all([reduced.where(~is_trip), trips, unseen.withColumn("trips", F.lit(1))])
+            amounts = materialize(entries.groupBy(this_batch, *BLOCK_KEYS).agg(*sums("trips", *AMOUNTS)))
+        self._trips.append(unseen.select("*", this_batch))
         self._amounts.append(amounts)
-        self.result.upsert(self._report_rows(amounts.select(*PROPERTY_DAY)), PROPERTY_DAY)
-
-    def _reduce(self, batch: DataFrame, feed: str) -> DataFrame:
-        """The summed amounts of one feed's part of a batch. Sessions also add their trips to the log."""
-        blocks = blocks_by_feed(BLOCKS)[feed]
-        rows = batch.where(f"{feed} IS NOT NULL").select(f"{feed}.*")
-        entries = block_entries(rows, blocks, self._matches).where("gamingday IS NOT NULL")
-        if feed == "ratings":
-            entries = materialize(reduce_to_trips(entries, blocks, self._matches))
-            self._trips.append(entries)
-        return materialize(entries.groupBy(*BLOCK_KEYS).agg(*sums(*amounts_of(blocks))))
+        self.result.upsert(self._report_rows(touched), PROPERTY_DAY)
 
-    def _report_rows(self, touched: DataFrame) -> DataFrame:
-        partitions = self._amounts.partitions_of(touched)
-        # A batch that was stored twice left identical rows in both logs.
-        amounts = self._amounts.read(partitions).distinct()
-        trips = self._trips.read(partitions).groupBy(*BLOCK_KEYS).agg(*named(trips="count(DISTINCT ptnid)"))
-        summed = union_all([amounts, trips]).groupBy(*BLOCK_KEYS).agg(*sums("trips", *AMOUNTS))
-        rows = beside_slots(as_measures(summed, BLOCKS.values(), self.rules), PROPERTY_DAY)
-        return join_null_safe(rows, touched, PROPERTY_DAY, "left_semi")
+    def _report_rows(self, partitions: list[int]) -> DataFrame:
+        # A batch that was stored twice left identical rows.
+        summed = self._amounts.read(partitions).distinct().groupBy(*BLOCK_KEYS).agg(*sums("trips", *AMOUNTS))
+        return beside_slots(as_measures(summed, BLOCKS.values(), self.rules), PROPERTY_DAY)

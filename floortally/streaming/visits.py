@@ -1,71 +1,98 @@
 """Patrons' sessions, assembled into visits as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floortally.functions.dates import plus_seconds, second_of_day
 from floortally.functions.formulas import named
 from floortally.functions.predicates import is_carded_play, is_timed
-from floortally.operators.joins import join_null_safe, union_all
+from floortally.operators.joins import join_null_safe, matching, union_all
+from floortally.session import concurrently
 from floortally.sources.loading import Tables
+from floortally.storage.tables import by_id_range
 from floortally.storage.workspace import materialize
 from floortally.streaming.job import LiveJob
 
 BREAK_SECONDS = 2 * 3600
 GUEST = ["ptnid", "provider_abbr"]
 SPAN = ["visit_start", "visit_end"]
+VISIT = [*GUEST, *SPAN]
+# The partition of visits that last over a day. Any other visit ends within a day of its sessions.
+LONG_VISITS = 0
 
-VISITS_SCHEMA = """
-    ptnid bigint, provider_abbr string, visit_start timestamp_ntz, visit_end timestamp_ntz,
-    session_count bigint, device_count bigint
-"""
-SESSIONS_SCHEMA = "ptnid bigint, provider_abbr string, starttime timestamp_ntz, ratingid bigint, devid bigint"
+_VISIT_SCHEMA = "ptnid bigint, provider_abbr string, visit_start timestamp_ntz, visit_end timestamp_ntz"
+_SESSION_SCHEMA = "ptnid bigint, provider_abbr string, starttime timestamp_ntz, ratingid bigint"
+_WHOLE_VISIT = [*GUEST, "whole_start AS visit_start", "whole_end AS visit_end"]
 
 
 class PatronVisits(LiveJob):
     """A visit is a card's sessions at one property with no break of two hours or more between them.
 
-    A batch's sessions are merged with the stored visits of the same cards, so a late one can unite
-    two visits. Sessions are logged too, because the distinct counts of united visits cannot be added.
+    A batch's sessions are merged with the nearby visits of the same cards. A visit that merely grows
+    gains the sessions and devices that it did not have, however long it has lasted: sessions are
+    looked up by id, and its devices are kept beside it. Only when a late session unites visits,
+    whose distinct counts cannot be added, or when a batch is stored again, are they counted afresh.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **options):
+    def __init__(self, spark: SparkSession, folder: str, ids_per_range: int = 1 << 24, **options):
         super().__init__(spark, folder, **options)
-        self.result = self.table("visits", VISITS_SCHEMA, self.by_time("visit_end"))
-        self._sessions = self.table("sessions", SESSIONS_SCHEMA, self.by_time("starttime"))
+        by_end = self.by_time("visit_end")
+        by_end = replace(by_end, formula=f"IF(visit_end > visit_start + INTERVAL 1 DAY, {LONG_VISITS}, {by_end.formula})")
+        by_id = by_id_range("ratingid", ids_per_range, partitions=4096)
+        self.result = self.table("visits", f"{_VISIT_SCHEMA}, session_count bigint, device_count bigint", by_end)
+        self._devices = self.table("devices", f"{_VISIT_SCHEMA}, devid bigint", by_end)
+        self._by_id = self.table("sessions_by_id", f"{_SESSION_SCHEMA}, batch_id bigint", by_id)
+        self._by_start = self.table("sessions_by_start", f"{_SESSION_SCHEMA}, devid bigint", self.by_time("starttime"))
 
     def transform(self, streams: Tables) -> DataFrame:
         sessions = streams["ratings"].where(is_carded_play(self.rules) & is_timed(self.rules))
-        return sessions.select(*self._sessions.schema.names, "timeondevsec")
+        return sessions.select(*self._by_start.schema.names, "timeondevsec")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with self.staged(_stretches(batch)) as stretches:
-            reach = stretches.selectExpr(f"{plus_seconds('visit_start', -BREAK_SECONDS)} AS visit_end")
-            earliest = min(self.result.partitions_of(reach), default=None)
-            if earliest is None:
-                return
-            self._sessions.append(batch)
-            stored = self.result.read(partition for partition in self.result.partitions() if partition >= earliest)
-            neighbours = join_null_safe(stored, stretches, GUEST, "left_semi")
-            pieces = materialize(_pieces_of_changed_visits(stretches, neighbours))
-
-        superseded = pieces.where("NOT is_new").selectExpr(*GUEST, *SPAN, "false AS current")
-        changed = pieces.selectExpr(*GUEST, "whole_start AS visit_start", "whole_end AS visit_end").distinct()
-        counted = self._with_counts(changed).withColumn("current", F.lit(True))
-        self.result.upsert(union_all([counted, superseded]), [*GUEST, "visit_start"], keep="current")
-
-    def _with_counts(self, visits: DataFrame) -> DataFrame:
-        """Count the visits' sessions and devices. A card has few visits on one day, so the join is by day."""
-        days = "explode(sequence(CAST(visit_start AS date), CAST(visit_end AS date)))"
-        visit_days = visits.withColumn("start_date", F.expr(days))
-        partitions = self._sessions.partitions_of(visit_days.selectExpr("start_date AS starttime"))
-        sessions = self._sessions.read(partitions).withColumn("start_date", F.to_date("starttime"))
-        return (
-            join_null_safe(sessions, visit_days, [*GUEST, "start_date"])
-            .where("starttime BETWEEN visit_start AND visit_end")
-            .groupBy(*GUEST, *SPAN)
-            .agg(*named(session_count="count(DISTINCT ratingid)", device_count="count(DISTINCT devid)"))
+        with self.staged(batch.withColumn("batch_id", F.lit(batch_id))) as arrived:
+            same_ids = matching(self._by_id.read(self._by_id.partitions_of(arrived)), arrived, ["ratingid"])
+            is_repeat = not same_ids.where(f"batch_id = {batch_id}").isEmpty()
+            concurrently(self.spark, lambda log: log.append(arrived), [self._by_id, self._by_start])
+            with self.staged(_pieces_of_changed_visits(_stretches(arrived), self._visits_near(arrived))) as pieces:
+                self._update(pieces.withColumn("recount", F.col("united") | F.lit(is_repeat)), arrived, same_ids)
+
+    def _visits_near(self, sessions: DataFrame) -> DataFrame:
+        reach = (plus_seconds("starttime", seconds) for seconds in (-BREAK_SECONDS, f"timeondevsec + {BREAK_SECONDS}"))
+        days = sessions.selectExpr("explode(sequence(date({}), date({}) + 1)) AS visit_end".format(*reach))
+        partitions = self.result.partitions_of(days.selectExpr("*", "visit_end AS visit_start"))
+        return matching(self.result.read([LONG_VISITS, *partitions]), sessions, GUEST)
+
+    def _update(self, pieces: DataFrame, arrived: DataFrame, same_ids: DataFrame) -> None:
+        superseded, visits = pieces.where("NOT is_new"), pieces.selectExpr(*_WHOLE_VISIT, "recount").distinct()
+        grown, recounted = (materialize(_by_day(visits.where(test))) for test in ("NOT recount", "recount"))
+        logged = self._by_start.read(self._by_start.partitions_of(recounted.selectExpr("start_date AS starttime")))
+        placed = materialize(union_all([_within(arrived, grown), _within(logged, recounted)]))
+
+        touched = self._devices.partitions_of(union_all([superseded, visits]))
+        had = join_null_safe(self._devices.read(touched), superseded, VISIT).selectExpr(*_WHOLE_VISIT, "devid")
+        devices = materialize(had.union(placed.select(*VISIT, "devid")).where("devid IS NOT NULL").distinct())
+        gained = placed.select(*VISIT, "ratingid").subtract(_within(same_ids, grown).select(*VISIT, "ratingid"))
+        carried = superseded.where("NOT recount").selectExpr(*_WHOLE_VISIT, "session_count")
+        counts = named(
+            session_count="coalesce(sum(session_count), 0) + count(ratingid)", device_count="count(devid)", current="true"
         )
+        changes = union_all([union_all([carried, gained, devices]).groupBy(*VISIT).agg(*counts), superseded])
+
+        replaced = union_all([superseded, visits]).select(*VISIT)
+        self._devices.rewrite(touched, lambda rows: join_null_safe(rows, replaced, VISIT, "left_anti").union(devices))
+        self.result.upsert(changes, [*GUEST, "visit_start"], keep="current")
+
+
+def _by_day(visits: DataFrame) -> DataFrame:
+    return visits.selectExpr(*VISIT, "explode(sequence(date(visit_start), date(visit_end))) AS start_date")
+
+
+def _within(sessions: DataFrame, visit_days: DataFrame) -> DataFrame:
+    """Sessions with the visit that they start in. A card has few visits on one day, so the join is by day."""
+    dated = sessions.withColumn("start_date", F.to_date("starttime"))
+    return join_null_safe(dated, visit_days, [*GUEST, "start_date"]).where("starttime BETWEEN visit_start AND visit_end")
 
 
 def _stretches(sessions: DataFrame) -> DataFrame:
@@ -80,7 +107,7 @@ def _stretches(sessions: DataFrame) -> DataFrame:
 
 def _pieces_of_changed_visits(stretches: DataFrame, stored: DataFrame) -> DataFrame:
     """New stretches and the stored visits that they join, each with the span of the visit that they make."""
-    pieces = stretches.selectExpr("*", "true AS is_new").union(stored.selectExpr(*GUEST, *SPAN, "false AS is_new"))
+    pieces = union_all([stretches.selectExpr("*", "true AS is_new"), stored.selectExpr("*", "false AS is_new")])
     in_order = f"PARTITION BY {', '.join(GUEST)} ORDER BY visit_start, is_new"
     latest_end = f"max(visit_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     whole = f"PARTITION BY {', '.join(GUEST)}, whole_start"
@@ -88,5 +115,6 @@ def _pieces_of_changed_visits(stretches: DataFrame, stored: DataFrame) -> DataFr
         pieces.withColumn("continues", F.expr(f"visit_start < {plus_seconds(latest_end, BREAK_SECONDS)}"))
         .withColumn("whole_start", F.expr(f"max(IF(continues, NULL, visit_start)) OVER ({in_order})"))
         .selectExpr("*", f"max(visit_end) OVER ({whole}) AS whole_end", f"bool_or(is_new) OVER ({whole}) AS changed")
+        .withColumn("united", F.expr(f"count_if(NOT is_new) OVER ({whole}) > 1"))
         .where("changed")
     )

@@ -1,7 +1,9 @@
 """Live jobs under disordered deliveries and failures."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -10,11 +12,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from floortally import load_report_tables
+from floortally.sources.footers import schema_errors
 from floortally.sources.schemas import DIMENSIONS, SchemaError
+from floortally.storage.tables import StoredTable
 from floortally.streaming import sql
 from floortally.streaming.alerts import LargeCashAlerts, OverdueSessions
 from floortally.streaming.first_play import SignupFirstPlay
-from floortally.streaming.job import LiveJob
+from floortally.streaming.job import LiveJob, landed_feeds
 from floortally.streaming.meters import MeterLanding
 from floortally.streaming.play import CorrectedPlay, HourlyPlay
 from floortally.streaming.report import LiveReport
@@ -22,7 +26,7 @@ from floortally.streaming.visits import PatronVisits
 from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.parallel import run_ahead
-from tests.support.tables import DAY, NOON, arrow_table, session, write_tables
+from tests.support.tables import DAY, NOON, arrow_table, on, session, write_tables
 
 HOUR = timedelta(hours=1)
 SHUFFLED_ROWS = awkward_rows(seed=2)
@@ -38,13 +42,18 @@ STATEMENTS = {
 }
 
 
-def deliver(job: LiveJob, **rows: list[dict]) -> list[tuple]:
-    """Land one file per feed of a job, let it catch up, and return its result."""
+def land(job: LiveJob, **rows: list[dict]) -> None:
+    """Land one file per feed of a job, and let it catch up."""
     for feed in job.feeds:
         folder = Path(job.folder, "landing", feed)
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(feed, rows.get(feed, [])), folder / f"{uuid4()}.parquet")
     job.catch_up(f"{job.folder}/landing")
+
+
+def deliver(job: LiveJob, **rows: list[dict]) -> list[tuple]:
+    """The job's result after these rows have landed."""
+    land(job, **rows)
     return rows_of(job.result.read())
 
 
@@ -95,6 +104,54 @@ def test_job_refuses_to_start_on_files_that_lack_a_column(spark, tmp_path):
         LargeCashAlerts(spark, f"{tmp_path}/job").catch_up(str(tmp_path))
 
 
+@pytest.mark.parametrize("column", ["cashbuyin", "status"])
+def test_running_job_stops_on_a_later_file_that_lacks_a_column(spark, tmp_path, column):
+    job, table = LargeCashAlerts(spark, f"{tmp_path}/job"), arrow_table("ratings", [session(1)])
+    (tmp_path / "ratings").mkdir()
+    (query,) = job.start(landed_feeds(spark, str(tmp_path), "ratings"), processingTime="0 seconds")
+    pq.write_table(table.drop_columns(column), tmp_path / "late.parquet")
+    (tmp_path / "late.parquet").rename(tmp_path / "ratings/late.parquet")
+    try:
+        with pytest.raises(SchemaError, match=rf"late\.parquet: column {column} "), schema_errors():
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize("kind", [PatronVisits, CorrectedPlay, LiveReport, MeterLanding])
+def test_one_row_reads_no_more_after_forty_days_than_after_four(spark, golden, tmp_path, monkeypatch, kind):
+    """The card and the machine never rest, so that all of the history is one visit."""
+    options = {PatronVisits: {"ids_per_range": 24}, LiveReport: {"dimensions": load_report_tables(spark, golden)}}
+    rows_read, read = Counter(), StoredTable.read
+
+    def feeds(hours: range) -> dict[str, list[dict]]:
+        return {
+            "ratings": [session(1211 + hour, NOON + hour * HOUR) for hour in hours],
+            "device_days": [on(NOON + hour * HOUR) | {"devid": 10, "playcnt": hour} for hour in hours],
+        }
+
+    def counting(table: StoredTable, partitions=None) -> DataFrame:
+        rows = read(table, partitions)
+        for file in (Path(urlparse(name).path) for name in rows.inputFiles()):
+            rows_read[file.relative_to(tmp_path).parts[0]] += pq.read_metadata(file).num_rows
+        return rows
+
+    jobs = {days: kind(spark, f"{tmp_path}/{days}", **options.get(kind, {})) for days in (4, 40)}
+    for days, job in jobs.items():
+        deliver(job, **feeds(range(-24 * days, 0)))
+    monkeypatch.setattr(StoredTable, "read", counting)
+    for job in jobs.values():
+        land(job, **feeds(range(1)))
+    assert 0 < rows_read["40"] <= rows_read["4"]
+
+
+def test_session_sent_again_into_a_growing_visit_counts_once(spark, tmp_path):
+    job = PatronVisits(spark, str(tmp_path))
+    deliver(job, ratings=[session(1), session(2, NOON - 9 * HOUR)])
+    visits = deliver(job, ratings=[session(1, NOON + HOUR), session(2, NOON + HOUR, devid=11)])
+    assert [visit[4:] for visit in visits] == [(1, 1), (2, 2)]
+
+
 def test_correction_moves_a_session_and_a_void_withdraws_it(spark, tmp_path):
     job, in_july = CorrectedPlay(spark, str(tmp_path)), datetime(2021, 7, 1)
     assert deliver(job, ratings=[session(1)]) == [("A", DAY, 1, 1, 600, 60)]
