@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floortally.functions.dates import month_start, plus_seconds
+from floortally.functions.dates import DAYS_OF_MONTH, month_start, plus_seconds
 from floortally.functions.formulas import named
 from floortally.functions.predicates import is_carded, is_carded_play, is_named, is_timed
 from floortally.metrics.dimensions import of_named_patrons
@@ -37,14 +37,17 @@ def cohort_retention(signups: DataFrame, ratings: DataFrame, rules: HouseRules =
 def monthly_flow(ratings: DataFrame, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
     """Each property's active cards of a month, split into first seen, kept from last month and won back.
 
-    ``lost_next_month`` do not play there in the month after, which is all of them in the feed's last month.
+    ``lost_next_month`` do not play there in the month after. It is null if the property has no
+    carded play in that month at all, and overstated if it has it on only a few ``next_month_days``.
     """
     by_card = "PARTITION BY provider_abbr, ptnid ORDER BY month_start"
     months_to = f"months_between({{}}(month_start) OVER ({by_card}), month_start)"
+    following = "lead({}) OVER (PARTITION BY provider_abbr ORDER BY month_start)".format
+    next_month_days = f"IF({following('month_start')} = add_months(month_start, 1), {following('days')}, 0L)"
     return (
         dated_carded_play(ratings, rules)
-        .select("provider_abbr", "ptnid", month_start())
-        .distinct()
+        .groupBy("provider_abbr", "ptnid", month_start())
+        .agg(*named(days=DAYS_OF_MONTH))
         .select("*", *named(to_previous=months_to.format("lag"), to_next=months_to.format("lead")))
         .groupBy("provider_abbr", "month_start")
         .agg(
@@ -54,8 +57,12 @@ def monthly_flow(ratings: DataFrame, rules: HouseRules = DEFAULT_RULES) -> DataF
                 kept="count_if(to_previous = -1)",
                 won_back="count_if(to_previous < -1)",
                 lost_next_month="count_if(to_next IS DISTINCT FROM 1)",
+                days="bit_count(bit_or(days))",
             )
         )
+        .withColumn("next_month_days", F.expr(next_month_days))
+        .withColumn("lost_next_month", F.expr("IF(next_month_days > 0, lost_next_month, NULL)"))
+        .drop("days")
     )
 
 

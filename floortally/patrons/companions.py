@@ -7,6 +7,7 @@ within one sitting, and has that sitting's date.
 Patrons are paired directly only in small sittings. In a crowd that would be quadratic, so its
 meetings are found through what a link requires. Two linked patrons have either met in a small
 sitting too, which names the pair to look for, or shared crowds on two dates, which few others have.
+Patrons who always arrive at the same instants, as a tour group may, are searched as one *party*.
 """
 
 from pyspark.sql import DataFrame
@@ -43,19 +44,42 @@ def companion_groups(
         raise ValueError("a link needs meetings on at least two dates")
     play = ratings.where(is_table_play(rules) & is_carded(rules)).where("devid IS NOT NULL AND starttime IS NOT NULL")
     seats = materialize(of_named_patrons(_seats(play), patrons, rules))
+    parties = materialize(_parties(seats, min_dates))
+    leaders = parties.where("ptnid = leader").drop("ptnid")
+    leading_seats = materialize(seats.join(parties.where("ptnid <> leader"), "ptnid", "left_anti"))
     links = materialize(
-        _meetings(seats, min_dates, crowd_size)
+        _meetings(leading_seats, min_dates, crowd_size)
         .groupBy("low", "high")
         .agg(*named(dates="count(DISTINCT met_on)"))
         .where(F.col("dates") >= min_dates)
         .drop("dates")
     )
-    companions = links.selectExpr("explode(array(low, high)) AS ptnid").groupBy("ptnid").count()
-    members = connected_components(links).selectExpr("node AS ptnid", "component AS group_id")
+    companions = (
+        links.selectExpr("stack(2, low, high, high, low) AS (asker, leader)")
+        .join(leaders, "leader")
+        .selectExpr("asker AS leader", "party_size AS others")
+        .union(leaders.where("self_linked AND party_size > 1").selectExpr("leader", "party_size - 1 AS others"))
+        .groupBy("leader")
+        .agg(*named(companions="sum(others)"))
+        .join(connected_components(links).toDF("leader", "component"), "leader", "left")
+    )
+    members = look_up(parties, companions, "leader", "inner").withColumn("group_id", F.coalesce("component", "leader"))
     sizes = members.groupBy("group_id").agg(*named(group_size="count(*)"))
-    return look_up(members.join(companions, "ptnid"), sizes, "group_id").selectExpr(
-        "ptnid", "group_id", "group_size", "count AS companions"
+    return look_up(members, sizes, "group_id").select("ptnid", "group_id", "group_size", "companions")
+
+
+def _parties(seats: DataFrame, min_dates: int) -> DataFrame:
+    """Each patron with the smallest id and the number of those with the same seats, and whether these are linked."""
+    same_seats = named(
+        seats="count(*)",
+        digest="bit_xor(xxhash64(devid, slot, late, arrival))",
+        second_digest="bit_xor(xxhash64(arrival, late, slot, devid))",
+        self_linked=f"size(collect_set(IF(late, NULL, date(slot)))) >= {min_dates:d}",
     )
+    patrons = seats.groupBy("ptnid").agg(*same_seats)
+    keys = patrons.columns[1:]
+    parties = patrons.groupBy(*keys).agg(*named(leader="min(ptnid)", party_size="count(*)"))
+    return look_up(patrons, parties, keys).select("ptnid", "leader", "party_size", "self_linked")
 
 
 def _seats(play: DataFrame) -> DataFrame:

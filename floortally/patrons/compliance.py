@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.functions.dates import dated, month_start
-from floortally.functions.formulas import MONEY, free_play_shares, named, shares_as_money
+from floortally.functions.formulas import MONEY, money_sum, named, point_shares, shares_as_money
 from floortally.functions.predicates import is_carded
 from floortally.metrics.blocks import PROPERTY_DAY
 from floortally.patrons.worth import dated_carded_play
@@ -41,16 +41,33 @@ def unplayed_free_play(patron_days: DataFrame, ratings: DataFrame, rules: HouseR
     """Per card, property and month, free play redeemed on days when the card finished no session there.
 
     Either the play went untracked, and the report understates it, or someone else spent the reward.
+    A day counts if it has any positive redemption. Unlike in the report, points and credit count each
+    by itself: ``points_value`` in money, ``unrated_points`` at sites without a rate, and ``credit``.
     """
     trip = ["ptnid", *PROPERTY_DAY]
     redeemed = (
         dated(patron_days.where(is_carded(rules)).where("provider_abbr IS NOT NULL"), "patron_days")
+        .withColumn("shares", point_shares(rules))
         .groupBy(*trip)
-        .agg(F.sum(free_play_shares(rules)).alias("shares"))
-        .where("shares > 0")
+        .agg(
+            *named(
+                shares="sum(shares)",
+                unrated="sum(IF(shares IS NULL, eprused, NULL))",
+                credit="sum(noncashableused)",
+                redeemed="bool_or(eprused > 0 OR noncashableused > 0)",
+            )
+        )
+        .where("redeemed")
     )
     return (
         redeemed.join(dated_carded_play(ratings, rules).select(*trip).distinct(), trip, "left_anti")
         .groupBy("ptnid", "provider_abbr", month_start())
-        .agg(*named(day_count="count(*)", free_play=shares_as_money("sum(shares)", rules)))
+        .agg(
+            *named(
+                day_count="count(*)",
+                points_value=shares_as_money("coalesce(sum(shares), 0)", rules),
+                unrated_points=money_sum("coalesce(unrated, 0)"),
+                credit=money_sum("coalesce(credit, 0)"),
+            )
+        )
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floortally.patrons import accounts, behaviour, companions, compliance, game_sets, worth
+from floortally.patrons import accounts, behaviour, companions, compliance, game_sets, offers, worth
 from floortally.sources.loading import Tables, load_table, load_tables
 from floortally.storage.tables import replace_table
 from floortally.storage.workspace import new_run_folder
@@ -90,3 +90,13 @@ def free_play_without_play(spark: SparkSession, location: str) -> DataFrame:
 def companion_groups(spark: SparkSession, location: str) -> DataFrame:
     """Groups of patrons who repeatedly sit down at a table together."""
     return companions.companion_groups(**_sessions_and_patrons(spark, location))
+
+
+def patron_theoretical_win(spark: SparkSession, location: str) -> DataFrame:
+    """What the house should expect to win from each patron per month and per trip, free of luck."""
+    return worth.theoretical_win(load_table(spark, location, "ratings"))
+
+
+def offer_holdout_results(spark: SparkSession, location: str) -> DataFrame:
+    """The extra trips and buy-in that each free-play mailing caused, against its held-out group."""
+    return offers.holdout_results(**load_tables(spark, location, "offers", "ratings"))

@@ -3,18 +3,23 @@
 from floortally.functions.sql import (
     CARDED_PLAY,
     END_TIME,
+    FEED_DAY,
     FREE_PLAY_VALUE,
     MONTH,
     NAMED,
     NAMED_PLAY,
     PLAY,
+    POINT_RATE,
+    POINTS_VALUE,
     REDEMPTIONS,
+    SESSION_DAY,
     SESSION_WIN,
     SESSIONS,
     TIMED,
     fraction,
     money,
 )
+from floortally.ingest.sql import RATINGS_CURRENT_UPSERT
 
 _DATED_PLAY = f"(SELECT *, {MONTH} AS month_start FROM {SESSIONS} WHERE {NAMED_PLAY} AND gamingday IS NOT NULL)"
 
@@ -94,8 +99,14 @@ WITH cards AS (
 )
 SELECT provider_abbr, month_start, count(*) AS active, count(*) FILTER (month_start = list_min(months)) AS first_seen,
   count(*) FILTER ((month_start - INTERVAL 1 MONTH)::DATE IN months) AS kept, active - first_seen - kept AS won_back,
-  count(*) FILTER ((month_start + INTERVAL 1 MONTH)::DATE NOT IN months) AS lost_next_month
-FROM (SELECT *, unnest(months) AS month_start FROM cards) GROUP BY 1, 2
+  CASE WHEN any_value(days) > 0 THEN count(*) FILTER (next_month NOT IN months) END AS lost_next_month,
+  any_value(days) AS next_month_days
+FROM (SELECT *, (month_start + INTERVAL 1 MONTH)::DATE AS next_month FROM cards, unnest(months) AS m(month_start)) card,
+  LATERAL (
+    SELECT count(DISTINCT gamingday) AS days FROM {SESSIONS} later
+    WHERE {CARDED_PLAY} AND later.provider_abbr IS NOT DISTINCT FROM card.provider_abbr AND {MONTH} = next_month
+  )
+GROUP BY 1, 2
 """
 
 CROSS_PROPERTY_OVERLAP = f"""
@@ -176,9 +187,10 @@ FREE_PLAY_WITHOUT_PLAY = f"""
 WITH unplayed AS (
   FROM {REDEMPTIONS} ANTI JOIN (FROM {SESSIONS} WHERE {PLAY}) USING (ptnid, provider_abbr, gamingday) WHERE ptnid <> 0
 ),
-days AS (SELECT ptnid, provider_abbr, gamingday FROM unplayed GROUP BY 1, 2, 3 HAVING {FREE_PLAY_VALUE} > 0)
+days AS (SELECT DISTINCT ptnid, provider_abbr, gamingday FROM unplayed WHERE eprused > 0 OR noncashableused > 0)
 SELECT ptnid, provider_abbr, {MONTH} AS month_start, count(DISTINCT gamingday) AS day_count,
-  {FREE_PLAY_VALUE} AS free_play
+  coalesce({POINTS_VALUE}, 0) AS points_value, coalesce(sum(eprused) FILTER ({POINT_RATE} IS NULL), 0) AS unrated_points,
+  coalesce(sum(noncashableused), 0) AS credit
 FROM unplayed JOIN days USING (ptnid, provider_abbr, gamingday) GROUP BY 1, 2, 3
 """
 
@@ -198,3 +210,35 @@ SELECT ptnid, min(reached) AS group_id, count(*) AS group_size,
   (SELECT count(*) FROM links l WHERE l.ptnid = r.ptnid) AS companions
 FROM reach r GROUP BY ptnid
 """
+
+_CURRENT_PLAY = f"(SELECT *, {SESSION_DAY} AS gamingday FROM ({RATINGS_CURRENT_UPSERT}) WHERE {PLAY})"
+
+PATRON_THEORETICAL_WIN = f"""
+WITH sessions AS (
+  SELECT *, {fraction("sum(totbuyin::DECIMAL(28, 2) - totwalkwith) OVER game", "sum(totbuyin) OVER game")} AS hold
+  FROM {_CURRENT_PLAY} WHERE gamingday IS NOT NULL AND totbuyin > 0 AND totwalkwith >= 0
+  WINDOW game AS (PARTITION BY gameid)
+)
+SELECT ptnid, {MONTH} AS month_start, count(DISTINCT gamingday) AS trips, sum(totbuyin) AS buy_in,
+  {SESSION_WIN} AS actual_win, sum(totbuyin * hold) AS theoretical_win, theoretical_win / trips AS theoretical_per_trip
+FROM sessions WHERE ptnid <> 0 GROUP BY 1, 2
+"""
+
+OFFER_HOLDOUT_RESULTS = f"""
+WITH entries AS (
+  SELECT ptnid, {FEED_DAY} AS offer_date, max(arm) = 'OFFERED' AS offered FROM offers
+  WHERE arm IN ('OFFERED', 'HELD_OUT') AND ptnid <> 0 AND amount > 0 AND offer_date IS NOT NULL GROUP BY 1, 2
+),
+outcomes AS (
+  SELECT offer_date, offered, count(DISTINCT gamingday)::DOUBLE AS trips,
+    coalesce(sum(totbuyin) FILTER (totbuyin > 0), 0)::DOUBLE AS buy_in
+  FROM entries LEFT JOIN {_CURRENT_PLAY} play ON play.ptnid = entries.ptnid AND gamingday - offer_date BETWEEN 0 AND 27
+  GROUP BY entries.ptnid, offer_date, offered
+)
+SELECT offer_date, measure, count(*) FILTER (offered) AS offered_count, count(*) FILTER (NOT offered) AS held_out_count,
+  avg(x) FILTER (offered) AS offered_mean, avg(x) FILTER (NOT offered) AS held_out_mean,
+  offered_mean - held_out_mean AS effect,
+  sqrt(var_samp(x) FILTER (offered) / offered_count + var_samp(x) FILTER (NOT offered) / held_out_count)
+    AS standard_error
+FROM (UNPIVOT outcomes ON trips, buy_in INTO NAME measure VALUE x) GROUP BY 1, 2
+"""

@@ -13,17 +13,20 @@ from floortally.functions.formulas import (
     MONEY,
     SESSION_WIN,
     free_play_shares,
+    money_sum,
     named,
     ratio,
     shares_as_money,
     sums,
 )
-from floortally.functions.predicates import is_at_table, is_carded, is_carded_play
+from floortally.functions.predicates import is_at_table, is_carded, is_carded_play, is_play
+from floortally.ingest.sessions import latest_messages
 from floortally.metrics.dimensions import Matches, of_named_patrons
 from floortally.metrics.totals import metric_block
-from floortally.operators.joins import look_up, union_all
+from floortally.operators.joins import broadcast_if_small, join_null_safe, look_up, union_all
 from floortally.operators.ordered import with_preceding
 from floortally.rules import DEFAULT_RULES, HouseRules
+from floortally.storage.workspace import materialize
 
 
 def dated_carded_play(ratings: DataFrame, rules: HouseRules) -> DataFrame:
@@ -171,3 +174,31 @@ def free_play_reinvestment(
             ),
         )
     )
+
+
+def theoretical_win(ratings: DataFrame, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
+    """Per card and month, what the house should expect to win: each buy-in times the hold of its game.
+
+    A game's hold is its win over its buy-in in all sessions, carded or not, so one patron's luck
+    hardly moves their own figure. Sessions count by their latest message, if both amounts make sense.
+    """
+    sessions = latest_messages(ratings, rules).where(is_play(rules)).where("totbuyin > 0 AND totwalkwith >= 0")
+    by_game = materialize(
+        dated(sessions, "ratings")
+        .groupBy("ptnid", month_start(), "gameid")
+        .agg(*named(days=DAYS_OF_MONTH, buy_in="sum(totbuyin)", win=SESSION_WIN.of_sums))
+    )
+    holds = materialize(by_game.groupBy("gameid").agg(*named(hold=ratio("sum(win)", "sum(buy_in)"))))
+    return (
+        join_null_safe(by_game.where(is_carded(rules)), broadcast_if_small(holds, holds.count()), ["gameid"])
+        .groupBy("ptnid", "month_start")
+        .agg(
+            *named(
+                trips="bigint(bit_count(bit_or(days)))",
+                buy_in=money_sum("buy_in"),
+                actual_win=money_sum("win"),
+                theoretical_win="sum(buy_in * hold)",
+            )
+        )
+        .withColumn("theoretical_per_trip", F.expr("theoretical_win / trips"))
+    )
