@@ -53,7 +53,6 @@ def coin_in_forecast(device_days: DataFrame, cutoff: date) -> Backtest:
 def weekday_factors(history: DataFrame) -> list[float]:
     """From Monday on, the typical ratio of a reading to its machine's median; 1 for a weekday never seen."""
     relative = history.selectExpr("weekday", "try_divide(coin_in, median(coin_in) OVER (PARTITION BY devid)) AS ratio")
-    # Ratios are put on a bounded grid, so that their exact median needs little memory at any scale.
-    typical = F.expr("median(rint(least(ratio, 20) * 1000))")
-    thousandths = dict(relative.where("ratio IS NOT NULL").groupBy("weekday").agg(typical).collect())
-    return [thousandths.get(weekday, 1000) / 1000 for weekday in range(7)]
+    typical = F.approx_percentile("ratio", 0.5)
+    factors = dict(relative.where("ratio IS NOT NULL").groupBy("weekday").agg(typical).collect())
+    return [factors.get(weekday, 1.0) for weekday in range(7)]

@@ -1,7 +1,9 @@
-"""Machine games to suggest to each patron, from what patrons with the same favourites play."""
+"""Machine games to suggest to each patron, from what patrons with a similar history play."""
 
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from floortally.operators.joins import join_null_safe, union_all
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.storage.workspace import materialize, materialize_as_files, new_run_folder
 
-# How much a patron's first, second and third favourite says about them, and how much the crowd does.
-FAVOURITE_WEIGHTS = (1.0, 0.8, 0.6)
+# The size of the model: the most taste groups, and the dimensions into which games are hashed to form them.
+MOST_TASTE_GROUPS = 256
+TASTE_DIMENSIONS = 1 << 12
+# How much the crowd says about a patron, if their taste group counts as 1.
 EVERYONE_WEIGHT = 0.5
 # Imaginary members who played nothing, added to each audience so that tiny ones do not dominate.
 SHRINKAGE = 10
@@ -25,9 +29,9 @@ def game_recommendations(
 ) -> Backtest:
     """For each patron with play up to the cutoff, their best untried games, in order.
 
-    A patron belongs to the *audience* of each of their favourite games, and to that of everyone. A
-    game scores the greatest weighted share of one of these audiences that has played it. The work
-    grows with the games played, never with pairs of patrons or with patrons times games.
+    Patrons are clustered by all the games that they have played. Each belongs to two *audiences*,
+    their taste group and everyone. A game scores the greater weighted share of them that has played it.
+    The work grows with the games played, never with pairs of patrons or with patrons times games.
     """
     sessions = dated(ratings.where(is_carded_machine_play(rules)).where("gameid IS NOT NULL"), "ratings")
     known = F.col("gamingday") <= cutoff
@@ -47,18 +51,22 @@ def game_recommendations(
 
 def _audience_members(history: DataFrame) -> DataFrame:
     """Each patron's audiences, null standing for everyone, with the number of games that they have played."""
-    weights = ", ".join(f"{weight}D" for weight in FAVOURITE_WEIGHTS)
-    favourites = history.selectExpr(
-        "*",
-        "row_number() OVER (PARTITION BY ptnid ORDER BY sessions DESC, xxhash64(ptnid, gameid)) AS liking",
-        "count(*) OVER (PARTITION BY ptnid) AS games_played",
-    ).where(f"liking <= {len(FAVOURITE_WEIGHTS)}")
-    audiences = f"stack(2, gameid, element_at(array({weights}), liking), NULL, {EVERYONE_WEIGHT}D)"
-    return (
-        favourites.selectExpr("ptnid", "games_played", "liking", f"{audiences} AS (audience, weight)")
-        .where("audience IS NOT NULL OR liking = 1")
-        .drop("liking")
-    )
+    # A game is named once more for every doubling of its sessions.
+    mentions = "flatten(sort_array(collect_list(array_repeat(gameid, 1 + int(log2(sessions))))))"
+    # A fixed layout, so that the seeded clustering depends on the history alone.
+    width = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    played = history.repartition(width, "ptnid").groupBy("ptnid").agg(*named(games=mentions, games_played="count(*)"))
+    hashing = HashingTF(inputCol="games", outputCol="features", numFeatures=TASTE_DIMENSIONS)
+    patrons = materialize(hashing.transform(played.sortWithinPartitions("ptnid")))
+
+    tastes = patrons.selectExpr("count(DISTINCT xxhash64(games))").first()[0]
+    if tastes:
+        groups = min(max(round(tastes**0.5 / 2), 2), MOST_TASTE_GROUPS)
+        patrons = KMeans(k=groups, distanceMeasure="cosine", maxIter=12, seed=1).fit(patrons).transform(patrons)
+    else:
+        patrons = patrons.withColumn("prediction", F.lit(0))
+    audiences = f"stack(2, prediction, 1D, NULL, {EVERYONE_WEIGHT}D) AS (audience, weight)"
+    return patrons.selectExpr("ptnid", "games_played", audiences)
 
 
 def _charts(members: DataFrame, history: DataFrame) -> DataFrame:

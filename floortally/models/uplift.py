@@ -2,18 +2,19 @@
 
 Good customers both get more free play and play more, so comparing the two directly would overstate
 the effect. This uses cross-fitted partialling-out (Chernozhukov et al., 2018): predict both from what
-was known about the patron, and regress what is left of later buy-in on what is left of free play.
-The estimate is causal only as far as that knowledge explains who was given free play.
+was known about the patron beforehand, and regress what is left of later buy-in on what is left of
+free play. The estimate is causal only as far as that knowledge explains who used free play; where
+mailings held out a random group, ``floortally.patrons.offers`` gives the surer answer.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floortally.functions.formulas import free_play_shares, named, shares_as_money
+from floortally.functions.formulas import MONEY, free_play_shares, named, shares_as_money, sums
 from floortally.functions.predicates import is_carded, is_carded_play
 from floortally.models.features import HORIZON_DAYS, RECENT_DAYS, around_cutoff, daily_buy_ins, snapshot
 from floortally.rules import DEFAULT_RULES, HouseRules
@@ -31,6 +32,7 @@ CONTROLS = (
     "buy_in_28d",
     "sqrt(buy_in_28d * trips_28d)",
     "is_new_member",
+    "earlier_free_play",
 )
 MODIFIERS = ("1", "ln(recent_trips)", "log1p(recent_buy_in / recent_trips)", "is_new_member")
 FOLDS = 5
@@ -46,11 +48,14 @@ def free_play_uplift(
     break_even: float = 5.0,
     rules: HouseRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The effect of free play in the four weeks up to the cutoff on buy-in in the four weeks after it.
+    """The effect of free play in the four weeks up to the cutoff on buy-in in those weeks and the next four.
 
-    One row per recently active card. ``uplift`` is the extra buy-in per unit of free play for
-    patrons like it, and ``extra_buy_in`` what its own free play brought. ``advice`` is ``more`` or
-    ``less`` where the whole 95% interval lies above or below ``break_even``, and otherwise ``keep``.
+    The outcome includes the trip on which free play is redeemed. Only days before those weeks serve as
+    controls, and decide who gets a row: each card that was active then.
+
+    ``uplift`` is the extra buy-in per unit of free play for patrons like it, and ``extra_buy_in`` what its
+    own free play brought. ``advice`` is ``more`` or ``less`` where the whole 95% interval lies above
+    or below ``break_even``, and otherwise ``keep``.
     The default pays for itself when the house keeps a fifth of buy-in.
     """
     patrons = _with_residuals(materialize(_patrons(patron_days, ratings, signups, cutoff, rules)))
@@ -77,21 +82,28 @@ def _patrons(
     patron_days: DataFrame, ratings: DataFrame, signups: DataFrame, cutoff: date, rules: HouseRules
 ) -> DataFrame:
     play = ratings.where(is_carded_play(rules)).where("totbuyin > 0")
+    eve = cutoff - timedelta(days=HORIZON_DAYS)
+    total = shares_as_money(f"sum(shares) FILTER (WHERE gamingday {{}} DATE '{eve}')", rules).format
     redeemed = (
-        around_cutoff(patron_days.where(is_carded(rules)), "patron_days", cutoff, HORIZON_DAYS, 0)
+        around_cutoff(patron_days.where(is_carded(rules)), "patron_days", eve, RECENT_DAYS, HORIZON_DAYS)
         .withColumn("shares", free_play_shares(rules))
         .groupBy("ptnid")
-        .agg(*named(redeemed=shares_as_money("sum(shares)", rules)))
+        .agg(*named(redeemed=total(">"), redeemed_earlier=total("<=")))
     )
-    enrolled = signups.groupBy("ptnid").agg(F.datediff(F.lit(cutoff), F.min(F.to_date("anndate"))).alias("tenure"))
+    outcomes = around_cutoff(play, "ratings", eve, 0, 2 * HORIZON_DAYS).groupBy("ptnid").agg(*sums("totbuyin"))
+    enrolled = signups.groupBy("ptnid").agg(F.datediff(F.lit(eve), F.min(F.to_date("anndate"))).alias("tenure"))
     return (
-        snapshot(daily_buy_ins(around_cutoff(play, "ratings", cutoff, RECENT_DAYS, HORIZON_DAYS)), cutoff)
+        snapshot(daily_buy_ins(around_cutoff(play, "ratings", eve, RECENT_DAYS, 0)), eve)
+        .drop("later_buy_in")
+        .join(outcomes, "ptnid", "left")
         .join(redeemed, "ptnid", "left")
         .join(enrolled, "ptnid", "left")
         .select(
             "*",
             *named(
                 free_play="greatest(redeemed, 0)",
+                earlier_free_play="greatest(redeemed_earlier, 0)",
+                later_buy_in=f"CAST(coalesce(totbuyin, 0) AS {MONEY})",
                 is_new_member=f"IF(tenure BETWEEN 0 AND {NEW_MEMBER_DAYS}, 1, 0)",
                 fold=f"pmod(xxhash64(ptnid), {FOLDS})",
                 # Buy-in varies more the larger it is; without weights a house card would decide the fit.

@@ -144,8 +144,8 @@ def test_rows_after_the_cutoff_never_reach_a_prediction(spark, sample, model, fe
     assert_same(informed.select(*columns.split()), blind.select(*columns.split()))
 
 
-def test_forecast_learns_a_planted_week_and_ignores_a_meter_jump(spark):
-    week = [1, 1, 1, 1, 2, 3, 2]
+@pytest.mark.parametrize("week", [[1, 1, 1, 1, 2, 3, 2], [1, 1, 1, 1, 1, 50, 1]])
+def test_forecast_learns_a_planted_week_and_ignores_a_meter_jump(spark, week):
     days = [queries.MACHINE_CUTOFF + timedelta(days=offset) for offset in range(-27, 8)]
     meters = [
         on(day) | {"devid": machine, "playcnt": 1, "coininamt": 100 * machine * week[day.weekday()]}
@@ -168,6 +168,16 @@ def test_first_suggestion_completes_a_planted_taste(spark):
     assert dict(suggested.where("place = 1").select("ptnid", "gameid").collect()) == missing
 
 
+def test_games_beyond_the_favourites_decide_who_is_similar(spark):
+    """Everyone has the same three favourites, so only their other games tell the two tastes apart."""
+    missing = {card: f"{'a' if card <= 60 else 'b'}{card % 6}" for card in range(1, 101)}
+    games = [(card, f"{gap[0]}{number}") for card, gap in missing.items() for number in range(6)]
+    games += [(card, favourite) for card in missing for favourite in "xyz" * 2]
+    sessions = [session(0, ptnid=card, gameid=game) for card, game in games if game != missing[card]]
+    suggested = recommendations.game_recommendations(frame(spark, "ratings", sessions), DAY).predictions
+    assert dict(suggested.where("place = 1").select("ptnid", "gameid").collect()) == missing
+
+
 def test_planted_segments_are_found_and_numbered_by_buy_in(spark):
     kinds = [(1, 10, 1), (1, 200, 3), (20, 50, 1), (1, 9000, 1), (20, 5000, 3)]
     sessions = [
@@ -219,17 +229,34 @@ def test_planted_shifts_rank_first_for_the_right_reason(spark):
     assert scores[9] < scores[5] / 3
 
 
-def test_uplift_recovers_a_planted_effect_despite_confounding(spark):
+def test_small_games_have_their_own_norms_and_a_missing_amount_stands_out(spark):
+    steady = dict.fromkeys(TABLE_WIN.columns, 0) | on(DAY) | {"shiftnum": 1}
+
+    def scored(shifts: list[dict]) -> dict:
+        rows = frame(spark, "table_shifts", [steady | shift | {"devid": table} for table, shift in enumerate(shifts)])
+        return {row.devid: row for row in anomalies.shift_anomalies(rows, frame(spark, "ratings", [])).collect()}
+
+    games = [("rare", 50_000, 99), ("less rare", 50_000, 100), ("common", 500, 900)]
+    found = scored([{"gameid": game, "posteddrop": drop + n} for game, drop, count in games for n in range(count)])
+    assert found[49].score == pytest.approx(found[99 + 49].score, rel=0.02)
+
+    found = scored([{"posteddrop": None}] + [{}] * 200)
+    assert (found[0].reason, found[0].review_rank) == ("missing_amounts", 1)
+    assert (found[1].reason, found[1].score) == (None, 0)
+
+
+@pytest.mark.parametrize("after", [datetime(2021, 6, 1), datetime(2021, 6, 20)], ids=["same trip", "weeks later"])
+def test_uplift_recovers_a_planted_effect_despite_confounding(spark, after):
     """Big spenders get more free play, yet it only works on new members, at eight to one."""
     draw, sessions, redemptions, signups = Random(6), [], [], []
-    before, after = datetime(2021, 6, 1), datetime(2021, 6, 20)
+    before, redeemed = datetime(2021, 5, 1), datetime(2021, 6, 1)
     for card in range(1, 2001):
         spend, is_new = draw.randrange(200, 3000), card % 2 == 0
         free_play = spend // 20 + draw.randrange(40)
         later = spend + (8 * free_play if is_new else 0) + draw.randrange(100)
         sessions.append(session(card, before, ptnid=card, totbuyin=spend))
         sessions.append(session(-card, after, ptnid=card, totbuyin=later))
-        redemptions.append({"ptnid": card, "gstid": "43", "eprused": 0, "noncashableused": free_play} | on(before))
+        redemptions.append({"ptnid": card, "gstid": "43", "eprused": 0, "noncashableused": free_play} | on(redeemed))
         signups.append({"ptnid": card, "anndate": NOON - timedelta(days=60 if is_new else 900)})
 
     tables = {"patron_days": redemptions, "ratings": sessions, "signups": signups}
