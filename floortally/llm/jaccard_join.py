@@ -36,7 +36,7 @@ def similarity_classes(
 
     Two documents are linked if the Jaccard similarity of their shingles reaches the search's
     threshold. Words stand between ASCII white space and have A-Z lower-cased. A text of fewer than
-    ``shingle_words`` words is one shingle; a null or wordless one has none and is linked to nothing.
+    ``shingle_words`` words is one shingle, so all null and wordless texts are copies of each other.
     Every link that is counted is verified on the whole sets; the search's recall bounds those missed.
     """
     if shingle_words < 1:
@@ -59,10 +59,7 @@ def similarity_classes(
         of_sets = sets.join(links, "set_id", "left").selectExpr(
             *_FINGERPRINT, "coalesce(class_id, set_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
         )
-        linked = look_up(sketched.select("doc_id", *_FINGERPRINT), of_sets.where("n_links > 0"), _FINGERPRINT, "inner")
-        classes = texts.join(linked, "doc_id", "left").selectExpr(
-            "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
-        )
+        classes = look_up(sketched, of_sets, _FINGERPRINT).select("doc_id", "class_id", "n_links")
         return stored(classes, "similarity-classes")
 
 
@@ -76,13 +73,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
     for batch in by_text_size(batches, 1 << 19):
         sets = shingle_sets(batch["text"], width)
         sizes, shingles = np.array([len(members) for members in sets]), np.concatenate(sets)
-        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+        starts = np.cumsum(sizes) - sizes
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].filter(sizes > 0),
+                "doc_id": batch["doc_id"],
                 "digest_high": np.add.reduceat(shingles, starts).view(np.int64),
                 "digest_low": np.add.reduceat(mix(shingles), starts).view(np.int64),
-                "size": sizes[sizes > 0],
+                "size": sizes,
                 "sketch": pa.array([row.tobytes() for row in sketches(shingles, starts)], pa.binary()),
             }
         )

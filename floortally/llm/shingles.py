@@ -16,12 +16,12 @@ _MATRIX_CELLS = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted, distinct shingles of each text. A text of fewer words, but not none, is one shingle."""
+    """The sorted, distinct shingles of each text. A text of fewer words, even of none, is one shingle."""
     sets = []
     for piece in by_text_size([pa.record_batch({"text": texts})]):
         words = Words.of(piece["text"], LOWER_CASED)
         widths = np.minimum(words.counts, width)
-        counts = np.where(words.counts > 0, words.counts - widths + 1, 0)
+        counts = words.counts - widths + 1
         starts = ranges(words.bounds[:-1], counts)
         shingles = span_hashes(words.hashes(), starts, starts + np.repeat(widths, counts))
         for start, end in pairwise([0, *np.cumsum(counts).tolist()]):

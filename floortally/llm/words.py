@@ -93,8 +93,8 @@ def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed:
     base = int(mix(np.zeros(1), seed)[0]) & ~7 | 5
 
     def powers(factor: int) -> np.ndarray:
-        return np.cumprod(np.full(len(symbols), factor, np.uint64))
+        return np.cumprod(np.full(len(symbols) + 1, factor, np.uint64))
 
     sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(symbols * powers(base), out=sums[1:])
+    np.cumsum(symbols * powers(base)[:-1], out=sums[1:])
     return mix((sums.take(ends) - sums.take(starts)) * powers(pow(base, -1, 2**64)).take(starts), seed)

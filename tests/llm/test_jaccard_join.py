@@ -17,7 +17,7 @@ def edited(words: list[str], seed: int, edits: int) -> str:
 
 def brute_force(texts: Texts) -> dict[int, tuple[int, int, int]]:
     words = {doc_id: (text or "").encode().lower().split() for doc_id, text in texts.items()}
-    sets = {doc_id: set(zip(*(own[i:] for i in range(5)))) or {tuple(own)} for doc_id, own in words.items() if own}
+    sets = {doc_id: set(zip(*(own[i:] for i in range(5)))) or {tuple(own)} for doc_id, own in words.items()}
     classes, links = {doc_id: doc_id for doc_id in texts}, dict.fromkeys(texts, 0)
     for one, other in combinations(sets, 2):
         shared = len(sets[one] & sets[other])
@@ -58,7 +58,7 @@ def test_classes_and_links_match_brute_force(spark, options):
     docs, expected = untidy(spark, TEXTS), brute_force(TEXTS)
     classes = similarity_classes(docs, **options)
     assert by_id(classes) == expected
-    assert [expected[doc_id][1:] for doc_id in (1, 4, 6, 8, 111)] == [(-3, 1), (4, 0), (5, 1), (8, 0), (100, 1)]
+    assert [expected[doc_id][1:] for doc_id in (1, 4, 6, 8, 111)] == [(-3, 1), (2, 2), (5, 1), (8, 0), (100, 1)]
     kept = keep_one_per_class(docs, classes)
     assert kept.columns == docs.columns and set(by_id(kept)) == {row[1] for row in expected.values()}
 

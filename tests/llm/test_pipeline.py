@@ -36,7 +36,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         removed.append(before.keys() - after.keys())
         assert docs.dtypes == columns
         before = after
-    assert removed == [{*range(60, 90), 100}, set(), {101, 102}, {103}]
+    assert removed == [{*range(60, 90), 100}, set(), {52, 53, 54, 101, 102}, {103}]
     assert [after[doc_id].text.endswith(FOOTER) for doc_id in (1, 2, 3)] == [False, False, True]
     assert after[1].n_chars == len(after[1].text)
 
