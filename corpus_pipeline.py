@@ -26,7 +26,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Wordless ones are in no group."""
+    """Keep the document with the smallest id of each group of near copies. All wordless ones are one group."""
     return keep_one_per_class(docs, similarity_classes(docs))
 
 
