@@ -55,9 +55,8 @@ class Template:
     def trained_texts(self, formatted: Column, loss_mask: Column) -> Column:
         """The unescaped text under each span of a loss mask."""
         data = formatted.cast("binary")
-        return F.transform(
-            loss_mask, lambda span: self.unescape(F.substring(data, span.byte_start + 1, span.byte_length).cast("string"))
-        )
+        spans = F.transform(loss_mask, lambda span: F.substring(data, span.byte_start + 1, span.byte_length))
+        return F.transform(spans, lambda span: self.unescape(span.cast("string")))
 
     def _opener_pattern(self) -> str:
         openers = (rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in self.controls)

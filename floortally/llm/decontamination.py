@@ -108,7 +108,8 @@ def _index_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _phrases(items: pa.Table, window: int) -> dict[str, np.ndarray]:
-    codes, vocabulary, n_words = coded_words(pa.record_batch({"text": items["text"].combine_chunks()}), LETTERS_AND_DIGITS)
+    texts = pa.record_batch({"text": items["text"].combine_chunks()})
+    codes, vocabulary, n_words = coded_words(texts, LETTERS_AND_DIGITS)
     lengths = np.minimum(n_words, window)
     per_item = np.where(n_words > 0, n_words - lengths + 1, 0)
     return {

@@ -71,9 +71,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, token_count: Column | None = No
         )
         drawn = join_null_safe(sized, broadcast_if_small(quotas, quotas.count()), LEVELS)
         # Only the last, partial epoch has to be put in order. A large leaf is cut over many tasks for it.
-        in_order = with_preceding(
-            drawn.withColumn("draw", _draw(recipe, "epochs")), LEVELS, ["draw", "doc_id"], {"taken": ("sum", "n_tokens")}
-        )
+        drawn = drawn.withColumn("draw", _draw(recipe, "epochs"))
+        in_order = with_preceding(drawn, LEVELS, ["draw", "doc_id"], {"taken": ("sum", "n_tokens")})
     return (
         in_order.withColumn("uses", F.expr("int(epochs) + int(taken < rest)"))
         .where("uses > 0")

@@ -38,7 +38,8 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
     width, cut = features.shape[1], len(labels) - int(len(labels) * CALIBRATION_SHARE)
     random = np.random.default_rng(seed)
     prior = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
-    weights = [random.normal(0, 1 / width, (width, HIDDEN_UNITS)), np.zeros(HIDDEN_UNITS), np.zeros(HIDDEN_UNITS), prior]
+    first_layer = random.normal(0, 1 / width, (width, HIDDEN_UNITS))
+    weights = [first_layer, np.zeros(HIDDEN_UNITS), np.zeros(HIDDEN_UNITS), prior]
     if len(set(labels[:cut])) < 2:
         return Network(np.zeros(width), np.ones(width), weights)
 

@@ -28,8 +28,9 @@ placed AS (
         unnest([words[i:i + 12] FOR i IN range(1, len(words) + 1)]) AS ahead
     FROM split
 ),
-openings AS (SELECT doc_id, place, ahead[:size] AS phrase FROM placed, (SELECT DISTINCT len(phrase) AS size FROM phrases)),
-hits AS (SELECT doc_id, item_id, unnest(range(place, place + len(phrase))) AS hit FROM openings JOIN phrases USING (phrase))
+sizes AS (SELECT DISTINCT len(phrase) AS size FROM phrases),
+openings AS (SELECT doc_id, place, size, ahead[:size] AS phrase FROM placed, sizes WHERE size <= len(ahead)),
+hits AS (SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit FROM openings JOIN phrases USING (phrase))
 SELECT doc_id, len(words) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
     n_hit > 0 AND 20 * n_hit >= n_words AS contaminated

@@ -94,6 +94,7 @@ def additive_scores(corpus: Corpus, smoothing: float = 0.1) -> DataFrame:
     vocabulary = corpus.vocabulary
     ends = vocabulary.train_documents
     total = vocabulary.train_tokens + smoothing * (vocabulary.n_words + (ends > 0) + 1)
+    end_score = np.log10((ends + smoothing) / total)
 
     def score(block: Block) -> pa.RecordBatch:
         owners = np.repeat(np.arange(len(block.n_words)), block.n_words)
@@ -108,7 +109,7 @@ def additive_scores(corpus: Corpus, smoothing: float = 0.1) -> DataFrame:
                 "training": block.training > 0,
                 "n_tokens": block.n_words + 1,
                 "n_known": summed(block.counts > 0).astype(np.int64) + (ends > 0),
-                "base_score": summed(np.log10((block.counts + smoothing) / total)) + np.log10((ends + smoothing) / total),
+                "base_score": summed(np.log10((block.counts + smoothing) / total)) + end_score,
             }
         )
 

@@ -45,13 +45,11 @@ def test_every_layout_gives_the_same_canonical_turns(spark):
 
 @pytest.mark.parametrize("template", [Template(), Template("<|start|>", "<|say|>", "<|end|>", ("$x",))])
 def test_any_text_survives_formatting_and_only_assistant_text_is_masked(spark, template):
-    draw, bits = random.Random(0), [*template.controls, "<", "\\", "/s>", "s>", "|end|>", "[", "INST]", "é😀", "\n", "$1"]
+    draw, roles = random.Random(0), ["user", "assistant", "", template.role_end]
+    bits = [*template.controls, "<", "\\", "/s>", "s>", "|end|>", "[", "INST]", "é😀", "\n", "$1"]
     said = {
-        conv_id: [
-            (draw.choice(["user", "assistant", "", template.role_end]), "".join(draw.choices(bits, k=draw.randrange(8))))
-            for _ in range(1 + conv_id % 5)
-        ]
-        for conv_id in range(200)
+        conv_id: [(draw.choice(roles), "".join(draw.choices(bits, k=draw.randrange(8)))) for _ in range(size)]
+        for conv_id, size in enumerate([1, 2, 3, 4, 5] * 40)
     }
     said[200] = [("assistant", "long é " * 100_000), *EXCHANGE * 2000]
     rows = [(conv_id, at, *turn) for conv_id, turns in said.items() for at, turn in enumerate(turns)]
@@ -66,7 +64,8 @@ def test_any_text_survives_formatting_and_only_assistant_text_is_masked(spark, t
         row, data = found[conv_id], found[conv_id].formatted.encode()
         assert row.turns == turns and row.trained == [text for role, text in turns if role == "assistant"]
         assert [row.formatted.count(control) for control in template.controls[:4]] == [len(turns)] * 3 + [0]
-        assert all(row.formatted[at : at + n] == data[byte : byte + size].decode() for at, n, byte, size in row.loss_mask)
+        for start, length, byte_start, byte_length in row.loss_mask:
+            assert row.formatted[start : start + length] == data[byte_start : byte_start + byte_length].decode()
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):

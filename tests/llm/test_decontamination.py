@@ -58,7 +58,8 @@ def test_findings_match_brute_force(spark, shard_bytes, block_bytes):
     findings = find_contamination(build_index(docs, shard_bytes), benchmark(spark, ITEMS), block_bytes=block_bytes)
     found = by_id(findings)
     assert {
-        doc_id: (row.n_words, {at for span in row.spans for at in range(*span)}, *row[3:]) for doc_id, row in found.items()
+        doc_id: (row.n_words, {at for span in row.spans for at in range(*span)}, *row[3:])
+        for doc_id, row in found.items()
     } == {doc_id: brute_force(text) for doc_id, text in TEXTS.items()}
     assert found[0].item_ids == ["10", "2"] and found[3].contaminated and not found[4].contaminated
     cleaned = by_id(remove_contamination(docs, findings))

@@ -16,7 +16,7 @@ TEXTS = {
     5: "",
     6: "in only two documents, but often\n" * 3,
     7: "in only two documents, but often",
-    -8: "\n".join(FOOTER if number % 700 in (0, 63, 64) else f"line {number} of a long text" for number in range(30_000)),
+    -8: "\n".join(FOOTER if n % 700 in (0, 63, 64) else f"line {n} of a long text" for n in range(30_000)),
     **{100 + copy: FOOTER for copy in range(60)},
     200: f"{FOOTER}\n{FOOTER}",
 }
