@@ -74,8 +74,8 @@ class ChosenPath:
 def candidate_edges(sets: DataFrame, search: ChosenPath, store: Store) -> DataFrame:
     """Edges ``low`` < ``high`` that connect the candidate pairs among rows of ``set_id`` and ``sketch``.
 
-    A group of candidates gives a star of edges, not all its pairs. A bucket that is still large at
-    the greatest depth is connected as a whole, so no bucket is ever cut short.
+    A group of candidates gives a star of edges, not all its pairs. A large bucket is connected as a
+    whole if it is one crowd of near copies or has reached the greatest depth, so none is ever cut short.
     """
     sets = sets.select("set_id", "sketch")
     frontier, edges = sets, []
@@ -92,10 +92,23 @@ def candidate_edges(sets: DataFrame, search: ChosenPath, store: Store) -> DataFr
         )
         if large.isEmpty():
             break
-        frontier = members.join(large, "path", "left_semi").join(sets, "set_id")
-    else:
-        edges.append(members.join(large, "path").selectExpr("low", "set_id AS high").where("low < high"))
-    return store(union_all(edges).distinct())
+        crowded = store(members.join(large, "path").join(sets, "set_id"))
+        to_split = store(_mixed_buckets(crowded, search).where(F.lit(depth < search.max_depth)))
+        edges.append(crowded.join(to_split, "path", "left_anti").selectExpr("low", "set_id AS high"))
+        frontier = crowded.join(to_split, "path", "left_semi")
+    return store(union_all(edges).where("low < high").distinct())
+
+
+def _mixed_buckets(members: DataFrame, search: ChosenPath) -> DataFrame:
+    """The buckets with a set that is no candidate of their first one."""
+    agreement = search.min_agreement()
+
+    @F.arrow_udf("boolean")
+    def differs(sketches: pa.Array, firsts: pa.Array) -> pa.Array:
+        return pa.array((_sketch_matrix(sketches) == _sketch_matrix(firsts)).sum(axis=1) < agreement)
+
+    firsts = members.where("set_id = low").selectExpr("path", "sketch AS first_sketch")
+    return members.join(firsts, "path").where(differs("sketch", "first_sketch")).select("path").distinct()
 
 
 def _distinct_buckets(members: DataFrame, search: ChosenPath) -> DataFrame:
@@ -113,7 +126,7 @@ def _distinct_buckets(members: DataFrame, search: ChosenPath) -> DataFrame:
 def _split(batches: Iterator[pa.RecordBatch], search: ChosenPath) -> Iterator[pa.RecordBatch]:
     roots = mix(np.arange(search.run_count()), search.seed)
     for batch in batches:
-        sketches, at_root = _sketch_matrix(batch), "path" not in batch.schema.names
+        sketches, at_root = _sketch_matrix(batch["sketch"]), "path" not in batch.schema.names
         for paths in (np.full(len(batch), root) for root in roots) if at_root else [batch["path"].to_numpy()]:
             rows, children = search.children(paths, sketches)
             yield pa.record_batch({"path": children, "set_id": batch["set_id"].take(rows)})
@@ -122,8 +135,8 @@ def _split(batches: Iterator[pa.RecordBatch], search: ChosenPath) -> Iterator[pa
 def _search_buckets(batches: Iterator[pa.RecordBatch], search: ChosenPath, depth: int) -> Iterator[pa.RecordBatch]:
     agreement = search.min_agreement()
     for batch, buckets in whole_groups(batches, ["path"]):
-        ids, paths, sketches = batch["set_id"].to_numpy(), batch["path"].to_numpy(), _sketch_matrix(batch)
-        lows = ids.copy()
+        ids, paths = batch["set_id"].to_numpy(), batch["path"].to_numpy()
+        sketches, lows = _sketch_matrix(batch["sketch"]), ids.copy()
         for bucket in buckets:
             lows[bucket] = ids[bucket][_search_bucket(sketches[bucket], paths[bucket.start], depth, search, agreement)]
         yield pa.record_batch({"low": lows, "high": ids}).filter(lows < ids)
@@ -162,5 +175,5 @@ def _search_bucket(sketches: np.ndarray, path: int, depth: int, search: ChosenPa
     return labels
 
 
-def _sketch_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH_SIZE)
+def _sketch_matrix(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint32).reshape(-1, SKETCH_SIZE)

@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floortally.functions.formulas import named
@@ -24,6 +24,7 @@ from floortally.operators.joins import broadcast_if_small, look_up
 SETS_PER_BLOCK = 1000
 # A set with this many shingles takes the room of one more in its block.
 _SHINGLES_PER_PLACE = 1000
+_SETS_PER_CENTRE = 9
 
 _FINGERPRINT = ["digest_high", "digest_low"]
 _TILE = ["cluster", "left_block", "right_block"]
@@ -110,33 +111,43 @@ def _exact_links(members: DataFrame, width: int, threshold: Fraction, store: Sto
 
     large = store(_mark_cores(large, width, threshold))
     core = large.where("core")
-    in_core = look_up(core, core.groupBy("cluster").agg(*named(documents="sum(copies)")), "cluster")
-    partial_links = store(
-        compare(_tiled(large)).union(in_core.selectExpr("set_id", "cluster AS class_id", "documents - copies AS links"))
-    )
+    cores = core.groupBy("cluster").agg(*named(class_id="min(set_id)", documents="sum(copies)"))
+    in_core = look_up(core, cores, "cluster").selectExpr("set_id", "class_id", "documents - copies AS links")
+    partial_links = store(compare(_tiled(large)).union(in_core))
     classes = connected_components(partial_links.selectExpr("class_id AS low", "set_id AS high").where("low < high"))
     totals = partial_links.groupBy("set_id").agg(*named(links="sum(links)"))
     return compare(in_one_tile).unionByName(totals.join(classes.toDF("set_id", "class_id"), "set_id"))
 
 
 def _mark_cores(members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Mark as ``core`` the sets within half the linking distance of their cluster's first set.
+    """Mark as ``core`` the sets within half the linking distance of their cluster's centre.
 
-    Jaccard distance is a metric, so all of them are linked to each other without being compared.
+    Jaccard distance is a metric, so all of them are linked to each other without being compared. Any
+    centre gives the same links; the shingles that most of a few members have give a large core.
     """
     near = (1 + threshold) / 2
 
+    @F.arrow_udf("binary")
+    def centre_of(samples: pa.Array) -> pa.Array:
+        centres = []
+        for sample in samples:
+            shingles, holders = np.unique(np.concatenate(shingle_sets(sample.values, width)), return_counts=True)
+            centres.append(shingles[2 * holders > len(sample)].tobytes())
+        return pa.array(centres, pa.binary())
+
     @F.arrow_udf("boolean")
-    def is_near(texts: pa.Array, pivots: pa.Array) -> pa.Array:
-        pivots = pivots.dictionary_encode()
-        pivot_sets, verdicts = shingle_sets(pivots.dictionary, width), []
-        for own, pivot in zip(shingle_sets(texts, width), pivots.indices.to_pylist()):
-            overlap = len(np.intersect1d(own, pivot_sets[pivot], assume_unique=True))
-            verdicts.append(overlap >= near * (len(own) + len(pivot_sets[pivot]) - overlap))
+    def is_near(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        verdicts = []
+        for own, packed in zip(shingle_sets(texts, width), centres):
+            centre = np.frombuffer(packed.as_py(), np.uint64)
+            overlap = len(np.intersect1d(own, centre, assume_unique=True))
+            verdicts.append(overlap >= near * (len(own) + len(centre) - overlap))
         return pa.array(verdicts, pa.bool_())
 
-    pivots = members.where("set_id = cluster").selectExpr("cluster", "text AS pivot")
-    return members.join(pivots, "cluster").withColumn("core", is_near("text", "pivot")).drop("pivot")
+    drawn = F.row_number().over(Window.partitionBy("cluster").orderBy(F.xxhash64("set_id")))
+    samples = members.withColumn("drawn", drawn).where(f"drawn <= {_SETS_PER_CENTRE}")
+    centres = samples.groupBy("cluster").agg(centre_of(F.collect_list("text")).alias("centre"))
+    return look_up(members, centres, "cluster").withColumn("core", is_near("text", "centre")).drop("centre")
 
 
 def _tiled(members: DataFrame) -> DataFrame:
