@@ -1,5 +1,6 @@
 """Mixing sources to target weights through a tree of domains, languages and sources. Uses no Python workers."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -42,6 +43,11 @@ class Recipe:
         if self.max_epochs < 1:
             raise ValueError("max_epochs must be at least 1")
 
+    @classmethod
+    def from_json(cls, text: str) -> "Recipe":
+        """A recipe from a JSON object of the fields that differ from the defaults."""
+        return cls(**json.loads(text))
+
     def weight(self, level: str) -> Column:
         weights = (self.domain_weights, self.language_weights, self.source_weights)[LEVELS.index(level)]
         return _mapped(level, {name: float(weight) for name, weight in weights.items()}, 1.0)
