@@ -169,7 +169,9 @@ def _location(args: argparse.Namespace) -> Location:
     return {name: address_of(args.source, name) for name in SCHEMAS} | dict(args.map)
 
 
-def _report_tables(spark: SparkSession, args: argparse.Namespace, period: periods.Period, pooled: bool = False) -> Tables:
+def _report_tables(
+    spark: SparkSession, args: argparse.Namespace, period: periods.Period, pooled: bool = False
+) -> Tables:
     if args.loaded:
         return {**loaded_feeds(spark, args.loaded, period), **load_report_tables(spark, _location(args), *DIMENSIONS)}
     return load_report_tables(spark, _location(args), pooled=pooled, period=period)

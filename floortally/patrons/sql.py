@@ -189,7 +189,8 @@ WITH unplayed AS (
 ),
 days AS (SELECT DISTINCT ptnid, provider_abbr, gamingday FROM unplayed WHERE eprused > 0 OR noncashableused > 0)
 SELECT ptnid, provider_abbr, {MONTH} AS month_start, count(DISTINCT gamingday) AS day_count,
-  coalesce({POINTS_VALUE}, 0) AS points_value, coalesce(sum(eprused) FILTER ({POINT_RATE} IS NULL), 0) AS unrated_points,
+  coalesce({POINTS_VALUE}, 0) AS points_value,
+  coalesce(sum(eprused) FILTER ({POINT_RATE} IS NULL), 0) AS unrated_points,
   coalesce(sum(noncashableused), 0) AS credit
 FROM unplayed JOIN days USING (ptnid, provider_abbr, gamingday) GROUP BY 1, 2, 3
 """

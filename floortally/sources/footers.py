@@ -56,9 +56,10 @@ def read_checked(spark: SparkSession, paths: list[str], declared: StructType, wa
 
 def with_defaults(declared: StructType) -> StructType:
     """The schema with a telltale value for each column that a file lacks."""
-    return StructType(
-        [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": _ABSENT[field.dataType]}) for field in declared]
-    )
+    marked = StructType()
+    for field in declared:
+        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[field.dataType]})
+    return marked
 
 
 def guarded_columns(declared: StructType) -> list[Column]:

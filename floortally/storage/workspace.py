@@ -44,7 +44,9 @@ def materialize_as_files(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def repeat_until(rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]) -> DataFrame:
+def repeat_until(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]
+) -> DataFrame:
     """Apply a step at least once, and until its result is done. Each result is stored in place of the last."""
     passes = Folder(rows.sparkSession, new_run_folder(rows.sparkSession, "passes"))
     latest = passes.new_child()

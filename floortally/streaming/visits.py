@@ -38,8 +38,8 @@ class PatronVisits(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, ids_per_range: int = 1 << 24, **options):
         super().__init__(spark, folder, **options)
-        by_end = self.by_time("visit_end")
-        by_end = replace(by_end, formula=f"IF(visit_end > visit_start + INTERVAL 1 DAY, {LONG_VISITS}, {by_end.formula})")
+        by_end, is_long = self.by_time("visit_end"), "visit_end > visit_start + INTERVAL 1 DAY"
+        by_end = replace(by_end, formula=f"IF({is_long}, {LONG_VISITS}, {by_end.formula})")
         by_id = by_id_range("ratingid", ids_per_range, partitions=4096)
         self.result = self.table("visits", f"{_VISIT_SCHEMA}, session_count bigint, device_count bigint", by_end)
         self._devices = self.table("devices", f"{_VISIT_SCHEMA}, devid bigint", by_end)
@@ -76,7 +76,9 @@ class PatronVisits(LiveJob):
         gained = placed.select(*VISIT, "ratingid").subtract(_within(same_ids, grown).select(*VISIT, "ratingid"))
         carried = superseded.where("NOT recount").selectExpr(*_WHOLE_VISIT, "session_count")
         counts = named(
-            session_count="coalesce(sum(session_count), 0) + count(ratingid)", device_count="count(devid)", current="true"
+            session_count="coalesce(sum(session_count), 0) + count(ratingid)",
+            device_count="count(devid)",
+            current="true",
         )
         changes = union_all([union_all([carried, gained, devices]).groupBy(*VISIT).agg(*counts), superseded])
 
@@ -92,7 +94,8 @@ def _by_day(visits: DataFrame) -> DataFrame:
 def _within(sessions: DataFrame, visit_days: DataFrame) -> DataFrame:
     """Sessions with the visit that they start in. A card has few visits on one day, so the join is by day."""
     dated = sessions.withColumn("start_date", F.to_date("starttime"))
-    return join_null_safe(dated, visit_days, [*GUEST, "start_date"]).where("starttime BETWEEN visit_start AND visit_end")
+    same_day = join_null_safe(dated, visit_days, [*GUEST, "start_date"])
+    return same_day.where("starttime BETWEEN visit_start AND visit_end")
 
 
 def _stretches(sessions: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def at(seconds: float = 0, days: int = 0) -> datetime:
 def meter(when: date = DAY, **changes) -> dict:
     """A day on which machine 10 took 100 and paid nothing."""
     amounts = {"coininamt": 100, "coinoutamt": 0, "metjp": 0}
-    return {"provider_abbr": "A", "devid": 10, "assetnum": 1, "playcnt": 1, "loadtime": NOON} | on(when) | amounts | changes
+    machine = {"provider_abbr": "A", "devid": 10, "assetnum": 1, "playcnt": 1, "loadtime": NOON}
+    return machine | on(when) | amounts | changes
 
 
 def shift(when: date = DAY, **changes) -> dict:

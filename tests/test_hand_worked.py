@@ -306,7 +306,7 @@ PATRONS = [
     Case(
         "frequent_game_sets",
         "two trips make a set and single games dilute it",
-        {"ratings": [session(0, at(days=n), gameid=g) for n, games in enumerate(["ab", "abc", "d", "d"]) for g in games]},
+        {"ratings": [session(0, at(days=n), gameid=g) for n, games in enumerate(["ab", "abc", *"dd"]) for g in games]},
         "games trips lift",
         [(["a", "b"], 2, 2.0)],
     ),
@@ -333,8 +333,9 @@ PATRONS = [
         {
             "ratings": [
                 session(0, at(offset, days), ptnid=card, devid=table, devtypid=3)
-                for card, table, offset, dates in [(1, 50, 0, 3), (2, 50, 0, 3), (3, 50, 300, 3), (4, 50, 600.000001, 3)]
-                + [(5, 51, 0, 2), (6, 51, 0, 2), (7, 52, 0, 3), (8, 52, 0, 3), (9, 50, -300, 3)]
+                for card, table, offset, dates in [(1, 50, 0, 3), (2, 50, 0, 3), (3, 50, 300, 3)]
+                + [(4, 50, 600.000001, 3), (9, 50, -300, 3)]
+                + [(5, 51, 0, 2), (6, 51, 0, 2), (7, 52, 0, 3), (8, 52, 0, 3)]
                 for days in range(dates)
             ]
         },
@@ -422,5 +423,6 @@ def test_query_gives_the_hand_worked_rows(request, case_results, case):
 
 
 def test_every_exact_audit_floor_and_patron_query_has_a_case():
-    covered = {name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("audits", "floor", "patrons")}
+    packages = ("audits", "floor", "patrons")
+    covered = {name for name, query in QUERIES.items() if query.__module__.split(".")[1] in packages}
     assert covered - {case.query for case in CASES} == {"source_column_profile"}
