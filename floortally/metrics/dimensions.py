@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floortally.functions.predicates import is_hybrid_zone, is_named, is_slot_zone
-from floortally.operators.joins import broadcast_if_small, look_up
+from floortally.operators.joins import broadcast_if_small, is_small, look_up, union_all
 from floortally.rules import HouseRules
 from floortally.sources.loading import Tables
 from floortally.storage.workspace import materialize
@@ -32,7 +32,7 @@ class Matches:
         devices = self._tables["devices"]
         matches = devices.join(self._tables["zones"], "zoneid").groupBy("devid").agg(*zone_counts(self.rules))
         # Spark overestimates the size of a join, and would shuffle the facts before learning better.
-        return broadcast_if_small(self._kept(matches), devices.count())
+        return broadcast_if_small(self._kept(matches), self._machines)
 
     @cached_property
     def names(self) -> DataFrame:
@@ -40,6 +40,16 @@ class Matches:
         identified = self._tables["patrons"].where(is_named(self.rules))
         return self._kept(identified.groupBy("ptnid").agg(F.count("*").alias("name_matches")))
 
+    def with_zones(self, rows: DataFrame, needed: Column | None = None) -> DataFrame:
+        """Add the zone matches. If that takes a shuffle, rows for which they are not ``needed`` go around it."""
+        if needed is None or is_small(rows.sparkSession, self._machines):
+            return look_up(rows, self.zones, "devid")
+        return union_all([look_up(rows.where(needed), self.zones, "devid"), rows.where(~needed.eqNullSafe(True))])
+
+    @cached_property
+    def _machines(self) -> int:
+        return self._tables["devices"].count()
+
     def _kept(self, matches: DataFrame) -> DataFrame:
         return materialize(matches) if self._reused else matches
 

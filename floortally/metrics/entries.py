@@ -34,7 +34,8 @@ def block_entries(rows: DataFrame, blocks: Sequence[Block], matches: Matches) ->
 
     counted = rows.where(reduce(or_, conditions.values()))
     if zoned:
-        counted = look_up(counted, matches.zones, "devid")
+        needs_zone = reduce(or_, (conditions[block.name] for block in blocks if block.zone_class))
+        counted = matches.with_zones(counted, None if all(block.zone_class for block in blocks) else needs_zone)
     entries = (
         counted.withColumns(derived | times)
         .unpivot(list(dict.fromkeys([*rows.columns, *derived])), list(times), "block", "times")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floortally.metrics.blocks import block_named
-from floortally.metrics.totals import export_blocks, metric_block, register_views
+from floortally.metrics.totals import export_blocks, metric_block
 from floortally.sources.loading import load_report_tables, load_tables
 
 
@@ -70,6 +70,4 @@ def poker(spark: SparkSession, location: str) -> DataFrame:
 
 def metric_block_export(spark: SparkSession, location: str) -> DataFrame:
     """Register the sources and blocks as SQL views, and return the nine attached blocks in one long layout."""
-    tables = load_tables(spark, location)
-    register_views(tables)
-    return export_blocks(tables)
+    return export_blocks(load_tables(spark, location))

@@ -44,18 +44,16 @@ def metric_block(tables: Tables, name: str, *, pooled: bool = False, rules: Hous
 
 
 def export_blocks(tables: Tables, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
-    """The nine blocks that the report sets beside its slot rows, in the long layout."""
-    return long_layout(block_totals(tables, ATTACHED_BLOCKS, rules=rules))
+    """Register all views, and return the nine blocks that the report sets beside its slot rows in the long layout."""
+    matches = Matches(tables, rules)
+    _register(tables, BLOCKS, matches)
+    feeds = blocks_by_feed(ATTACHED_BLOCKS).items()
+    return long_layout(union_all(_feed_totals(tables[feed], blocks, matches) for feed, blocks in feeds))
 
 
 def register_views(tables: Tables, names: Iterable[str] = BLOCKS, rules: HouseRules = DEFAULT_RULES) -> None:
     """Let SQL users select from each source table and each named block, as temporary views."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    matches = Matches(tables, rules)
-    for feed, blocks in blocks_by_feed(names).items():
-        for block in blocks:
-            _feed_totals(tables[feed], [block], matches).drop("block").createOrReplaceTempView(block.name)
+    _register(tables, names, Matches(tables, rules))
 
 
 def as_measures(
@@ -81,6 +79,14 @@ def long_layout(totals: DataFrame, keys: Sequence[str] = BLOCK_KEYS) -> DataFram
     return totals.selectExpr(*keys, f"inline(array({cells}))").where("owner = block").drop("owner")
 
 
+def _register(tables: Tables, names: Iterable[str], matches: Matches) -> None:
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    for feed, blocks in blocks_by_feed(names).items():
+        for block in blocks:
+            _feed_totals(tables[feed], [block], matches).drop("block").createOrReplaceTempView(block.name)
+
+
 def _feed_totals(rows: DataFrame, blocks: Sequence[Block], matches: Matches, pooled: bool = False) -> DataFrame:
     feed, entries = blocks[0].feed, block_entries(rows, blocks, matches)
     if pooled:

@@ -3,17 +3,21 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.floortally.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def is_small(spark: SparkSession, rows: int) -> bool:
+    """Whether so many rows of a few short columns may be broadcast."""
+    return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_if_small(narrow_rows: DataFrame, at_most_rows: int) -> DataFrame:
     """Mark a frame of a few short columns for broadcast if a counted bound on its rows allows it."""
-    limit = int(narrow_rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(narrow_rows) if at_most_rows <= limit else narrow_rows
+    return F.broadcast(narrow_rows) if is_small(narrow_rows.sparkSession, at_most_rows) else narrow_rows
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
