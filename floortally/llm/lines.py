@@ -16,6 +16,7 @@ from floortally.functions.formulas import named
 from floortally.llm.arrays import by_row_count, by_text_size, changes, text_bytes_of
 from floortally.llm.frames import boxed, ids_and_texts, one_per_id, scratch, stored, unboxed
 from floortally.llm.words import WHITE_SPACE
+from floortally.operators.joins import broadcast_if_small
 
 STRETCH_ROWS = 1_000_000
 
@@ -62,7 +63,9 @@ def keep_bitmaps(
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The documents with only their kept lines. One without a bitmap is unchanged, even if its text is null."""
-    marked = boxed(one_per_id(docs)).join(bitmaps.select("doc_id", "keep_bitmap"), "doc_id", "left")
+    words = bitmaps.selectExpr("coalesce(sum(size(keep_bitmap)), 0)").first()[0]
+    bitmaps = broadcast_if_small(bitmaps.select("doc_id", "keep_bitmap"), words)
+    marked = boxed(one_per_id(docs)).join(bitmaps, "doc_id", "left")
     split = marked.withColumn("lines", F.when(F.col("keep_bitmap").isNotNull(), F.split("document.text", "\n")))
     return unboxed(split, F.expr(f"IF(keep_bitmap IS NULL, document.text, array_join({_KEPT_LINES}, '\\n'))"))
 
