@@ -99,7 +99,8 @@ class Route:
         """Group wrapped records by part."""
         strides = self._strides()
         for stride, finer in zip(strides, strides[1:]):
-            lanes = parcels.repartition("part", F.pmod(F.xxhash64("parcel"), F.lit(stride)))
+            # The sender picks the lane, so a task that is run again sends every record the same way.
+            lanes = parcels.withColumn("lane", F.spark_partition_id() % stride).repartition("part", "lane")
             parcels = lanes.sortWithinPartitions("part").mapInArrow(partial(_relay, stride=finer), PARCELS)
         return parcels.select("part", "parcel").groupBy("part")
 

@@ -99,7 +99,9 @@ def _shared_marks(texts: DataFrame, mark: Callable[[pa.RecordBatch], Columns], r
         within = (1 << _POSITION_BITS) - 1
         return pa.table({"doc_id": documents.dictionary, "spans": span_column(bounds, starts & within, ends & within)})
 
-    answers = route.deliver(texts.mapInArrow(send, PARCELS)).applyInArrow(compare, PARCELS)
+    # Where a mark goes depends on those around it, so a task that is run again must meet them in the same order.
+    questions = texts.sortWithinPartitions("doc_id").mapInArrow(send, PARCELS)
+    answers = route.deliver(questions).applyInArrow(compare, PARCELS)
     return route.deliver(answers).applyInArrow(merge, f"doc_id long, {SPANS}")
 
 
