@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floortally.llm.katz import fit_katz, good_turing_discounts, score_documents
+from floortally.llm.saving import load_katz, save_katz
 from floortally.llm.vocabulary import encode
 from tests.llm.corpora import by_id, prose, untidy
 
@@ -92,7 +93,9 @@ def test_probabilities_of_every_context_add_up_to_one():
         assert sum(plain.probability(context, word) for word in words) == pytest.approx(1, abs=1e-12)
 
 
-def test_model_scores_another_corpus_with_copies_of_its_pages(spark, model):
+def test_saved_model_scores_another_corpus_with_copies_of_its_pages(spark, model, tmp_path):
+    save_katz(model, str(tmp_path))
+    model = load_katz(spark, str(tmp_path))
     texts = {1: " ".join(prose(999, 400, 3000)), 2: "hot pair unheard", 3: None}
     other = encode(untidy(spark, texts), vocabulary=model.vocabulary)
     found, plain = by_id(score_documents(model, other, records_per_part=12)), PlainKatz(TRAINING, 3)

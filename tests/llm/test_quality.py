@@ -6,6 +6,7 @@ from floortally.llm.network import best_temperature, fit_network
 from floortally.llm.quality import fit_quality, keep_good, score_quality
 from floortally.llm.queries import quality_scores, read_table
 from floortally.llm.random_indexing import DIMENSIONS, learn_word_vectors, pool
+from floortally.llm.saving import load_quality, save_quality
 from tests.llm.corpora import by_id, prose, untidy
 
 LABELS = "doc_id long, quality int"
@@ -27,7 +28,7 @@ def test_held_out_documents_are_classified_and_calibrated(spark, sample):
     assert accuracy >= 0.97 and brier <= 0.02
 
 
-def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark):
+def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, tmp_path):
     texts = {doc_id: made_up_text(doc_id) for doc_id in range(160)}
     texts |= {200: None, 201: "", 202: "word", 203: texts[0], 204: " ".join(prose(1, 150_000))}
     rows = [(doc_id, 1 - doc_id % 2) for doc_id in range(120)] + [(0, 1), (1, 1), (None, 0), (130, None), (999, 0)]
@@ -37,7 +38,8 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark):
     assert scores.keys() == texts.keys() and all(0 <= score <= 1 for score in scores.values())
     assert all((scores[doc_id] >= 0.5) == (doc_id % 2 == 0) for doc_id in range(120, 160))
     assert (scores[200], scores[203]) == pytest.approx((scores[201], scores[0]))
-    kept = keep_good(docs, model, 0.5)
+    save_quality(spark, model, f"{tmp_path}/model")
+    kept = keep_good(docs, load_quality(spark, f"{tmp_path}/model"), 0.5)
     assert kept.columns == docs.columns and set(by_id(kept)) == {key for key, score in scores.items() if score >= 0.5}
 
 
