@@ -19,6 +19,7 @@ from floortally.functions.predicates import is_carded, is_table_play
 from floortally.metrics.dimensions import of_named_patrons
 from floortally.operators.graphs import connected_components
 from floortally.operators.joins import broadcast_if_small, join_null_safe, look_up, union_all
+from floortally.operators.ordered import with_preceding
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.storage.workspace import materialize
 
@@ -47,13 +48,7 @@ def companion_groups(
     parties = materialize(_parties(seats, min_dates))
     leaders = parties.where("ptnid = leader").drop("ptnid")
     leading_seats = materialize(seats.join(parties.where("ptnid <> leader"), "ptnid", "left_anti"))
-    links = materialize(
-        _meetings(leading_seats, min_dates, crowd_size)
-        .groupBy("low", "high")
-        .agg(*named(dates="count(DISTINCT met_on)"))
-        .where(F.col("dates") >= min_dates)
-        .drop("dates")
-    )
+    links = materialize(_links(leading_seats, min_dates, crowd_size))
     companions = (
         links.selectExpr("stack(2, low, high, high, low) AS (asker, leader)")
         .join(leaders, "leader")
@@ -97,13 +92,18 @@ def _seats(play: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(seats: DataFrame, min_dates: int, crowd_size: int) -> DataFrame:
-    """All meetings of every two patrons who could be linked, as ``low``, ``high`` and ``met_on``."""
+def _links(seats: DataFrame, min_dates: int, crowd_size: int) -> DataFrame:
+    """Every two linked patrons, as ``low`` and ``high``."""
+
+    def often_enough(*meetings: DataFrame) -> DataFrame:
+        counted = union_all(meetings).groupBy("low", "high").agg(*named(dates="count(DISTINCT met_on)"))
+        return counted.where(F.col("dates") >= min_dates).drop("dates")
+
     sittings = seats.groupBy(*SITTING).agg(*named(crowd="count(*)", all_late="bool_and(late)"))
     crowds = materialize(sittings.where(F.col("crowd") > crowd_size))
     crowd_count = crowds.count()
     if crowd_count == 0:
-        return _in_small_sittings(seats)
+        return often_enough(_in_small_sittings(seats))
 
     crowds = broadcast_if_small(crowds, crowd_count)
     known = materialize(_in_small_sittings(join_null_safe(seats, crowds, SITTING, "left_anti")))
@@ -116,14 +116,8 @@ def _meetings(seats: DataFrame, min_dates: int, crowd_size: int) -> DataFrame:
     )
     attendance = materialize(crowded.groupBy("ptnid").agg(*habits))
     regulars = materialize(look_up(crowded, attendance.where(F.col("dates") >= min_dates), "ptnid", "inner"))
-    return union_all(
-        [
-            known,
-            _of_known_pairs(known, crowded, attendance),
-            _sharing_two_crowds(regulars.where("NOT ever_present")),
-            _with_the_ever_present(regulars, crowd_size),
-        ]
-    )
+    in_crowds = _of_known_pairs(known, crowded, attendance), _sharing_two_crowds(regulars.where("NOT ever_present"))
+    return often_enough(known, *in_crowds).union(_links_of_the_ever_present(regulars, min_dates)).distinct()
 
 
 def _in_small_sittings(seats: DataFrame) -> DataFrame:
@@ -154,12 +148,41 @@ def _sharing_two_crowds(seats: DataFrame) -> DataFrame:
     )
 
 
-def _with_the_ever_present(regulars: DataFrame, shard_size: int) -> DataFrame:
-    """Pair those who are in too many crowds to combine with the other regulars, a crowd at a time in shards."""
-    shards = f"crowd DIV {shard_size:d}"
-    one = _side(regulars.where("ever_present"), "one", f"explode(sequence(0, {shards} - 1)) AS shard")
-    other = _side(regulars, "other", f"pmod(xxhash64(ptnid), {shards}) AS shard", "ever_present")
-    return _met(one.join(other, [*SITTING, "shard"]).where("one < other OR NOT ever_present"))
+def _links_of_the_ever_present(regulars: DataFrame, min_dates: int) -> DataFrame:
+    """The links that crowds alone give those who are in too many of them to combine.
+
+    The regulars are numbered, and those whom a seat meets are the bits of a word for every 64 of them.
+    Dates are counted on whole words and only up to ``min_dates``, so a pair is named once it is a link.
+    """
+    by_table = regulars.groupBy("ptnid").agg(*named(first_table="min(devid)"))
+    numbers = materialize(with_preceding(by_table, [], ["first_table", "ptnid"], {"number": ("sum", "1L")}))
+    mark = f"IF(late, {plus_seconds('arrival', -MEETING_GAP_SECONDS)}, arrival) AS mark"
+    present = regulars.join(numbers, "ptnid").selectExpr(
+        *SITTING, "late", mark, "number DIV 64 AS word", "shiftleft(1L, int(number % 64)) AS bit"
+    )
+    asking = regulars.where("ever_present").selectExpr(*SITTING, "late", mark, "ptnid AS one", "0L AS bit")
+
+    # Seats of the first slot all meet, and a late one meets those of them whose mark is not before its own.
+    same_word = f"PARTITION BY {', '.join(SITTING)}, word"
+    early, late = (f"bit_or(IF({kind}, bit, 0L)) OVER ({same_word} {{}})".format for kind in ("NOT late", "late"))
+    so_far = "ORDER BY mark, late DESC"
+    met = f"IF(late, {early('')} ^ {early(so_far)}, {early('')} | {late(so_far)}) AS met"
+    # Element i of the tally has the bits that were set on more than i dates.
+    tally = f"""aggregate(collect_list(met), array_repeat(0L, {min_dates:d}),
+        (tally, met) -> transform(tally, (bits, i) -> bits | (met & coalesce(get(tally, i - 1), -1L))))"""
+    return (
+        union_all([present, look_up(asking, present.select(*SITTING, "word").distinct(), SITTING, "inner")])
+        .selectExpr("one", "word", "date(slot) AS met_on", met)
+        .where("one IS NOT NULL")
+        .groupBy("one", "word", "met_on")
+        .agg(*named(met="bit_or(met)"))
+        .groupBy("one", "word")
+        .agg(*named(linked=f"element_at({tally}, -1)"))
+        .where("linked <> 0")
+        .selectExpr("one", "word", "explode(filter(sequence(0, 63), bit -> getbit(linked, bit) = 1)) AS bit")
+        .join(numbers, F.expr("number = 64 * word + bit AND ptnid <> one"))
+        .selectExpr("least(one, ptnid) AS low", "greatest(one, ptnid) AS high")
+    )
 
 
 def _side(seats: DataFrame, side: str, *extra: str) -> DataFrame:

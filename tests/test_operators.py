@@ -108,3 +108,17 @@ def found_groups(request, spark, sample, awkward, tournaments):
 @pytest.mark.parametrize(("dataset", "crowd_size"), [("sample", 2), ("awkward", 1), ("awkward", 5), ("tournaments", 8)])
 def test_companions_do_not_depend_on_what_counts_as_a_crowd(request, found_groups, dataset, crowd_size):
     assert_same(found_groups[request.node.name].result(), run_sql(request.getfixturevalue(dataset), COMPANION_GROUPS))
+
+
+def test_companions_at_a_table_that_is_always_crowded(spark, tmp_path):
+    """More regulars than one word has bits, arriving on a grid that often puts them exactly five minutes apart."""
+    draw, evenings = Random(8), [datetime(2021, 6, day, 23, 50) for day in range(1, 5)]
+    sessions = [
+        session(0, evening + timedelta(seconds=100 * draw.randrange(-200, 200)), ptnid=card, devtypid=3)
+        for card in range(1, 151)
+        for evening in evenings * 4
+    ]
+    patrons = [{"ptnid": card, "lastname": "Ames"} for card in range(1, 151)]
+    location = write_tables(tmp_path, ratings=sessions, patrons=patrons)
+    found = companion_groups(**load_tables(spark, location, "ratings", "patrons"), crowd_size=4)
+    assert_same(found, run_sql(location, COMPANION_GROUPS))
