@@ -72,9 +72,12 @@ def bucketed(rows: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
-    """A function like ``stored`` whose tables are removed at the end of the block."""
-    with Folder(spark, shared_folder(spark)).scratch_child() as folder:
-        yield lambda rows: _write(rows, f"{folder.path}/{uuid4().hex}")
+    """A function like ``stored`` whose tables are removed at the end of the block, even if it fails."""
+    folder = Folder(spark, shared_folder(spark)).new_child()
+    try:
+        yield lambda rows: _write(rows, folder.new_child().path)
+    finally:
+        folder.remove()
 
 
 def part_count(spark: SparkSession, size: float, per_part: float) -> int:

@@ -23,8 +23,8 @@ SURROGATE_KEY_SETTING = "spark.floortally.surrogate.secret"
 PUBLIC_SURROGATE_KEY = "not a secret"
 
 TRAINING_RECIPE = Recipe(
-    source_domains={"src1": "reference", "src2": "reference", "src3": "books", "src4": "books", "src5": "books"},
-    domain_weights={"web": 65, "books": 20, "reference": 15},
+    source_domains={"src1": "curated", "src2": "curated", "src3": "books", "src4": "books", "src5": "books"},
+    domain_weights={"web": 65, "books": 20, "curated": 15},
     language_weights={"en": 10, "de": 3, "fr": 3, "es": 3},
     corpus_share=0.8,
     max_epochs=2,
