@@ -66,7 +66,7 @@ class OverdueSessions(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 24, **options):
         super().__init__(spark, folder, **options)
         self.grace_hours = grace_hours
-        by_session = by_id_range("ratingid", ids_per_range=1 << 30, partitions=256)
+        by_session = by_id_range("ratingid", ids_per_range=1 << 24, partitions=4096)
         self.result = self.table("overdue", OPEN_SESSIONS_SCHEMA, by_session)
         self._unfinished = self.table("unfinished", OPEN_SESSIONS_SCHEMA, by_session)
         self._clock = self.table("clock", "last_load timestamp_ntz", Partitioning("part", "0", "last_load"))
