@@ -33,7 +33,7 @@ from floortally.llm.ngrams import (
     shortened,
 )
 from floortally.llm.parcels import PARCELS, RECORDS_PER_PART, Columns, Route, in_lanes, pack, unpack
-from floortally.llm.vocabulary import START, Block, Corpus, Vocabulary, additive_scores, read_blocks
+from floortally.llm.vocabulary import START, UNKNOWN, Block, Corpus, Vocabulary, additive_scores, read_blocks
 from floortally.operators.joins import union_all
 
 CROWDS_PER_PART = 8
@@ -175,6 +175,8 @@ def _count(corpus: Corpus, length: int, route: Route, lower: Table | None, max_d
         return route.wrap(part, [*grams, counts])
 
     def add_up(parcels: pa.Table, lower_page: pa.Table | None) -> pa.Table:
+        if not len(parcels):
+            return pa.table({"ngrams": [b""], "counts_of_counts": [[0]]})[:0]
         *grams, counts = route.unwrap(parcels)
         grams, counts = counted(grams, counts)
         lower_counts, lower_totals = np.zeros_like(counts), np.ones_like(counts)
@@ -279,8 +281,12 @@ def _asker(table: Table, route: Route) -> Asker:
     def ask(grams: Columns, serials: np.ndarray) -> pa.RecordBatch:
         scattered = mix(serials)
         part = layout.part_of(grams) * lanes.parts + lanes.part_of(scattered)
-        # Any part can answer for a frequent n-gram, so its many questions go to all of them.
-        spread = np.flatnonzero(positions_in(frequent.value[0], keys_of(grams)) >= 0)
+        # Any part can answer for a frequent n-gram, for a context with an unknown word, and for an
+        # unknown word after a crowded context. Their many questions therefore go to all parts.
+        anywhere = positions_in(frequent.value[0], keys_of(grams)) >= 0
+        unknown = np.flatnonzero(grams[-1] == UNKNOWN)
+        anywhere[unknown] = positions_in(layout.crowded.value, context_keys([words[unknown] for words in grams])) >= 0
+        spread = np.flatnonzero(np.logical_or.reduce([anywhere, *(words == UNKNOWN for words in grams[:-1])]))
         part[spread] = route.part_of(scattered.take(spread))
         order = sort_order(part, grams[0])
         return route.wrap(part.take(order), [column.take(order) for column in (*grams, serials)])
@@ -304,7 +310,7 @@ def _answerer(table: Table, ask_lower: Asker | None, home: Route) -> Callable[[p
         factors[unseen] = np.where(crowd >= 0, of_crowds.value[1, crowd], weights[unseen])
 
         (charged,), units = counted([serials], np.rint(np.log10(factors) / SCORE_UNIT).astype(np.int64))
-        outputs = {True: home.wrap(home.part_of(mix(charged >> 10)), [charged, units])}
+        outputs = {True: home.wrap(home.part_of(mix(charged >> 6)), [charged, units])}
         if ask_lower:
             outputs[False] = ask_lower(shortened(grams), serials.take(unseen))
         return pa.Table.from_batches(

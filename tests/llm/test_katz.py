@@ -102,6 +102,13 @@ def test_saved_model_scores_another_corpus_with_copies_of_its_pages(spark, model
     assert [found[doc_id].score for doc_id in texts] == pytest.approx([*map(plain.score, texts.values())], rel=1e-8)
 
 
+def test_corpus_in_which_every_ngram_is_frequent(spark):
+    texts = {1: "a b", 2: None}
+    corpus = encode(untidy(spark, texts))
+    found, plain = by_id(score_documents(fit_katz(corpus, order=2), corpus)), PlainKatz([*texts.values()], 2)
+    assert [found[doc_id].score for doc_id in texts] == pytest.approx([*map(plain.score, texts.values())])
+
+
 @pytest.mark.parametrize("texts", [{}, {1: "never learnt"}], ids=["empty table", "nothing to learn from"])
 def test_without_training_text_every_token_is_the_unknown_word(spark, texts):
     corpus = encode(untidy(spark, texts), training=F.lit(None))
