@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     after a number of passes that grows with the logarithm of its size.
     """
 
-    def contract(edges: DataFrame) -> DataFrame:
+    def tighten(edges: DataFrame) -> DataFrame:
         parents = edges.groupBy("high").agg(*named(parent="min(low)"))
         lifted = look_up(look_up(edges, parents, "high"), parents.toDF("low", "above"), "low").selectExpr(
             "IF(low = parent, high, parent) AS one",
@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = named(low="least(one, other)", high="greatest(one, other)")
         return lifted.where("one <> other").groupBy(*ends).agg(*named(moved="bool_or(moved)"))
 
-    stars = repeat_until(edges.select("low", "high"), contract, lambda edges: edges.where("moved").isEmpty())
+    stars = repeat_until(edges.select("low", "high"), tighten, lambda edges: edges.where("moved").isEmpty())
     return stars.selectExpr("high AS node", "low AS component").union(stars.selectExpr("low", "low AS root").distinct())
 
 
