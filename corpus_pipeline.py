@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floortally.llm.decontamination import build_index, find_contamination
+from floortally.llm.decontamination import find_contamination
 from floortally.llm.frames import scratch, stored, without_ids
 from floortally.llm.jaccard_join import keep_one_per_class, similarity_classes
 from floortally.llm.lines import apply_bitmaps, keep_bitmaps
@@ -32,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more quotes the benchmark. The others stay unchanged."""
-    findings = find_contamination(build_index(docs), read_table(spark, sf_dir, "benchmark"))
+    findings = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return without_ids(docs, findings.where("contaminated"))
 
 
