@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from floortally.llm.chat import format_conversations
 from floortally.llm.chat_layouts import canonical_turns
-from floortally.llm.decontamination import build_index, find_contamination, remove_contamination
+from floortally.llm.decontamination import find_contamination, remove_contamination
 from floortally.llm.jaccard_join import keep_one_per_class, similarity_classes
 from floortally.llm.katz import fit_katz, score_documents
 from floortally.llm.lines import apply_bitmaps, keep_bitmaps
@@ -59,7 +59,7 @@ def _result(args: argparse.Namespace, table: Callable[[str], DataFrame]) -> Data
         case "near-copies":
             return keep_one_per_class(docs, similarity_classes(docs))
         case "decontaminate":
-            return remove_contamination(docs, find_contamination(build_index(docs), table("benchmark")))
+            return remove_contamination(docs, find_contamination(docs, table("benchmark")))
         case "score":
             corpus = encode(docs)
             return score_documents(fit_katz(corpus), corpus)

@@ -5,7 +5,7 @@ compared by a 64-bit hash. Shards are cut as the corpus is read, so its text is
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from floortally.functions.formulas import named
 from floortally.llm.arrays import by_text_size, changes, lists, merge_spans, ranges, runs, sort_order
 from floortally.llm.fm_index import BitVector, FMIndex
-from floortally.llm.frames import ids_and_texts, one_per_id, scratch, stored
+from floortally.llm.frames import collected, ids_and_texts, one_per_id, scratch, stored
 from floortally.llm.spans import SPANS, cut_spans, span_column
 from floortally.llm.words import LETTERS_AND_DIGITS, coded_words
 from floortally.operators.joins import union_all
@@ -39,20 +39,18 @@ _MERGED_SPANS = """
 
 def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row of binary arrays per shard of whole documents. Store it to test later benchmarks without the text."""
-    return ids_and_texts(one_per_id(docs)).mapInArrow(
-        lambda batches: map(_index_shard, by_text_size(batches, shard_bytes)),
-        ", ".join(f"{name} binary" for name in _INDEX_ARRAYS),
-    )
+    schema = ", ".join(f"{name} binary" for name in _INDEX_ARRAYS)
+    return ids_and_texts(one_per_id(docs)).mapInArrow(partial(_index_shards, shard_bytes=shard_bytes), schema)
 
 
 def find_contamination(
-    index: DataFrame,
+    docs: DataFrame,
     benchmark: DataFrame,
     window: int = 13,
     words_per_hit: int = 20,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
-    """Each indexed ``doc_id`` with ``n_words``, merged ``spans``, ``item_ids``, ``n_hit`` and ``contaminated``.
+    """Each ``doc_id`` with ``n_words``, merged ``spans``, ``item_ids``, ``n_hit`` and ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. Its phrases are every ``window`` consecutive words of
     an item, or the whole item if it is shorter; a null or wordless item has none. A word is hit if it
@@ -60,22 +58,19 @@ def find_contamination(
     ``words_per_hit`` is. The ids of the items found are listed once each, as sorted strings. Rows
     that share an item id are one item, and an item without an id hits words but is not listed.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, one at a time.
+    The benchmark is broadcast in blocks of about ``block_bytes``, one at a time. For a single block,
+    each shard is searched by the task that has just indexed it; for more, the index is stored.
     """
-    spark = index.sparkSession
-    items = benchmark.selectExpr("string(item_id) AS item_id", "text").where("text <> ''").distinct()
-    blocks = math.ceil(items.selectExpr("coalesce(sum(octet_length(text)), 1)").first()[0] / block_bytes)
-    with scratch(spark) as store:
-        if blocks > 1:
-            index, items = store(index), store(items)
-        hits = []
-        for block in range(blocks):
-            own = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
-            phrases = spark.sparkContext.broadcast(_phrases(own, window))
-            schema = f"doc_id long, n_words long, {SPANS}, item_ids array<string>"
-            hits.append(store(index.mapInArrow(partial(_search_shards, phrases=phrases), schema)))
-            phrases.unpersist()
-        return stored(_verdicts(union_all(hits), words_per_hit), "contamination")
+    blocks = _benchmark_blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        return _search(ids_and_texts(one_per_id(docs)), _index_shards, blocks, window, words_per_hit)
+    with scratch(docs.sparkSession) as store:
+        return _search(store(build_index(docs)), iter, blocks, window, words_per_hit)
+
+
+def search_index(index: DataFrame, benchmark: DataFrame, window: int = 13, words_per_hit: int = 20) -> DataFrame:
+    """Like ``find_contamination``, from the result of ``build_index`` instead of the documents."""
+    return _search(index, iter, _benchmark_blocks(benchmark, BENCHMARK_BLOCK_BYTES), window, words_per_hit)
 
 
 def remove_contamination(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -83,7 +78,30 @@ def remove_contamination(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return cut_spans(docs, findings.where("n_hit > 0"), LETTERS_AND_DIGITS)
 
 
-def _verdicts(hits: DataFrame, words_per_hit: int) -> DataFrame:
+def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    items = benchmark.selectExpr("string(item_id) AS item_id", "text").where("text <> ''").distinct()
+    blocks = math.ceil(items.selectExpr("coalesce(sum(octet_length(text)), 1)").first()[0] / block_bytes)
+    return [items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}") for block in range(blocks)]
+
+
+def _search(rows: DataFrame, as_index: Callable, blocks: list[DataFrame], window: int, words_per_hit: int) -> DataFrame:
+    """Search the shards that ``as_index`` makes of a task's batches, once for each block of the benchmark."""
+
+    def search(batches: Iterator[pa.RecordBatch], phrases: Broadcast) -> Iterator[pa.RecordBatch]:
+        for batch in as_index(batches):
+            for shard in zip(*batch.select(_INDEX_ARRAYS).columns):
+                yield _search_shard([np.frombuffer(array.as_py(), np.int64) for array in shard], phrases.value)
+
+    hits, schema = [], f"doc_id long, n_words long, {SPANS}, item_ids array<string>"
+    with scratch(rows.sparkSession) as store:
+        for block in blocks:
+            phrases = rows.sparkSession.sparkContext.broadcast(_phrases(collected(block), window))
+            hits.append(store(rows.mapInArrow(partial(search, phrases=phrases), schema)))
+            phrases.unpersist()
+        return stored(_findings(union_all(hits), words_per_hit), "contamination")
+
+
+def _findings(hits: DataFrame, words_per_hit: int) -> DataFrame:
     of_all_blocks = named(
         starts="sort_array(flatten(collect_list(spans.start)))",
         ends="sort_array(flatten(collect_list(spans.end)))",
@@ -98,6 +116,10 @@ def _verdicts(hits: DataFrame, words_per_hit: int) -> DataFrame:
     )
 
 
+def _index_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
+    return map(_index_shard, by_text_size(batches, shard_bytes))
+
+
 def _index_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
     codes, vocabulary, n_words = coded_words(shard, LETTERS_AND_DIGITS)
     # Each document ends in a symbol of its own, so that no match runs into the next one.
@@ -122,12 +144,6 @@ def _phrases(items: pa.Table, window: int) -> dict[str, np.ndarray]:
     }
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], phrases: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for shard in zip(*batch.select(_INDEX_ARRAYS).columns):
-            yield _search_shard([np.frombuffer(array.as_py(), np.int64) for array in shard], phrases.value)
-
-
 def _search_shard(arrays: list[np.ndarray], phrases: dict[str, np.ndarray]) -> pa.RecordBatch:
     doc_ids, n_words, vocabulary, tree, sampled, sampled_positions = arrays
     doc_starts = np.append(0, np.cumsum(n_words + 1))

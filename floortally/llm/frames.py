@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +16,10 @@ from floortally.storage.workspace import materialize_as_files, new_run_folder, s
 
 Store = Callable[[DataFrame], DataFrame]
 
+# Executors and their Python workers keep the buffers of the largest batch that they have seen.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "12000000"}
 # Once a result is stored, the shuffle files that led to it are of no further use.
-_WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = _SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -59,6 +62,12 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, new_run_folder(rows.sparkSession, label))
 
 
+def collected(rows: DataFrame) -> pa.Table:
+    """Fetch a result whose size is bounded."""
+    with session_settings(rows.sparkSession, _SMALL_BATCHES):
+        return rows.toArrow()
+
+
 def bucketed(rows: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
     """Like ``stored``, but the table can be joined or grouped by ``key`` without being shuffled."""
     spark, name = rows.sparkSession, f"floortally_{uuid4().hex}"

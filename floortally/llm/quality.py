@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from floortally.functions.formulas import named
 from floortally.llm.arrays import by_text_size, lists
-from floortally.llm.frames import ids_and_texts, one_per_id
+from floortally.llm.frames import collected, ids_and_texts, one_per_id
 from floortally.llm.network import Network, fit_network
 from floortally.llm.random_indexing import FEATURES, learn_word_vectors, pool
 
@@ -65,13 +65,9 @@ def fit_quality(
             features = lists(np.arange(len(batch) + 1) * FEATURES, pool(batch["text"], vectors.value).ravel())
             yield batch.select(["draw", "label"]).append_column("features", features)
 
-    examples = (
-        ids_and_texts(docs)
-        .join(F.broadcast(sample), "doc_id")
-        .mapInArrow(describe, "draw long, label double, features array<double>")
-        .toArrow()
-        .sort_by("draw")
-    )
+    labelled = ids_and_texts(docs).join(F.broadcast(sample), "doc_id")
+    described = labelled.mapInArrow(describe, "draw long, label double, features array<double>")
+    examples = collected(described).sort_by("draw")
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
     return QualityModel(vectors, fit_network(features, examples["label"].to_numpy(), seed))
 

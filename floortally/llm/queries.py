@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floortally.llm.chosen_path import ChosenPath
-from floortally.llm.decontamination import build_index, find_contamination
+from floortally.llm.decontamination import find_contamination
 from floortally.llm.frames import ids_and_texts
 from floortally.llm.jaccard_join import similarity_classes
 from floortally.llm.katz import fit_katz, score_documents
@@ -60,8 +60,8 @@ def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
     """Per document, the words that quote the benchmark, the items quoted, and whether that is too much."""
-    index = build_index(read_table(spark, location, "documents"))
-    return find_contamination(index, read_table(spark, location, "benchmark"), window=13).selectExpr(
+    docs = read_table(spark, location, "documents")
+    return find_contamination(docs, read_table(spark, location, "benchmark"), window=13).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

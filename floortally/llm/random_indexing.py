@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.llm.arrays import by_text_size, changes, lists, mix, runs
-from floortally.llm.frames import ids_and_texts
+from floortally.llm.frames import collected, ids_and_texts
 from floortally.llm.words import VERBATIM, Words
 
 DIMENSIONS = 32
@@ -41,7 +41,7 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     """A vector per slot: its index vector plus the direction in which its context differs from the average one."""
     totals = F.array(*(F.sum(F.col("context")[dimension]) for dimension in range(DIMENSIONS)))
     of_tasks = ids_and_texts(docs).mapInArrow(_context_sums, "slot long, context array<long>")
-    summed = of_tasks.groupBy("slot").agg(totals.alias("context")).toArrow()
+    summed = collected(of_tasks.groupBy("slot").agg(totals.alias("context")))
 
     contexts, slots = np.zeros((SLOTS, DIMENSIONS)), summed["slot"].to_numpy()
     contexts[slots] = summed["context"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from floortally.llm.decontamination import build_index, find_contamination, remove_contamination
+from floortally.llm.decontamination import build_index, find_contamination, remove_contamination, search_index
 from tests.llm.corpora import by_id, prose, untidy
 
 QUESTION = [f"q{number}" for number in range(30)]
@@ -52,10 +52,17 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string").coalesce(1)
 
 
-@pytest.mark.parametrize("shard_bytes, block_bytes", [(1 << 22, 1 << 20), (300, 100)])
-def test_findings_match_brute_force(spark, shard_bytes, block_bytes):
+@pytest.mark.parametrize(
+    "find",
+    [
+        pytest.param(find_contamination, id="at once"),
+        pytest.param(lambda docs, items: find_contamination(docs, items, block_bytes=100), id="benchmark in blocks"),
+        pytest.param(lambda docs, items: search_index(build_index(docs, 300), items), id="index of tiny shards"),
+    ],
+)
+def test_findings_match_brute_force(spark, find):
     docs = untidy(spark, TEXTS)
-    findings = find_contamination(build_index(docs, shard_bytes), benchmark(spark, ITEMS), block_bytes=block_bytes)
+    findings = find(docs, benchmark(spark, ITEMS))
     found = by_id(findings)
     assert {
         doc_id: (row.n_words, {at for span in row.spans for at in range(*span)}, *row[3:])
@@ -67,6 +74,6 @@ def test_findings_match_brute_force(spark, shard_bytes, block_bytes):
 
 
 def test_either_table_may_be_empty(spark):
-    assert find_contamination(build_index(untidy(spark, {})), benchmark(spark, ITEMS)).count() == 0
-    untested = find_contamination(build_index(untidy(spark, {1: "a b", 2: None})), benchmark(spark, []))
+    assert find_contamination(untidy(spark, {}), benchmark(spark, ITEMS)).count() == 0
+    untested = find_contamination(untidy(spark, {1: "a b", 2: None}), benchmark(spark, []))
     assert by_id(untested) == {1: (1, 2, [], [], 0, False), 2: (2, 0, [], [], 0, False)}
