@@ -17,7 +17,7 @@ from floortally.storage.workspace import materialize_as_files, new_run_folder, s
 Store = Callable[[DataFrame], DataFrame]
 
 # Executors and their Python workers keep the buffers of the largest batch that they have seen.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "12000000"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6000000"}
 # Once a result is stored, the shuffle files that led to it are of no further use.
 _WHILE_STORING = _SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -89,6 +89,12 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         folder.remove()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give results that the caller computes later the small batches too, unless the session has its own size."""
+    for key, value in _SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def part_count(spark: SparkSession, size: float, per_part: float) -> int:
     """Into how many parts to cut work so that each fits in a task and no core is idle."""
     return max(math.ceil(size / per_part), spark.sparkContext.defaultParallelism)

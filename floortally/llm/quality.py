@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from floortally.functions.formulas import named
 from floortally.llm.arrays import by_text_size, lists
-from floortally.llm.frames import collected, ids_and_texts, one_per_id
+from floortally.llm.frames import collected, ids_and_texts, one_per_id, prefer_small_batches
 from floortally.llm.network import Network, fit_network
 from floortally.llm.random_indexing import FEATURES, learn_word_vectors, pool
 
@@ -74,9 +74,11 @@ def fit_quality(
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Each ``doc_id`` with its ``score`` from 0 to 1."""
+    prefer_small_batches(docs.sparkSession)
     return one_per_id(docs).select("doc_id", model.score(F.col("text")).alias("score"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
     """The documents that score at least so much, with all their columns. No text is shuffled."""
+    prefer_small_batches(docs.sparkSession)
     return one_per_id(docs).where(model.score(F.col("text")) >= min_score)
