@@ -10,13 +10,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.functions.formulas import named
 from floortally.llm.arrays import by_text_size, mix, whole_groups
 from floortally.llm.chosen_path import ChosenPath, candidate_edges
 from floortally.llm.frames import Store, ids_and_texts, one_per_id, scratch, stored, without_ids
+from floortally.llm.large_clusters import cut_apart, mark_cores
 from floortally.llm.shingles import components, shingle_sets, similar, sketches
 from floortally.operators.graphs import connected_components
 from floortally.operators.joins import broadcast_if_small, look_up
@@ -24,7 +25,6 @@ from floortally.operators.joins import broadcast_if_small, look_up
 SETS_PER_BLOCK = 1000
 # A set with this many shingles takes the room of one more in its block.
 _SHINGLES_PER_PLACE = 1000
-_SETS_PER_CENTRE = 9
 
 _FINGERPRINT = ["digest_high", "digest_low"]
 _TILE = ["cluster", "left_block", "right_block"]
@@ -109,7 +109,7 @@ def _exact_links(members: DataFrame, width: int, threshold: Fraction, store: Sto
     if large.isEmpty():
         return compare(in_one_tile)
 
-    large = store(_mark_cores(large, width, threshold))
+    large = _with_cores(large, width, threshold, store)
     core = large.where("core")
     cores = core.groupBy("cluster").agg(*named(class_id="min(set_id)", documents="sum(copies)"))
     in_core = look_up(core, cores, "cluster").selectExpr("set_id", "class_id", "documents - copies AS links")
@@ -119,35 +119,16 @@ def _exact_links(members: DataFrame, width: int, threshold: Fraction, store: Sto
     return compare(in_one_tile).unionByName(totals.join(classes.toDF("set_id", "class_id"), "set_id"))
 
 
-def _mark_cores(members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Mark as ``core`` the sets within half the linking distance of their cluster's centre.
-
-    Jaccard distance is a metric, so all of them are linked to each other without being compared. Any
-    centre gives the same links; the shingles that most of a few members have give a large core.
-    """
-    near = (1 + threshold) / 2
-
-    @F.arrow_udf("binary")
-    def centre_of(samples: pa.Array) -> pa.Array:
-        centres = []
-        for sample in samples:
-            shingles, holders = np.unique(np.concatenate(shingle_sets(sample.values, width)), return_counts=True)
-            centres.append(shingles[2 * holders > len(sample)].tobytes())
-        return pa.array(centres, pa.binary())
-
-    @F.arrow_udf("boolean")
-    def is_near(texts: pa.Array, centres: pa.Array) -> pa.Array:
-        verdicts = []
-        for own, packed in zip(shingle_sets(texts, width), centres):
-            centre = np.frombuffer(packed.as_py(), np.uint64)
-            overlap = len(np.intersect1d(own, centre, assume_unique=True))
-            verdicts.append(overlap >= near * (len(own) + len(centre) - overlap))
-        return pa.array(verdicts, pa.bool_())
-
-    drawn = F.row_number().over(Window.partitionBy("cluster").orderBy(F.xxhash64("set_id")))
-    samples = members.withColumn("drawn", drawn).where(f"drawn <= {_SETS_PER_CENTRE}")
-    centres = samples.groupBy("cluster").agg(centre_of(F.collect_list("text")).alias("centre"))
-    return look_up(members, centres, "cluster").withColumn("core", is_near("text", "centre")).drop("centre")
+def _with_cores(members: DataFrame, width: int, threshold: Fraction, store: Store) -> DataFrame:
+    """Mark each cluster's core. One with more than a block outside it is cut apart, and its pieces get their own."""
+    marked = store(mark_cores(members, width, threshold))
+    loose = store(marked.where("NOT core").groupBy("cluster").agg(*named(room="sum(room)")).where("room > 1"))
+    n_loose = loose.count()
+    if not n_loose:
+        return marked
+    loose = broadcast_if_small(loose.select("cluster"), n_loose)
+    pieces = cut_apart(marked.join(loose, "cluster", "left_semi"), width, threshold, store)
+    return marked.join(loose, "cluster", "left_anti").unionByName(store(mark_cores(pieces, width, threshold)))
 
 
 def _tiled(members: DataFrame) -> DataFrame:

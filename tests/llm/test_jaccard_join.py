@@ -1,11 +1,14 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from floortally.llm.chosen_path import ChosenPath
+from floortally.llm.frames import scratch
 from floortally.llm.jaccard_join import keep_one_per_class, similarity_classes
+from floortally.llm.large_clusters import cut_apart, leading_shingles
 from floortally.llm.shingles import SKETCH_SIZE
 from tests.llm.corpora import Texts, by_id, prose, untidy
 
@@ -63,6 +66,30 @@ def test_classes_and_links_match_brute_force(spark, options):
     assert kept.columns == docs.columns and set(by_id(kept)) == {row[1] for row in expected.values()}
 
 
+def test_texts_that_only_share_a_template_are_not_compared(spark):
+    def filled(seed: int, length: int) -> str:
+        return " ".join(NUMBERED + [f"own{seed}x{at}" for at in range(length)])
+
+    texts = {number: filled(number, 30 + number) for number in range(60)}
+    texts |= {100: filled(5, 40), 101: filled(5, 33), 102: filled(50, 70)}
+    members = spark.createDataFrame(texts.items(), "set_id long, text string").selectExpr("0L AS cluster", "*")
+    with scratch(spark) as store:
+        pieces = cut_apart(members.coalesce(2), 5, Fraction(4, 5), store).select("set_id", "cluster").collect()
+    linked = {doc_id: class_id for doc_id, class_id, links in brute_force(texts).values() if links}
+    assert dict(pieces) == linked == {5: 5, 100: 5, 101: 5, 50: 50, 102: 50}
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_linked_sets_share_a_leading_shingle_whatever_the_centre(threshold):
+    draw, universe = np.random.default_rng(0), np.arange(1, 13, dtype=np.uint64)
+    for shares in draw.uniform([0.6, 0.6, 0], 1, (4000, 3)):
+        one, other, centre = (universe[draw.random(len(universe)) < share] for share in shares)
+        if len(np.intersect1d(one, other)) >= threshold * len(np.union1d(one, other)):
+            smaller, larger = sorted([one, other], key=len)
+            leading, early = leading_shingles(smaller, centre, threshold)
+            assert np.isin(leading[early], leading_shingles(larger, centre, threshold)[0]).any()
+
+
 def test_runs_reach_the_recall_at_the_threshold_and_the_greatest_depth():
     search, draw, pairs = ChosenPath(recall=0.95), np.random.default_rng(0), 3000
     # Against a sketch of zeros, a pair stays together wherever its other sketch is zero too.
