@@ -15,7 +15,9 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος".split(),
 }
+LISTED_NAMES = {name.lower(): group for group, names in GIVEN_NAMES.items() for name in names}
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
+NAME_CUES = ("Dear", "Name:", "Author:", "Signed-off-by:", "name is", "Name ist", "m'appelle", "llamo", "зовут")
 SECRET_LABELS = ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey", "access_key")
 SECRET_PREFIXES = ("AKIA", "ASIA", "ghp_", "sk-", "xoxb-")
 
@@ -25,6 +27,7 @@ _CAPITALISED = "[A-ZÀ-ÖØ-ÞΆ-ΫЁА-Я][a-zß-öø-žά-ώа-яё]+"
 _FAMILY_NAME = rf"(?:O'|Ma?c)?{_CAPITALISED}(?:-{_CAPITALISED})?"
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
+_NAME_CUE = "|".join(NAME_CUES)
 _SECRET_LABEL = rf"""(?i:{"|".join(SECRET_LABELS)})["']? ?[=:]"""
 _SECRET_PREFIX = "|".join(SECRET_PREFIXES)
 
@@ -45,12 +48,26 @@ _PATTERNS = [
         ("phone", r"(?<!\w)\+(?:[17]|\d{3}(?=[ -])|\d{2})[ -]?(\d(?:[ -]?\d){6,11})(?!\d)"),
     )
 ]
-_FULL_NAME = re.compile(rf"\b({_GIVEN_NAME})(?: [A-Z]\.| ({_GIVEN_NAME}))? (?!\1\b)({_FAMILY_NAME})\b")
-_TITLED_NAME = re.compile(rf"\b{_TITLE} ({_FAMILY_NAME})\b")
+_NAME_WORD = rf"(?!{_TITLE}\b){_FAMILY_NAME}\b"
+_PARTICLE = "(?: (?:van der|van|von|de la|del|de|di|da))?"
+# The groups of each pattern are a given, a middle and a family name, of which the first two may be absent.
+_PEOPLE = [
+    re.compile(pattern)
+    for pattern in (
+        rf"\b({_GIVEN_NAME})(?: [A-Z]\.| ({_GIVEN_NAME}))? (?!\1\b)({_NAME_WORD})",
+        rf"\b(?:{_TITLE}|{_NAME_CUE}) ({_NAME_WORD})(?: [A-Z]\.| ({_NAME_WORD}))?{_PARTICLE} (?!\1\b)({_NAME_WORD})",
+        rf"\b{_TITLE}()()(?: [A-Z]\.)*{_PARTICLE} ({_NAME_WORD})",
+    )
+]
 _ANY_NAME = re.compile(rf"\b{_FAMILY_NAME}\b")
+_ANY_FULL_NAME = re.compile(rf"\b({_FAMILY_NAME})(?= ({_FAMILY_NAME})\b)")
+_NAME_IN_ADDRESS = re.compile(r"([^\W\d_]+)[._]([^\W\d_]+)\d*@")
 
 # Every line with an entity matches this pattern, which an automaton can check at scan speed.
-SUSPECT = rf"[0-9@]|[A-Fa-f]:[:A-Fa-f]|{_SECRET_PREFIX}|{_SECRET_LABEL}|(?:{_GIVEN_NAME}|{_TITLE}) \p{{Lu}}"
+SUSPECT = (
+    rf"[0-9@]|[A-Fa-f]:[:A-Fa-f]|{_SECRET_PREFIX}|{_SECRET_LABEL}"
+    rf"|(?:{_GIVEN_NAME}|{_TITLE}{_PARTICLE}|{_NAME_CUE}) \p{{Lu}}"
+)
 
 NUMBER_KINDS = ("phone", "card", "national_id", "iban")
 
@@ -67,8 +84,9 @@ class Mention(NamedTuple):
 def find_mentions(text: str, suspect_lines: Iterable[tuple[int, int]]) -> list[Mention]:
     """The entities in the given spans of a text, in order and without overlaps.
 
-    A person is a known given name or a title before a capitalised word. Once a text has introduced
-    someone, their given or family name counts wherever it stands alone in that text.
+    A person is a known given name or a title before a capitalised word, or two such words that follow
+    a cue like "Dear" or spell an e-mail address of the text. Once a text has introduced someone,
+    their given or family name counts wherever it stands alone in that text.
     """
     mentions, taken = [], bytearray(len(text))
 
@@ -81,11 +99,16 @@ def find_mentions(text: str, suspect_lines: Iterable[tuple[int, int]]) -> list[M
         for kind, pattern in _PATTERNS:
             for match in pattern.finditer(text, *line):
                 claim(kind, *match.span(1))
-        for match in _FULL_NAME.finditer(text, *line):
+        for match in (match for pattern in _PEOPLE for match in pattern.finditer(text, *line)):
             for group, kind in enumerate(("given_name", "given_name", "family_name"), 1):
                 claim(kind, *match.span(group))
-        for match in _TITLED_NAME.finditer(text, *line):
-            claim("family_name", *match.span(1))
+
+    addresses = (_NAME_IN_ADDRESS.match(identity) for _, _, kind, identity in mentions if kind == "email")
+    addressed = {match.groups() for match in addresses if match}
+    for match in _ANY_FULL_NAME.finditer(text) if addressed else ():
+        if (match[1].lower(), match[2].lower()) in addressed:
+            claim("given_name", *match.span(1))
+            claim("family_name", *match.span(2))
 
     introduced = {text[start:end]: kind for start, end, kind, _ in mentions if kind.endswith("_name")}
     for match in _ANY_NAME.finditer(text) if introduced else ():

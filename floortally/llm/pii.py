@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floortally.functions.formulas import named
-from floortally.llm.entities import SUSPECT, find_mentions
+from floortally.llm.entities import LISTED_NAMES, SUSPECT, find_mentions
 from floortally.llm.frames import Store, one_per_id, scratch, stored
 from floortally.llm.surrogates import propose, written_like
 
@@ -22,8 +22,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     Names, e-mail and network addresses, phone, card, account and national numbers and secrets are
     replaced. An entity gets the same surrogate in all documents, however it is punctuated, and no
-    two entities get the same. Apart from given names, which trade places within their script and
-    gender, no surrogate equals a real entity of the corpus. The result depends on the ``key`` and the
+    two entities get the same. Apart from listed given names, which trade places within their script
+    and gender, no surrogate equals a real entity of its kind. The result depends on the ``key`` and the
     corpus alone. A text without entities, null or empty ones included, comes back as it is.
 
     Texts that a quick scan clears are neither stored nor shuffled. The working tables, which hold
@@ -54,11 +54,14 @@ def assign_surrogates(entities: DataFrame, key: bytes, store: Store) -> DataFram
     """Give each distinct ``kind`` and ``identity`` a ``surrogate`` of its own.
 
     In each round the entities without one propose a value. A proposal fails if it is a real value,
-    was given out earlier, or is also made by a smaller identity; those entities try again.
+    was given out earlier, or is also made by a smaller identity; those entities try again. Listed
+    given names are reserved for each other, and their proposals never clash.
     """
     value = ["kind", "surrogate"]
     first_to_ask = F.row_number().over(Window.partitionBy(*value).orderBy("identity")) == 1
-    real = entities.where("kind <> 'given_name'").selectExpr("kind", "identity AS surrogate")
+    reserved = (F.col("kind") == "given_name") & F.col("surrogate").isin(*LISTED_NAMES)
+    granted = F.when(reserved, F.col("identity").isin(*LISTED_NAMES)).otherwise(F.isnull("taken") & first_to_ask)
+    real = entities.selectExpr("kind", "identity AS surrogate")
     pending, assigned = entities, entities.limit(0).withColumn("surrogate", F.col("identity"))
 
     @F.arrow_udf("string")
@@ -71,7 +74,7 @@ def assign_surrogates(entities: DataFrame, key: bytes, store: Store) -> DataFram
         proposals = store(
             pending.withColumn("surrogate", proposal(*_ENTITY, F.lit(attempt)))
             .join(taken, value, "left")
-            .select(*_ENTITY, "surrogate", (F.isnull("taken") & first_to_ask).alias("granted"))
+            .select(*_ENTITY, "surrogate", granted.alias("granted"))
         )
         assigned = assigned.unionByName(proposals.where("granted").drop("granted"))
         pending = proposals.where("NOT granted").select(*_ENTITY)

@@ -2,12 +2,13 @@
 
 import hashlib
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
 from itertools import zip_longest
 
-from floortally.llm.entities import GIVEN_NAMES, NUMBER_KINDS, SECRET_PREFIXES
+from floortally.llm.entities import GIVEN_NAMES, LISTED_NAMES, NUMBER_KINDS, SECRET_PREFIXES
 
 ATTEMPTS_IN_FORMAT = 8
 
@@ -15,8 +16,11 @@ ATTEMPTS_IN_FORMAT = 8
 _CLASSES = (string.digits, "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуя", "бвгдзклмнпрстфхш", "αεηιουω", "βγδθκλμνπρστφχ")
 _SCRIPT_VOWELS = {"LATIN": "aeiou", "CYRILLIC": "аеиоуя", "GREEK": "αεηιουω"}
 _HEX_DIGITS = "0123456789abcdef"
-# Endings of family names that show their bearer's gender.
-_GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ova eva ska ov ev ski ος ης ας ου η".split()
+# Endings of names that show their bearer's gender.
+_GENDERED_ENDINGS = {
+    "given_name": "ette ine a e o us а я ий ος ης ας α η".split(),
+    "family_name": "ова ева ина ская ов ев ин ский ova eva ska ov ev ski ος ης ας ου η".split(),
+}
 
 
 class _Dice:
@@ -35,12 +39,15 @@ def propose(key: bytes, kind: str, identity: str, attempt: int = 0) -> str:
     """A surrogate identity of the same kind, script and shape. Each attempt gives another.
 
     A format may have too few values for all its entities, so attempts from ``ATTEMPTS_IN_FORMAT``
-    on grow longer. A given name moves a keyed number of places along its list, which no two share.
+    on grow longer. A listed given name becomes the next in a keyed shuffle of its list. The first
+    attempt at an e-mail address spells any names in it as the first attempts at those names do.
     """
-    if kind == "given_name":
+    if kind == "given_name" and identity in LISTED_NAMES:
         return _next_given_name(key, identity)
+    if kind.endswith("_name"):
+        return _invented_name(key, kind, identity, attempt)
     dice = _Dice(key, kind, identity, attempt)
-    growth = max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0)
+    growth = _growth(attempt)
 
     def scrambled(value: str) -> str:
         filler = next(filter(str.isalnum, value), "0")
@@ -49,7 +56,8 @@ def propose(key: bytes, kind: str, identity: str, attempt: int = 0) -> str:
     if kind == "email":
         user, _, host = identity.rpartition("@")
         domain, _, top_level = host.rpartition(".")
-        return f"{scrambled(user)}@{_scramble(_Dice(key, 'host', host), domain)}.{top_level}"
+        user = scrambled(user) if attempt else _mailbox(key, dice, user)
+        return f"{user}@{_scramble(_Dice(key, 'host', host), domain)}.{top_level}"
     if kind == "ipv4":
         by_digits = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
         octets = (range(128 << growth) if growth else by_digits[len(octet)] for octet in identity.split("."))
@@ -60,9 +68,6 @@ def propose(key: bytes, kind: str, identity: str, attempt: int = 0) -> str:
     if kind == "iban":
         country, account = identity[:2], scrambled(identity[4:])
         return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
-    if kind == "family_name":
-        ending = next((ending for ending in _GENDERED_ENDINGS if identity[1:].endswith(ending)), "")
-        return scrambled(identity.removesuffix(ending)) + ending
     prefix = next((prefix for prefix in SECRET_PREFIXES if identity.startswith(prefix)), "")
     return prefix + scrambled(identity.removeprefix(prefix))
 
@@ -88,9 +93,31 @@ def iban_remainder(iban: str) -> int:
 
 
 def _next_given_name(key: bytes, identity: str) -> str:
-    group, names = next(entry for entry in GIVEN_NAMES.items() if identity.capitalize() in entry[1])
-    step = _Dice(key, "given_name", group).choose(range(1, len(names)))
-    return names[(names.index(identity.capitalize()) + step) % len(names)].lower()
+    listed = (name.lower() for name in GIVEN_NAMES[LISTED_NAMES[identity]])
+    names = sorted(listed, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+    return names[(names.index(identity) + 1) % len(names)]
+
+
+def _invented_name(key: bytes, kind: str, identity: str, attempt: int) -> str:
+    """A new stem before the name's own gendered ending, so that the names of relatives still share a stem."""
+    ending = next((ending for ending in _GENDERED_ENDINGS[kind] if identity[1:].endswith(ending)), "")
+    stem = identity.removesuffix(ending)
+    return _scramble(_Dice(key, kind, stem, attempt), stem + stem[0] * _growth(attempt)) + ending
+
+
+def _mailbox(key: bytes, dice: _Dice, user: str) -> str:
+    """The first of several words is taken for a given name, as is a listed one, and the others for family names."""
+    pieces = re.split(r"([^\W\d_]+)", user)
+    for at in range(1, len(pieces), 2):
+        given = pieces[at] in LISTED_NAMES or (at == 1 and len(pieces) > 3)
+        pieces[at] = propose(key, "given_name" if given else "family_name", pieces[at])
+    pieces[::2] = [_scramble(dice, between) for between in pieces[::2]]
+    mailbox = "".join(pieces)
+    return unicodedata.normalize("NFD", mailbox).encode("ascii", "ignore").decode() if user.isascii() else mailbox
+
+
+def _growth(attempt: int) -> int:
+    return max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0)
 
 
 def _scramble(dice: _Dice, value: str, hexadecimal: bool = False) -> str:
