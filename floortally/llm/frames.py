@@ -69,8 +69,12 @@ def collected(rows: DataFrame) -> pa.Table:
 
 
 def bucketed(rows: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
-    """Like ``stored``, but the table can be joined or grouped by ``key`` without being shuffled."""
+    """Like ``stored``, but the table can be joined or grouped by ``key`` without being shuffled.
+
+    If Spark allows fewer buckets than are asked for, more keys share each one.
+    """
     spark, name = rows.sparkSession, f"floortally_{uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     with session_settings(spark, _WHILE_STORING):
         rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=new_run_folder(spark, label))
     table = spark.table(name)

@@ -4,9 +4,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pytest
 
 from floortally.llm.frames import bucketed, one_per_id, scratch
 from floortally.llm.parcels import PARCELS, Route
+from floortally.session import session_settings
 
 
 def test_rows_that_share_an_id_become_the_one_with_the_greatest_text(spark):
@@ -22,8 +24,10 @@ def test_scratch_tables_are_removed_afterwards(spark):
     assert not any(file.exists() for file in files)
 
 
-def test_bucketed_table_is_grouped_without_a_shuffle(spark):
-    counts = bucketed(spark.range(20), "id", 3, "numbers").groupBy("id").count()
+@pytest.mark.parametrize("buckets", [3, 20], ids=["few buckets", "more than Spark allows"])
+def test_bucketed_table_is_grouped_without_a_shuffle(spark, buckets):
+    with session_settings(spark, {"spark.sql.sources.bucketing.maxBuckets": "5"}):
+        counts = bucketed(spark.range(20), "id", buckets, "numbers").groupBy("id").count()
     assert len(counts.collect()) == 20
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
 
