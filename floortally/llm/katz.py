@@ -6,8 +6,8 @@ which makes each context's probabilities add up to 1. What the single words leav
 word. Nothing is pruned.
 
 The n-grams of a context live in one part. The exception are contexts so frequent that they would
-crowd it: theirs are spread over all parts. A part's worth of tokens can hold only ``CROWDS_PER_PART``
-of those, which bounds their list, and only that list is collected and broadcast.
+crowd it: theirs are spread over all parts. Only the list of those is collected and broadcast. A crowd
+has more than one in ``max_crowds`` of all tokens, so the list is shorter than that at any corpus size.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -37,6 +37,7 @@ from floortally.llm.vocabulary import START, UNKNOWN, Block, Corpus, Vocabulary,
 from floortally.operators.joins import union_all
 
 CROWDS_PER_PART = 8
+MAX_CROWDS = 2_000_000
 # Log probabilities are added as whole multiples of this, so that the order of the tasks cannot change a sum.
 SCORE_UNIT = 2.0**-30
 
@@ -87,17 +88,22 @@ class KatzModel:
 
 
 def fit_katz(
-    corpus: Corpus, order: int = 3, max_discounted: int = 5, records_per_part: int = RECORDS_PER_PART
+    corpus: Corpus,
+    order: int = 3,
+    max_discounted: int = 5,
+    records_per_part: int = RECORDS_PER_PART,
+    max_crowds: int = MAX_CROWDS,
 ) -> KatzModel:
     """Learn from the corpus's training documents. Counts above ``max_discounted`` are taken as they are.
 
     A context in which nothing is discounted counts as seen once more, so that no text is impossible.
+    ``records_per_part`` and ``max_crowds`` decide where n-grams are kept, and change no probability.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     spark, tables = corpus.blocks.sparkSession, []
     route = Route(part_count(spark, corpus.n_tokens, records_per_part))
-    crowd_size = corpus.n_tokens / (route.parts * CROWDS_PER_PART)
+    crowd_size = corpus.n_tokens / min(route.parts * CROWDS_PER_PART, max_crowds)
     for length in range(1, order + 1):
         lower = tables[-1] if tables else None
         openings = context_keys([np.array([START])] * length)

@@ -86,6 +86,13 @@ def test_scores_match_the_plain_recursion(corpus, model):
         assert found[doc_id][4:] == pytest.approx((base, plain.score(text)), rel=1e-8)
 
 
+def test_a_bound_on_the_broadcast_crowds_changes_no_score(corpus, model):
+    bounded = fit_katz(corpus, order=2, records_per_part=4000, max_crowds=20)
+    assert len(bounded.tables[0].frequent.value[0]) < min(len(model.tables[0].frequent.value[0]), 20)
+    found, plain = by_id(score_documents(bounded, corpus)), PlainKatz(TRAINING, 2)
+    assert [found[doc_id].score for doc_id in TEXTS] == pytest.approx([*map(plain.score, TEXTS.values())], rel=1e-8)
+
+
 def test_probabilities_of_every_context_add_up_to_one():
     plain = PlainKatz(TRAINING, 3)
     words = [*plain.seen[()], "unknown"]
