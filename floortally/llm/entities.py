@@ -19,7 +19,9 @@ LISTED_NAMES = {name.lower(): group for group, names in GIVEN_NAMES.items() for
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
 NAME_CUES = ("Dear", "Name:", "Author:", "Signed-off-by:", "name is", "Name ist", "m'appelle", "llamo", "зовут")
 SECRET_LABELS = ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey", "access_key")
-SECRET_PREFIXES = ("AKIA", "ASIA", "ghp_", "sk-", "xoxb-")
+SECRET_PREFIXES = ("AIza", "AKIA", "ASIA", "gho_", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
+# An opening brace and quote in Base64, as a JSON web token begins.
+WEB_TOKEN_PREFIX = "eyJ"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
@@ -30,15 +32,21 @@ _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 _NAME_CUE = "|".join(NAME_CUES)
 _SECRET_LABEL = rf"""(?i:{"|".join(SECRET_LABELS)})["']? ?[=:]"""
 _SECRET_PREFIX = "|".join(SECRET_PREFIXES)
+_BASE64 = "[A-Za-z0-9+/=]"
+_TOKEN_PART = "[A-Za-z0-9_-]"
+_KEY_HEADER = "PRIVATE KEY-----"
 
 # The first group of a pattern is the entity. Where matches overlap, the earlier pattern wins.
 _PATTERNS = [
     (kind, re.compile(pattern.replace(r"\d", "[0-9]")))
     for kind, pattern in (
+        ("secret", r"://[^\s:/@]{0,99}:([^\s/@?#]+)@"),
+        ("secret", rf"(?<![\w-])({WEB_TOKEN_PREFIX}{_TOKEN_PART}{{8,}}(?:\.{_TOKEN_PART}{{8,}}){{2}})"),
         ("email", r"(?<![\w.+-])([\w.+-]+@(?:[\w-]+\.)+[^\W0-9_]{2,})"),
         ("secret", rf"\b((?:{_SECRET_PREFIX})[A-Za-z0-9_-]{{16,}})"),
         ("secret", rf"""{_SECRET_LABEL} ?["']([^\s"']{{6,}})"""),
         ("secret", rf"""{_SECRET_LABEL}(?:(?<==) ?| ?(?=\S{{0,99}}\d))([^\s"',;]{{5,}}[^\W_])"""),
+        ("secret", r"\bBearer (?=\S{0,99}\d)([A-Za-z0-9_.~+/-]{15,}[A-Za-z0-9])"),
         ("iban", r"\b([A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?)\b"),
         ("card", r"(?<![\w+])(?<!\d\.)(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"),
         ("ipv4", rf"(?<!\d)(?<!\d\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)"),
@@ -48,6 +56,11 @@ _PATTERNS = [
         ("phone", r"(?<!\w)\+(?:[17]|\d{3}(?=[ -])|\d{2})[ -]?(\d(?:[ -]?\d){6,11})(?!\d)"),
     )
 ]
+# The lines of a key follow its header. A short last one counts only if the footer follows it.
+_PRIVATE_KEY = re.compile(
+    rf"-----BEGIN [A-Z ]{{0,20}}{_KEY_HEADER}\s+"
+    rf"({_BASE64}{{24,}}(?:\s+{_BASE64}{{24,}})*(?:\s+{_BASE64}+(?=\s+-----END))?)"
+)
 _NAME_WORD = rf"(?!{_TITLE}\b){_FAMILY_NAME}\b"
 _PARTICLE = "(?: (?:van der|van|von|de la|del|de|di|da))?"
 # The groups of each pattern are a given, a middle and a family name, of which the first two may be absent.
@@ -63,9 +76,9 @@ _ANY_NAME = re.compile(rf"\b{_FAMILY_NAME}\b")
 _ANY_FULL_NAME = re.compile(rf"\b({_FAMILY_NAME})(?= ({_FAMILY_NAME})\b)")
 _NAME_IN_ADDRESS = re.compile(r"([^\W\d_]+)[._]([^\W\d_]+)\d*@")
 
-# Every line with an entity matches this pattern, which an automaton can check at scan speed.
+# Every line on which an entity or its header starts matches this pattern, which an automaton can check at scan speed.
 SUSPECT = (
-    rf"[0-9@]|[A-Fa-f]:[:A-Fa-f]|{_SECRET_PREFIX}|{_SECRET_LABEL}"
+    rf"[0-9@]|[A-Fa-f]:[:A-Fa-f]|{_SECRET_PREFIX}|{WEB_TOKEN_PREFIX}|{_KEY_HEADER}|{_SECRET_LABEL}"
     rf"|(?:{_GIVEN_NAME}|{_TITLE}{_PARTICLE}|{_NAME_CUE}) \p{{Lu}}"
 )
 
@@ -86,7 +99,8 @@ def find_mentions(text: str, suspect_lines: Iterable[tuple[int, int]]) -> list[M
 
     A person is a known given name or a title before a capitalised word, or two such words that follow
     a cue like "Dear" or spell an e-mail address of the text. Once a text has introduced someone,
-    their given or family name counts wherever it stands alone in that text.
+    their given or family name counts wherever it stands alone in that text. A private key is one
+    secret over all its lines.
     """
     mentions, taken = [], bytearray(len(text))
 
@@ -95,6 +109,8 @@ def find_mentions(text: str, suspect_lines: Iterable[tuple[int, int]]) -> list[M
             taken[start:end] = b"\1" * (end - start)
             mentions.append(Mention(start, end, kind, _identity(kind, text[start:end])))
 
+    for match in _PRIVATE_KEY.finditer(text):
+        claim("secret", *match.span(1))
     for line in suspect_lines:
         for kind, pattern in _PATTERNS:
             for match in pattern.finditer(text, *line):

@@ -8,7 +8,7 @@ import unicodedata
 from collections.abc import Sequence
 from itertools import zip_longest
 
-from floortally.llm.entities import GIVEN_NAMES, LISTED_NAMES, NUMBER_KINDS, SECRET_PREFIXES
+from floortally.llm.entities import GIVEN_NAMES, LISTED_NAMES, NUMBER_KINDS, SECRET_PREFIXES, WEB_TOKEN_PREFIX
 
 ATTEMPTS_IN_FORMAT = 8
 
@@ -68,7 +68,7 @@ def propose(key: bytes, kind: str, identity: str, attempt: int = 0) -> str:
     if kind == "iban":
         country, account = identity[:2], scrambled(identity[4:])
         return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
-    prefix = next((prefix for prefix in SECRET_PREFIXES if identity.startswith(prefix)), "")
+    prefix = next((prefix for prefix in (*SECRET_PREFIXES, WEB_TOKEN_PREFIX) if identity.startswith(prefix)), "")
     return prefix + scrambled(identity.removeprefix(prefix))
 
 
