@@ -10,6 +10,7 @@ crowd it: theirs are spread over all parts. Only the list of those is collected
 has more than one in ``max_crowds`` of all tokens, so the list is shorter than that at any corpus size.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.llm.arrays import lists, mix, sort_order
-from floortally.llm.frames import bucketed, part_count, scratch, stored
+from floortally.llm.frames import bucketed, collected, part_count, scratch, stored
+from floortally.llm.lanes import Lanes
 from floortally.llm.ngrams import (
     context_keys,
     counted,
@@ -32,12 +34,14 @@ from floortally.llm.ngrams import (
     positions_in,
     shortened,
 )
-from floortally.llm.parcels import PARCELS, RECORDS_PER_PART, Columns, Route, in_lanes, pack, unpack
+from floortally.llm.parcels import PARCELS, RECORDS_PER_PART, Columns, Route, pack, unpack
 from floortally.llm.vocabulary import START, UNKNOWN, Block, Corpus, Vocabulary, additive_scores, read_blocks
 from floortally.operators.joins import union_all
 
 CROWDS_PER_PART = 8
 MAX_CROWDS = 2_000_000
+# So many draws for each task's worth of tokens estimate the questions of a busy page to within a tenth or so.
+DRAWS_PER_PART = 100
 # Log probabilities are added as whole multiples of this, so that the order of the tasks cannot change a sum.
 SCORE_UNIT = 2.0**-30
 
@@ -98,9 +102,12 @@ def fit_katz(
 
     A context in which nothing is discounted counts as seen once more, so that no text is impossible.
     ``records_per_part`` and ``max_crowds`` decide where n-grams are kept, and change no probability.
+    The corpus must have its own vocabulary, since the tables hold no n-gram with an unknown word.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
+    if not corpus.has_own_vocabulary:
+        raise ValueError("a corpus that was encoded by another one's vocabulary can be scored, but not learnt from")
     spark, tables = corpus.blocks.sparkSession, []
     route = Route(part_count(spark, corpus.n_tokens, records_per_part))
     crowd_size = corpus.n_tokens / min(route.parts * CROWDS_PER_PART, max_crowds)
@@ -125,11 +132,9 @@ def score_documents(model: KatzModel, corpus: Corpus, records_per_part: int = RE
     was learnt, every token is the unknown word, which is then certain, and all scores are 0.
     """
     spark = corpus.blocks.sparkSession
-    home, parts = Route(part_count(spark, corpus.n_tokens, records_per_part)), model.tables[0].layout.route.parts
-    # A corpus that is larger than the model's own is served by several copies of each page.
-    lanes = -(-home.parts // parts)
-    onward, order = Route(parts * lanes), len(model.tables)
-    askers = [None, *(_asker(table, onward) for table in model.tables)]
+    home, order = Route(part_count(spark, corpus.n_tokens, records_per_part)), len(model.tables)
+    lanes_by_order = plan_lanes(model, corpus, records_per_part)
+    askers = [None, *map(_asker, model.tables, lanes_by_order)]
     ask_top = askers[-1]
 
     def ask(block: Block) -> pa.RecordBatch:
@@ -142,8 +147,8 @@ def score_documents(model: KatzModel, corpus: Corpus, records_per_part: int = RE
 
     with scratch(spark) as store:
         questions, charges = corpus.blocks.mapInArrow(lambda batches: map(ask, read_blocks(batches)), PARCELS), []
-        for table, ask_lower in reversed(list(zip(model.tables, askers))):
-            asked = onward.deliver(questions).cogroup(in_lanes(table.pages, lanes))
+        for table, lanes, ask_lower in reversed(list(zip(model.tables, lanes_by_order, askers))):
+            asked = lanes.route.deliver(questions).cogroup(lanes.copies(table.pages))
             answers = store(asked.applyInArrow(_answerer(table, ask_lower, home), _ANSWERS))
             questions = answers.where("NOT is_charge")
             charges.append(answers.where("is_charge"))
@@ -151,6 +156,41 @@ def score_documents(model: KatzModel, corpus: Corpus, records_per_part: int = RE
         return stored(additive_scores(corpus).join(scores, "serial").drop("serial"), "scores")
 
 
+def plan_lanes(model: KatzModel, corpus: Corpus, records_per_part: int = RECORDS_PER_PART) -> list[Lanes]:
+    """For each of a model's tables, the copies of its pages that will answer a corpus. They change no score.
+
+    All pages are copied for a corpus that is larger than the model's own. Text that is common in the
+    corpus but was not in training overloads a few pages, which a sample of the tokens reveals and which
+    get more copies. Each has more than one in ``MAX_CROWDS`` of all tokens, which bounds their number.
+    """
+    spark, parts = corpus.blocks.sparkSession, model.tables[0].layout.route.parts
+    finders = [_page_finder(table) for table in model.tables]
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in read_blocks(batches):
+            grams = ngrams_of(block, len(finders))
+            size = len(grams[0])
+            draws = min(math.ceil(size * DRAWS_PER_PART / records_per_part), size)
+            drawn = np.random.default_rng(block.serials[0]).choice(size, draws, replace=False)
+            grams = [column.take(drawn) for column in grams]
+            for context, find_pages in enumerate(finders):
+                part, anywhere = find_pages([*grams[:context], grams[-1]])
+                loads = {"context": np.full(draws, context), "part": part, "load": np.full(draws, size / draws)}
+                yield pa.record_batch(loads).filter(~anywhere)
+
+    usual_width = math.ceil(part_count(spark, corpus.n_tokens, records_per_part) / parts)
+    overloaded = (
+        corpus.blocks.mapInArrow(estimate, "context long, part long, load double")
+        .groupBy("context", "part")
+        .agg(F.sum("load").alias("load"))
+        .where(F.col("load") > max(2 * usual_width * records_per_part, corpus.n_tokens / MAX_CROWDS))
+        .select("context", "part", F.ceil(F.col("load") / records_per_part).alias("width"))
+    )
+    contexts, busy, widths = (column.to_numpy() for column in collected(overloaded))
+    of_tables = (contexts == context for context in range(len(finders)))
+    return [Lanes.of(spark, parts, usual_width, busy[rows], widths[rows]) for rows in of_tables]
+
+
 def good_turing_discounts(seen: Mapping[int, int], max_discounted: int) -> np.ndarray:
     """Katz's discount for each count up to ``max_discounted + 1``, given how many n-grams have each count.
 
@@ -280,22 +320,31 @@ def _look_up(page: pa.Table, frequent: Broadcast, grams: Columns) -> tuple[np.nd
     return counts, totals, weights
 
 
-def _asker(table: Table, route: Route) -> Asker:
-    """A function that addresses documents' n-grams to the pages of a table."""
-    layout, frequent, lanes = table.layout, table.frequent, Route(route.parts // table.layout.route.parts)
+def _page_finder(table: Table) -> Callable[[Columns], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the part of each n-gram, and whether any other part could answer for it as well."""
+    layout, frequent = table.layout, table.frequent
 
-    def ask(grams: Columns, serials: np.ndarray) -> pa.RecordBatch:
-        scattered = mix(serials)
-        part = layout.part_of(grams) * lanes.parts + lanes.part_of(scattered)
+    def find_pages(grams: Columns) -> tuple[np.ndarray, np.ndarray]:
         # Any part can answer for a frequent n-gram, for a context with an unknown word, and for an
-        # unknown word after a crowded context. Their many questions therefore go to all parts.
+        # unknown word after a crowded context.
         anywhere = positions_in(frequent.value[0], keys_of(grams)) >= 0
         unknown = np.flatnonzero(grams[-1] == UNKNOWN)
         anywhere[unknown] = positions_in(layout.crowded.value, context_keys([words[unknown] for words in grams])) >= 0
-        spread = np.flatnonzero(np.logical_or.reduce([anywhere, *(words == UNKNOWN for words in grams[:-1])]))
-        part[spread] = route.part_of(scattered.take(spread))
-        order = sort_order(part, grams[0])
-        return route.wrap(part.take(order), [column.take(order) for column in (*grams, serials)])
+        return layout.part_of(grams), np.logical_or.reduce([anywhere, *(words == UNKNOWN for words in grams[:-1])])
+
+    return find_pages
+
+
+def _asker(table: Table, lanes: Lanes) -> Asker:
+    """A function that addresses documents' n-grams to the pages of a table, and spreads those that need none."""
+    find_pages = _page_finder(table)
+
+    def ask(grams: Columns, serials: np.ndarray) -> pa.RecordBatch:
+        scattered, (part, anywhere) = mix(serials), find_pages(grams)
+        lane, spread = lanes.choose(part, scattered), np.flatnonzero(anywhere)
+        lane[spread] = lanes.route.part_of(scattered.take(spread))
+        order = sort_order(lane, grams[0])
+        return lanes.route.wrap(lane.take(order), [column.take(order) for column in (*grams, serials)])
 
     return ask
 

@@ -42,6 +42,7 @@ class Corpus:
     blocks: DataFrame
     vocabulary: Vocabulary
     n_tokens: int
+    has_own_vocabulary: bool
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def encode(docs: DataFrame, training: Column | None = None, vocabulary: Vocabula
 
     The vocabulary is that of their words unless one is given. Words outside it become ``UNKNOWN``.
     """
-    spark = docs.sparkSession
+    spark, has_own_vocabulary = docs.sparkSession, vocabulary is None
     role = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     texts = ids_and_texts(one_per_id(docs), role.alias("training"), F.monotonically_increasing_id().alias("serial"))
     with scratch(spark) as store:
@@ -77,12 +78,12 @@ def encode(docs: DataFrame, training: Column | None = None, vocabulary: Vocabula
         totals = ("n_distinct", "n_tokens", "train_tokens", "train_documents")
         n_distinct, n_tokens, *training_size = blocks.selectExpr(*(f"nvl(sum({name}), 0)" for name in totals)).first()
         route = Route(part_count(spark, n_distinct, RECORDS_PER_PART))
-        if vocabulary is None:
+        if has_own_vocabulary:
             pages = stored(_count_words(blocks, route), "vocabulary")
             n_words = pages.selectExpr("nvl(sum(n_words), 0)").first()[0]
             vocabulary = Vocabulary(pages, route.parts, n_words, *training_size)
         encoded = blocks.select("block", "documents", "codes").join(_meanings(blocks, vocabulary, route), "block")
-        return Corpus(stored(encoded, "encoded-corpus"), vocabulary, n_tokens)
+        return Corpus(stored(encoded, "encoded-corpus"), vocabulary, n_tokens, has_own_vocabulary)
 
 
 def additive_scores(corpus: Corpus, smoothing: float = 0.1) -> DataFrame:

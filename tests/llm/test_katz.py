@@ -2,10 +2,12 @@ import math
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from floortally.llm.katz import fit_katz, good_turing_discounts, score_documents
+from floortally.llm.arrays import mix
+from floortally.llm.katz import fit_katz, good_turing_discounts, plan_lanes, score_documents
 from floortally.llm.saving import load_katz, save_katz
 from floortally.llm.vocabulary import encode
 from tests.llm.corpora import by_id, prose, untidy
@@ -24,6 +26,8 @@ TEXTS = {
     **{301 + copy: "one and the same" for copy in range(3)},
 }
 TRAINING = [text for doc_id, text in TEXTS.items() if doc_id % 5]
+# Known words in an order that was never learnt make up nearly all of this corpus.
+FLOODED = {**{copy: "together hot same " * 20 for copy in range(300)}, 300: " ".join(prose(999, 400, 3000)), 301: None}
 
 
 def ngrams(text: str | None, order: int) -> list[tuple]:
@@ -69,6 +73,11 @@ def model(corpus):
     return fit_katz(corpus, order=3, records_per_part=4000)
 
 
+@pytest.fixture(scope="module")
+def flooded(spark, corpus):
+    return encode(untidy(spark, FLOODED), vocabulary=corpus.vocabulary)
+
+
 def test_discounts_follow_good_turing_and_fall_back_to_none():
     assert good_turing_discounts({1: 120, 2: 40, 3: 20}, 2) == pytest.approx([1, 1 / 3, 1 / 2, 1])
     assert good_turing_discounts({1: 7}, 2).tolist() == good_turing_discounts({}, 2).tolist() == [1, 1, 1, 1]
@@ -109,6 +118,24 @@ def test_saved_model_scores_another_corpus_with_copies_of_its_pages(spark, model
     assert [found[doc_id].score for doc_id in texts] == pytest.approx([*map(plain.score, texts.values())], rel=1e-8)
 
 
+def test_questions_for_a_dominant_unseen_ngram_are_spread_over_copies_of_its_page(model, flooded):
+    for lanes in plan_lanes(model, flooded, records_per_part=1000):
+        busy, _, _ = lanes.busy.value
+        chosen = lanes.choose(np.repeat(busy, 6000), mix(np.arange(6000 * len(busy))))
+        assert 1 <= len(busy) <= 3 and np.bincount(chosen).max() < 1300 and chosen.max() < lanes.route.parts
+
+
+def test_copies_of_busy_pages_change_no_score(model, flooded):
+    found, plain = by_id(score_documents(model, flooded, records_per_part=1000)), PlainKatz(TRAINING, 3)
+    expected = [*map(plain.score, FLOODED.values())]
+    assert [found[doc_id].score for doc_id in FLOODED] == pytest.approx(expected, rel=1e-8)
+
+
+def test_a_corpus_with_a_borrowed_vocabulary_is_not_learnt_from(flooded):
+    with pytest.raises(ValueError, match="vocabulary"):
+        fit_katz(flooded)
+
+
 def test_corpus_in_which_every_ngram_is_frequent(spark):
     texts = {1: "a b", 2: None}
     corpus = encode(untidy(spark, texts))
