@@ -10,6 +10,7 @@ from floortally.metrics.blocks import ATTACHED_BLOCKS, BLOCKS, PROPERTY_DAY, SPI
 from floortally.metrics.dimensions import Matches
 from floortally.metrics.entries import BLOCK_KEYS, block_entries, reduce_to_trips
 from floortally.metrics.totals import as_measures, block_totals, long_layout
+from floortally.operators.grouping import spread
 from floortally.operators.joins import look_up, union_all
 from floortally.rules import DEFAULT_RULES, HouseRules
 from floortally.sources.loading import Tables
@@ -75,13 +76,19 @@ def pooling_gaps(tables: Tables, rules: HouseRules = DEFAULT_RULES) -> DataFrame
 
     Patrons who visit two properties cause these, and so do amounts that one property lacks all day.
     """
-    matches, keys, sides = Matches(tables, rules), ["pooled", *BLOCK_KEYS], []
+    matches, keys, sides = Matches(tables, rules, hashed=True), ["pooled", *BLOCK_KEYS], []
     for feed, blocks in blocks_by_feed(ATTACHED_BLOCKS).items():
         entries = block_entries(tables[feed], blocks, matches).where("gamingday IS NOT NULL")
-        aggregates = sums(*amounts_of(blocks)) + named(pooled="grouping(provider_abbr) = 1")
+        amounts, pooled = sums(*amounts_of(blocks)), "grouping(provider_abbr) = 1"
+        aggregates = amounts + named(pooled=pooled)
         if feed == "ratings":
-            entries = reduce_to_trips(entries, blocks, matches)
-            aggregates += named(trips="count(DISTINCT ptnid)")
+            # One of a patron's trips of the day stands for the pooled trip, which makes both counts add up.
+            place = named(place="row_number() OVER (PARTITION BY ptnid, gamingday, block ORDER BY provider_abbr)")
+            by_patron_day = spread(entries, ["ptnid", "gamingday"], tables[feed].count())
+            counts = named(own_trips="count(ptnid)", pooled_trips="count(ptnid) FILTER (WHERE place = 1)")
+            trips = reduce_to_trips(by_patron_day, blocks, matches, *place)
+            entries = trips.groupBy(*BLOCK_KEYS).agg(*amounts, *counts)
+            aggregates += named(trips=f"IF({pooled}, sum(pooled_trips), sum(own_trips))")
         both_ways = entries.groupingSets([BLOCK_KEYS, ["block", "gamingday"]], *BLOCK_KEYS).agg(*aggregates)
         sides.append(long_layout(as_measures(both_ways, blocks, rules, keys).drop("hybridestdrop"), keys))
     side = f"CAST(coalesce(sum(value) FILTER (WHERE {{}}), 0) AS {FINE_MONEY})"

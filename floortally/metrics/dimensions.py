@@ -20,11 +20,12 @@ class Matches:
     """How often each machine and patron is listed. A dimension is only needed once it is asked for.
 
     With ``reused``, each result is computed once and checkpointed, for jobs that join it many times.
+    With ``hashed``, patrons are always joined through a hash table, so the other side is never sorted.
     """
 
-    def __init__(self, tables: Tables, rules: HouseRules, reused: bool = False):
+    def __init__(self, tables: Tables, rules: HouseRules, reused: bool = False, hashed: bool = False):
         self.rules = rules
-        self._tables, self._reused = tables, reused
+        self._tables, self._reused, self._hashed = tables, reused, hashed
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -37,8 +38,11 @@ class Matches:
     @cached_property
     def names(self) -> DataFrame:
         """Per ``ptnid`` of an identified patron, the listings that identify them (``name_matches``)."""
-        identified = self._tables["patrons"].where(is_named(self.rules))
-        return self._kept(identified.groupBy("ptnid").agg(F.count("*").alias("name_matches")))
+        patrons = self._tables["patrons"]
+        names = self._kept(patrons.where(is_named(self.rules)).groupBy("ptnid").agg(F.count("*").alias("name_matches")))
+        if not self._hashed:
+            return names
+        return names.hint("broadcast" if is_small(patrons.sparkSession, patrons.count()) else "shuffle_hash")
 
     def with_zones(self, rows: DataFrame, needed: Column | None = None) -> DataFrame:
         """Add the zone matches. If that takes a shuffle, rows for which they are not ``needed`` go around it."""

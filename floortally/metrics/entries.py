@@ -44,12 +44,14 @@ def block_entries(rows: DataFrame, blocks: Sequence[Block], matches: Matches) ->
     return _multiplied(entries, blocks) if zoned else entries
 
 
-def reduce_to_trips(entries: DataFrame, blocks: Sequence[Block], matches: Matches) -> DataFrame:
+def reduce_to_trips(entries: DataFrame, blocks: Sequence[Block], matches: Matches, *marks: Column) -> DataFrame:
     """Merge session entries into one per block, patron and day, and weigh them by the patron's listings.
 
     This makes trips a plain count, and leaves even a house card with few rows when patrons are joined.
+    ``marks`` are further columns of each trip, such as windows over the trips, and precede that join.
     """
-    return weighed_by_listings(entries.groupBy(*BLOCK_KEYS, "ptnid").agg(*sums(*amounts_of(blocks))), blocks, matches)
+    trips = entries.groupBy(*BLOCK_KEYS, "ptnid").agg(*sums(*amounts_of(blocks)), *marks)
+    return weighed_by_listings(trips, blocks, matches)
 
 
 def weighed_by_listings(trips: DataFrame, blocks: Sequence[Block], matches: Matches) -> DataFrame:

@@ -9,6 +9,7 @@ from floortally import load_table, periods
 from floortally.catalogue import ready_queries
 from floortally.operators.joins import broadcast_if_small, join_null_safe, look_up
 from floortally.storage.tables import StoredTable, by_id_range
+from tests.support.tables import DAY, session, write_tables
 
 QUERIES = ready_queries()
 
@@ -58,6 +59,21 @@ def test_bridge_filters_at_the_scan_and_merges_sessions_before_it_joins_patrons(
     assert re.search(r"hashpartitioning\(ptnid#\d+L, \d+\).*\n.*HashAggregate", plan_of(bridge, "simple"))
 
 
+def test_pooling_gaps_take_more_tasks_for_more_sessions_and_count_trips_in_place(spread_out, tmp_path, plan_of):
+    spread_out.conf.set("spark.floortally.rowsPerTask", "6")
+    cards = range(1, spread_out.sparkContext.defaultParallelism + 4)
+    at_tables = [session(n, ptnid=n, provider_abbr=site, devtypid=3) for n in cards for site in ("A", "B", None)]
+    patrons = [{"ptnid": n, "lastname": "Ames"} for n in cards]
+    location = write_tables(tmp_path, ratings=at_tables * 2, patrons=patrons)
+    gaps = QUERIES["pooled_vs_property_gaps"](spread_out, location)
+    plan = plan_of(gaps, "simple")
+    assert re.findall(r"hashpartitioning\((?=[^)]*ptnid)(?=[^)]*gamingday)[^)]* (\d+)\)", plan) == [str(len(cards))]
+    assert not re.search(r"count\(distinct|SortMergeJoin \[ptnid", plan)
+    assert sorted(map(tuple, gaps.collect())) == [
+        (DAY, measure, len(cards), 3 * len(cards)) for measure in ("cardedtabletrips", "cardedtotaltrips")
+    ]
+
+
 def test_top_patrons_are_cut_before_the_shuffle(spark, golden, plan_of):
     assert re.search("WindowGroupLimit.*20, Partial", plan_of(QUERIES["top_patrons_monthly"](spark, golden), "simple"))
 
