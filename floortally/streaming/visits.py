@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from floortally.functions.dates import plus_seconds, second_of_day
 from floortally.functions.formulas import named
 from floortally.functions.predicates import is_carded_play, is_timed
-from floortally.operators.joins import join_null_safe, matching, union_all
-from floortally.session import concurrently
+from floortally.operators.joins import broadcast_if_small, join_null_safe, matching, union_all
 from floortally.sources.loading import Tables
 from floortally.storage.tables import by_id_range
 from floortally.storage.workspace import materialize
@@ -25,21 +24,28 @@ LONG_VISITS = 0
 _VISIT_SCHEMA = "ptnid bigint, provider_abbr string, visit_start timestamp_ntz, visit_end timestamp_ntz"
 _SESSION_SCHEMA = "ptnid bigint, provider_abbr string, starttime timestamp_ntz, ratingid bigint"
 _WHOLE_VISIT = [*GUEST, "whole_start AS visit_start", "whole_end AS visit_end"]
+_IS_LONG = "visit_end > visit_start + INTERVAL 1 DAY"
 
 
 class PatronVisits(LiveJob):
     """A visit is a card's sessions at one property with no break of two hours or more between them.
 
-    A batch's sessions are merged with the nearby visits of the same cards. A visit that merely grows
-    gains the sessions and devices that it did not have, however long it has lasted: sessions are
-    looked up by id, and its devices are kept beside it. Only when a late session unites visits,
-    whose distinct counts cannot be added, or when a batch is stored again, are they counted afresh.
+    A batch's sessions are merged with the nearby visits of the same cards, and new visits are counted
+    in that same pass. A stored visit of up to a day that changes is counted afresh from the session log.
+    A longer one gains the sessions and devices that it did not have, however long it has lasted: its
+    sessions are looked up by id, and its devices are kept beside it. It is recounted only when a late
+    session unites it with another, since distinct counts cannot be added, or when a batch is stored again.
+
+    A card with over ``busy_sessions`` sessions at one property in a batch has them counted by many tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ids_per_range: int = 1 << 24, **options):
+    def __init__(
+        self, spark: SparkSession, folder: str, ids_per_range: int = 1 << 24, busy_sessions: int = 10_000, **options
+    ):
         super().__init__(spark, folder, **options)
-        by_end, is_long = self.by_time("visit_end"), "visit_end > visit_start + INTERVAL 1 DAY"
-        by_end = replace(by_end, formula=f"IF({is_long}, {LONG_VISITS}, {by_end.formula})")
+        self.busy_sessions = busy_sessions
+        by_end = self.by_time("visit_end")
+        by_end = replace(by_end, formula=f"IF({_IS_LONG}, {LONG_VISITS}, {by_end.formula})")
         by_id = by_id_range("ratingid", ids_per_range, partitions=4096)
         self.result = self.table("visits", f"{_VISIT_SCHEMA}, session_count bigint, device_count bigint", by_end)
         self._devices = self.table("devices", f"{_VISIT_SCHEMA}, devid bigint", by_end)
@@ -51,50 +57,69 @@ class PatronVisits(LiveJob):
         return sessions.select(*self._by_start.schema.names, "timeondevsec")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with self.staged(batch.withColumn("batch_id", F.lit(batch_id))) as arrived:
-            same_ids = matching(self._by_id.read(self._by_id.partitions_of(arrived)), arrived, ["ratingid"])
-            is_repeat = not same_ids.where(f"batch_id = {batch_id}").isEmpty()
-            concurrently(self.spark, lambda log: log.append(arrived), [self._by_id, self._by_start])
-            with self.staged(_pieces_of_changed_visits(_stretches(arrived), self._visits_near(arrived))) as pieces:
-                self._update(pieces.withColumn("recount", F.col("united") | F.lit(is_repeat)), arrived, same_ids)
-
-    def _visits_near(self, sessions: DataFrame) -> DataFrame:
+        with self.staged(batch) as arrived, self.staged(arrived.groupBy(*GUEST).count()) as guests:
+            self._by_start.append(arrived)
+            pieces = _new_pieces(arrived, guests.where(F.col("count") > self.busy_sessions))
+            with self.staged(_changed_visits(pieces, self._visits_near(arrived, guests))) as visits:
+                self._update(visits, arrived, batch_id)
+
+    def _visits_near(self, sessions: DataFrame, guests: DataFrame) -> DataFrame:
         reach = (plus_seconds("starttime", seconds) for seconds in (-BREAK_SECONDS, f"timeondevsec + {BREAK_SECONDS}"))
         days = sessions.selectExpr("explode(sequence(date({}), date({}) + 1)) AS visit_end".format(*reach))
         partitions = self.result.partitions_of(days.selectExpr("*", "visit_end AS visit_start"))
-        return matching(self.result.read([LONG_VISITS, *partitions]), sessions, GUEST)
-
-    def _update(self, pieces: DataFrame, arrived: DataFrame, same_ids: DataFrame) -> None:
-        superseded, visits = pieces.where("NOT is_new"), pieces.selectExpr(*_WHOLE_VISIT, "recount").distinct()
-        grown, recounted = (materialize(_by_day(visits.where(test))) for test in ("NOT recount", "recount"))
-        logged = self._by_start.read(self._by_start.partitions_of(recounted.selectExpr("start_date AS starttime")))
-        placed = materialize(union_all([_within(arrived, grown), _within(logged, recounted)]))
+        return matching(self.result.read([LONG_VISITS, *partitions]), guests, GUEST)
+
+    def _update(self, visits: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+        counted, uncounted = visits.where("counted").select(*self.result.schema.names), visits.where("NOT counted")
+        if not uncounted.isEmpty():
+            placed = materialize(_within(arrived, uncounted.select(*VISIT)))
+            counted = union_all([counted, self._count(uncounted, placed, batch_id)])
+        changes = union_all([counted.withColumn("current", F.lit(True)), _superseded(uncounted).select(*VISIT)])
+        self.result.upsert(changes, [*GUEST, "visit_start"], keep="current")
 
-        touched = self._devices.partitions_of(union_all([superseded, visits]))
-        had = join_null_safe(self._devices.read(touched), superseded, VISIT).selectExpr(*_WHOLE_VISIT, "devid")
+    def _count(self, visits: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Count visits from their new and earlier sessions, and record the ids and devices of the long ones."""
+        lasting, superseded = arrived.where(_IS_LONG), _superseded(visits)
+        id_ranges = self._by_id.partitions_of(lasting)
+        same_ids = matching(self._by_id.read(id_ranges), lasting, ["ratingid"])
+        is_repeat = not same_ids.where(f"batch_id = {batch_id}").isEmpty()
+        grows = F.expr(f"{_IS_LONG} AND NOT united") & F.lit(not is_repeat)
+        grown, recounted = superseded.where(grows), superseded.where(~grows)
+        placed = union_all([arrived, self._sessions_of(recounted)])
+
+        had = join_null_safe(self._devices.read([LONG_VISITS]), grown, VISIT).selectExpr(*_WHOLE_VISIT, "devid")
         devices = materialize(had.union(placed.select(*VISIT, "devid")).where("devid IS NOT NULL").distinct())
-        gained = placed.select(*VISIT, "ratingid").subtract(_within(same_ids, grown).select(*VISIT, "ratingid"))
-        carried = superseded.where("NOT recount").selectExpr(*_WHOLE_VISIT, "session_count")
-        counts = named(
-            session_count="coalesce(sum(session_count), 0) + count(ratingid)",
-            device_count="count(devid)",
-            current="true",
-        )
-        changes = union_all([union_all([carried, gained, devices]).groupBy(*VISIT).agg(*counts), superseded])
-
-        replaced = union_all([superseded, visits]).select(*VISIT)
-        self._devices.rewrite(touched, lambda rows: join_null_safe(rows, replaced, VISIT, "left_anti").union(devices))
-        self.result.upsert(changes, [*GUEST, "visit_start"], keep="current")
+        known = _within(same_ids, grown).selectExpr(*_WHOLE_VISIT, "ratingid")
+        gained = placed.select(*VISIT, "ratingid").subtract(known)
+        carried = grown.selectExpr(*_WHOLE_VISIT, "session_count")
+
+        if id_ranges:
+            # The ids go first: they are what tells a batch that it has begun to store before.
+            unlisted = placed.where(f"{_IS_LONG} AND was_long IS NOT TRUE")
+            self._by_id.append(unlisted.withColumn("batch_id", F.lit(batch_id)))
+            replaced = union_all([superseded, visits]).where(_IS_LONG).select(*VISIT)
+            self._devices.rewrite(
+                [LONG_VISITS],
+                lambda rows: join_null_safe(rows, replaced, VISIT, "left_anti").union(devices.where(_IS_LONG)),
+            )
+        counts = named(session_count="coalesce(sum(session_count), 0) + count(ratingid)", device_count="count(devid)")
+        return union_all([carried, gained, devices]).groupBy(*VISIT).agg(*counts)
+
+    def _sessions_of(self, superseded: DataFrame) -> DataFrame:
+        """The logged sessions of stored visits, each with the visit that it now belongs to."""
+        partitions = self._by_start.partitions_of(_by_day(superseded).selectExpr("start_date AS starttime"))
+        logged = _within(self._by_start.read(partitions), superseded).withColumn("was_long", F.expr(_IS_LONG))
+        return materialize(logged.selectExpr(*_WHOLE_VISIT, "starttime", "ratingid", "devid", "was_long"))
 
 
 def _by_day(visits: DataFrame) -> DataFrame:
-    return visits.selectExpr(*VISIT, "explode(sequence(date(visit_start), date(visit_end))) AS start_date")
+    return visits.selectExpr("*", "explode(sequence(date(visit_start), date(visit_end))) AS start_date")
 
 
-def _within(sessions: DataFrame, visit_days: DataFrame) -> DataFrame:
+def _within(sessions: DataFrame, visits: DataFrame) -> DataFrame:
     """Sessions with the visit that they start in. A card has few visits on one day, so the join is by day."""
-    dated = sessions.withColumn("start_date", F.to_date("starttime"))
-    same_day = join_null_safe(dated, visit_days, [*GUEST, "start_date"])
+    dated, visit_days = sessions.withColumn("start_date", F.to_date("starttime")), _by_day(visits)
+    same_day = join_null_safe(dated, broadcast_if_small(visit_days, visit_days.count()), [*GUEST, "start_date"])
     return same_day.where("starttime BETWEEN visit_start AND visit_end")
 
 
@@ -108,16 +133,43 @@ def _stretches(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy(*GUEST, *slot).agg(*span).select(*GUEST, *SPAN)
 
 
-def _pieces_of_changed_visits(stretches: DataFrame, stored: DataFrame) -> DataFrame:
-    """New stretches and the stored visits that they join, each with the span of the visit that they make."""
-    pieces = union_all([stretches.selectExpr("*", "true AS is_new"), stored.selectExpr("*", "false AS is_new")])
+def _new_pieces(sessions: DataFrame, busy_guests: DataFrame) -> DataFrame:
+    """The span of each session with its ids, but only the stretches of busy cards, which no one task should hold."""
+    busy = broadcast_if_small(busy_guests.select(*GUEST), busy_guests.count())
+    few, many = (join_null_safe(sessions, busy, GUEST, how) for how in ("left_anti", "left_semi"))
+    span = named(visit_start="starttime", visit_end=plus_seconds("starttime", "timeondevsec"), is_session="true")
+    return union_all([few.select(*GUEST, *span, "ratingid", "devid"), _stretches(many)])
+
+
+def _changed_visits(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The visits that new pieces make, each with the stored ones that it ``supersedes``.
+
+    The counts hold only where a visit is ``counted``: it is not long, and is made of new sessions alone.
+    """
+    pieces = union_all([new.selectExpr("*", "true AS is_new"), stored.selectExpr("*", "false AS is_new")])
     in_order = f"PARTITION BY {', '.join(GUEST)} ORDER BY visit_start, is_new"
     latest_end = f"max(visit_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    whole = f"PARTITION BY {', '.join(GUEST)}, whole_start"
+    whole = named(
+        visit_end="max(visit_end)",
+        session_count="bigint(size(collect_set(ratingid)))",
+        device_count="bigint(size(collect_set(devid)))",
+        supersedes="collect_list(IF(is_new, NULL, struct(visit_start, visit_end, session_count)))",
+        changed="bool_or(is_new)",
+        all_sessions="bool_and(is_session IS TRUE)",
+    )
     return (
         pieces.withColumn("continues", F.expr(f"visit_start < {plus_seconds(latest_end, BREAK_SECONDS)}"))
         .withColumn("whole_start", F.expr(f"max(IF(continues, NULL, visit_start)) OVER ({in_order})"))
-        .selectExpr("*", f"max(visit_end) OVER ({whole}) AS whole_end", f"bool_or(is_new) OVER ({whole}) AS changed")
-        .withColumn("united", F.expr(f"count_if(NOT is_new) OVER ({whole}) > 1"))
+        .groupBy(*GUEST, "whole_start")
+        .agg(*whole)
         .where("changed")
+        .withColumnRenamed("whole_start", "visit_start")
+        .withColumn("counted", F.expr(f"all_sessions AND NOT ({_IS_LONG})"))
+        .drop("changed", "all_sessions")
     )
+
+
+def _superseded(visits: DataFrame) -> DataFrame:
+    """The stored visits that changed ones replace, each with the span of the visit that it has become part of."""
+    whole = named(whole_start="visit_start", whole_end="visit_end", united="size(supersedes) > 1")
+    return visits.select(*GUEST, *whole, "supersedes").selectExpr("* EXCEPT (supersedes)", "inline(supersedes)")
