@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floortally.functions.formulas import sums
+from floortally.functions.formulas import named, sums
 from floortally.metrics.blocks import BLOCKS, PROPERTY_DAY, amounts_of, blocks_by_feed
 from floortally.metrics.dimensions import Matches
-from floortally.metrics.entries import BLOCK_KEYS, block_entries, weighed_by_listings
+from floortally.metrics.entries import BLOCK_KEYS, block_entries, reduce_to_trips
 from floortally.metrics.totals import as_measures
+from floortally.operators.grouping import spread
 from floortally.operators.joins import join_null_safe, matching, union_all
 from floortally.plans.reports import REPORT_SCHEMA, beside_slots
 from floortally.sources.loading import Tables
@@ -20,6 +21,9 @@ AMOUNTS = amounts_of(BLOCKS.values())
 AMOUNTS_SCHEMA = "batch_id bigint, block string, provider_abbr string, gamingday date, trips bigint, " + ", ".join(
     f"{amount} {dtype}" for amount, dtype in AMOUNTS.items()
 )
+CARDED = blocks_by_feed(BLOCKS)["ratings"]
+TRIP_AMOUNTS = amounts_of(CARDED)
+OTHER_AMOUNTS = [amount for amount in AMOUNTS if amount not in TRIP_AMOUNTS]
 TRIP = [*BLOCK_KEYS, "ptnid"]
 TRIPS_SCHEMA = "batch_id bigint, block string, provider_abbr string, gamingday date, ptnid bigint"
 
@@ -38,7 +42,7 @@ class LiveReport(LiveJob):
         self.result = self.table("report", REPORT_SCHEMA, by_month("gamingday"))
         self._amounts = self.table("amounts", AMOUNTS_SCHEMA, self.by_time("gamingday"))
         self._trips = self.table("trips", TRIPS_SCHEMA, self.by_time("gamingday"))
-        self._matches = Matches(dimensions, self.rules, reused=True)
+        self._matches = Matches(dimensions, self.rules, reused=True, hashed=True)
 
     def transform(self, streams: Tables) -> DataFrame:
         """The entries of all feeds as one stream with one checkpoint."""
@@ -52,19 +56,25 @@ class LiveReport(LiveJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id).alias("batch_id")
-        with self.staged(batch.groupBy(*TRIP).agg(*sums(*AMOUNTS))) as reduced:
-            carded = blocks_by_feed(BLOCKS)["ratings"]
-            is_trip = F.col("block").isin([block.name for block in carded])
-            trips = materialize(weighed_by_listings(reduced.where(is_trip), carded, self._matches))
-            touched = self._amounts.partitions_of(reduced)
+        is_trip = F.col("block").isin([block.name for block in CARDED])
+        with (
+            self.staged(batch.groupBy(*BLOCK_KEYS).agg(*sums(*OTHER_AMOUNTS), *named(entries="count(*)"))) as daily,
+            self.staged(self._trips_of(batch.where(is_trip), daily.where(is_trip))) as trips,
+        ):
+            touched = self._amounts.partitions_of(daily)
             logged = self._trips.read(touched).where(f"batch_id < {batch_id}")
             unseen = materialize(join_null_safe(trips.select(*TRIP), matching(logged, trips, TRIP), TRIP, "left_anti"))
-            entries = union_all([reduced.where(~is_trip), trips, unseen.withColumn("trips", F.lit(1))])
+            entries = union_all([daily.where(~is_trip), trips, unseen.withColumn("trips", F.lit(1))])
             amounts = materialize(entries.groupBy(this_batch, *BLOCK_KEYS).agg(*sums("trips", *AMOUNTS)))
         self._trips.append(unseen.select("*", this_batch))
         self._amounts.append(amounts)
         self.result.upsert(self._report_rows(touched), PROPERTY_DAY)
 
+    def _trips_of(self, entries: DataFrame, daily_counts: DataFrame) -> DataFrame:
+        """Trips are many, and a sum takes up memory even when null, so they hold no amount of another feed."""
+        (counted,) = daily_counts.selectExpr("coalesce(sum(entries), 0)").first()
+        return reduce_to_trips(spread(entries, TRIP, counted), CARDED, self._matches).select(*TRIP, *TRIP_AMOUNTS)
+
     def _report_rows(self, partitions: list[int]) -> DataFrame:
         # A batch that was stored twice left identical rows.
         summed = self._amounts.read(partitions).distinct().groupBy(*BLOCK_KEYS).agg(*sums("trips", *AMOUNTS))

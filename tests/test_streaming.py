@@ -145,6 +145,24 @@ def test_one_row_reads_no_more_after_forty_days_than_after_four(spark, golden, t
     assert 0 < rows_read["40"] <= rows_read["4"]
 
 
+def test_live_report_keeps_only_session_amounts_per_patron(spark, tmp_path):
+    columns_per_patron = set()
+
+    class Watched(LiveReport):
+        def staged(self, rows):
+            if "ptnid" in rows.columns:
+                columns_per_patron.update(rows.columns)
+            return super().staged(rows)
+
+    floor = write_tables(tmp_path, devices=[{"devid": 10, "zoneid": 1}], zones=[{"zoneid": 1, "zonename": "MAIN"}])
+    job = Watched(spark, f"{tmp_path}/job", load_report_tables(spark, floor, *DIMENSIONS))
+    meters = on(DAY) | {"provider_abbr": "A", "devid": 10, "playcnt": 1, "coininamt": 7}
+    land(job, ratings=[session(1), session(2)], device_days=[meters])
+    keys = {"block", "provider_abbr", "gamingday", "ptnid"}
+    assert columns_per_patron - keys == {"timeondevsec", "cashbuyin", "totbuyin", "totwalkwith"}
+    assert rows_of(job.result.read().select("propslotci", "cardedslottrips", "cardedslotci")) == [(7, 1, 200)]
+
+
 def test_session_sent_again_into_a_growing_visit_counts_once(spark, tmp_path):
     job = PatronVisits(spark, str(tmp_path))
     deliver(job, ratings=[session(1), session(2, NOON - 9 * HOUR)])
